@@ -1,0 +1,26 @@
+"""Parquet tables with one folder per partition and clustered rows within it."""
+
+from collections.abc import Sequence
+
+from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
+
+
+def write_partitioned(
+    frame: DataFrame, path: str, partition: str, cluster_by: Sequence[str], *, keep_other_partitions: bool = False
+) -> None:
+    """Replace the table, or with ``keep_other_partitions`` only the partitions that ``frame`` has rows for.
+
+    Rows are dealt to tasks by range. Each file therefore covers a narrow span of ``cluster_by``, which lets
+    Parquet statistics skip the others, and a huge partition or cluster fills several neighbouring files
+    instead of one task. Ranges are found by sampling, so ``frame`` should be cheap to read twice.
+    """
+    order = [partition, *cluster_by]
+    (
+        frame.repartitionByRange(*order, F.xxhash64(*frame.columns))
+        .sortWithinPartitions(*order)
+        .write.mode("overwrite")
+        .option("partitionOverwriteMode", "dynamic" if keep_other_partitions else "static")
+        .partitionBy(partition)
+        .parquet(path)
+    )
