@@ -5,15 +5,15 @@ from functools import cached_property
 
 from pyspark.sql import DataFrame, SparkSession
 
-from stayledger.bookings.cleaning import cleaned_bookings, cleaned_fx_rates, cleaned_properties
+from stayledger.bookings.cleaning import cleaned_bookings, cleaned_fx_rates, cleaned_ids, cleaned_properties
 from stayledger.bookings.outputs import kept_rows, label_unknown_channels, modelled_rows
 from stayledger.bookings.pricing import price
 from stayledger.bookings.schema import PRICED_COLUMNS
 from stayledger.bookings.validation import DEFAULT_LIMITS, ORPHAN_RULE, Limits, booking_rules, judge, with_nights
 from stayledger.functions.sql import where_computed
 from stayledger.operators.duplicates import mark_repeats
-from stayledger.operators.joins import lookup
 from stayledger.operators.rules import passes
+from stayledger.operators.sizing import spread
 from stayledger.sources.tables import ParquetTables, Tables
 
 
@@ -41,6 +41,14 @@ class BookingFlow:
         """
         return replace(self, selection=f"({self.selection}) AND ({condition})" if self.selection else condition)
 
+    @cached_property
+    def raw(self) -> DataFrame:
+        return spread(self.tables["raw_bookings"], "row_id")
+
+    @cached_property
+    def raw_updates(self) -> DataFrame:
+        return spread(self.tables["booking_updates"], "update_id")
+
     @cached_property
     def properties(self) -> DataFrame:
         return cleaned_properties(self.tables["raw_properties"])
@@ -52,12 +60,13 @@ class BookingFlow:
     @cached_property
     def cleaned(self) -> DataFrame:
         """The bookings with typed values."""
-        return where_computed(self._all_cleaned, self.selection) if self.selection else self._all_cleaned
+        cleaned = cleaned_bookings(self.raw)
+        return where_computed(cleaned, self.selection) if self.selection else cleaned
 
     @cached_property
     def judged(self) -> DataFrame:
         """Cleaned bookings with the inputs of all rules and their ``rejection_reason``."""
-        return judge(self._marked, self.properties, booking_rules(self.limits))
+        return judge(self.cleaned, self.properties, booking_rules(self.limits), among=self._all_ids)
 
     @cached_property
     def kept(self) -> DataFrame:
@@ -72,17 +81,15 @@ class BookingFlow:
     @cached_property
     def modelled(self) -> DataFrame:
         """Priced bookings with their property's details. That join also drops the orphans, so it is the only one."""
-        valid = with_nights(self._marked).where(passes(booking_rules(self.limits, without=[ORPHAN_RULE])))
-        return modelled_rows(price(label_unknown_channels(valid), self.fx_rates), self.properties)
-
-    def with_source_system(self, rows: DataFrame) -> DataFrame:
-        """Add the ``source_system`` that ``extract_files`` gives for each row's ``file_id``."""
-        return lookup(rows, self.tables["extract_files"].selectExpr("file_id", "source_system"), "file_id")
+        marked = mark_repeats(self.cleaned, ["booking_id"], "row_id", among=self._all_ids)
+        valid = with_nights(marked).where(passes(booking_rules(self.limits, without=[ORPHAN_RULE])))
+        return modelled_rows(price(label_unknown_channels(valid), self.fx_rates), self.properties, among=self.cleaned)
 
     @cached_property
-    def _all_cleaned(self) -> DataFrame:
-        return cleaned_bookings(self.tables["raw_bookings"])
+    def source_systems(self) -> DataFrame:
+        """The ``source_system`` of each registered ``file_id``."""
+        return self.tables["extract_files"].selectExpr("file_id", "source_system")
 
     @cached_property
-    def _marked(self) -> DataFrame:
-        return mark_repeats(self.cleaned, ["booking_id"], "row_id", among=self._all_cleaned)
+    def _all_ids(self) -> DataFrame:
+        return cleaned_ids(self.tables["raw_bookings"])

@@ -1,6 +1,6 @@
 """The stored ``clean`` and ``quarantine`` tables, which together hold every row that ever landed exactly once.
 
-The nightly load or the arrival stream fills them, and the recovery job moves rows from one to the other.
+Either the nightly load or the arrival stream fills them, and the recovery job moves rows between them.
 """
 
 from pyspark.sql import DataFrame
@@ -19,6 +19,12 @@ QUARANTINE = "quarantine"
 _ROW = ("row_id", "file_id", "landed_at", *BOOKING_COLUMNS, *OPTIONAL_BOOKING_COLUMNS)
 
 
+def require_own_ledger(store: Store, progress: str) -> None:
+    """Refuse tables that another job filled: without its own ``progress`` mark, a loader would add their rows again."""
+    if CLEAN in store and store.progress(progress) is None:
+        raise ValueError(f"The store at {store.root} was filled by a different job")
+
+
 def clean_entries(judged: DataFrame) -> DataFrame:
     """Judged and priced rows that passed, as the clean table holds them."""
     return kept_rows(judged).selectExpr(*_ROW, "num_nights", "fx_rate_to_zar", "revenue_zar")

@@ -44,13 +44,16 @@ def quarantined_rows(judged: DataFrame, carry: Sequence[str] = ("row_id",)) -> D
     return rejected.selectExpr(*carry, *BOOKING_COLUMNS, *further, "rejection_reason")
 
 
-def modelled_rows(priced: DataFrame, properties: DataFrame, carry: Sequence[str] = ()) -> DataFrame:
+def modelled_rows(
+    priced: DataFrame, properties: DataFrame, carry: Sequence[str] = (), among: DataFrame | None = None
+) -> DataFrame:
     """Each priced booking with the name, country and region of each listing of its property.
 
     A property that is listed twice gives its bookings twice, which the row counts of a run expose.
     """
     listings = properties.selectExpr("property_id", "property_name", "country", "region")
-    enriched = lookup(priced.selectExpr(*carry, *PRICED_COLUMNS), listings, "property_id", "inner")
+    bookings = priced.selectExpr("row_id", *carry, *PRICED_COLUMNS)
+    enriched = lookup(bookings, listings, "property_id", "inner", spread_by="row_id", among=among)
     return enriched.selectExpr(*carry, *MODELLED_COLUMNS)
 
 

@@ -1,5 +1,7 @@
 """Columns of the raw inputs and of the published tables."""
 
+from collections.abc import Collection
+
 DATE_COLUMNS = ("check_in", "check_out", "created_at")
 
 BOOKING_COLUMNS = (
@@ -47,3 +49,10 @@ _BOOKING_TEXT = ", ".join(f"{name} string" for name in BOOKING_COLUMNS + OPTIONA
 RAW_BOOKINGS_SCHEMA = f"row_id bigint, file_id bigint, landed_at timestamp_ntz, {_BOOKING_TEXT}"
 BOOKING_UPDATES_SCHEMA = f"update_id bigint, landed_at timestamp_ntz, {_BOOKING_TEXT}"
 RAW_WORKBOOKS_SCHEMA = "workbook_id bigint, path string, landed_at timestamp_ntz, content binary"
+
+
+def row_identity(columns: Collection[str]) -> str:
+    """Those of the columns that tell booking rows apart, as SQL, for dealing out the rows of a hot key."""
+    if "row_id" in columns:
+        return "row_id"
+    return ", ".join(name for name in ("booking_id", "update_id", "sheet_row") if name in columns)

@@ -62,7 +62,9 @@ typed_cells AS (
     )
     JOIN (
         FROM stripped
-        UNPIVOT INCLUDE NULLS (raw_value FOR column_name IN (COLUMNS(* EXCLUDE (row_id, file_id, update_id, landed_at))))
+        UNPIVOT INCLUDE NULLS (
+            raw_value FOR column_name IN (COLUMNS(* EXCLUDE (row_id, file_id, update_id, landed_at)))
+        )
     ) USING (row_id, column_name)
 ),
 properties AS (

@@ -1,12 +1,14 @@
 """The rules that decide whether a cleaned booking is kept or quarantined."""
 
-from collections.abc import Collection
+from collections.abc import Collection, Sequence
 from dataclasses import dataclass
 
 from pyspark.sql import DataFrame
 
+from stayledger.bookings.schema import row_identity
 from stayledger.functions.dates import elapsed_days
 from stayledger.functions.sql import derive, literal, named
+from stayledger.operators.duplicates import mark_repeats
 from stayledger.operators.joins import lookup
 from stayledger.operators.rules import Rule, first_reason
 
@@ -31,7 +33,7 @@ DEFAULT_LIMITS = Limits()
 def booking_rules(limits: Limits = DEFAULT_LIMITS, without: Collection[int] = ()) -> list[Rule]:
     """The eleven rules in order of priority, less those whose numbers are in ``without``.
 
-    They read the cleaned columns, those of :func:`with_rule_inputs` and, for the first, ``is_repeat``.
+    Besides the cleaned columns they read ``is_repeat``, ``num_nights`` and ``num_listings``.
     """
     nights, guests = limits.max_nights, limits.max_guests
     # The reason texts are published with the quarantine, and consumers match on them.
@@ -56,9 +58,10 @@ def reason_of(number: int) -> str:
     return booking_rules()[number - 1].reason
 
 
-def with_listings(rows: DataFrame, properties: DataFrame) -> DataFrame:
+def with_listings(bookings: DataFrame, properties: DataFrame) -> DataFrame:
     """Add ``num_listings``: how often the property list has the row's property, null if it does not."""
-    return lookup(rows, properties.groupBy("property_id").agg(*named(num_listings="count(*)")), "property_id")
+    listings = properties.groupBy("property_id").agg(*named(num_listings="count(*)"))
+    return lookup(bookings, listings, "property_id", spread_by=row_identity(bookings.columns))
 
 
 def with_nights(bookings: DataFrame) -> DataFrame:
@@ -66,16 +69,26 @@ def with_nights(bookings: DataFrame) -> DataFrame:
     return derive(bookings, num_nights=elapsed_days("check_in", "check_out"))
 
 
-def with_rule_inputs(bookings: DataFrame, properties: DataFrame) -> DataFrame:
-    """Add what the rules need to know about a single row: ``num_nights`` and ``num_listings``."""
-    return with_nights(with_listings(bookings, properties))
+def judge(
+    bookings: DataFrame,
+    properties: DataFrame,
+    rules: Sequence[Rule],
+    *,
+    position: str = "row_id",
+    within: Sequence[str] = (),
+    among: DataFrame | None = None,
+) -> DataFrame:
+    """Add what the rules read, and ``rejection_reason``, which is null for a row that passes.
 
-
-def judge(bookings: DataFrame, properties: DataFrame, rules: list[Rule]) -> DataFrame:
-    """Add the rule inputs and ``rejection_reason``, which is null for a row that passes."""
-    return derive(with_rule_inputs(bookings, properties), rejection_reason=first_reason(rules))
+    A row is a repeat if one with a smaller ``position`` and the same ``within`` columns has its booking id.
+    Such rows are sought ``among`` a wider set, if ``bookings`` is only the newest or a chosen part of it.
+    """
+    listed = with_listings(bookings, properties)
+    marked = mark_repeats(listed, [*within, "booking_id"], position, bookings if among is None else among)
+    return derive(with_nights(marked), rejection_reason=first_reason(rules))
 
 
 def judge_alone(bookings: DataFrame, properties: DataFrame, limits: Limits = DEFAULT_LIMITS) -> DataFrame:
-    """Judge rows that were already chosen among their copies: every rule applies but the one on duplicates."""
-    return judge(bookings, properties, booking_rules(limits, without=[DUPLICATE_RULE]))
+    """Judge rows that are chosen among their copies elsewhere: every rule applies but the one on duplicates."""
+    rules = booking_rules(limits, without=[DUPLICATE_RULE])
+    return derive(with_nights(with_listings(bookings, properties)), rejection_reason=first_reason(rules))

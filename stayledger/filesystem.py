@@ -27,6 +27,11 @@ class Location:
             return []
         return sorted(status.getPath().getName() for status in system.listStatus(path))
 
+    def count_files(self, pattern: str) -> int:
+        """How many names in this folder match a glob pattern."""
+        system, path = (self / pattern)._resolve()
+        return len(system.globStatus(path) or ())
+
     def read_text(self) -> str:
         system, path = self._resolve()
         stream = system.open(path)

@@ -1,7 +1,6 @@
 """Reading dates from text and measuring stays. Nothing here depends on the session's time zone."""
 
-from stayledger.functions.sql import literal, literals
-from stayledger.functions.text import strip
+from stayledger.functions.sql import literal, literals, when
 
 # Years outside this range are placeholders, such as 9999-12-31. The range also bounds every
 # per-day or per-month table in the library: it holds fewer than 214,000 days.
@@ -22,9 +21,8 @@ _WRITTEN_FORM = literal(r"^(?:\d\d? [A-Za-z]{3,9}|[A-Za-z]{3,9} \d\d?,) \d{4}\z"
 _SERIAL_FORM = literal(r"^\d{5}\z")
 
 
-def parse_date(cell: str) -> str:
-    """The moment written as ``yyyy-MM-dd``, ``yyyy-MM-dd HH:mm:ss`` or day/month/year, else null."""
-    text = strip(cell)
+def parse_date(text: str) -> str:
+    """The moment that stripped text gives as ``yyyy-MM-dd``, ``yyyy-MM-dd HH:mm:ss`` or day/month/year, else null."""
     day = f"substring_index({text}, '/', 1)"
     month = f"substring_index(substring_index({text}, '/', 2), '/', -1)"
     return _moment(f"""CASE
@@ -46,10 +44,10 @@ def further_readings(text: str) -> dict[str, str]:
     written = f"concat(substr({text}, -4), '-', {month}, '-', regexp_extract({text}, '[0-9]+', 0))"
     compact = f"regexp_replace({text}, {_COMPACT_FORM}, '$1-$2-$3')"
     return {
-        "iso_t": _moment(f"if({text} RLIKE {_ISO_T_FORM}, {text}, NULL)"),
-        "compact": _moment(f"if({text} RLIKE {_COMPACT_FORM}, {compact}, NULL)"),
-        "written": _moment(f"if({text} RLIKE {_WRITTEN_FORM}, {written}, NULL)"),
-        "serial": _moment(f"if({text} RLIKE {_SERIAL_FORM}, date_add(DATE'1899-12-30', try_cast({text} AS int)), NULL)"),
+        "iso_t": _moment(when(f"{text} RLIKE {_ISO_T_FORM}", text)),
+        "compact": _moment(when(f"{text} RLIKE {_COMPACT_FORM}", compact)),
+        "written": _moment(when(f"{text} RLIKE {_WRITTEN_FORM}", written)),
+        "serial": _moment(when(f"{text} RLIKE {_SERIAL_FORM}", f"DATE'1899-12-30' + try_cast({text} AS int)")),
     }
 
 
@@ -82,4 +80,4 @@ def in_year(moment: str, year: int) -> str:
 
 def _moment(value: str) -> str:
     moment = f"try_cast({value} AS timestamp_ntz)"
-    return f"if({moment} >= '{FIRST_YEAR}-01-01' AND {moment} < '{LAST_YEAR + 1}-01-01', {moment}, NULL)"
+    return when(f"{moment} >= TIMESTAMP_NTZ'{FIRST_YEAR}' AND {moment} < TIMESTAMP_NTZ'{LAST_YEAR + 1}'", moment)

@@ -1,6 +1,8 @@
 """Reading numbers from text. A bad cell gives null, never an error, NaN or infinity."""
 
-from stayledger.functions.sql import literal
+import sys
+
+from stayledger.functions.sql import first_case, literal, when
 from stayledger.functions.text import WHITE_SPACE
 
 # Currency signs and the thousands separator, which may stand anywhere in an amount.
@@ -8,23 +10,24 @@ AMOUNT_SYMBOLS = "£€$R,"
 
 # A cast alone would also accept "12d", "0x1p3" and "NaN".
 _DECIMAL_FORM = literal(r"^[+-]?+(?:\d++\.?+\d*+|\.\d++)(?:[eE][+-]?+\d++)?+\z")
+_LARGEST = f"{sys.float_info.max}D"
 
 
 def finite(number: str) -> str:
     """The number, or null if it is infinite or NaN."""
-    return f"if({number} > double('-inf') AND {number} < double('inf'), {number}, NULL)"
+    return when(f"{number} >= -{_LARGEST} AND {number} <= {_LARGEST}", number)
 
 
 def parse_number(text: str) -> str:
     """The value of a finite ASCII decimal number, with optional sign, point and exponent."""
-    return finite(f"double({_if_decimal(text)})")
+    return _first_decimal(text)
 
 
 def parse_amount(cell: str) -> str:
     """The number left once symbols and white space are deleted: ``R 1,200`` is 1200 and ``12,5`` is 125."""
-    bare = f"translate({cell}, {literal(AMOUNT_SYMBOLS + WHITE_SPACE)}, '')"
-    return finite(f"double({_if_decimal(cell, otherwise=_if_decimal(bare))})")
+    return _first_decimal(cell, f"translate({cell}, {literal(AMOUNT_SYMBOLS + WHITE_SPACE)}, '')")
 
 
-def _if_decimal(text: str, otherwise: str = "NULL") -> str:
-    return f"if({text} RLIKE {_DECIMAL_FORM}, {text}, {otherwise})"
+def _first_decimal(*texts: str) -> str:
+    decimal = first_case((f"{text} RLIKE {_DECIMAL_FORM}", text) for text in texts)
+    return finite(f"CAST({decimal} AS double)")

@@ -21,6 +21,16 @@ def identifier(name: str) -> str:
     return "`" + name.replace("`", "``") + "`"
 
 
+def when(condition: str, value: str) -> str:
+    """``value`` where the condition holds, else null."""
+    return f"CASE WHEN {condition} THEN {value} END"
+
+
+def first_case(branches: Iterable[tuple[str, object]]) -> str:
+    """The value of the first (condition, value) pair whose condition holds, else null."""
+    return "CASE " + " ".join(f"WHEN {condition} THEN {value}" for condition, value in branches) + " END"
+
+
 def named(**expressions: str) -> list[Column]:
     """One aliased column per keyword, for ``select``, ``groupBy`` and ``agg``."""
     return [F.expr(f"{expression} AS {identifier(name)}") for name, expression in expressions.items()]

@@ -2,7 +2,7 @@
 
 from collections.abc import Iterable, Mapping
 
-from stayledger.functions.sql import literal, literals
+from stayledger.functions.sql import literal, literals, when
 
 # The characters that have the Unicode White_Space property.
 WHITE_SPACE = (
@@ -19,20 +19,19 @@ def strip(cell: str) -> str:
 
     Trimming by a character set is slow, so cells that start and end in visible ASCII skip it.
     """
-    last_byte = f"substr(binary({cell}), -1)"
-    plain_ends = f"{cell} > '!' AND {cell} < '~' AND {last_byte} > binary('!') AND {last_byte} < binary('~')"
+    last_byte = f"substr(CAST({cell} AS binary), -1)"
+    plain_ends = f"{cell} > '!' AND {cell} < '~' AND {last_byte} > X'21' AND {last_byte} < X'7E'"
     return f"if({plain_ends}, {cell}, btrim({cell}, {literal(WHITE_SPACE)}))"
 
 
 def is_missing_marker(stripped: str) -> str:
     """Whether a stripped cell is exactly one of the missing-value markers."""
-    return "(" + " OR ".join(f"{stripped} = {literal(marker)}" for marker in MISSING_MARKERS) + ")"
+    return f"{stripped} IN ({literals(MISSING_MARKERS)})"
 
 
-def clean_text(cell: str) -> str:
-    """The stripped cell, or null if only a missing-value marker is left. Empty text stays empty."""
-    stripped = strip(cell)
-    return f"if({is_missing_marker(stripped)}, NULL, {stripped})"
+def null_if_marker(stripped: str) -> str:
+    """A stripped cell, or null if it is a missing-value marker. Empty text stays empty."""
+    return when(f"NOT {is_missing_marker(stripped)}", stripped)
 
 
 def has_content(stripped: str) -> str:
@@ -40,10 +39,10 @@ def has_content(stripped: str) -> str:
     return f"coalesce({stripped} NOT IN ('', {literals(MISSING_MARKERS)}), false)"
 
 
-def map_label(cell: str, spellings: Mapping[str, Iterable[str]]) -> str:
-    """The label of which the cell is a spelling, ignoring case and padding; null if it is none of them."""
+def map_label(stripped: str, spellings: Mapping[str, Iterable[str]]) -> str:
+    """The label of which a stripped cell is a spelling, ignoring case; null if it is none of them."""
     entries = [text for label, known in spellings.items() for spelling in known for text in (spelling.lower(), label)]
-    return f"map({literals(entries)})[lower({strip(cell)})]"
+    return f"map({literals(entries)})[lower({stripped})]"
 
 
 def significant_digits(cell: str) -> str:

@@ -22,7 +22,9 @@ def validity_periods(versions: DataFrame, key: str, moment: str, tracked: Sequen
     changes = derive(states, _same=f"_state <=> lag(_state) {in_day}").where("NOT _same")
     changes = derive(changes, _place=f"row_number() {in_day}", _next_in_day=f"lead(valid_from) {in_day}")
 
-    placed = join_on(changes, _across_days(changes, key), [key, "_day"], also="_place > _carried_over")
+    # There are about as many days as versions, so they are never worth a broadcast.
+    days = _across_days(changes, key).hint("merge")
+    placed = join_on(changes, days, [key, "_day"], also="_place > _carried_over")
     return placed.selectExpr(
         key,
         "_earlier_versions + _place - _carried_over AS version_no",

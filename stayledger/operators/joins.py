@@ -6,6 +6,11 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from stayledger.functions.dates import LAST_YEAR, month_of
+from stayledger.functions.sql import named
+from stayledger.operators.sizing import fits_broadcast
+
+# Any other key has less than a hundredth of the rows, and is left to adaptive execution.
+SALTED_KEYS = 100
 
 
 def join_on(
@@ -24,9 +29,72 @@ def join_on(
     return joined.drop(*renamed.values())
 
 
-def lookup(rows: DataFrame, table: DataFrame, key: str, how: str = "left") -> DataFrame:
-    """Follow a foreign key into ``table``. A null key refers to nothing."""
-    return join_on(rows, table.where(f"{key} IS NOT NULL"), [key], how)
+def join_skewed(
+    rows: DataFrame,
+    other: DataFrame,
+    keys: Sequence[str],
+    how: str = "inner",
+    *,
+    spread_by: str,
+    counts: DataFrame | None = None,
+) -> DataFrame:
+    """:func:`join_on` for ``rows`` in which one key may be on any share of all rows.
+
+    Adaptive execution judges skew by compressed bytes, and so overlooks a flood of near-identical rows.
+    Unless ``other`` is small enough to be broadcast, the busiest keys are therefore salted: their rows are
+    dealt over all partitions by the expression ``spread_by``, and their rows of ``other`` are sent to each.
+    ``counts`` has the ``num_copies`` of each key, for callers who can get it more cheaply than from ``rows``.
+    """
+    if fits_broadcast(other):
+        return join_on(rows, other, keys, how)
+    counts = count_keys(rows, keys) if counts is None else counts
+    partitions = rows.sparkSession.conf.get("spark.sql.shuffle.partitions")
+    busiest = counts.orderBy(F.desc("num_copies"), *counts.columns).limit(SALTED_KEYS)
+    ways = F.broadcast(busiest.selectExpr(*keys, f"{partitions}L AS _ways"))
+
+    def salted(side: DataFrame, salt: str) -> DataFrame:
+        return join_on(side, ways, keys, "left").selectExpr("*", f"{salt} AS _salt").drop("_ways")
+
+    dealt = salted(rows, f"pmod(xxhash64({spread_by}), coalesce(_ways, 1))")
+    copied = salted(other, "explode(sequence(0L, coalesce(_ways, 1) - 1))")
+    return join_on(dealt, copied, [*keys, "_salt"], how).drop("_salt")
+
+
+def count_keys(rows: DataFrame, keys: Sequence[str], **aggregates: str) -> DataFrame:
+    """One row per key, with its ``num_copies`` and any further aggregates."""
+    return rows.groupBy(*keys).agg(*named(num_copies="count(*)", **aggregates))
+
+
+def with_group_values(
+    rows: DataFrame, keys: Sequence[str], *, spread_by: str, min_copies: int = 1, **aggregates: str
+) -> DataFrame:
+    """Give each row its group's ``num_copies`` and aggregates, as a window would but for groups of any size.
+
+    Rows of groups below ``min_copies`` are left out. ``rows`` is read twice.
+    """
+    groups = count_keys(rows, keys, **aggregates).where(f"num_copies >= {min_copies}")
+    return join_skewed(rows, groups, keys, spread_by=spread_by, counts=groups)
+
+
+def lookup(
+    rows: DataFrame,
+    table: DataFrame,
+    key: str,
+    how: str = "left",
+    *,
+    spread_by: str | None = None,
+    among: DataFrame | None = None,
+) -> DataFrame:
+    """Follow a foreign key into ``table``. A null key refers to nothing.
+
+    Rows that were not aggregated first name a ``spread_by`` for :func:`join_skewed`. Their busiest keys are
+    looked for ``among`` an earlier, cheaper stage of them, if one is given.
+    """
+    referable = table.where(f"{key} IS NOT NULL")
+    if spread_by is None:
+        return join_on(rows, referable, [key], how)
+    counts = None if among is None else count_keys(among, [key])
+    return join_skewed(rows, referable, [key], how, spread_by=spread_by, counts=counts)
 
 
 def periods_by_month(history: DataFrame, key: str, start: str) -> DataFrame:

@@ -3,6 +3,8 @@
 from collections.abc import Iterable
 from dataclasses import dataclass
 
+from stayledger.functions.sql import first_case
+
 
 @dataclass(frozen=True)
 class Rule:
@@ -15,12 +17,12 @@ class Rule:
 
 def first_reason(rules: Iterable[Rule]) -> str:
     """The reason of the row's first failing rule, or null if it passes all."""
-    return _first_case((rule.condition, rule.reason) for rule in rules)
+    return first_case((rule.condition, rule.reason) for rule in rules)
 
 
 def first_failure(rules: Iterable[Rule]) -> str:
     """The number of the row's first failing rule, or null if it passes all."""
-    return _first_case((rule.condition, rule.number) for rule in rules)
+    return first_case((rule.condition, rule.number) for rule in rules)
 
 
 def passes(rules: Iterable[Rule]) -> str:
@@ -31,7 +33,3 @@ def passes(rules: Iterable[Rule]) -> str:
 def all_failures(rules: Iterable[Rule]) -> str:
     """The numbers of all rules that the row fails, as text such as ``4,7,10``."""
     return "concat_ws(',', " + ", ".join(f"if({rule.condition}, '{rule.number}', NULL)" for rule in rules) + ")"
-
-
-def _first_case(branches: Iterable[tuple[str, object]]) -> str:
-    return "CASE " + " ".join(f"WHEN {condition} THEN {value}" for condition, value in branches) + " END"

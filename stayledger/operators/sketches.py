@@ -6,6 +6,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from stayledger.functions.sql import derive, named, unpivot
+from stayledger.session import count_cores
 
 # 2**14 registers give a standard error of 0.8%.
 _REGISTER_BITS = 14
@@ -30,10 +31,9 @@ def frequent_values(rows: DataFrame, columns: Sequence[str], one_in: int) -> Dat
     A Misra-Gries pass finds the hashes of at most ``2 * one_in`` candidates per column and misses no frequent
     value. A second pass counts only those, exactly, so the many rare values never reach a shuffle.
     """
-    cores = rows.sparkSession.sparkContext.defaultParallelism
     hashes = rows.selectExpr(*(f"xxhash64({name}) AS {name}" for name in columns))
     # One task merges the summaries of all others, so their number is held to a few per core.
-    summary = hashes.coalesce(max(4 * cores, 256)).freqItems(list(columns), 0.5 / one_in)
+    summary = hashes.coalesce(max(4 * count_cores(rows.sparkSession), 256)).freqItems(list(columns), 0.5 / one_in)
     found = unpivot(summary, [], {name: f"{name}_freqItems" for name in columns})
     candidates = found.selectExpr("column_name", "explode(value) AS fingerprint", "true AS candidate")
 

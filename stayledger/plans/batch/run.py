@@ -15,6 +15,7 @@ from stayledger.functions.sql import derive
 from stayledger.session import concurrently
 from stayledger.sinks.csv import write_csv
 from stayledger.sinks.scratch import checkpoint, scratch_folder, stage
+from stayledger.sources.csv_extracts import extract_records, find_csv_extracts, skipped_extracts
 from stayledger.sources.files import read_raw_inputs
 from stayledger.sources.tables import ParquetTables
 from stayledger.sources.workbooks import decode_workbooks, find_workbooks, intake_report, sheet_table
@@ -117,6 +118,27 @@ def xlsx_folder_run(
     return publish_workbook_run(uploads, Destinations.under(spark, out_dir, quarantine_dir), limits)
 
 
+def csv_batch_run(
+    spark: SparkSession,
+    data_dir: str,
+    csv_dir: str | None = None,
+    out_dir: str | None = None,
+    quarantine_dir: str | None = None,
+    limits: Limits = DEFAULT_LIMITS,
+) -> DataFrame:
+    """Run the whole batch on uploaded CSV extracts, from their table or from ``csv_dir``, with the usual properties.
+
+    A malformed record has no values, so it ends up in the quarantine, where its file and number locate it.
+    """
+    tables = ParquetTables(spark, data_dir)
+    uploads = find_csv_extracts(spark, csv_dir) if csv_dir else tables["raw_csv_files"]
+    tables["raw_bookings"] = derive(stage(extract_records(uploads)), row_id="struct(csv_id, record_no)")
+    to = Destinations.under(spark, out_dir, quarantine_dir)
+    modelled = publish_run(BookingFlow(tables, limits), to, carry=("csv_id", "record_no"))
+    write_csv(skipped_extracts(uploads), to.refused_files)
+    return modelled
+
+
 def quarantine_export(
     spark: SparkSession, data_dir: str, out_dir: str | None = None, limits: Limits = DEFAULT_LIMITS
 ) -> DataFrame:

@@ -4,17 +4,18 @@ from functools import reduce
 
 from pyspark.sql import DataFrame, SparkSession
 
-from stayledger.bookings.cleaning import lost_cells
+from stayledger.bookings.cleaning import TYPED_COLUMNS, lost_cells
 from stayledger.bookings.flow import BookingFlow
 from stayledger.bookings.schema import DATE_COLUMNS
 from stayledger.functions.dates import month_of, parse_date
 from stayledger.functions.sql import derive, identifier, literal, literals, named, unpivot
 from stayledger.functions.text import has_content, is_missing_marker, strip
+from stayledger.operators.joins import lookup
+from stayledger.operators.sizing import spread
 from stayledger.operators.sketches import distinct_estimates, frequent_values
 from stayledger.sources.tables import ParquetTables, text_columns
 
 _RAW_INPUTS = ("raw_bookings", "raw_properties", "raw_fx_rates")
-_TYPED_COLUMNS = (*DATE_COLUMNS, "num_guests", "room_rate", "revenue", "currency", "booking_channel")
 _VARIED_COLUMNS = ("booking_id", "property_id", "room_rate", "revenue", "created_at")
 
 
@@ -40,13 +41,16 @@ def profile_text(table: DataFrame) -> DataFrame:
 def raw_column_profile(spark: SparkSession, data_dir: str) -> DataFrame:
     """Missing, padded, distinct and overlong values in every text column of the three raw inputs."""
     tables = ParquetTables(spark, data_dir)
-    profiles = [profile_text(tables[name]).selectExpr(f"{literal(name)} AS table_name", "*") for name in _RAW_INPUTS]
+    profiles = [
+        profile_text(spread(tables[name], "row_id")).selectExpr(f"{literal(name)} AS table_name", "*")
+        for name in _RAW_INPUTS
+    ]
     return reduce(DataFrame.unionByName, profiles)
 
 
 def values_lost_in_cleaning(spark: SparkSession, data_dir: str) -> DataFrame:
     """The raw dates, amounts and labels that cleaning turns into null, which the quarantine cannot show."""
-    lost = lost_cells(ParquetTables(spark, data_dir)["raw_bookings"], _TYPED_COLUMNS, keep=["row_id", "file_id"])
+    lost = lost_cells(BookingFlow.open(spark, data_dir).raw, TYPED_COLUMNS, keep=["row_id", "file_id"])
     return lost.groupBy("column_name", "raw_value").agg(
         *named(num_rows="count(*)", num_files="count(DISTINCT file_id)", first_row_id="min(row_id)")
     )
@@ -55,14 +59,14 @@ def values_lost_in_cleaning(spark: SparkSession, data_dir: str) -> DataFrame:
 def date_formats_by_source(spark: SparkSession, data_dir: str) -> DataFrame:
     """The mix of date formats that each source system sends, as grounds for asking it to standardise."""
     flow = BookingFlow.open(spark, data_dir)
-    cells = unpivot(flow.tables["raw_bookings"], ["file_id"], {name: name for name in DATE_COLUMNS})
-    formats = derive(cells, date_format=f"""CASE
+    cells = unpivot(flow.raw, ["file_id"], {name: name for name in DATE_COLUMNS})
+    formats = derive(derive(cells, value=strip("value")), date_format=f"""CASE
         WHEN {parse_date('value')} IS NOT NULL THEN if(contains(value, '/'), 'day_first', 'iso')
-        WHEN {has_content(strip('value'))} THEN 'unparsed'
+        WHEN {has_content('value')} THEN 'unparsed'
         ELSE 'missing'
     END""")
     by_file = formats.groupBy("file_id", "column_name", "date_format").count()
-    by_system = flow.with_source_system(by_file).groupBy("source_system", "column_name", "date_format")
+    by_system = lookup(by_file, flow.source_systems, "file_id").groupBy("source_system", "column_name", "date_format")
     share = "num_cells / sum(num_cells) OVER (PARTITION BY source_system, column_name)"
     return derive(by_system.agg(*named(num_cells="sum(count)")), share=share)
 

@@ -12,7 +12,7 @@ from stayledger.sinks.scratch import checkpoint
 MIN_TRAINING_MONTHS = 12
 
 # A country's own growth and seasons get half the say once it has this many training rows.
-_PRIOR_ROWS = 10_000
+_PRIOR_ROWS = 1000
 # Revenue is not expected to more than halve or double from one year to the next.
 _GROWTH_BOUNDS = (0.5, 2.0)
 
@@ -20,14 +20,16 @@ _GROWTH_BOUNDS = (0.5, 2.0)
 def forecast_monthly_revenue(spark: SparkSession, data_dir: str, year: int = REPORT_YEAR) -> DataFrame:
     """Each country's forecast for the months of ``year``, beside the actual revenue and that of the year before.
 
-    A forecast is last year's total, times growth, times the month's share of a year. Two years say little
-    about a small country, so its growth and shares are drawn towards those of the whole portfolio.
+    The two years' revenue is carried forward at their rate of growth and split by each month's share of a year.
+    Growth and shares weigh a booking by the square root of its revenue: a few very dear stays then cannot pass
+    for a trend or a season, at the cost of following a pure price rise only halfway. Two years say little about
+    a small country, so its growth and shares are drawn towards those of the whole portfolio.
     """
     modelled = BookingFlow.open(spark, data_dir).where(f"year(check_in) BETWEEN {year - 2} AND {year}").modelled
     priced = where_computed(modelled.where("country IS NOT NULL"), "revenue_zar IS NOT NULL")
     months = checkpoint(_calendar_months(derive(priced, age=f"{year} - year(check_in)", month="month(check_in)")))
 
-    by_month = months.groupBy("month").agg(*named(older="sum(older_zar)", prior="sum(prior_year_zar)"))
+    by_month = months.groupBy("month").agg(*named(older="sum(older_weight)", prior="sum(prior_weight)"))
     portfolio = by_month.selectExpr("""struct(
         sum(older) AS older,
         sum(prior) AS prior,
@@ -37,18 +39,20 @@ def forecast_monthly_revenue(spark: SparkSession, data_dir: str, year: int = REP
     whole_country = "OVER (PARTITION BY country)"
     countries = derive(
         months.withColumn("portfolio", portfolio.scalar()),
-        older=f"sum(older_zar) {whole_country}",
-        prior=f"sum(prior_year_zar) {whole_country}",
+        older=f"sum(older_weight) {whole_country}",
+        prior=f"sum(prior_weight) {whole_country}",
+        two_years_zar=f"sum(older_zar + prior_year_zar) {whole_country}",
         own_say=f"1 - {_PRIOR_ROWS} / (sum(training_rows) {whole_country} + {_PRIOR_ROWS})",
         months_seen=f"sum(training_months) {whole_country}",
     ).where(f"months_seen >= {MIN_TRAINING_MONTHS}")
 
     growth = _blend(_growth("older", "prior"), _growth("portfolio.older", "portfolio.prior"))
     share = _blend(
-        "try_divide(older_zar + prior_year_zar, older + prior)",
+        "try_divide(older_weight + prior_weight, older + prior)",
         "try_divide(portfolio.by_month[month], portfolio.older + portfolio.prior)",
     )
-    return derive(countries, forecast=f"prior * {growth} * {share}").selectExpr(
+    trends = derive(countries, growth=growth, share=share)
+    return derive(trends, forecast="two_years_zar / (1 + growth) * growth * growth * share").selectExpr(
         "country",
         f"make_date({year}, month, 1) AS check_in_month",
         "actual_zar",
@@ -63,6 +67,8 @@ def _calendar_months(rows: DataFrame) -> DataFrame:
         "older_zar": sum_money("if(age = 2, revenue_zar, 0)"),
         "prior_year_zar": sum_money("if(age = 1, revenue_zar, 0)"),
         "actual_zar": sum_money("if(age = 0, revenue_zar, 0)"),
+        "older_weight": "sum(if(age = 2, sqrt(abs(revenue_zar)), 0))",
+        "prior_weight": "sum(if(age = 1, sqrt(abs(revenue_zar)), 0))",
         "training_rows": "count_if(age > 0)",
         "training_months": "int(any(age = 1)) + int(any(age = 2))",
     }

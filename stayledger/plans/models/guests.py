@@ -48,5 +48,5 @@ def estimate_missing_guests(spark: SparkSession, data_dir: str, year: int = REPO
         *named(correction=f"sum(label - prediction) / (count(*) + {_PRIOR_ROWS})")
     )
     estimate = f"least(greatest(exp(prediction + coalesce(correction, 0)), 1), {DEFAULT_LIMITS.max_guests})"
-    corrected = lookup(model.transform(others), corrections, "property_id")
+    corrected = lookup(model.transform(others), corrections, "property_id", spread_by="row_id")
     return corrected.selectExpr(*booking, f"{estimate} AS estimated_guests")

@@ -5,11 +5,11 @@ from pyspark.sql import DataFrame, SparkSession
 
 from stayledger.bookings.flow import BookingFlow
 from stayledger.functions.dates import calendar_days
-from stayledger.functions.sql import derive, literals, named, where_computed
+from stayledger.functions.sql import derive, literals, where_computed
 from stayledger.operators.clipping import sigma_clip
-from stayledger.operators.joins import join_on
+from stayledger.operators.joins import with_group_values
 from stayledger.plans.models.features import LEAD_DAYS
-from stayledger.sinks.scratch import checkpoint
+from stayledger.sinks.scratch import checkpoint, stage
 
 # Of four normally distributed traits, one booking in ten thousand lies further out than this.
 ANOMALY_DISTANCE = 4.85
@@ -51,7 +51,7 @@ def booking_anomaly_scores(spark: SparkSession, data_dir: str) -> DataFrame:
     """
     booking = "row_id", "booking_id", "property_id", "currency", "revenue", "num_nights", "num_guests", "lead_days"
     kept = derive(BookingFlow.open(spark, data_dir).kept, lead_days=LEAD_DAYS)
-    offsets = checkpoint(_offsets_from_usual(checkpoint(derive(kept, **_TRAITS).selectExpr(*booking, *_TRAITS))))
+    offsets = checkpoint(_offsets_from_usual(stage(derive(kept, **_TRAITS).selectExpr(*booking, *_TRAITS))))
 
     covariance = _covariance(offsets)
     whitening = np.linalg.inv(np.linalg.cholesky(covariance))
@@ -77,8 +77,8 @@ def _offsets_from_usual(rows: DataFrame) -> DataFrame:
     """
     for key, prior_rows in (("currency", 0), ("property_id", _PRIOR_ROWS)):
         means = {f"usual_{name}": f"try_divide(sum({name}), count({name}) + {prior_rows})" for name in _TRAITS}
-        compared = join_on(rows, rows.groupBy(key).agg(*named(**means)), [key])
-        rows = derive(compared, **{name: f"{name} - usual_{name}" for name in _TRAITS}).drop(*means)
+        compared = with_group_values(rows, [key], spread_by="row_id", **means)
+        rows = derive(compared, **{name: f"{name} - usual_{name}" for name in _TRAITS}).drop("num_copies", *means)
     return rows.fillna(0.0, list(_TRAITS))
 
 

@@ -5,10 +5,12 @@ from pyspark.sql import functions as F
 
 from stayledger.bookings.cleaning import CURRENCIES
 from stayledger.bookings.flow import BookingFlow
-from stayledger.bookings.schema import BOOKING_COLUMNS
+from stayledger.bookings.schema import BOOKING_COLUMNS, MODELLED_TYPES
 from stayledger.bookings.validation import DEFAULT_LIMITS, Limits, with_listings
 from stayledger.functions.sql import literals
 from stayledger.operators.checks import Check, run_checks
+from stayledger.plans.batch.run import Destinations, publish_run
+from stayledger.sinks.csv import read_csv_columns
 from stayledger.sinks.scratch import scratch_folder
 from stayledger.sinks.store import Store
 
@@ -33,17 +35,30 @@ def audit(bookings: DataFrame, properties: DataFrame, limits: Limits = DEFAULT_L
     return counts.selectExpr("check_name", "failures AS issue_count").orderBy(F.desc("issue_count"), "check_name")
 
 
-def recombined(clean: DataFrame, quarantine: DataFrame) -> DataFrame:
-    """Stored clean and quarantined rows as one table, for auditing a run whose raw input is gone."""
-    return clean.selectExpr(*BOOKING_COLUMNS).unionByName(quarantine.selectExpr(*BOOKING_COLUMNS))
-
-
 def quality_audit_all_rows(spark: SparkSession, data_dir: str, limits: Limits = DEFAULT_LIMITS) -> DataFrame:
     """The seven checks over kept and quarantined bookings together, which shows what a run had to deal with."""
     flow = BookingFlow.open(spark, data_dir)
     return audit(flow.cleaned, flow.properties, limits)
 
 
+def audit_published_run(
+    spark: SparkSession, data_dir: str, out_dir: str | None = None, quarantine_dir: str | None = None
+) -> DataFrame:
+    """The seven checks over a run's clean and quarantine files together. Without ``out_dir``, a run is made first.
+
+    This audits what consumers actually received, and needs none of the raw bookings.
+    """
+    flow = BookingFlow.open(spark, data_dir)
+    files = Destinations.under(spark, out_dir, quarantine_dir)
+    if out_dir is None:
+        publish_run(flow, files)
+    clean, quarantine = (
+        read_csv_columns(spark, path, {name: MODELLED_TYPES[name] for name in BOOKING_COLUMNS})
+        for path in (files.bookings, files.quarantine)
+    )
+    return audit(clean.unionByName(quarantine), flow.properties)
+
+
 def audit_alerts_per_load(spark: SparkSession, data_dir: str, store_dir: str | None = None) -> DataFrame:
     """Audit each extract on its own, and store as ``audit_alerts`` one row for every check that finds something."""
     flow = BookingFlow.open(spark, data_dir)

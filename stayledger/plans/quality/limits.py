@@ -9,7 +9,7 @@ from stayledger.bookings.flow import BookingFlow
 from stayledger.bookings.pricing import price
 from stayledger.bookings.validation import DEFAULT_LIMITS, GUESTS_RULE, NIGHTS_RULE, Limits, booking_rules
 from stayledger.functions.money import sum_money
-from stayledger.functions.sql import derive, named, unpivot
+from stayledger.functions.sql import derive, first_case, named, unpivot
 from stayledger.operators.duplicates import keep_latest
 from stayledger.operators.joins import join_on, lookup
 from stayledger.operators.ranking import percentile_within
@@ -80,8 +80,9 @@ def validate_with_property_limits(spark: SparkSession, data_dir: str, limits: Li
     """Every booking judged by the limits of its property's latest review, beside its reason under the defaults."""
     flow = BookingFlow.open(spark, data_dir, limits)
     reviews = keep_latest(flow.tables["property_limits"], ["property_id"], ["reviewed_at", "row_id"])
+    by_property = reviews.selectExpr("property_id", "max_nights", "max_guests")
     agreed = derive(
-        lookup(flow.judged, reviews.selectExpr("property_id", "max_nights", "max_guests"), "property_id"),
+        lookup(flow.judged, by_property, "property_id", spread_by="row_id", among=flow.cleaned),
         max_nights=f"bigint(coalesce(max_nights, {limits.max_nights}))",
         max_guests=f"bigint(coalesce(max_guests, {limits.max_guests}))",
     )
@@ -91,5 +92,4 @@ def validate_with_property_limits(spark: SparkSession, data_dir: str, limits: Li
 
 
 def _highest_exceeded(measure: str, limits: Sequence[int]) -> str:
-    branches = " ".join(f"WHEN {measure} > {limit} THEN {limit}" for limit in sorted(limits, reverse=True))
-    return f"CASE {branches} END"
+    return first_case((f"{measure} > {limit}", limit) for limit in sorted(limits, reverse=True))

@@ -9,6 +9,7 @@ from stayledger.bookings.schema import BOOKING_COLUMNS
 from stayledger.bookings.validation import booking_rules
 from stayledger.functions.money import sum_money
 from stayledger.functions.sql import derive, named
+from stayledger.operators.joins import lookup
 from stayledger.operators.ranking import leading_rows
 from stayledger.operators.rules import first_failure
 
@@ -31,7 +32,7 @@ def quarantine_rate_alerts(spark: SparkSession, data_dir: str, percent: int = AL
         quarantined_rows="sum(if(rule_no IS NULL, 0, count))",
         top_reason="max_by(rejection_reason, struct(count, -rule_no)) FILTER (WHERE rule_no IS NOT NULL)",
     ))
-    return flow.with_source_system(files).selectExpr(
+    return lookup(files, flow.source_systems, "file_id").selectExpr(
         "file_id", "source_system", "raw_rows", "quarantined_rows", *rate_and_alert(percent), "top_reason"
     )
 
@@ -42,7 +43,8 @@ def quarantine_daily_dashboard(spark: SparkSession, data_dir: str) -> DataFrame:
     Kept rows are aggregated alongside as one more outcome, so the day's total needs no second pass.
     """
     flow = BookingFlow.open(spark, data_dir)
-    rows = derive(flow.with_source_system(price(flow.judged, flow.fx_rates)), landed_date="date(landed_at)")
+    attributed = lookup(flow.judged, flow.source_systems, "file_id", spread_by="row_id", among=flow.raw)
+    rows = derive(price(attributed, flow.fx_rates), landed_date="date(landed_at)")
     groups = ["landed_date", "source_system", "rejection_reason"]
     outcomes = rows.groupBy(*groups).agg(*named(
         rejected_rows="count(*)",

@@ -7,16 +7,15 @@ from stayledger.bookings.flow import BookingFlow
 from stayledger.bookings.schema import DATE_COLUMNS
 from stayledger.functions.dates import calendar_days, further_readings, swap_day_and_month
 from stayledger.functions.money import HALF_A_CENT
-from stayledger.functions.sql import derive, where_computed
-from stayledger.sources.tables import ParquetTables
+from stayledger.functions.sql import derive, first_case, literal, where_computed
 
 
 def recover_unparsed_dates(spark: SparkSession, data_dir: str) -> DataFrame:
     """Every date cell that cleaning loses, with its meaning under a further unambiguous form if one fits."""
-    lost = lost_cells(ParquetTables(spark, data_dir)["raw_bookings"], DATE_COLUMNS, keep=["row_id"])
+    lost = lost_cells(BookingFlow.open(spark, data_dir).raw, DATE_COLUMNS, keep=["row_id"])
     readings = further_readings("raw_value")
-    matched = " ".join(f"WHEN {form} IS NOT NULL THEN '{form}'" for form in readings)
-    outcome = f"CASE {matched} END AS matched_form", f"coalesce({', '.join(readings)}) AS recovered"
+    matched = first_case((f"{form} IS NOT NULL", literal(form)) for form in readings)
+    outcome = f"{matched} AS matched_form", f"coalesce({', '.join(readings)}) AS recovered"
     return derive(lost, **readings).selectExpr("row_id", "column_name", "raw_value", *outcome)
 
 

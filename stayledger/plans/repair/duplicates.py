@@ -9,15 +9,15 @@ from stayledger.bookings.validation import DEFAULT_LIMITS, Limits, judge_alone
 from stayledger.bookings.versions import LATEST_EXTRACT_ROW
 from stayledger.functions.sql import derive, named
 from stayledger.operators.components import connected_components
-from stayledger.operators.duplicates import keep_latest, repeated_keys
-from stayledger.operators.joins import join_on
-from stayledger.sinks.scratch import checkpoint
+from stayledger.operators.duplicates import keep_latest, possible_repeats, with_first_position
+from stayledger.operators.joins import lookup, with_group_values
+from stayledger.sinks.scratch import checkpoint, stage
 
 
 def dedup_keep_latest(spark: SparkSession, data_dir: str, limits: Limits = DEFAULT_LIMITS) -> DataFrame:
     """The most recently updated copy of each booking id, instead of the first, and the rule it fails if any."""
     flow = BookingFlow.open(spark, data_dir)
-    versions = cleaned_versions(flow.tables["raw_bookings"])
+    versions = cleaned_versions(flow.raw)
     survivors = keep_latest(
         versions.selectExpr("booking_id", "row_id", "updated_at", *RULE_COLUMNS),
         ["booking_id"],
@@ -34,7 +34,7 @@ def duplicate_id_conflicts(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each repeated booking id with the columns in which its copies disagree; there are none for a harmless resend."""
     cleaned = BookingFlow.open(spark, data_dir).cleaned
     compared = sorted(set(BOOKING_COLUMNS) - {"booking_id"})
-    copies = join_on(cleaned, repeated_keys(cleaned, ["booking_id"]), ["booking_id"], "left_semi")
+    copies = with_group_values(cleaned, ["booking_id"], spread_by="row_id", min_copies=2)
     differing = [
         f"if(min({name}) != max({name}) OR count({name}) NOT IN (0, count(*)), '{name}', NULL)" for name in compared
     ]
@@ -50,13 +50,32 @@ def duplicate_id_conflicts(spark: SparkSession, data_dir: str) -> DataFrame:
 def same_stay_duplicates(spark: SparkSession, data_dir: str) -> DataFrame:
     """Kept bookings that repeat an earlier stay under another id, and so count its revenue twice."""
     priced = BookingFlow.open(spark, data_dir).where("created_at IS NOT NULL").priced
-    rows = checkpoint(priced.selectExpr("row_id", "booking_id", "revenue_zar", *STAY_COLUMNS))
-    originals = repeated_keys(
-        rows, STAY_COLUMNS, original_row_id="min(row_id)", original_booking_id="min_by(booking_id, row_id)"
+    rows = stage(priced.selectExpr("row_id", "booking_id", "revenue_zar", *STAY_COLUMNS))
+    suspects = stage(possible_repeats(rows, STAY_COLUMNS, "row_id"))
+    original = {"original_row_id": "min(row_id)", "original_booking_id": "min_by(booking_id, row_id)"}
+    stays = with_group_values(suspects, STAY_COLUMNS, spread_by="row_id", **original)
+    return stays.where("row_id > original_row_id").selectExpr(
+        "row_id", "booking_id", "property_id", "revenue_zar", *original, "num_copies AS stay_rows"
     )
-    repeats = join_on(rows, originals, STAY_COLUMNS, also="row_id > original_row_id")
-    original = "original_row_id", "original_booking_id", "num_copies AS stay_rows"
-    return repeats.selectExpr("row_id", "booking_id", "property_id", "revenue_zar", *original)
+
+
+def resent_extracts(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Extracts that repeat an earlier one row for row, in any order, which explains most mass duplicates.
+
+    An extract is reduced to its row count and the sums of two pieces of its rows' SHA-256 digests. Sums
+    combine before the shuffle, so extracts of any size are compared without their rows ever meeting.
+    """
+    flow = BookingFlow.open(spark, data_dir)
+    digests = derive(flow.raw, digest=f"sha2(to_json(array({', '.join(BOOKING_COLUMNS)})), 256)")
+    sums = {f"sum_{at}": f"sum(CAST(conv(substr(digest, {at}, 14), 16, 10) AS decimal(18, 0)))" for at in (1, 33)}
+    files = checkpoint(digests.groupBy("file_id").agg(
+        *named(first_row_id="min(row_id)", landed_at="min(landed_at)", num_rows="count(*)", **sums)
+    ))
+    content = ["num_rows", *sums]
+    earliest = {f"original_{name}": f"min_by({name}, first_row_id)" for name in ("file_id", "landed_at")}
+    alike = with_group_values(files, content, spread_by="file_id", min_copies=2, **earliest)
+    resent = lookup(alike.where("file_id != original_file_id"), flow.source_systems, "file_id")
+    return resent.selectExpr("file_id", "source_system", "landed_at", "num_rows", *earliest)
 
 
 def duplicate_clusters(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -65,21 +84,19 @@ def duplicate_clusters(spark: SparkSession, data_dir: str) -> DataFrame:
     Rows are never paired. Each points to the first row of its id and to the first row of its stay, and only
     where these two differ is there an edge. The graph is thus far smaller than the table, even for a hot id.
     """
-    linked = checkpoint(_linked_rows(BookingFlow.open(spark, data_dir).cleaned))
+    linked = stage(_linked_rows(BookingFlow.open(spark, data_dir).cleaned))
     roots = connected_components(linked, "node", "first_of_stay")
-    members = derive(join_on(linked, roots, ["node"], "left"), cluster_id="coalesce(root, node)")
+    members = derive(lookup(linked, roots, "node", spread_by="row_id"), cluster_id="coalesce(root, node)")
     sizes = {"cluster_rows": "count(*)", "cluster_booking_ids": "count_if(brings_new_id)"}
-    clusters = join_on(members, members.groupBy("cluster_id").agg(*named(**sizes)), ["cluster_id"])
+    clusters = with_group_values(members, ["cluster_id"], spread_by="row_id", **sizes)
     return clusters.selectExpr("row_id", "booking_id", "cluster_id", *sizes)
 
 
 def _linked_rows(cleaned: DataFrame) -> DataFrame:
     """The rows that share their id or their stay with another, each with the ``node`` that stands for it."""
     rows = checkpoint(cleaned.selectExpr("row_id", "booking_id", *STAY_COLUMNS))
-    complete = " AND ".join(f"{name} IS NOT NULL" for name in STAY_COLUMNS)
-    ids = repeated_keys(rows.where(HAS_BOOKING_ID), ["booking_id"], first_of_id="min(row_id)").drop("num_copies")
-    stays = repeated_keys(rows.where(complete), STAY_COLUMNS, first_of_stay="min(row_id)").drop("num_copies")
-    pointers = join_on(join_on(rows, stays, STAY_COLUMNS, "left"), ids, ["booking_id"], "left")
+    by_stay = with_first_position(rows, STAY_COLUMNS, "row_id", "first_of_stay", rows.dropna(subset=STAY_COLUMNS))
+    pointers = with_first_position(by_stay, ["booking_id"], "row_id", "first_of_id", rows.where(HAS_BOOKING_ID))
     return pointers.where("first_of_id IS NOT NULL OR first_of_stay IS NOT NULL").selectExpr(
         "row_id",
         "booking_id",

@@ -3,11 +3,13 @@
 from pyspark.sql import DataFrame, SparkSession
 
 from stayledger.bookings.flow import BookingFlow
+from stayledger.bookings.pricing import price
 from stayledger.bookings.validation import ORPHAN_RULE, reason_of
 from stayledger.functions.dates import calendar_days
-from stayledger.functions.money import HALF_A_CENT
+from stayledger.functions.money import HALF_A_CENT, sum_cents
 from stayledger.functions.sql import derive, named, where_computed
 from stayledger.functions.text import significant_digits
+from stayledger.operators.duplicates import repeated_keys
 from stayledger.operators.joins import lookup
 
 
@@ -26,6 +28,23 @@ def orphan_property_ids(spark: SparkSession, data_dir: str) -> DataFrame:
     return lookup(derive(orphans, digits=digits), listed, "digits").drop("digits")
 
 
+def repeated_property_listings(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Properties that are listed more than once, and the rows and revenue that this adds to every report."""
+    flow = BookingFlow.open(spark, data_dir)
+    details = "struct(property_name, country, region, room_count)"
+    listed = flow.properties.where("property_id IS NOT NULL")
+    repeated = repeated_keys(listed, ["property_id"], listings_agree=f"min({details}) = max({details})")
+    affected = price(flow.kept.where("num_listings > 1"), flow.fx_rates).groupBy("property_id")
+    earned = affected.agg(*named(kept_rows="count(*)", cents=sum_cents("revenue_zar")))
+    return lookup(repeated, earned, "property_id").fillna(0, ["kept_rows", "cents"]).selectExpr(
+        "property_id",
+        "num_copies AS num_listings",
+        "listings_agree",
+        "kept_rows * (num_copies - 1) AS surplus_rows",
+        "cents * (num_copies - 1) / 100 AS surplus_revenue_zar",
+    )
+
+
 def revenue_rate_mismatches(spark: SparkSession, data_dir: str) -> DataFrame:
     """Kept bookings whose revenue is not their room rate times their calendar nights, which no rule checks."""
     billed = derive(BookingFlow.open(spark, data_dir).kept, billed_nights=calendar_days("check_in", "check_out"))

@@ -5,7 +5,7 @@ from pyspark.sql import DataFrame, SparkSession
 from stayledger.bookings.flow import BookingFlow
 from stayledger.functions.dates import calendar_days, month_of
 from stayledger.functions.money import sum_money
-from stayledger.functions.sql import derive, named, unpivot
+from stayledger.functions.sql import derive, first_case, named, unpivot
 from stayledger.operators.intervals import merge_touching, overlap_steps, split_by_month
 from stayledger.operators.joins import lookup
 
@@ -69,8 +69,8 @@ def booking_pace(spark: SparkSession, data_dir: str) -> DataFrame:
     """How early each check-in month fills in each channel: bookings and revenue in hand at set days before arrival."""
     priced = BookingFlow.open(spark, data_dir).where("created_at IS NOT NULL").priced
     leads = derive(priced, check_in_month=month_of("check_in"), lead_days=calendar_days("created_at", "check_in"))
-    marks_reached = " ".join(f"WHEN lead_days >= {days} THEN {days}" for days in reversed(PACE_DAYS))
-    bands = leads.groupBy("check_in_month", "booking_channel", *named(earliest_mark=f"CASE {marks_reached} END")).agg(
+    earliest_mark = first_case((f"lead_days >= {days}", days) for days in reversed(PACE_DAYS))
+    bands = leads.groupBy("check_in_month", "booking_channel", *named(earliest_mark=earliest_mark)).agg(
         *named(num_rows="count(*)", revenue_zar=sum_money("coalesce(revenue_zar, 0)"))
     )
     marks = bands.selectExpr("*", f"explode(array({', '.join(f'{days}L' for days in PACE_DAYS)})) AS days_before")

@@ -2,22 +2,23 @@
 
 from pyspark.sql import DataFrame, SparkSession
 
-from stayledger.bookings.cleaning import CLEANED_VALUE, HAS_BOOKING_ID, cleaned_versions
+from stayledger.bookings.cleaning import HAS_BOOKING_ID, cleaned_versions
+from stayledger.bookings.flow import BookingFlow
 from stayledger.bookings.schema import RULE_COLUMNS
 from stayledger.bookings.versions import LATEST_VERSION, VERSION_COLUMNS, extract_versions, feed_versions
 from stayledger.functions.sql import derive, where_computed
+from stayledger.functions.text import has_content, strip
 from stayledger.operators.duplicates import keep_latest, superseding
 from stayledger.operators.history import validity_periods
 from stayledger.sinks.scratch import scratch_folder
 from stayledger.sinks.store import Store
-from stayledger.sources.tables import ParquetTables
 
 CURRENT = "current_bookings"
 HISTORY = "booking_history"
 ROWS_WITHOUT_ID = "rows_without_id"
 MESSAGES_WITHOUT_ID = "messages_without_id"
 
-_LACKS_ID = f"coalesce({CLEANED_VALUE['booking_id']}, '') = ''"
+_LACKS_ID = f"NOT {has_content(strip('booking_id'))}"
 
 
 def start_from_extracts(store: Store, raw_bookings: DataFrame) -> None:
@@ -41,18 +42,18 @@ def merge_feed(store: Store, booking_updates: DataFrame) -> None:
 
 def booking_upsert(spark: SparkSession, data_dir: str, store_dir: str | None = None) -> DataFrame:
     """Merge the change feed into the stored bookings, started from the extracts if absent, and return that table."""
-    tables = ParquetTables(spark, data_dir)
+    flow = BookingFlow.open(spark, data_dir)
     store = Store(spark, store_dir or scratch_folder(spark, "current"))
     if CURRENT not in store:
-        start_from_extracts(store, tables["raw_bookings"])
-    merge_feed(store, tables["booking_updates"])
+        start_from_extracts(store, flow.raw)
+    merge_feed(store, flow.raw_updates)
     return store.read(CURRENT)
 
 
 def booking_version_history(spark: SparkSession, data_dir: str, store_dir: str | None = None) -> DataFrame:
     """Rebuild and return the stored history of each booking: its versions and the periods in which they held."""
-    tables = ParquetTables(spark, data_dir)
-    sent = tables["raw_bookings"].unionByName(tables["booking_updates"], allowMissingColumns=True)
+    flow = BookingFlow.open(spark, data_dir)
+    sent = flow.raw.unionByName(flow.raw_updates, allowMissingColumns=True)
     dated = where_computed(cleaned_versions(sent), f"{HAS_BOOKING_ID} AND updated_at IS NOT NULL")
     candidates = dated.selectExpr("booking_id", "updated_at", "update_id", "row_id", *RULE_COLUMNS)
     versions = keep_latest(candidates, ["booking_id", "updated_at"], ["update_id", "~row_id"])

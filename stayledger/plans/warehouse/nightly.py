@@ -10,7 +10,6 @@ from stayledger.bookings.pricing import price
 from stayledger.bookings.validation import DEFAULT_LIMITS, Limits, booking_rules, judge
 from stayledger.functions.money import sum_money
 from stayledger.functions.sql import derive, named
-from stayledger.operators.duplicates import mark_repeats
 from stayledger.sinks.scratch import checkpoint, scratch_folder
 from stayledger.sinks.store import Store
 
@@ -19,6 +18,7 @@ CUTOFF_HOUR = 3
 LOAD_LOG = "load_log"
 
 _LOAD_DATE = f"date(landed_at + INTERVAL {24 - CUTOFF_HOUR} HOURS)"
+_LOAD_ORDER = f"struct({_LOAD_DATE} AS load_date, row_id)"
 
 
 def load_nights(flow: BookingFlow, store: Store, until: date | None = None) -> None:
@@ -27,6 +27,7 @@ def load_nights(flow: BookingFlow, store: Store, until: date | None = None) -> N
     Rows, log and the mark of the last night are committed together, so a stopped run loses and doubles
     nothing. Only the new rows are read whole; of the stored ones, only ids and positions are.
     """
+    ledger.require_own_ledger(store, "last_night")
     arrivals = flow.cleaned
     if last_night := store.progress("last_night"):
         arrivals = arrivals.where(f"landed_at >= {_cutoff(last_night)}")
@@ -36,8 +37,8 @@ def load_nights(flow: BookingFlow, store: Store, until: date | None = None) -> N
     known = ledger.identities(arrivals)
     if ledger.CLEAN in store:
         known = known.unionByName(ledger.stored_first_copies(store, arrivals))
-    marked = mark_repeats(arrivals, ["booking_id"], f"struct({_LOAD_DATE} AS load_date, row_id)", among=known)
-    judged = checkpoint(price(judge(marked, flow.properties, booking_rules(flow.limits)), flow.fx_rates))
+    rows = judge(arrivals, flow.properties, booking_rules(flow.limits), position=_LOAD_ORDER, among=known)
+    judged = checkpoint(price(rows, flow.fx_rates))
 
     nights = checkpoint(judged.groupBy(*named(load_date=_LOAD_DATE)).agg(*named(
         raw_rows="count(*)",
@@ -49,7 +50,7 @@ def load_nights(flow: BookingFlow, store: Store, until: date | None = None) -> N
     (newest,) = nights.selectExpr("string(max(load_date))").first()
     if newest is None and LOAD_LOG in store:
         return
-    with store.commit(last_night=newest) as commit:
+    with store.commit(last_night=newest or "") as commit:
         ledger.route(commit, judged)
         commit.append(LOAD_LOG, nights)
 

@@ -7,7 +7,6 @@ from stayledger.bookings.cleaning import HAS_BOOKING_ID, cleaned_bookings
 from stayledger.bookings.flow import BookingFlow
 from stayledger.bookings.pricing import price
 from stayledger.bookings.validation import DEFAULT_LIMITS, DUPLICATE_RULE, Limits, judge_alone, reason_of
-from stayledger.functions.dates import parse_date
 from stayledger.functions.sql import derive
 from stayledger.operators.duplicates import keep_latest
 from stayledger.operators.joins import join_on
@@ -69,6 +68,7 @@ def quarantine_recovery(
 
 def _judged_corrections(flow: BookingFlow) -> DataFrame:
     """Each booking's latest change message, judged and priced."""
-    feed = derive(flow.tables["booking_updates"].drop("landed_at"), changed_at=parse_date("updated_at"))
-    latest = keep_latest(cleaned_bookings(feed).where(HAS_BOOKING_ID), ["booking_id"], ["changed_at", "update_id"])
+    feed = derive(flow.raw_updates.drop("landed_at"), changed_at="updated_at")
+    messages = cleaned_bookings(feed, further_dates=["changed_at"]).where(HAS_BOOKING_ID)
+    latest = keep_latest(messages, ["booking_id"], ["changed_at", "update_id"])
     return price(judge_alone(latest, flow.properties, flow.limits), flow.fx_rates)

@@ -5,6 +5,7 @@ from pyspark.sql import DataFrame, SparkSession
 from stayledger.bookings.flow import BookingFlow
 from stayledger.bookings.pricing import price_when_booked
 from stayledger.bookings.schema import MODELLED_TYPES, PRICED_COLUMNS
+from stayledger.filesystem import Location
 from stayledger.functions.dates import in_year, month_of
 from stayledger.functions.money import sum_money
 from stayledger.functions.sql import derive, named
@@ -13,6 +14,7 @@ from stayledger.sinks.partitioned import write_partitioned
 from stayledger.sinks.scratch import checkpoint, scratch_folder
 from stayledger.sinks.store import Store
 
+_TABLE = "priced_bookings"
 _PRICED_SCHEMA = ", ".join(f"{name} {MODELLED_TYPES[name]}" for name in PRICED_COLUMNS)
 _LAYOUT = {"partition": "check_in_month", "cluster_by": ["property_id"]}
 
@@ -20,7 +22,7 @@ _LAYOUT = {"partition": "check_in_month", "cluster_by": ["property_id"]}
 def priced_bookings(spark: SparkSession, warehouse_dir: str) -> DataFrame:
     """The stored table of priced bookings, partitioned by ``check_in_month``."""
     reader = spark.read.schema(f"row_id bigint, {_PRICED_SCHEMA}, check_in_month date")
-    return reader.parquet(f"{warehouse_dir}/priced_bookings")
+    return reader.parquet(f"{warehouse_dir}/{_TABLE}")
 
 
 def restate_year(journal: Store, warehouse_dir: str, raw_history: DataFrame, year: int) -> None:
@@ -32,9 +34,14 @@ def restate_year(journal: Store, warehouse_dir: str, raw_history: DataFrame, yea
     _finish_swap(journal, warehouse_dir)
     stored = priced_bookings(journal.spark, warehouse_dir).where(in_year("check_in_month", year))
     unpriced = stored.drop("fx_rate_to_zar").withColumnRenamed("revenue_zar", "revenue_zar_before")
+    if _journal_table(year) in journal:
+        # The effect is always measured from the amounts as first stored, not from an earlier restatement.
+        earlier = journal.read(_journal_table(year)).selectExpr("row_id", "struct(revenue_zar_before) AS earlier")
+        first_stored = "if(earlier IS NULL, revenue_zar_before, earlier.revenue_zar_before)"
+        unpriced = derive(unpriced.join(earlier, "row_id", "left"), revenue_zar_before=first_stored)
     restated = price_when_booked(unpriced, raw_history).selectExpr(*stored.columns, "revenue_zar_before")
-    with journal.commit(state="swapping") as commit:
-        commit.replace("restated", restated)
+    with journal.commit(swapping=_journal_table(year)) as commit:
+        commit.replace(_journal_table(year), restated)
     _finish_swap(journal, warehouse_dir)
 
 
@@ -48,17 +55,16 @@ def fx_restatement_backfill(
     warehouse_dir = warehouse_dir or scratch_folder(spark, "warehouse")
     flow = BookingFlow.open(spark, data_dir)
     journal = Store(spark, f"{warehouse_dir}/restatements")
-    if journal.progress("state") is None:
-        starting = checkpoint(derive(flow.priced, check_in_month=month_of("check_in")))
-        with journal.commit(state="settled"):
-            write_partitioned(starting, f"{warehouse_dir}/priced_bookings", **_LAYOUT)
+    table = Location(spark, warehouse_dir) / _TABLE
+    if not journal.tables() and not (table / "_SUCCESS").exists():
+        write_partitioned(checkpoint(derive(flow.priced, check_in_month=month_of("check_in"))), table.path, **_LAYOUT)
     restate_year(journal, warehouse_dir, flow.tables["fx_rate_history"], year)
 
     groups = ["check_in_month", "currency"]
     after = priced_bookings(spark, warehouse_dir).groupBy(*groups).agg(
         *named(num_rows="count(*)", revenue_zar_after=sum_money("revenue_zar"))
     )
-    changes = journal.read("restated").groupBy(*groups).agg(
+    changes = journal.read(_journal_table(year)).groupBy(*groups).agg(
         *named(replaced=sum_money("revenue_zar_before"), changed="count_if(NOT revenue_zar <=> revenue_zar_before)")
     )
     return after.join(changes, groups, "left").selectExpr(
@@ -70,8 +76,12 @@ def fx_restatement_backfill(
     )
 
 
+def _journal_table(year: int) -> str:
+    return f"restated_{year}"
+
+
 def _finish_swap(journal: Store, warehouse_dir: str) -> None:
-    if journal.progress("state") == "swapping":
-        rows = journal.read("restated").drop("revenue_zar_before")
-        with journal.commit(state="settled"):
-            write_partitioned(rows, f"{warehouse_dir}/priced_bookings", **_LAYOUT, keep_other_partitions=True)
+    if unfinished := journal.progress("swapping"):
+        rows = journal.read(unfinished).drop("revenue_zar_before")
+        with journal.commit(swapping=""):
+            write_partitioned(rows, f"{warehouse_dir}/{_TABLE}", **_LAYOUT, keep_other_partitions=True)

@@ -16,11 +16,18 @@ RUNTIME_SETTINGS = {
     "spark.sql.codegen.hugeMethodLimit": "8000",
     # The JVM's own case mapping serves codes and labels, and spares each executor loading ICU's tables.
     "spark.sql.icu.caseMappings.enabled": "false",
+    # Streaming state has one entry per booking and message, far more than fits on the heap.
+    "spark.sql.streaming.stateStore.providerClass": (
+        "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider"
+    ),
+    "spark.sql.streaming.stateStore.rocksdb.changelogCheckpointing.enabled": "true",
 }
 
 STARTUP_SETTINGS = {
     "spark.ui.enabled": "false",
     "spark.cleaner.referenceTracking.cleanCheckpoints": "true",
+    # Recording the Python line behind every column costs about twenty calls into the JVM each.
+    "spark.python.sql.dataFrameDebugging.enabled": "false",
     # Beyond 2,000 partitions, map tasks report average block sizes, which would hide a hot key.
     "spark.shuffle.accurateBlockSkewedFactor": "5",
 }
@@ -36,12 +43,22 @@ def build_session(master: str | None = None, settings: Mapping[str, str] | None
 
 def tune(spark: SparkSession) -> SparkSession:
     """Apply each runtime setting that the session's owner has not chosen a value for."""
-    for key, value in RUNTIME_SETTINGS.items():
+    one_machine = {"spark.sql.shuffle.partitions": str(count_cores(spark))} if is_local(spark) else {}
+    for key, value in (RUNTIME_SETTINGS | one_machine).items():
         if spark.conf.get(key, None) is None:
             spark.conf.set(key, value)
     return spark
 
 
+def is_local(spark: SparkSession) -> bool:
+    """Whether all tasks run inside this session's own JVM."""
+    return spark.sparkContext.master.partition("[")[0] == "local"
+
+
+def count_cores(spark: SparkSession) -> int:
+    return spark.sparkContext.defaultParallelism
+
+
 def concurrently(spark: SparkSession, *actions: Callable[[], T]) -> list[T]:
     """Run independent Spark actions side by side, so that the tail of one does not idle the cluster.
 

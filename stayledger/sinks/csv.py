@@ -1,6 +1,8 @@
 """Published CSV files, and reading them back."""
 
-from pyspark.sql import DataFrame, SparkSession
+from collections.abc import Mapping
+
+from pyspark.sql import DataFrame, DataFrameReader, SparkSession
 from pyspark.sql.types import StructType
 
 # RFC 4180 quoting, with text left exactly as it is. Null and empty text are both an empty field.
@@ -21,5 +23,13 @@ def write_csv(frame: DataFrame, path: str) -> None:
 
 def read_csv(spark: SparkSession, path: str, schema: StructType | str | None = None) -> DataFrame:
     """Load published CSV with the given types, checking the header. Without a schema, types are inferred."""
-    reader = spark.read.options(**CSV_DIALECT, multiLine=True, mode="FAILFAST", enforceSchema=False)
-    return reader.csv(path, schema=schema, inferSchema=schema is None)
+    return _reader(spark).csv(path, schema=schema, inferSchema=schema is None)
+
+
+def read_csv_columns(spark: SparkSession, path: str, types: Mapping[str, str]) -> DataFrame:
+    """Load some columns of published CSV by name, whatever others it has."""
+    return _reader(spark).csv(path).selectExpr(*(f"CAST({name} AS {kind}) AS {name}" for name, kind in types.items()))
+
+
+def _reader(spark: SparkSession) -> DataFrameReader:
+    return spark.read.options(**CSV_DIALECT, multiLine=True, mode="FAILFAST", enforceSchema=False)

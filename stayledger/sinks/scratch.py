@@ -1,11 +1,12 @@
 """Intermediate results, kept in the cluster's shared folder so that they outlive any executor."""
 
-import re
 import tempfile
 from uuid import uuid4
 
 from pyspark.sql import DataFrame, SparkSession
 
+from stayledger.session import is_local
+
 
 def shared_folder(spark: SparkSession) -> str:
     """This application's folder under ``spark.checkpoint.dir``.
@@ -15,7 +16,7 @@ def shared_folder(spark: SparkSession) -> str:
     context = spark.sparkContext
     if context.getCheckpointDir() is None:
         configured = spark.conf.get("spark.checkpoint.dir", None)
-        if not configured and not re.fullmatch(r"local(\[.*\])?", context.master):
+        if not configured and not is_local(spark):
             raise RuntimeError("Set spark.checkpoint.dir to a folder that every executor can reach")
         context.setCheckpointDir(configured or tempfile.mkdtemp(prefix="stayledger-"))
     return context.getCheckpointDir()
@@ -27,13 +28,13 @@ def scratch_folder(spark: SparkSession, label: str) -> str:
 
 
 def checkpoint(frame: DataFrame) -> DataFrame:
-    """Compute a narrow frame once and cut its lineage."""
+    """Compute a frame once, for several uses, and cut its lineage."""
     shared_folder(frame.sparkSession)
     return frame.checkpoint()
 
 
 def stage(frame: DataFrame) -> DataFrame:
-    """Compute a wide frame once, as Parquet, so that each later use reads only the columns it needs."""
+    """Like :func:`checkpoint`, but as Parquet: later steps skip unused columns and know the true size."""
     spark = frame.sparkSession
     path = scratch_folder(spark, "staged")
     frame.write.parquet(path)

@@ -26,6 +26,9 @@ from stayledger.filesystem import Location
 from stayledger.operators.joins import join_on
 from stayledger.session import concurrently, tune
 
+# Every commit that replaces or removes rows makes reading dearer, so after this many the table is rewritten.
+MAX_REMOVALS = 32
+
 
 class Store:
     """The tables under ``root``, as of the newest commit when opened or last written through this object."""
@@ -41,6 +44,9 @@ class Store:
     def __contains__(self, table: str) -> bool:
         return table in self._manifest["tables"]
 
+    def tables(self) -> list[str]:
+        return sorted(self._manifest["tables"])
+
     def progress(self, name: str) -> int | str | None:
         """What a job last recorded under ``name`` together with a commit."""
         return self._manifest["progress"].get(name)
@@ -50,7 +56,9 @@ class Store:
 
         With ``like``, a table that was never written reads as empty, with that frame's columns.
         """
-        if table not in self and like is not None:
+        if table not in self:
+            if like is None:
+                raise LookupError(f"The store at {self.root} has no table {table}; it has {self.tables()}")
             return self.spark.createDataFrame([], like.schema).limit(0)
         entry = self._manifest["tables"][table]
         reader = self.spark.read.schema(StructType.fromJson(entry["schema"]).add("_commit", "integer"))
@@ -73,11 +81,13 @@ class Store:
             concurrently(self.spark, *(partial(self._write, *write, number) for write in commit.writes.items()))
         (self._log / f"{number:010d}.json").publish_text(json.dumps(commit.manifest))
         self._manifest = commit.manifest
+        if worn := [name for name, entry in self._manifest["tables"].items() if len(entry["removed"]) > MAX_REMOVALS]:
+            self.compact(*worn)
 
     def compact(self, *tables: str) -> None:
         """Rewrite tables (all, if none is named) as one folder each, after many small commits."""
         with self.commit() as commit:
-            for table in tables or self._manifest["tables"]:
+            for table in tables or self.tables():
                 commit.replace(table, self.read(table))
 
     def _write(self, folder: str, frame: DataFrame, number: int) -> None:

@@ -12,8 +12,9 @@ from pyspark.sql import DataFrame, SparkSession
 
 from stayledger.bookings.schema import BOOKING_COLUMNS
 from stayledger.functions.sql import derive, literal, literals, where_computed
+from stayledger.operators.sizing import spread
 from stayledger.session import tune
-from stayledger.sources.tables import source_cell, spread
+from stayledger.sources.tables import source_cell
 
 _INSIDE_QUOTES = r'(?:[^"]++|"")*+'
 _UNQUOTED = r"(?:[^,\r\n]++|\r(?!\n))*+"

@@ -49,9 +49,3 @@ def text_columns(frame: DataFrame) -> list[str]:
 def source_cell(cell: str) -> str:
     """SQL for a cell of an uploaded file: its text as written, or null for one of the null texts."""
     return f"if({cell} IN ({literals(NULL_TEXTS)}), NULL, {cell})"
-
-
-def spread(scan: DataFrame, unique_key: str) -> DataFrame:
-    """Deal out a scan that has fewer splits than the cluster has cores. A larger one is left unshuffled."""
-    cores = scan.sparkSession.sparkContext.defaultParallelism
-    return scan.repartition(cores, unique_key) if scan.rdd.getNumPartitions() < cores else scan

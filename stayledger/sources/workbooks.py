@@ -11,16 +11,24 @@ from pyspark import cloudpickle
 from pyspark.sql import DataFrame, SparkSession
 
 from stayledger.bookings.schema import OPTIONAL_BOOKING_COLUMNS, REQUIRED_COLUMNS
-from stayledger.functions.sql import derive, identifier, literal, literals
+from stayledger.functions.sql import derive, first_case, identifier, literal, literals
+from stayledger.operators.sizing import spread
 from stayledger.session import tune
 from stayledger.sources import xlsx
-from stayledger.sources.tables import source_cell, spread
+from stayledger.sources.tables import source_cell
 
 # The decoder travels with the tasks, so executors need no installed copy of this package.
 cloudpickle.register_pickle_by_value(xlsx)
 
 _ROWS_PER_BATCH = 10_000
 
+_KIND_BY_NAME = first_case(
+    (f"substring_index(path, '/', -1) = '{kind}.xlsx'", literal(kind)) for kind in REQUIRED_COLUMNS
+)
+_REQUIRED_BY_KIND = first_case(
+    (f"kind = '{kind}'", f"array({literals(sorted(columns))})") for kind, columns in REQUIRED_COLUMNS.items()
+)
+
 
 def find_workbooks(spark: SparkSession, path: str) -> DataFrame:
     """The xlsx files at or below ``path`` as uploads. Their paths serve as ids, and so as source order."""
@@ -42,21 +50,19 @@ def decode_workbooks(
     workbook's ``kind``, ``status``, ``missing`` columns and ``last_row``. A file that cannot be read gives
     just a header row with null cells.
     """
-    kind_by_name = " ".join(f"WHEN '{name}.xlsx' THEN '{name}'" for name in REQUIRED_COLUMNS)
-    files = derive(uploads, kind=f"CASE substring_index(path, '/', -1) {kind_by_name} END")
+    files = derive(spread(uploads, "workbook_id"), kind=_KIND_BY_NAME)
     if kind:
         files = files.where(f"kind = {literal(kind)}")
     files = files.selectExpr("workbook_id", "path", "kind", "if(kind IS NULL, NULL, content) AS content")
 
     wanted = set(optional).union(*REQUIRED_COLUMNS.values())
     id_type = dict(uploads.dtypes)["workbook_id"]
-    sheets = spread(files, "workbook_id").mapInArrow(
+    sheets = files.mapInArrow(
         _sheet_unpacker(wanted, headers_only),
         f"workbook_id {id_type}, path string, kind string, sheet_row bigint, last_row bigint, cells map<string,string>",
     )
 
-    required = " ".join(f"WHEN '{name}' THEN array({literals(sorted(names))})" for name, names in REQUIRED_COLUMNS.items())
-    checked = derive(sheets, missing=f"array_except(CASE kind {required} END, map_keys(cells))")
+    checked = derive(sheets, missing=f"array_except({_REQUIRED_BY_KIND}, map_keys(cells))")
     return derive(checked, status="""CASE
         WHEN kind IS NULL THEN 'unknown_kind'
         WHEN cells IS NULL THEN 'unreadable'

@@ -42,7 +42,7 @@ def track_monthly_revenue(stream: DataFrame, flow: BookingFlow, store: Store) ->
     of its month and the new one is put in, so the bookings that did not change are never added up again.
     """
     if CONTRIBUTIONS not in store:
-        starting = checkpoint(_contributions(extract_versions(flow.tables["raw_bookings"]), flow))
+        starting = checkpoint(_contributions(extract_versions(flow.raw), flow))
         with store.commit() as commit:
             commit.replace(CONTRIBUTIONS, starting)
             commit.replace(MONTHS, _monthly_totals(_entries(starting, +1)))
@@ -51,18 +51,13 @@ def track_monthly_revenue(stream: DataFrame, flow: BookingFlow, store: Store) ->
         incoming = checkpoint(_contributions(feed_versions(batch), flow))
         winners = checkpoint(superseding(store.read(CONTRIBUTIONS), incoming, ["booking_id"], LATEST_VERSION))
         changes = _entries(winners, +1).unionByName(_entries(winners.select("previous.*"), -1))
+        so_far = store.read(MONTHS).selectExpr("check_in_month", "inline(sums)")
         commit.upsert(CONTRIBUTIONS, winners.drop("previous"), ["booking_id"])
-        commit.replace(MONTHS, _monthly_totals(store.read(MONTHS).unionByName(changes)))
+        commit.replace(MONTHS, _monthly_totals(so_far.unionByName(changes)))
 
     consume(stream, store, "monthly_revenue", apply_batch)
 
 
-def monthly_revenue(store: Store) -> DataFrame:
-    """The stored months as a report."""
-    total = "if(priced_bookings > 0, cents / 100, NULL) AS total_revenue_zar"
-    return store.read(MONTHS).selectExpr("check_in_month", "num_bookings", "amended_bookings", total)
-
-
 def stream_latest_booking_state(
     spark: SparkSession, data_dir: str, landing_dir: str | None = None, store_dir: str | None = None
 ) -> DataFrame:
@@ -79,7 +74,7 @@ def stream_amended_monthly_revenue(
     store = Store(spark, store_dir or scratch_folder(spark, "trend"))
     stream = arrivals(store, data_dir, "booking_updates", BOOKING_UPDATES_SCHEMA, landing_dir)
     track_monthly_revenue(stream, BookingFlow.open(spark, data_dir), store)
-    return monthly_revenue(store)
+    return store.read(MONTHS).drop("sums")
 
 
 def _contributions(versions: DataFrame, flow: BookingFlow) -> DataFrame:
@@ -90,15 +85,28 @@ def _contributions(versions: DataFrame, flow: BookingFlow) -> DataFrame:
 
 
 def _entries(contributions: DataFrame, sign: int) -> DataFrame:
+    """What contributions add to their months, or with a negative sign take out.
+
+    An absurd amount would swallow a total's cents for good, even once it is corrected. So amounts from ten
+    billion up are kept in sums of their own, one per ``magnitude``, which vanish with their last booking.
+    """
     return contributions.where("check_in_month IS NOT NULL").selectExpr(
         "check_in_month",
-        f"{sign} AS num_bookings",
-        f"if(update_id IS NULL, 0, {sign}) AS amended_bookings",
-        f"if(revenue_zar IS NULL, 0, {sign}) AS priced_bookings",
+        "greatest(floor(log10(abs(revenue_zar))), 9) AS magnitude",
+        f"{sign} AS bookings",
+        f"if(update_id IS NULL, 0, {sign}) AS amended",
+        f"if(revenue_zar IS NULL, 0, {sign}) AS priced",
         f"{sign} * rint(revenue_zar * 100) AS cents",
     )
 
 
 def _monthly_totals(entries: DataFrame) -> DataFrame:
-    sums = {name: f"sum({name})" for name in entries.columns if name != "check_in_month"}
-    return entries.groupBy("check_in_month").agg(*named(**sums)).where("num_bookings > 0")
+    """The report's columns per month, and the running ``sums`` from which the next batch carries on."""
+    measures = {name: f"sum({name})" for name in ("bookings", "amended", "priced", "cents")}
+    sums = entries.groupBy("check_in_month", "magnitude").agg(*named(**measures)).where("bookings > 0")
+    return sums.groupBy("check_in_month").agg(*named(
+        num_bookings="sum(bookings)",
+        amended_bookings="sum(amended)",
+        total_revenue_zar="sum(cents) FILTER (WHERE priced > 0) / 100",
+        sums=f"collect_list(struct(magnitude, {', '.join(measures)}))",
+    ))

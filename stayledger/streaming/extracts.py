@@ -3,17 +3,18 @@
 from pyspark.sql import DataFrame, SparkSession
 
 from stayledger.bookings import ledger
-from stayledger.bookings.cleaning import cleaned_bookings
+from stayledger.bookings.cleaning import cleaned_bookings, cleaned_ids
 from stayledger.bookings.flow import BookingFlow
 from stayledger.bookings.pricing import price
 from stayledger.bookings.schema import RAW_BOOKINGS_SCHEMA
 from stayledger.bookings.validation import DEFAULT_LIMITS, Limits, booking_rules, judge
-from stayledger.operators.duplicates import mark_repeats
-from stayledger.session import concurrently
+from stayledger.operators.joins import join_on
 from stayledger.sinks.scratch import checkpoint, scratch_folder
 from stayledger.sinks.store import Commit, Store
 from stayledger.streaming.runner import arrivals, consume
 
+_STREAM = "extract_arrivals"
+
 
 def load_arrivals(stream: DataFrame, flow: BookingFlow, store: Store) -> None:
     """Route a stream of raw bookings to the clean and quarantine tables. ``flow`` gives properties, rates and limits.
@@ -21,25 +22,22 @@ def load_arrivals(stream: DataFrame, flow: BookingFlow, store: Store) -> None:
     The first copy of an id is the one with the smallest ``row_id``, whenever it comes. If it arrives after
     another copy was stored as the first, that one becomes a duplicate in the same commit.
     """
-
-    def judged(rows: DataFrame, known: DataFrame) -> DataFrame:
-        marked = mark_repeats(rows, ["booking_id"], "row_id", among=known)
-        return checkpoint(price(judge(marked, flow.properties, booking_rules(flow.limits)), flow.fx_rates))
+    ledger.require_own_ledger(store, _STREAM)
+    rules = booking_rules(flow.limits)
 
     def apply_batch(batch: DataFrame, commit: Commit) -> None:
-        rows = cleaned_bookings(batch)
-        if ledger.CLEAN not in store:
-            ledger.route(commit, judged(rows, rows))
-            return
-        rivals = checkpoint(ledger.stored_first_copies(store, rows))
-        known = ledger.identities(rows).unionByName(rivals)
-        displaced = mark_repeats(rivals, ["booking_id"], "row_id", among=known).where("is_repeat").select("row_id")
-        new_rows, in_order = concurrently(store.spark, lambda: judged(rows, known), displaced.isEmpty)
-        ledger.route(commit, new_rows)
-        if not in_order:
+        known = ledger.identities(cleaned_ids(batch))
+        rivals = checkpoint(ledger.stored_first_copies(store, known)) if ledger.CLEAN in store else known.limit(0)
+        rows = judge(cleaned_bookings(batch), flow.properties, rules, among=known.unionByName(rivals))
+        judged = checkpoint(price(rows, flow.fx_rates))
+        ledger.route(commit, judged)
+
+        new_firsts = judged.where("NOT is_repeat").select("booking_id")
+        displaced = join_on(new_firsts, rivals, ["booking_id"]).select("row_id")
+        if not displaced.isEmpty():
             ledger.reject_as_duplicates(store, commit, checkpoint(displaced))
 
-    consume(stream, store, "extract_arrivals", apply_batch)
+    consume(stream, store, _STREAM, apply_batch)
 
 
 def routed_rows(store: Store) -> DataFrame:

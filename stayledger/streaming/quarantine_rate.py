@@ -8,6 +8,7 @@ from stayledger.bookings.schema import RAW_BOOKINGS_SCHEMA
 from stayledger.bookings.validation import judge_alone
 from stayledger.functions.sql import derive, named
 from stayledger.operators.duplicates import superseding
+from stayledger.operators.joins import lookup
 from stayledger.plans.quality.quarantine import rate_and_alert
 from stayledger.sinks.scratch import checkpoint, scratch_folder
 from stayledger.sinks.store import Commit, Store
@@ -27,8 +28,9 @@ def track_quarantine_rate(stream: DataFrame, flow: BookingFlow, store: Store) ->
     """
 
     def apply_batch(batch: DataFrame, commit: Commit) -> None:
-        judged = flow.with_source_system(judge_alone(cleaned_bookings(batch), flow.properties, flow.limits))
-        rows = checkpoint(judged.selectExpr(
+        judged = judge_alone(cleaned_bookings(batch), flow.properties, flow.limits)
+        attributed = lookup(judged, flow.source_systems, "file_id", spread_by="row_id", among=batch)
+        rows = checkpoint(attributed.selectExpr(
             "booking_id", "row_id", "date(landed_at) AS day", "source_system", "rejection_reason IS NULL AS valid"
         ))
         firsts = checkpoint(superseding(store.read(FIRST_COPIES, like=rows), rows, ["booking_id"], ["~row_id"]))

@@ -2,11 +2,11 @@
 
 import time
 from collections.abc import Callable
-from math import ceil
 
 from pyspark.sql import DataFrame
 
 from stayledger.filesystem import Location
+from stayledger.operators.sizing import useful_tasks
 from stayledger.sinks.store import Commit, Store
 from stayledger.sources.tables import ParquetTables
 
@@ -27,11 +27,12 @@ def arrivals(store: Store, data_dir: str, table: str, schema: str, landing_dir:
     if landing_dir:
         return file_stream(store, landing_dir, schema)
     tables = ParquetTables(store.spark, data_dir)
-    folder, num_files = tables.path(table), len(tables[table].inputFiles())
+    folder = Location(store.spark, tables.path(table))
+    num_files = folder.count_files("*.parquet")
     if num_files < REPLAY_BATCHES:
-        folder = f"{store.root}/replayed/{table}"
-        num_files = _split_by_arrival(tables[table], Location(store.spark, folder))
-    return file_stream(store, folder, schema, max(num_files // REPLAY_BATCHES, 1))
+        folder = Location(store.spark, store.root) / "replayed" / table
+        num_files = _split_by_arrival(tables[table], folder)
+    return file_stream(store, folder.path, schema, max(num_files // REPLAY_BATCHES, 1))
 
 
 def consume(stream: DataFrame, store: Store, name: str, apply_batch: Callable[[DataFrame, Commit], None]) -> None:
@@ -56,13 +57,16 @@ def consume(stream: DataFrame, store: Store, name: str, apply_batch: Callable[[D
         query.awaitTermination()
     finally:
         query.stop()
+    if store.progress(name) is None:
+        # Nothing has arrived yet. An empty batch creates the tables, so that they can be read.
+        commit_batch(store.spark.createDataFrame([], stream.schema), -1)
 
 
 def _split_by_arrival(table: DataFrame, folder: Location) -> int:
     """Copy a table that has too few files into several, dated in order of ``landed_at``. Returns their number."""
     done = folder / "_complete"
     if not done.exists():
-        num_files = REPLAY_BATCHES * ceil(table.sparkSession.sparkContext.defaultParallelism / 2)
+        num_files = REPLAY_BATCHES * useful_tasks(table)
         in_order = table.repartitionByRange(num_files, "landed_at", table.columns[0])
         in_order.write.mode("overwrite").parquet(folder.path)
         parts = [name for name in folder.names() if name.endswith(".parquet")]

@@ -7,7 +7,6 @@ from stayledger.bookings.flow import BookingFlow
 from stayledger.bookings.schema import RAW_WORKBOOKS_SCHEMA
 from stayledger.bookings.validation import booking_rules, judge
 from stayledger.functions.sql import named
-from stayledger.operators.duplicates import mark_repeats
 from stayledger.sinks.scratch import checkpoint, scratch_folder
 from stayledger.sinks.store import Commit, Store
 from stayledger.sources.workbooks import decode_workbooks, intake_report, sheet_table
@@ -26,8 +25,8 @@ def stage_workbooks(stream: DataFrame, flow: BookingFlow, store: Store) -> None:
     def apply_batch(batch: DataFrame, commit: Commit) -> None:
         sheets = checkpoint(decode_workbooks(batch, optional=()))
         rows = cleaned_bookings(checkpoint(sheet_table(sheets, "bookings")))
-        marked = mark_repeats(rows, ["workbook_id", "booking_id"], "sheet_row")
-        figures = judge(marked, flow.properties, booking_rules(flow.limits)).groupBy("workbook_id").agg(*named(
+        judged = judge(rows, flow.properties, booking_rules(flow.limits), position="sheet_row", within=["workbook_id"])
+        figures = judged.groupBy("workbook_id").agg(*named(
             staged_rows="count(*)",
             faulty_rows="count(rejection_reason)",
             first_check_in="min(check_in)",
