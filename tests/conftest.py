@@ -12,6 +12,10 @@ def spark():
         "local[*]",
         {
             "spark.driver.memory": "4g",
+            # The tests are many short queries, which the JVM's second compiler only slows down.
+            "spark.driver.extraJavaOptions": "-XX:TieredStopAtLevel=1 -XX:ReservedCodeCacheSize=512m",
+            "spark.python.sql.dataFrameDebugging.enabled": "false",
+            "spark.sql.codegen.cache.maxEntries": "2000",
             "spark.sql.shuffle.partitions": "8",
             # A zone with daylight saving time: no result may depend on it.
             "spark.sql.session.timeZone": "America/New_York",
@@ -35,3 +39,21 @@ def tiny_dir(data_root) -> str:
 @pytest.fixture(scope="session")
 def sample_dir(data_root) -> str:
     return str(data_root / "sf0.01")
+
+
+@pytest.fixture
+def settings(spark):
+    """Change session settings for one test."""
+    before = {}
+
+    def change(values: dict[str, str]) -> None:
+        for key, value in values.items():
+            before.setdefault(key, spark.conf.get(key, None))
+            spark.conf.set(key, value)
+
+    yield change
+    for key, value in before.items():
+        if value is None:
+            spark.conf.unset(key)
+        else:
+            spark.conf.set(key, value)

@@ -15,7 +15,9 @@ _ODD_DATES = [
     "2025-03-09 24:00:00", "2025-3-9", "2025-03-09T02:30:00", "20250309", "20251309", "9 Mar 2025", "march 9, 2025",
     "31 June 2025", "9 Sept 2025", "45725", "00000", "٢٠٢٥-٠٣-٠٩", "0000-00-00", "2025-03-09 02:30:00", "today",
 ]
-_ODD_NUMBERS = ["0", "-0", "-3", "2.5", "1e999", "1e308", "12,5", "ZAR 100", "12d", "0x1p3", "inf", ".5", "5.", "R R", "३"]
+_ODD_NUMBERS = [
+    "0", "-0", "-3", "2.5", "1e999", "1e308", "12,5", "ZAR 100", "12d", "0x1p3", "inf", ".5", "5.", "R R", "३",
+]
 
 _USUAL = {
     "property_id": ["P1", "P1", "P1", " P2", "P3", "P04", "P5", "P6", "nan!"],

@@ -1,5 +1,7 @@
 """Every job that SQL can state gives that statement's columns, types and rows."""
 
+from concurrent.futures import ThreadPoolExecutor
+
 import pytest
 
 from stayledger.expected import expected_results
@@ -10,14 +12,31 @@ from tests.support.inputs import TABLES, write_tables
 
 
 @pytest.fixture(scope="module", params=["sample", "awkward", "empty"])
-def data_dir(request, sample_dir, tmp_path_factory) -> str:
-    if request.param == "awkward":
-        return write_awkward_tables(tmp_path_factory.mktemp("awkward"))
-    if request.param == "empty":
-        return write_tables(tmp_path_factory.mktemp("empty"), **dict.fromkeys(TABLES, ()))
-    return sample_dir
+def data_dir(request, spark, sample_dir, tmp_path_factory):
+    if request.param == "sample":
+        yield sample_dir
+    elif request.param == "empty":
+        yield write_tables(tmp_path_factory.mktemp("empty"), **dict.fromkeys(TABLES, ()))
+    else:
+        # With no table small enough to broadcast, the edge cases go through the joins that large inputs take.
+        spark.conf.set("spark.sql.autoBroadcastJoinThreshold", "-1")
+        yield write_awkward_tables(tmp_path_factory.mktemp("awkward"))
+        spark.conf.unset("spark.sql.autoBroadcastJoinThreshold")
+
+
+@pytest.fixture(scope="module")
+def comparisons(request, spark, data_dir):
+    """The selected comparisons, started side by side: on such small tables one job keeps only one core busy."""
+
+    def compare(job: str) -> None:
+        assert_as_expected(JOBS[job](spark, data_dir), job, data_dir)
+
+    selected = {item.callspec.params["job"] for item in request.session.items if item.module is request.module}
+    pool = ThreadPoolExecutor(5)
+    yield {job: pool.submit(compare, job) for job in expected_results() if job in selected}
+    pool.shutdown(cancel_futures=True)
 
 
 @pytest.mark.parametrize("job", expected_results())
-def test_job_matches_its_sql(spark, data_dir, job):
-    assert_as_expected(JOBS[job](spark, data_dir), job, data_dir)
+def test_job_matches_its_sql(comparisons, job):
+    comparisons[job].result()
