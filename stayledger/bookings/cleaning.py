@@ -1,6 +1,6 @@
 """From raw text to typed values. Cleaning never drops a row: a cell that cannot be read becomes null."""
 
-from collections.abc import Iterable, Sequence
+from collections.abc import Sequence
 from functools import partial
 
 from pyspark.sql import DataFrame
@@ -9,7 +9,7 @@ from stayledger.bookings.schema import BOOKING_COLUMNS, DATE_COLUMNS, FX_RATE_CO
 from stayledger.functions.dates import parse_date
 from stayledger.functions.numbers import parse_amount, parse_number
 from stayledger.functions.sql import derive, identifier, literal, unpivot, when
-from stayledger.functions.text import has_content, map_label, null_if_marker, strip
+from stayledger.functions.text import clean_text, has_content, map_label, strip, trim
 from stayledger.sources.tables import require_columns, text_columns
 
 # Each currency and channel with the spellings that client systems use for it.
@@ -32,11 +32,10 @@ UNKNOWN_CHANNEL = "Unknown"
 # The one abbreviation of a country that property lists use.
 _SHORT_SOUTH_AFRICA = literal(r"(?U)^S\.\s*Africa\z")
 
-# How each typed column is read from its stripped text. Amounts lose all white space anyway.
-_AMOUNTS = ("num_guests", "room_rate", "revenue")
+# How each typed column is read from its raw text.
 _READERS = {
     **dict.fromkeys(DATE_COLUMNS, parse_date),
-    **dict.fromkeys(_AMOUNTS, parse_amount),
+    **dict.fromkeys(("num_guests", "room_rate", "revenue"), parse_amount),
     "currency": partial(map_label, spellings=CURRENCY_SPELLINGS),
     "booking_channel": partial(map_label, spellings=CHANNEL_SPELLINGS),
 }
@@ -48,13 +47,13 @@ HAS_BOOKING_ID = "coalesce(booking_id != '', false)"
 def cleaned_bookings(raw: DataFrame, further_dates: Sequence[str] = ()) -> DataFrame:
     """Type the booking columns and ``further_dates``. Other text columns are stripped, and the rest pass through."""
     require_columns(raw, [*BOOKING_COLUMNS, *further_dates], "bookings")
-    readers = dict.fromkeys(text_columns(raw), null_if_marker) | _READERS | dict.fromkeys(further_dates, parse_date)
-    return derive(_stripped(raw, readers), **{name: read(identifier(name)) for name, read in readers.items()})
+    readers = dict.fromkeys(text_columns(raw), clean_text) | _READERS | dict.fromkeys(further_dates, parse_date)
+    return derive(raw, **{name: read(identifier(name)) for name, read in readers.items()})
 
 
 def cleaned_ids(raw: DataFrame) -> DataFrame:
     """Clean only ``booking_id``, which is all it takes to find repeats."""
-    return derive(_stripped(raw, ["booking_id"]), booking_id=null_if_marker("booking_id"))
+    return derive(raw, booking_id=clean_text("booking_id"))
 
 
 def cleaned_versions(raw: DataFrame) -> DataFrame:
@@ -64,8 +63,7 @@ def cleaned_versions(raw: DataFrame) -> DataFrame:
 
 def lost_cells(raw: DataFrame, columns: Sequence[str], keep: Sequence[str]) -> DataFrame:
     """One row per booking cell that says something but cleans to null: ``column_name`` and stripped ``raw_value``."""
-    if_unread = {name: when(f"{_READERS[name](name)} IS NULL", name) for name in columns}
-    unread = derive(_stripped(raw, columns), **if_unread)
+    unread = derive(raw, **{name: when(f"{_READERS[name](name)} IS NULL", name) for name in columns})
     cells = unpivot(unread, keep, {name: name for name in columns}, value="raw_value").where("raw_value IS NOT NULL")
     return derive(cells, raw_value=strip("raw_value")).where(has_content("raw_value"))
 
@@ -74,15 +72,11 @@ def cleaned_properties(raw: DataFrame) -> DataFrame:
     """Strip all text, spell out South Africa and make ``room_count`` a number."""
     require_columns(raw, PROPERTY_COLUMNS, "properties")
     country = f"if(country RLIKE {_SHORT_SOUTH_AFRICA}, 'South Africa', country)"
-    return derive(_stripped(raw, text_columns(raw)), country=country, room_count=parse_number("room_count"))
+    stripped = derive(raw, **{name: strip(identifier(name)) for name in text_columns(raw)})
+    return derive(stripped, country=country, room_count=parse_number("room_count"))
 
 
 def cleaned_fx_rates(raw: DataFrame) -> DataFrame:
     """Put codes in upper case and make rates numbers. Rate tables use codes, so spellings are not mapped."""
     require_columns(raw, FX_RATE_COLUMNS, "exchange rates")
-    stripped = _stripped(raw, text_columns(raw))
-    return derive(stripped, currency="upper(currency)", exchange_rate=parse_number("exchange_rate"))
-
-
-def _stripped(raw: DataFrame, columns: Iterable[str]) -> DataFrame:
-    return derive(raw, **{name: strip(identifier(name)) for name in columns if name not in _AMOUNTS})
+    return derive(raw, currency=f"upper({trim('currency')})", exchange_rate=parse_number(trim("exchange_rate")))

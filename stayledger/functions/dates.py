@@ -1,6 +1,7 @@
 """Reading dates from text and measuring stays. Nothing here depends on the session's time zone."""
 
-from stayledger.functions.sql import literal, literals, when
+from stayledger.functions.sql import first_case, literal, literals, when
+from stayledger.functions.text import trim
 
 # Years outside this range are placeholders, such as 9999-12-31. The range also bounds every
 # per-day or per-month table in the library: it holds fewer than 214,000 days.
@@ -13,22 +14,27 @@ MONTH_NAMES = (
 )
 
 # A cast alone would also accept "45670" as a year and "2024-3" as a month.
-_ISO_FORM = literal(r"^\d{4}-\d\d-\d\d(?: \d\d:\d\d:\d\d)?+\z")
-_DAY_FIRST_FORM = literal(r"^\d\d?+/\d\d?+/\d{4}\z")
+_ISO = r"^\d{4}-\d\d-\d\d(?: \d\d:\d\d:\d\d)?+\z"
+_DAY_FIRST = r"^(\d\d?+)/(\d\d?+)/(\d{4})\z"
+_ISO_FORM = literal(_ISO)
+_DAY_FIRST_FORM = literal(_DAY_FIRST)
+_EITHER_FORM = literal(f"{_ISO}|{_DAY_FIRST}")
 _ISO_T_FORM = literal(r"^\d{4}-\d\d-\d\dT\d\d:\d\d:\d\d\z")
 _COMPACT_FORM = literal(r"^(\d{4})(\d\d)(\d\d)\z")
 _WRITTEN_FORM = literal(r"^(?:\d\d? [A-Za-z]{3,9}|[A-Za-z]{3,9} \d\d?,) \d{4}\z")
 _SERIAL_FORM = literal(r"^\d{5}\z")
 
 
-def parse_date(text: str) -> str:
-    """The moment that stripped text gives as ``yyyy-MM-dd``, ``yyyy-MM-dd HH:mm:ss`` or day/month/year, else null."""
-    day = f"substring_index({text}, '/', 1)"
-    month = f"substring_index(substring_index({text}, '/', 2), '/', -1)"
-    return _moment(f"""CASE
-        WHEN {text} RLIKE {_ISO_FORM} THEN {text}
-        WHEN {text} RLIKE {_DAY_FIRST_FORM} THEN concat(substr({text}, -4), '-', {month}, '-', {day})
-    END""")
+def parse_date(cell: str) -> str:
+    """The moment written as ``yyyy-MM-dd``, ``yyyy-MM-dd HH:mm:ss`` or day/month/year, padded or not; else null."""
+    day = f"substring_index({cell}, '/', 1)"
+    month = f"substring_index(substring_index({cell}, '/', 2), '/', -1)"
+    # The first two cases are shortcuts for cells without padding.
+    return _moment(first_case([
+        (f"{cell} RLIKE {_ISO_FORM}", cell),
+        (f"{cell} RLIKE {_DAY_FIRST_FORM}", f"concat(substr({cell}, -4), '-', {month}, '-', {day})"),
+        (f"{trim(cell)} RLIKE {_EITHER_FORM}", f"regexp_replace({trim(cell)}, {_DAY_FIRST_FORM}, '$3-$2-$1')"),
+    ]))
 
 
 def is_iso_moment(text: str) -> str:

@@ -2,7 +2,7 @@
 
 from collections.abc import Iterable, Mapping
 
-from stayledger.functions.sql import literal, literals, when
+from stayledger.functions.sql import first_case, literal, literals
 
 # The characters that have the Unicode White_Space property.
 WHITE_SPACE = (
@@ -15,13 +15,13 @@ MISSING_MARKERS = ("nan", "<NA>")
 
 
 def strip(cell: str) -> str:
-    """The cell without surrounding Unicode white space.
+    """The cell without surrounding Unicode white space."""
+    return f"if({_has_plain_ends(cell)}, {cell}, {trim(cell)})"
 
-    Trimming by a character set is slow, so cells that start and end in visible ASCII skip it.
-    """
-    last_byte = f"substr(CAST({cell} AS binary), -1)"
-    plain_ends = f"{cell} > '!' AND {cell} < '~' AND {last_byte} > X'21' AND {last_byte} < X'7E'"
-    return f"if({plain_ends}, {cell}, btrim({cell}, {literal(WHITE_SPACE)}))"
+
+def trim(cell: str) -> str:
+    """:func:`strip` without its shortcut. Trimming by a character set is slow, so this is for the rare cell."""
+    return f"btrim({cell}, {literal(WHITE_SPACE)})"
 
 
 def is_missing_marker(stripped: str) -> str:
@@ -29,9 +29,12 @@ def is_missing_marker(stripped: str) -> str:
     return f"{stripped} IN ({literals(MISSING_MARKERS)})"
 
 
-def null_if_marker(stripped: str) -> str:
-    """A stripped cell, or null if it is a missing-value marker. Empty text stays empty."""
-    return when(f"NOT {is_missing_marker(stripped)}", stripped)
+def clean_text(cell: str) -> str:
+    """The stripped cell, or null if that is a missing-value marker. Empty text stays empty."""
+    return first_case([
+        (f"{_has_plain_ends(cell)} AND NOT {is_missing_marker(cell)}", cell),
+        (f"NOT {is_missing_marker(trim(cell))}", trim(cell)),
+    ])
 
 
 def has_content(stripped: str) -> str:
@@ -39,12 +42,18 @@ def has_content(stripped: str) -> str:
     return f"coalesce({stripped} NOT IN ('', {literals(MISSING_MARKERS)}), false)"
 
 
-def map_label(stripped: str, spellings: Mapping[str, Iterable[str]]) -> str:
-    """The label of which a stripped cell is a spelling, ignoring case; null if it is none of them."""
+def map_label(cell: str, spellings: Mapping[str, Iterable[str]]) -> str:
+    """The label of which the cell is a spelling, ignoring case and padding; null if it is none of them."""
     entries = [text for label, known in spellings.items() for spelling in known for text in (spelling.lower(), label)]
-    return f"map({literals(entries)})[lower({stripped})]"
+    return f"if({cell} IN ({literals(spellings)}), {cell}, map({literals(entries)})[lower({trim(cell)})])"
 
 
 def significant_digits(cell: str) -> str:
     """The cell's ASCII digits in order, without leading zeros: ``p-042`` gives ``42``."""
     return f"trim(LEADING '0' FROM regexp_replace({cell}, '[^0-9]+', ''))"
+
+
+def _has_plain_ends(cell: str) -> str:
+    """Whether the cell starts and ends in visible ASCII, and so cannot be padded."""
+    last_byte = f"substr(CAST({cell} AS binary), -1)"
+    return f"{cell} > '!' AND {cell} < '~' AND {last_byte} > X'21' AND {last_byte} < X'7E'"

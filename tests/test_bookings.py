@@ -108,7 +108,8 @@ def test_a_booking_is_modelled_once_per_listing_but_priced_once(spark, tmp_path,
 
 
 def test_a_booking_takes_the_latest_usable_rate_on_or_before_its_day(spark, tmp_path):
-    history = [("2024-01-31", "10"), ("2024-05-02", "11"), ("2/5/2024", "12"), ("2024-05-02", "0"), ("2024-05-03", "x")]
+    history = [("2024-01-31", "10"), ("2024-05-02", "11"), (" 2/5/2024\xa0", " 12")]
+    history += [("2024-05-02", "0"), ("2024-05-03", "x")]
     made = ["2024-01-30", "2024-01-31", "2024-05-01 23:59:59", "2024-05-03", "2030-01-01", None]
     data_dir = write_tables(
         tmp_path,

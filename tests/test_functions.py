@@ -14,7 +14,7 @@ from stayledger.bookings.cleaning import CHANNEL_SPELLINGS, CURRENCY_SPELLINGS
 from stayledger.functions import dates, money
 from stayledger.functions.numbers import parse_amount, parse_number
 from stayledger.functions.sql import literal
-from stayledger.functions.text import WHITE_SPACE, map_label, null_if_marker, significant_digits, strip
+from stayledger.functions.text import WHITE_SPACE, clean_text, map_label, significant_digits, strip
 from tests.support.compare import column, rows
 
 generated = settings(max_examples=8, deadline=None, derandomize=True, database=None)
@@ -39,7 +39,7 @@ def test_strip_removes_all_unicode_white_space_and_nothing_else(spark):
 
 
 def test_only_exact_markers_are_missing(spark):
-    assert_gives(spark, null_if_marker("cell"), {"nan": None, "<NA>": None, "NaN": "NaN", "": "", "None": "None"})
+    assert_gives(spark, clean_text("cell"), {"nan": None, " <NA>\t": None, "NaN": "NaN", " ": "", "None ": "None"})
 
 
 def test_literals_survive_quotes_and_backslashes(spark):
@@ -80,7 +80,9 @@ def test_dates_are_iso_or_strictly_day_first(spark):
     readable = {
         "1/2/2025": datetime(2025, 2, 1),
         "29/02/2024": datetime(2024, 2, 29),
+        "\u30001/2/2025\n": datetime(2025, 2, 1),
         "2025-01-13": datetime(2025, 1, 13),
+        "2025-01-13\xa0": datetime(2025, 1, 13),
         "2025-03-09 02:30:00": datetime(2025, 3, 9, 2, 30),
         "1678-01-01": datetime(1678, 1, 1),
         "2261-12-31 23:59:59": datetime(2261, 12, 31, 23, 59, 59),
@@ -120,7 +122,7 @@ def test_nights_are_elapsed_days_whatever_the_clocks_do(spark, start, end, elaps
 
 
 def test_labels_match_whole_spellings_in_any_case(spark):
-    assert_gives(spark, map_label("cell", CURRENCY_SPELLINGS), {"US$": "USD", "Euro": "EUR", "R": "ZAR", "XYZ": None})
+    assert_gives(spark, map_label("cell", CURRENCY_SPELLINGS), {"US$": "USD", "Euro ": "EUR", "R": "ZAR", "XYZ": None})
     channels = {"O.T.A": "OTA", "o.t.a.": None, "TRAVEL  agent": "Travel Agent", "travel   agent": None, None: None}
     assert_gives(spark, map_label("cell", CHANNEL_SPELLINGS), channels)
 
