@@ -19,7 +19,7 @@ from stayledger.sources.tables import ParquetTables, Tables
 
 @dataclass(frozen=True)
 class BookingFlow:
-    """Every stage from raw to modelled bookings as a lazy DataFrame; Spark prunes what a job does not use.
+    """Every stage from raw to modelled bookings as a DataFrame that is built on first use.
 
     ``tables`` supplies ``raw_bookings``, ``raw_properties`` and ``raw_fx_rates``: text columns plus a unique,
     orderable ``row_id`` that gives the source order.
@@ -79,11 +79,16 @@ class BookingFlow:
         return price(self.kept, self.fx_rates).selectExpr("row_id", *PRICED_COLUMNS)
 
     @cached_property
-    def modelled(self) -> DataFrame:
-        """Priced bookings with their property's details. That join also drops the orphans, so it is the only one."""
+    def priced_with_orphans(self) -> DataFrame:
+        """Priced bookings before the property list is consulted, for steps that join it anyway."""
         marked = mark_repeats(self.cleaned, ["booking_id"], "row_id", among=self._all_ids)
         valid = with_nights(marked).where(passes(booking_rules(self.limits, without=[ORPHAN_RULE])))
-        return modelled_rows(price(label_unknown_channels(valid), self.fx_rates), self.properties, among=self.cleaned)
+        return price(label_unknown_channels(valid), self.fx_rates)
+
+    @cached_property
+    def modelled(self) -> DataFrame:
+        """Priced bookings with their property's details."""
+        return modelled_rows(self.priced_with_orphans, self.properties, among=self.cleaned)
 
     @cached_property
     def source_systems(self) -> DataFrame:

@@ -5,7 +5,7 @@ from collections.abc import Sequence
 from pyspark.sql import DataFrame
 
 from stayledger.bookings.cleaning import UNKNOWN_CHANNEL
-from stayledger.bookings.schema import BOOKING_COLUMNS, MODELLED_COLUMNS, PRICED_COLUMNS
+from stayledger.bookings.schema import BOOKING_COLUMNS, LISTING_COLUMNS, MODELLED_COLUMNS, PRICED_COLUMNS
 from stayledger.functions.sql import derive, identifier, literal, named
 from stayledger.operators.joins import lookup
 from stayledger.sources.tables import text_columns
@@ -51,7 +51,7 @@ def modelled_rows(
 
     A property that is listed twice gives its bookings twice, which the row counts of a run expose.
     """
-    listings = properties.selectExpr("property_id", "property_name", "country", "region")
+    listings = properties.selectExpr(*LISTING_COLUMNS)
     bookings = priced.selectExpr("row_id", *carry, *PRICED_COLUMNS)
     enriched = lookup(bookings, listings, "property_id", "inner", spread_by="row_id", among=among)
     return enriched.selectExpr(*carry, *MODELLED_COLUMNS)

@@ -9,7 +9,8 @@ BOOKING_COLUMNS = (
     "room_rate", "currency", "revenue", "booking_channel", "created_at",
 )
 OPTIONAL_BOOKING_COLUMNS = ("updated_at", "notes")
-PROPERTY_COLUMNS = ("property_id", "property_name", "country", "region", "room_count")
+LISTING_COLUMNS = ("property_id", "property_name", "country", "region")
+PROPERTY_COLUMNS = (*LISTING_COLUMNS, "room_count")
 FX_RATE_COLUMNS = ("currency", "exchange_rate")
 
 # The values on which a booking's validity depends, and whose changes its history records.

@@ -17,7 +17,7 @@ log = logging.getLogger("stayledger")
 
 
 def main(argv: Sequence[str] | None = None) -> int:
-    """Run one job. The exit status is 1 if a quality check fails, and 2 if the input cannot be used."""
+    """Run one job. The exit status is 1 if a quality check fails, and 2 if a path or input cannot be used."""
     options = _parser().parse_args(argv)
     logging.basicConfig(format="%(asctime)s %(levelname)s %(name)s: %(message)s")
     log.setLevel(logging.INFO)
@@ -35,7 +35,7 @@ def main(argv: Sequence[str] | None = None) -> int:
     except DataQualityError as error:
         log.error("%s", error)
         return 1
-    except (MissingColumnsError, FileNotFoundError) as error:
+    except (MissingColumnsError, FileNotFoundError, FileExistsError) as error:
         log.error("%s", error)
         return 2
     return 0

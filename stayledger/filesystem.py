@@ -32,6 +32,11 @@ class Location:
         system, path = (self / pattern)._resolve()
         return len(system.globStatus(path) or ())
 
+    def require_only_output(self) -> None:
+        """Refuse to treat this folder as replaceable if it holds anything that a Spark write would not have left."""
+        if self.count_files("*") != self.count_files("{part-*,*=*,_SUCCESS,_temporary,.*}"):
+            raise FileExistsError(f"{self.path} holds files that are not earlier output, so it is not replaced")
+
     def read_text(self) -> str:
         system, path = self._resolve()
         stream = system.open(path)

@@ -24,8 +24,3 @@ def sum_cents(amount: str) -> str:
 def sum_money(amount: str) -> str:
     """Aggregate: the total, exact to the cent, null if every amount is."""
     return f"({sum_cents(amount)} / 100)"
-
-
-def mean_money(amount: str) -> str:
-    """Aggregate: the mean of the non-null amounts to the cent, halves away from zero."""
-    return f"(round(try_divide({sum_cents(amount)}, count({amount}))) / 100)"

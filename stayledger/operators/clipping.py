@@ -1,11 +1,13 @@
 """Sigma clipping: a group's mean and deviation after outliers were repeatedly set aside."""
 
 from collections.abc import Callable
+from functools import partial
 
 from pyspark.sql import DataFrame
 
 from stayledger.functions.sql import named
-from stayledger.operators.joins import join_on
+from stayledger.operators.groups import MAX_TASK_ROWS, by_group_size
+from stayledger.operators.joins import with_group_values
 from stayledger.sinks.scratch import checkpoint, stage
 
 # Keeps floating-point noise from removing values when all that remain are equal.
@@ -16,21 +18,18 @@ _SUMS = {"n": _WEIGHT, "total": f"{_WEIGHT} * distance", "squares": f"{_WEIGHT}
 
 
 def sigma_clip(
-    points: DataFrame, key: str, value: str, deviations: float, max_passes: int, max_task_values: int = 200_000
+    points: DataFrame, key: str, value: str, deviations: float, max_passes: int, max_task_rows: int = MAX_TASK_ROWS
 ) -> DataFrame:
     """Per key: ``num_rows``, ``num_outliers``, the ``num_passes`` that removed any, and ``mean`` and ``deviation``.
 
     Each pass removes the values further than ``deviations`` population standard deviations from the mean
-    of those that remain. Equal values are merged first. Keys with up to ``max_task_values`` different values
+    of those that remain. Equal values are merged first. Keys with up to ``max_task_rows`` different values
     then go through all passes after one shuffle; larger ones stay spread out, at one aggregation per pass.
     """
     values = checkpoint(points.groupBy(key, *named(x=value)).agg(*named(copies="count(*)")))
-    large_keys = values.groupBy(key).count().where(f"count > {max_task_values}").select(key)
-    if large_keys.isEmpty():
-        return _clip(values, key, deviations, max_passes, _sums_by_window)
-    small = _clip(join_on(values, large_keys, [key], "left_anti"), key, deviations, max_passes, _sums_by_window)
-    large = _clip(join_on(values, large_keys, [key], "left_semi"), key, deviations, max_passes, _sums_by_join)
-    return small.unionByName(large)
+    clip = partial(_clip, key=key, deviations=deviations, max_passes=max_passes)
+    small, large = partial(clip, with_sums=_sums_by_window), partial(clip, with_sums=_sums_by_join)
+    return by_group_size(values, [key], small=small, large=large, max_task_rows=max_task_rows)
 
 
 def _clip(
@@ -61,6 +60,5 @@ def _sums_by_window(rows: DataFrame, key: str) -> DataFrame:
 
 
 def _sums_by_join(rows: DataFrame, key: str) -> DataFrame:
-    rows = stage(rows)
-    sums = rows.groupBy(key).agg(*named(**{name: f"sum({term})" for name, term in _SUMS.items()}))
-    return join_on(rows, sums, [key])
+    sums = {name: f"sum({term})" for name, term in _SUMS.items()}
+    return with_group_values(stage(rows), [key], spread_by="x", **sums)

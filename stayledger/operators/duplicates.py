@@ -5,36 +5,24 @@ from collections.abc import Sequence
 from pyspark.sql import DataFrame
 
 from stayledger.functions.sql import derive, identifier, named
-from stayledger.operators.joins import count_keys, join_on, join_skewed, with_group_values
-
-
-def repeated_keys(rows: DataFrame, keys: Sequence[str], **aggregates: str) -> DataFrame:
-    """One row per key that occurs more than once, with ``num_copies`` and any further aggregates."""
-    return count_keys(rows, keys, **aggregates).where("num_copies > 1")
+from stayledger.operators.joins import join_on, join_skewed, repeated_keys, with_group_values
 
 
 def possible_repeats(rows: DataFrame, keys: Sequence[str], position: str) -> DataFrame:
     """All rows whose wide key repeats, and the rare ones whose hash merely collides; only hashes are aggregated."""
     hashed = derive(rows, _hash=f"xxhash64({', '.join(keys)})")
-    return with_group_values(hashed, ["_hash"], spread_by=position, min_copies=2).drop("_hash", "num_copies")
+    return with_group_values(hashed, ["_hash"], spread_by=position, only_repeated=True).drop("_hash", "num_copies")
 
 
-def with_first_position(
-    rows: DataFrame, keys: Sequence[str], position: str, name: str, among: DataFrame | None = None
-) -> DataFrame:
-    """Add as ``name`` the smallest ``position`` of the row's key, or null if the key does not repeat.
+def mark_repeats(rows: DataFrame, keys: Sequence[str], position: str, among: DataFrame | None = None) -> DataFrame:
+    """Add ``is_repeat``: whether a row with a smaller ``position`` has the same key.
 
     ``position`` is any orderable expression that is unique per row. ``among`` holds the rows to compare
     with, if they are not just ``rows``. Only keys and positions are aggregated and only repeated keys are
     joined back, so no task ever sees all copies of a key, as it would under a window.
     """
-    firsts = repeated_keys(rows if among is None else among, keys, **{name: f"min({position})"})
-    return join_skewed(rows, firsts.drop("num_copies"), keys, "left", spread_by=position, counts=firsts)
-
-
-def mark_repeats(rows: DataFrame, keys: Sequence[str], position: str, among: DataFrame | None = None) -> DataFrame:
-    """Add ``is_repeat``: whether a row with a smaller ``position`` has the same key."""
-    placed = with_first_position(rows, keys, position, "_first", among)
+    firsts = repeated_keys(rows if among is None else among, keys, _first=f"min({position})")
+    placed = join_skewed(rows, firsts.drop("num_copies"), keys, "left", spread_by=position, counts=firsts)
     return derive(placed, is_repeat=f"coalesce({position} > _first, false)").drop("_first")
 
 

@@ -5,34 +5,59 @@ from collections.abc import Sequence
 from pyspark.sql import DataFrame
 
 from stayledger.functions.sql import derive, named
+from stayledger.operators.duplicates import keep_latest
+from stayledger.operators.groups import MAX_TASK_ROWS, by_group_size
 from stayledger.operators.joins import join_on
+from stayledger.sinks.scratch import checkpoint
 
 
-def validity_periods(versions: DataFrame, key: str, moment: str, tracked: Sequence[str]) -> DataFrame:
+def validity_periods(
+    versions: DataFrame,
+    key: str,
+    moment: str,
+    tracked: Sequence[str],
+    prefer: Sequence[str],
+    *,
+    max_task_rows: int = MAX_TASK_ROWS,
+    among: DataFrame | None = None,
+) -> DataFrame:
     """One row per version that changes a ``tracked`` value, with its number and the period in which it held.
 
-    ``versions`` has one row per key and ``moment``, in whole seconds. A key's versions are ordered one day at
-    a time, and only a summary of each day is ordered across days. However many versions a key has, a
-    window thus holds at most a day's seconds or the calendar's days.
+    Of a key's versions with the same ``moment``, which is in whole seconds, only the greatest by ``prefer``
+    counts. A key with very many versions is ordered one day at a time, and only a summary of each day is
+    ordered across days; a window then holds at most a day's seconds or the calendar's days.
     """
-    in_day = f"OVER (PARTITION BY {key}, _day ORDER BY valid_from)"
-    states = versions.selectExpr(
-        key, f"date({moment}) AS _day", f"{moment} AS valid_from", f"struct({', '.join(tracked)}) AS _state"
-    )
-    changes = derive(states, _same=f"_state <=> lag(_state) {in_day}").where("NOT _same")
-    changes = derive(changes, _place=f"row_number() {in_day}", _next_in_day=f"lead(valid_from) {in_day}")
 
-    # There are about as many days as versions, so they are never worth a broadcast.
-    days = _across_days(changes, key).hint("merge")
-    placed = join_on(changes, days, [key, "_day"], also="_place > _carried_over")
-    return placed.selectExpr(
+    def in_one_piece(some: DataFrame) -> DataFrame:
+        numbered = "bigint(_place) AS version_no", "valid_from", "_next AS valid_to"
+        return _changes(some, [key]).selectExpr(key, *numbered, "_state")
+
+    def day_by_day(some: DataFrame) -> DataFrame:
+        distinct = keep_latest(some, [key, "valid_from"], ["_preference"])
+        changes = checkpoint(_changes(derive(distinct, _day="date(valid_from)"), [key, "_day"]))
+        placed = join_on(changes, _across_days(changes, key), [key, "_day"], also="_place > _carried_over")
+        number = "_earlier_versions + _place - _carried_over AS version_no"
+        return placed.selectExpr(key, number, "valid_from", "coalesce(_next, _next_after_day) AS valid_to", "_state")
+
+    states = versions.selectExpr(
         key,
-        "_earlier_versions + _place - _carried_over AS version_no",
-        "valid_from",
-        "coalesce(_next_in_day, _next_after_day) AS valid_to",
-        "_next_in_day IS NULL AND _next_after_day IS NULL AS is_current",
-        "_state.*",
+        f"{moment} AS valid_from",
+        f"struct({', '.join(prefer)}) AS _preference",
+        f"struct({', '.join(tracked)}) AS _state",
+    )
+    periods = by_group_size(
+        states, [key], small=in_one_piece, large=day_by_day, max_task_rows=max_task_rows, among=among
     )
+    return periods.selectExpr(key, "version_no", "valid_from", "valid_to", "valid_to IS NULL AS is_current", "_state.*")
+
+
+def _changes(states: DataFrame, piece: Sequence[str]) -> DataFrame:
+    """The versions that differ from the one before in their piece, with their ``_place`` and the ``_next`` start."""
+    in_order = f"OVER (PARTITION BY {', '.join(piece)} ORDER BY valid_from, _preference DESC)"
+    preferred = derive(states, _tied=f"valid_from <=> lag(valid_from) {in_order}").where("NOT _tied")
+    changes = derive(preferred, _same=f"_state <=> lag(_state) {in_order}").where("NOT _same")
+    position = f"row_number() {in_order} AS _place", f"lead(valid_from) {in_order} AS _next"
+    return changes.selectExpr(*piece, "valid_from", "_state", *position)
 
 
 def _across_days(changes: DataFrame, key: str) -> DataFrame:
@@ -44,7 +69,7 @@ def _across_days(changes: DataFrame, key: str) -> DataFrame:
         _opening="min_by(_state, _place)",
         _closing="max_by(_state, _place)",
         _first="min(valid_from)",
-        _second="min(_next_in_day)",
+        _second="min(_next)",
         _changes="count(*)",
     ))
     by_day = f"PARTITION BY {key} ORDER BY _day"

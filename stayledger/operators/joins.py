@@ -8,6 +8,7 @@ from pyspark.sql import functions as F
 from stayledger.functions.dates import LAST_YEAR, month_of
 from stayledger.functions.sql import named
 from stayledger.operators.sizing import fits_broadcast
+from stayledger.sinks.scratch import stage
 
 # Any other key has less than a hundredth of the rows, and is left to adaptive execution.
 SALTED_KEYS = 100
@@ -65,14 +66,24 @@ def count_keys(rows: DataFrame, keys: Sequence[str], **aggregates: str) -> DataF
     return rows.groupBy(*keys).agg(*named(num_copies="count(*)", **aggregates))
 
 
+def repeated_keys(rows: DataFrame, keys: Sequence[str], **aggregates: str) -> DataFrame:
+    """:func:`count_keys` for the keys that occur more than once.
+
+    Spark expects as many of them as there are rows, though usually few repeat. Where that guess would rule out
+    a broadcast, they are computed now, so that a join to them goes by their true size.
+    """
+    repeated = count_keys(rows, keys, **aggregates).where("num_copies > 1")
+    return repeated if fits_broadcast(repeated) else stage(repeated)
+
+
 def with_group_values(
-    rows: DataFrame, keys: Sequence[str], *, spread_by: str, min_copies: int = 1, **aggregates: str
+    rows: DataFrame, keys: Sequence[str], *, spread_by: str, only_repeated: bool = False, **aggregates: str
 ) -> DataFrame:
     """Give each row its group's ``num_copies`` and aggregates, as a window would but for groups of any size.
 
-    Rows of groups below ``min_copies`` are left out. ``rows`` is read twice.
+    With ``only_repeated``, rows that are alone in their group are left out. ``rows`` is read twice.
     """
-    groups = count_keys(rows, keys, **aggregates).where(f"num_copies >= {min_copies}")
+    groups = (repeated_keys if only_repeated else count_keys)(rows, keys, **aggregates)
     return join_skewed(rows, groups, keys, spread_by=spread_by, counts=groups)
 
 

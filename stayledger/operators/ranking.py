@@ -1,10 +1,11 @@
-"""Exact ranks, percentiles and leading rows within groups, without sorting a whole group in one task."""
+"""Exact ranks, percentiles and leading rows within groups, however large a group is."""
 
 from collections.abc import Sequence
 
 from pyspark.sql import DataFrame
 
 from stayledger.functions.sql import derive, named
+from stayledger.operators.groups import MAX_TASK_ROWS, by_group_size
 from stayledger.operators.joins import join_on
 
 # Values within a thousandth of each other share a band. All doubles fit into 1.5 million bands.
@@ -12,42 +13,47 @@ _BANDS_PER_LOG_UNIT = 1000
 _SHARDS = 4096
 
 
-def cumulative_counts(
-    rows: DataFrame, keys: Sequence[str], value: str, *, weight: str = "1", descending: bool = False
+def rank_within(
+    rows: DataFrame, keys: Sequence[str], value: str, name: str, max_task_rows: int = MAX_TASK_ROWS
 ) -> DataFrame:
-    """One row per group and distinct numeric ``value``, with ``rows_at`` it, ``rows_before`` it and ``group_rows``.
+    """Add the rank by descending numeric ``value``, nulls last: ties share a rank and leave a gap.
 
-    Nulls come last. Equal values are merged first. The running total is then taken in two steps, within
-    narrow bands of values and across the bands' totals, so a huge group is spread over many tasks.
+    ``rows`` is read more than once.
     """
-    group = "PARTITION BY " + ", ".join(keys)
-    direction = "DESC NULLS LAST" if descending else "ASC NULLS LAST"
-    band = f"signum({value}) * rint(log1p(abs({value})) * {_BANDS_PER_LOG_UNIT})"
-    counts = derive(rows.groupBy(*keys, value).agg(*named(rows_at=f"sum({weight})")), _band=band)
-    within = derive(counts, _through=f"sum(rows_at) OVER ({group}, _band ORDER BY {value} {direction})")
-    band_sizes = counts.groupBy(*keys, "_band").agg(*named(_size="sum(rows_at)"))
-    bands = band_sizes.selectExpr(
-        *keys,
-        "_band",
-        f"sum(_size) OVER ({group} ORDER BY _band {direction}) - _size AS _offset",
-        f"sum(_size) OVER ({group}) AS group_rows",
-    )
-    placed = join_on(within, bands, [*keys, "_band"])
-    return placed.selectExpr(*keys, value, "rows_at", "_offset + _through - rows_at AS rows_before", "group_rows")
 
+    def by_window(some: DataFrame) -> DataFrame:
+        return derive(some, **{name: f"bigint(rank() OVER ({_partition(keys)} ORDER BY {value} DESC NULLS LAST))"})
+
+    def by_bands(some: DataFrame) -> DataFrame:
+        counts = _counts_by_bands(some, keys, value, "1", "DESC NULLS LAST")
+        return join_on(some, counts.selectExpr(*keys, value, f"_through - _at + 1 AS {name}"), [*keys, value])
+
+    return by_group_size(rows, keys, small=by_window, large=by_bands, max_task_rows=max_task_rows)
+
+
+def percentile_within(
+    rows: DataFrame,
+    keys: Sequence[str],
+    value: str,
+    percent: int,
+    weight: str = "1",
+    max_task_rows: int = MAX_TASK_ROWS,
+) -> DataFrame:
+    """Each group's smallest ``value`` that at least ``percent`` of its rows do not exceed, and its ``group_rows``.
+
+    A row counts ``weight`` times. ``rows`` is read more than once.
+    """
 
-def rank_within(rows: DataFrame, keys: Sequence[str], value: str, name: str) -> DataFrame:
-    """Add the rank by descending ``value``: ties share a rank and leave a gap. ``rows`` is read twice."""
-    counts = cumulative_counts(rows, keys, value, descending=True)
-    return join_on(rows, counts.selectExpr(*keys, value, f"rows_before + 1 AS {name}"), [*keys, value])
+    def by_window(some: DataFrame) -> DataFrame:
+        through = f"sum({weight}) OVER ({_partition(keys)} ORDER BY {value} ASC NULLS LAST) AS _through"
+        return some.selectExpr(*keys, value, through, f"sum({weight}) OVER ({_partition(keys)}) AS group_rows")
 
+    def by_bands(some: DataFrame) -> DataFrame:
+        return _counts_by_bands(some, keys, value, weight, "ASC NULLS LAST").drop("_at")
 
-def percentile_within(rows: DataFrame, keys: Sequence[str], value: str, percent: int, weight: str = "1") -> DataFrame:
-    """Each group's smallest ``value`` that at least ``percent`` of its rows do not exceed, and its ``group_rows``."""
-    counts = cumulative_counts(rows, keys, value, weight=weight)
-    needed = f"group_rows * {percent}"
-    crossing = counts.where(f"rows_before * 100 < {needed} AND (rows_before + rows_at) * 100 >= {needed}")
-    return crossing.selectExpr(*keys, value, "group_rows")
+    counts = by_group_size(rows, keys, small=by_window, large=by_bands, max_task_rows=max_task_rows)
+    covering = counts.where(f"_through * 100 >= group_rows * {percent}")
+    return covering.groupBy(*keys).agg(*named(**{value: f"min({value})"}, group_rows="max(group_rows)"))
 
 
 def leading_rows(rows: DataFrame, keys: Sequence[str], order: str, limit: int) -> DataFrame:
@@ -55,7 +61,7 @@ def leading_rows(rows: DataFrame, keys: Sequence[str], order: str, limit: int) -
 
     Groups are cut into shards, and only the leaders of each shard meet in one task.
     """
-    group = "PARTITION BY " + ", ".join(keys)
+    group = _partition(keys)
     in_shard = derive(
         derive(rows, _shard=f"pmod(xxhash64({order}), {_SHARDS})"),
         _place=f"row_number() OVER ({group}, _shard ORDER BY {order})",
@@ -67,3 +73,28 @@ def leading_rows(rows: DataFrame, keys: Sequence[str], order: str, limit: int) -
         group_rows=f"sum(if(_place = 1, _size, 0)) OVER ({group})",
     )
     return in_group.where(f"place <= {limit}").drop("_shard", "_place", "_size")
+
+
+def _counts_by_bands(rows: DataFrame, keys: Sequence[str], value: str, weight: str, direction: str) -> DataFrame:
+    """One row per group and distinct value, with the rows ``_at`` it, those up ``_through`` it, and ``group_rows``.
+
+    Equal values are merged first. The running total is then taken in two steps, within narrow bands of
+    values and across the bands' totals, so a huge group is spread over many tasks.
+    """
+    group = _partition(keys)
+    band = f"signum({value}) * rint(log1p(abs({value})) * {_BANDS_PER_LOG_UNIT})"
+    counts = derive(rows.groupBy(*keys, value).agg(*named(_at=f"sum({weight})")), _band=band)
+    within = derive(counts, _in_band=f"sum(_at) OVER ({group}, _band ORDER BY {value} {direction})")
+    band_sizes = counts.groupBy(*keys, "_band").agg(*named(_size="sum(_at)"))
+    bands = band_sizes.selectExpr(
+        *keys,
+        "_band",
+        f"sum(_size) OVER ({group} ORDER BY _band {direction}) - _size AS _before_band",
+        f"sum(_size) OVER ({group}) AS group_rows",
+    )
+    placed = join_on(within, bands, [*keys, "_band"])
+    return placed.selectExpr(*keys, value, "_at", "_before_band + _in_band AS _through", "group_rows")
+
+
+def _partition(keys: Sequence[str]) -> str:
+    return "PARTITION BY " + ", ".join(keys)

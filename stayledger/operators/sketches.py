@@ -20,7 +20,8 @@ def distinct_estimates(rows: DataFrame, key: str, **values: str) -> DataFrame:
     sketches = {name: f"hll_sketch_agg({value}, {_REGISTER_BITS})" for name, value in values.items()}
     unions = {name: f"hll_union_agg({name})" for name in values}
     per_key = rows.groupBy(key).agg(*named(num_rows="count(*)", **sketches))
-    merged = per_key.rollup(key).agg(*named(num_rows="sum(num_rows)", **unions))
+    overall = per_key.agg(*named(num_rows="coalesce(sum(num_rows), 0)", **unions))
+    merged = per_key.unionByName(overall, allowMissingColumns=True)
     # A sketch that was never merged estimates from the order of its updates; a merged one only from their set.
     return derive(merged, **{name: f"hll_sketch_estimate(hll_union({name}, {name}))" for name in values})
 

@@ -3,9 +3,9 @@
 from pyspark.sql import DataFrame, SparkSession
 
 from stayledger.bookings.flow import BookingFlow
-from stayledger.functions.money import sum_money
+from stayledger.bookings.totals import totals
 from stayledger.functions.numbers import finite
-from stayledger.functions.sql import derive, named, where_computed
+from stayledger.functions.sql import derive, named
 from stayledger.plans.reports.revenue import REPORT_YEAR
 from stayledger.sinks.scratch import checkpoint
 
@@ -25,9 +25,9 @@ def forecast_monthly_revenue(spark: SparkSession, data_dir: str, year: int = REP
     for a trend or a season, at the cost of following a pure price rise only halfway. Two years say little about
     a small country, so its growth and shares are drawn towards those of the whole portfolio.
     """
-    modelled = BookingFlow.open(spark, data_dir).where(f"year(check_in) BETWEEN {year - 2} AND {year}").modelled
-    priced = where_computed(modelled.where("country IS NOT NULL"), "revenue_zar IS NOT NULL")
-    months = checkpoint(_calendar_months(derive(priced, age=f"{year} - year(check_in)", month="month(check_in)")))
+    three_years = BookingFlow.open(spark, data_dir).where(f"year(check_in) BETWEEN {year - 2} AND {year}")
+    history = totals(three_years, "country", "check_in_month", weight="sum(sqrt(abs(revenue_zar)))")
+    months = checkpoint(_calendar_months(history.where("country IS NOT NULL AND priced_rows > 0"), year))
 
     by_month = months.groupBy("month").agg(*named(older="sum(older_weight)", prior="sum(prior_weight)"))
     portfolio = by_month.selectExpr("""struct(
@@ -61,18 +61,19 @@ def forecast_monthly_revenue(spark: SparkSession, data_dir: str, year: int = REP
     )
 
 
-def _calendar_months(rows: DataFrame) -> DataFrame:
-    """Twelve rows per country, with each calendar month's revenue in the three years; 0 where there was none."""
+def _calendar_months(history: DataFrame, year: int) -> DataFrame:
+    """Twelve rows per country, with each calendar month's figures in the three years; 0 where there were none."""
     measures = {
-        "older_zar": sum_money("if(age = 2, revenue_zar, 0)"),
-        "prior_year_zar": sum_money("if(age = 1, revenue_zar, 0)"),
-        "actual_zar": sum_money("if(age = 0, revenue_zar, 0)"),
-        "older_weight": "sum(if(age = 2, sqrt(abs(revenue_zar)), 0))",
-        "prior_weight": "sum(if(age = 1, sqrt(abs(revenue_zar)), 0))",
-        "training_rows": "count_if(age > 0)",
-        "training_months": "int(any(age = 1)) + int(any(age = 2))",
+        "older_zar": "sum(if(age = 2, total_revenue_zar, 0))",
+        "prior_year_zar": "sum(if(age = 1, total_revenue_zar, 0))",
+        "actual_zar": "sum(if(age = 0, total_revenue_zar, 0))",
+        "older_weight": "sum(if(age = 2, weight, 0))",
+        "prior_weight": "sum(if(age = 1, weight, 0))",
+        "training_rows": "sum(if(age > 0, priced_rows, 0))",
+        "training_months": "count_if(age > 0)",
     }
-    present = rows.groupBy("country", "month").agg(*named(**measures))
+    dated = derive(history, age=f"{year} - year(check_in_month)", month="month(check_in_month)")
+    present = dated.groupBy("country", "month").agg(*named(**measures))
     years = present.groupBy("country").agg(
         *named(by_month=f"map_from_entries(collect_list(struct(month, struct({', '.join(measures)}))))")
     )

@@ -1,5 +1,7 @@
 """Repeated bookings: resends, amendments under the same id, and re-entries under a new one."""
 
+from collections.abc import Sequence
+
 from pyspark.sql import DataFrame, SparkSession
 
 from stayledger.bookings.cleaning import HAS_BOOKING_ID, cleaned_versions
@@ -9,7 +11,7 @@ from stayledger.bookings.validation import DEFAULT_LIMITS, Limits, judge_alone
 from stayledger.bookings.versions import LATEST_EXTRACT_ROW
 from stayledger.functions.sql import derive, named
 from stayledger.operators.components import connected_components
-from stayledger.operators.duplicates import keep_latest, possible_repeats, with_first_position
+from stayledger.operators.duplicates import keep_latest, possible_repeats
 from stayledger.operators.joins import lookup, with_group_values
 from stayledger.sinks.scratch import checkpoint, stage
 
@@ -34,7 +36,7 @@ def duplicate_id_conflicts(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each repeated booking id with the columns in which its copies disagree; there are none for a harmless resend."""
     cleaned = BookingFlow.open(spark, data_dir).cleaned
     compared = sorted(set(BOOKING_COLUMNS) - {"booking_id"})
-    copies = with_group_values(cleaned, ["booking_id"], spread_by="row_id", min_copies=2)
+    copies = with_group_values(cleaned, ["booking_id"], spread_by="row_id", only_repeated=True)
     differing = [
         f"if(min({name}) != max({name}) OR count({name}) NOT IN (0, count(*)), '{name}', NULL)" for name in compared
     ]
@@ -73,7 +75,7 @@ def resent_extracts(spark: SparkSession, data_dir: str) -> DataFrame:
     ))
     content = ["num_rows", *sums]
     earliest = {f"original_{name}": f"min_by({name}, first_row_id)" for name in ("file_id", "landed_at")}
-    alike = with_group_values(files, content, spread_by="file_id", min_copies=2, **earliest)
+    alike = with_group_values(files, content, spread_by="file_id", only_repeated=True, **earliest)
     resent = lookup(alike.where("file_id != original_file_id"), flow.source_systems, "file_id")
     return resent.selectExpr("file_id", "source_system", "landed_at", "num_rows", *earliest)
 
@@ -95,12 +97,16 @@ def duplicate_clusters(spark: SparkSession, data_dir: str) -> DataFrame:
 def _linked_rows(cleaned: DataFrame) -> DataFrame:
     """The rows that share their id or their stay with another, each with the ``node`` that stands for it."""
     rows = checkpoint(cleaned.selectExpr("row_id", "booking_id", *STAY_COLUMNS))
-    by_stay = with_first_position(rows, STAY_COLUMNS, "row_id", "first_of_stay", rows.dropna(subset=STAY_COLUMNS))
-    pointers = with_first_position(by_stay, ["booking_id"], "row_id", "first_of_id", rows.where(HAS_BOOKING_ID))
-    return pointers.where("first_of_id IS NOT NULL OR first_of_stay IS NOT NULL").selectExpr(
-        "row_id",
-        "booking_id",
-        "coalesce(first_of_id, first_of_stay) AS node",
-        "first_of_stay",
-        f"{HAS_BOOKING_ID} AND row_id = coalesce(first_of_id, row_id) AS brings_new_id",
-    )
+    suspects = checkpoint(possible_repeats(rows.dropna(subset=STAY_COLUMNS), STAY_COLUMNS, "row_id"))
+
+    def pointers(some: DataFrame, keys: Sequence[str], name: str) -> DataFrame:
+        firsts = with_group_values(some, keys, spread_by="row_id", only_repeated=True, **{name: "min(row_id)"})
+        return firsts.select("row_id", "booking_id", name)
+
+    by_id = pointers(rows.where(HAS_BOOKING_ID), ["booking_id"], "first_of_id")
+    both = by_id.unionByName(pointers(suspects, STAY_COLUMNS, "first_of_stay"), allowMissingColumns=True)
+    return both.groupBy("row_id", "booking_id").agg(*named(
+        node="coalesce(min(first_of_id), min(first_of_stay))",
+        first_of_stay="min(first_of_stay)",
+        brings_new_id=f"{HAS_BOOKING_ID} AND row_id = coalesce(min(first_of_id), row_id)",
+    ))

@@ -9,8 +9,7 @@ from stayledger.functions.dates import calendar_days
 from stayledger.functions.money import HALF_A_CENT, sum_cents
 from stayledger.functions.sql import derive, named, where_computed
 from stayledger.functions.text import significant_digits
-from stayledger.operators.duplicates import repeated_keys
-from stayledger.operators.joins import lookup
+from stayledger.operators.joins import lookup, repeated_keys
 
 
 def orphan_property_ids(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -4,13 +4,12 @@ from pyspark.sql import DataFrame, SparkSession
 
 from stayledger.bookings.cleaning import CHANNELS, UNKNOWN_CHANNEL
 from stayledger.bookings.flow import BookingFlow
+from stayledger.bookings.totals import totals
 from stayledger.functions.dates import month_of
 from stayledger.functions.money import sum_cents, sum_money
 from stayledger.functions.sql import derive, literal, named
 from stayledger.sinks.scratch import checkpoint
 
-_TOTALS = {"num_bookings": "count(booking_id)", "total_revenue_zar": sum_money("revenue_zar")}
-
 
 def revenue_rollup(spark: SparkSession, data_dir: str) -> DataFrame:
     """Bookings, nights and revenue per property, with subtotals per region, per country and for the portfolio.
@@ -18,9 +17,8 @@ def revenue_rollup(spark: SparkSession, data_dir: str) -> DataFrame:
     Subtotals are taken from the properties' totals, so the bookings are aggregated once and not once per level.
     """
     places = ["country", "region", "property_id"]
-    by_property = BookingFlow.open(spark, data_dir).modelled.groupBy(*places)
-    properties = checkpoint(by_property.agg(*named(**_TOTALS, total_nights="sum(num_nights)")))
-    revenue = sum_money("total_revenue_zar")
+    properties = checkpoint(totals(BookingFlow.open(spark, data_dir), *places))
+    revenue = "sum(cents) / 100"
     levels = properties.rollup(*places).agg(*named(
         level="array('property', 'region', 'country', 'all')[bit_count(grouping_id())]",
         num_bookings="sum(num_bookings)",
@@ -39,7 +37,9 @@ def revenue_year_over_year(spark: SparkSession, data_dir: str) -> DataFrame:
     The windows run over monthly totals, so the calendar bounds them however busy a property is.
     """
     priced = BookingFlow.open(spark, data_dir).priced
-    months = priced.groupBy("property_id", *named(check_in_month=month_of("check_in"))).agg(*named(**_TOTALS))
+    months = priced.groupBy("property_id", *named(check_in_month=month_of("check_in"))).agg(
+        *named(num_bookings="count(booking_id)", total_revenue_zar=sum_money("revenue_zar"))
+    )
     a_year_earlier = """OVER (
         PARTITION BY property_id ORDER BY year(check_in_month) * 12 + month(check_in_month)
         RANGE BETWEEN 12 PRECEDING AND 12 PRECEDING
@@ -54,11 +54,13 @@ def revenue_year_over_year(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def channel_mix_by_country(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each booking channel's share of revenue, per country and check-in year."""
-
-    def share(channel: str) -> str:
-        from_channel = f"if(booking_channel = {literal(channel)}, revenue_zar, 0)"
-        return f"try_divide({sum_cents(from_channel)}, {sum_cents('revenue_zar')})"
-
-    shares = {f"{channel.lower().replace(' ', '_')}_share": share(channel) for channel in (*CHANNELS, UNKNOWN_CHANNEL)}
-    modelled = BookingFlow.open(spark, data_dir).modelled
-    return modelled.groupBy("country", *named(check_in_year="bigint(year(check_in))")).agg(*named(**_TOTALS, **shares))
+    shares = {
+        f"{channel.lower().replace(' ', '_')}_share": (
+            f"try_divide(sum(if(booking_channel = {literal(channel)}, coalesce(cents, 0), 0)), sum(cents))"
+        )
+        for channel in (*CHANNELS, UNKNOWN_CHANNEL)
+    }
+    channels = totals(BookingFlow.open(spark, data_dir), "country", "check_in_year", "booking_channel")
+    return channels.groupBy("country", "check_in_year").agg(
+        *named(num_bookings="sum(num_bookings)", total_revenue_zar="sum(cents) / 100", **shares)
+    )

@@ -7,9 +7,8 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from stayledger.bookings.flow import BookingFlow
-from stayledger.functions.dates import in_year, month_of
-from stayledger.functions.money import mean_money, sum_money
-from stayledger.functions.sql import named
+from stayledger.bookings.totals import Modelled, totals
+from stayledger.functions.dates import in_year
 from stayledger.operators.ranking import rank_within
 from stayledger.session import concurrently
 from stayledger.sinks.csv import write_csv
@@ -17,39 +16,40 @@ from stayledger.sinks.scratch import checkpoint
 
 REPORT_YEAR = 2025
 
-# A row without an id earns revenue but is not counted as a booking.
-_TOTALS = {"total_revenue_zar": sum_money("revenue_zar"), "num_bookings": "count(booking_id)"}
 
-
-def top_properties(modelled: DataFrame, count: int = 5) -> DataFrame:
+def top_properties(modelled: Modelled, count: int = 5) -> DataFrame:
     """The best-earning properties. They are told apart by name and country, so namesakes in one country merge."""
-    totals = modelled.groupBy("property_name", "country").agg(*named(**_TOTALS))
     order = F.desc_nulls_last("total_revenue_zar"), F.asc_nulls_last("property_name"), F.asc_nulls_last("country")
-    return totals.orderBy(*order).limit(count)
+    best = totals(modelled, "property_name", "country").orderBy(*order).limit(count)
+    return best.select("property_name", "country", "total_revenue_zar", "num_bookings")
+
 
+def revenue_by_month(modelled: Modelled, year: int = REPORT_YEAR) -> DataFrame:
+    """Revenue and bookings per check-in month of one year. A stay counts wholly in the month it starts."""
+    months = totals(modelled.where(in_year("check_in", year)), "check_in_month")
+    return months.select("check_in_month", "total_revenue_zar", "num_bookings").orderBy("check_in_month")
 
-def revenue_by_month(modelled: DataFrame, year: int | None = None) -> DataFrame:
-    """Revenue and bookings per check-in month, of one year or of all. A stay counts wholly in the month it starts."""
-    rows = modelled if year is None else modelled.where(in_year("check_in", year))
-    months = rows.groupBy(*named(check_in_month=month_of("check_in"))).agg(*named(**_TOTALS))
-    return months.orderBy("check_in_month")
 
+def channel_averages(modelled: Modelled) -> DataFrame:
+    """Bookings, mean nights and mean revenue per channel, busiest first.
 
-def channel_averages(modelled: DataFrame) -> DataFrame:
-    """Bookings, mean nights and mean revenue per channel, busiest first."""
-    channels = modelled.groupBy("booking_channel").agg(*named(
-        num_bookings="count(booking_id)",
-        avg_nights="round(try_divide(sum(num_nights) * 10, count(num_nights))) / 10",
-        avg_revenue_zar=mean_money("revenue_zar"),
-    ))
+    The means are taken from whole numbers of tenths and cents, so one that lies exactly halfway goes away from zero.
+    """
+    channels = totals(modelled, "booking_channel").selectExpr(
+        "booking_channel",
+        "num_bookings",
+        "round(total_nights * 10 / num_rows) / 10 AS avg_nights",
+        "round(try_divide(cents, priced_rows)) / 100 AS avg_revenue_zar",
+    )
     return channels.orderBy(F.desc("num_bookings"), "booking_channel")
 
 
-def property_ranks(modelled: DataFrame) -> DataFrame:
+def property_ranks(modelled: Modelled) -> DataFrame:
     """Each property's rank by revenue within its country. Properties are told apart by id, which is not shown."""
-    totals = modelled.groupBy("country", "property_id", "property_name").agg(*named(**_TOTALS))
+    properties = totals(modelled, "country", "property_id", "property_name")
+    shown = checkpoint(properties.select("country", "property_name", "total_revenue_zar", "num_bookings"))
     rank = "revenue_rank_in_country"
-    ranked = rank_within(checkpoint(totals.drop("property_id")), ["country"], "total_revenue_zar", rank)
+    ranked = rank_within(shown, ["country"], "total_revenue_zar", rank)
     return ranked.orderBy(F.asc_nulls_last("country"), rank, F.asc_nulls_last("property_name"))
 
 
@@ -70,19 +70,19 @@ def publish_reports(modelled: DataFrame, folder: str, year: int = REPORT_YEAR) -
 
 def top_properties_by_revenue(spark: SparkSession, data_dir: str, count: int = 5) -> DataFrame:
     """The five properties with the highest total revenue in ZAR."""
-    return top_properties(BookingFlow.open(spark, data_dir).modelled, count)
+    return top_properties(BookingFlow.open(spark, data_dir), count)
 
 
 def monthly_revenue_trend(spark: SparkSession, data_dir: str, year: int = REPORT_YEAR) -> DataFrame:
     """Revenue in ZAR and bookings for each check-in month of the report year."""
-    return revenue_by_month(BookingFlow.open(spark, data_dir).where(in_year("check_in", year)).modelled)
+    return revenue_by_month(BookingFlow.open(spark, data_dir), year)
 
 
 def channel_summary(spark: SparkSession, data_dir: str) -> DataFrame:
     """Bookings, mean length of stay and mean revenue per booking channel."""
-    return channel_averages(BookingFlow.open(spark, data_dir).modelled)
+    return channel_averages(BookingFlow.open(spark, data_dir))
 
 
 def property_rank_in_country(spark: SparkSession, data_dir: str) -> DataFrame:
     """Properties ranked by total revenue in ZAR within their country."""
-    return property_ranks(BookingFlow.open(spark, data_dir).modelled)
+    return property_ranks(BookingFlow.open(spark, data_dir))

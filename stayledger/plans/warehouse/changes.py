@@ -8,7 +8,7 @@ from stayledger.bookings.schema import RULE_COLUMNS
 from stayledger.bookings.versions import LATEST_VERSION, VERSION_COLUMNS, extract_versions, feed_versions
 from stayledger.functions.sql import derive, where_computed
 from stayledger.functions.text import has_content, strip
-from stayledger.operators.duplicates import keep_latest, superseding
+from stayledger.operators.duplicates import superseding
 from stayledger.operators.history import validity_periods
 from stayledger.sinks.scratch import scratch_folder
 from stayledger.sinks.store import Store
@@ -53,11 +53,14 @@ def booking_upsert(spark: SparkSession, data_dir: str, store_dir: str | None = N
 def booking_version_history(spark: SparkSession, data_dir: str, store_dir: str | None = None) -> DataFrame:
     """Rebuild and return the stored history of each booking: its versions and the periods in which they held."""
     flow = BookingFlow.open(spark, data_dir)
-    sent = flow.raw.unionByName(flow.raw_updates, allowMissingColumns=True)
-    dated = where_computed(cleaned_versions(sent), f"{HAS_BOOKING_ID} AND updated_at IS NOT NULL")
-    candidates = dated.selectExpr("booking_id", "updated_at", "update_id", "row_id", *RULE_COLUMNS)
-    versions = keep_latest(candidates, ["booking_id", "updated_at"], ["update_id", "~row_id"])
+    versions = cleaned_versions(flow.raw.unionByName(flow.raw_updates, allowMissingColumns=True))
+    dated = where_computed(versions, f"{HAS_BOOKING_ID} AND updated_at IS NOT NULL")
+    # At the same moment, a later message beats an earlier one, which beats the extract rows, of which the first counts.
+    prefer = ["update_id", "~row_id"]
+    history = validity_periods(
+        dated, "booking_id", "updated_at", RULE_COLUMNS, prefer, among=versions.where(HAS_BOOKING_ID)
+    )
     store = Store(spark, store_dir or scratch_folder(spark, "history"))
     with store.commit() as commit:
-        commit.replace(HISTORY, validity_periods(versions, "booking_id", "updated_at", RULE_COLUMNS))
+        commit.replace(HISTORY, history)
     return store.read(HISTORY)

@@ -11,7 +11,7 @@ from stayledger.functions.dates import month_of
 from stayledger.functions.money import sum_money
 from stayledger.functions.sql import derive, named
 from stayledger.session import concurrently
-from stayledger.sinks.partitioned import write_partitioned
+from stayledger.sinks.parquet import write_partitioned, write_table
 from stayledger.sinks.scratch import checkpoint, scratch_folder
 
 
@@ -32,7 +32,7 @@ def warehouse_load(
     concurrently(
         spark,
         lambda: write_partitioned(by_month, f"{warehouse_dir}/bookings", "check_in_month", ["property_id"]),
-        lambda: quarantined_rows(judged).write.mode("overwrite").parquet(f"{warehouse_dir}/quarantine"),
+        lambda: write_table(quarantined_rows(judged), f"{warehouse_dir}/quarantine"),
     )
     return warehouse_bookings(spark, warehouse_dir).groupBy("check_in_month").agg(*named(
         num_rows="count(*)",

@@ -10,7 +10,7 @@ from stayledger.functions.dates import in_year, month_of
 from stayledger.functions.money import sum_money
 from stayledger.functions.sql import derive, named
 from stayledger.plans.reports.revenue import REPORT_YEAR
-from stayledger.sinks.partitioned import write_partitioned
+from stayledger.sinks.parquet import write_partitioned
 from stayledger.sinks.scratch import checkpoint, scratch_folder
 from stayledger.sinks.store import Store
 

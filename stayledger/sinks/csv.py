@@ -5,6 +5,8 @@ from collections.abc import Mapping
 from pyspark.sql import DataFrame, DataFrameReader, SparkSession
 from pyspark.sql.types import StructType
 
+from stayledger.filesystem import Location
+
 # RFC 4180 quoting, with text left exactly as it is. Null and empty text are both an empty field.
 CSV_DIALECT = {
     "header": True,
@@ -18,6 +20,7 @@ CSV_DIALECT = {
 
 def write_csv(frame: DataFrame, path: str) -> None:
     """Write a folder of CSV files, each with a header, in place of any earlier output."""
+    Location(frame.sparkSession, path).require_only_output()
     frame.write.mode("overwrite").options(**CSV_DIALECT, emptyValue="").csv(path)
 
 

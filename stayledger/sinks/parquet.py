@@ -1,10 +1,18 @@
-"""Parquet tables with one folder per partition and clustered rows within it."""
+"""Parquet tables: plain, or with one folder per partition and clustered rows within it."""
 
 from collections.abc import Sequence
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from stayledger.filesystem import Location
+
+
+def write_table(frame: DataFrame, path: str) -> None:
+    """Write the table in place of any earlier version."""
+    Location(frame.sparkSession, path).require_only_output()
+    frame.write.mode("overwrite").parquet(path)
+
 
 def write_partitioned(
     frame: DataFrame, path: str, partition: str, cluster_by: Sequence[str], *, keep_other_partitions: bool = False
@@ -15,6 +23,7 @@ def write_partitioned(
     Parquet statistics skip the others, and a huge partition or cluster fills several neighbouring files
     instead of one task. Ranges are found by sampling, so ``frame`` should be cheap to read twice.
     """
+    Location(frame.sparkSession, path).require_only_output()
     order = [partition, *cluster_by]
     (
         frame.repartitionByRange(*order, F.xxhash64(*frame.columns))

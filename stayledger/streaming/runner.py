@@ -2,6 +2,7 @@
 
 import time
 from collections.abc import Callable
+from uuid import uuid4
 
 from pyspark.sql import DataFrame
 
@@ -14,6 +15,7 @@ REPLAY_BATCHES = 3
 
 # Files are remembered for good, so that one delivered with an old timestamp is still read.
 _SOURCE_OPTIONS = {"maxFileAge": "36500d", "recursiveFileLookup": True}
+_DATA_FILES = "*.parquet"
 
 
 def file_stream(store: Store, folder: str, schema: str, files_per_batch: int = 1000) -> DataFrame:
@@ -28,11 +30,9 @@ def arrivals(store: Store, data_dir: str, table: str, schema: str, landing_dir:
         return file_stream(store, landing_dir, schema)
     tables = ParquetTables(store.spark, data_dir)
     folder = Location(store.spark, tables.path(table))
-    num_files = folder.count_files("*.parquet")
-    if num_files < REPLAY_BATCHES:
-        folder = Location(store.spark, store.root) / "replayed" / table
-        num_files = _split_by_arrival(tables[table], folder)
-    return file_stream(store, folder.path, schema, max(num_files // REPLAY_BATCHES, 1))
+    if folder.count_files(_DATA_FILES) < REPLAY_BATCHES:
+        folder = _split_by_arrival(tables[table], Location(store.spark, store.root) / "replayed" / table)
+    return file_stream(store, folder.path, schema, max(folder.count_files(_DATA_FILES) // REPLAY_BATCHES, 1))
 
 
 def consume(stream: DataFrame, store: Store, name: str, apply_batch: Callable[[DataFrame, Commit], None]) -> None:
@@ -44,7 +44,9 @@ def consume(stream: DataFrame, store: Store, name: str, apply_batch: Callable[[D
 
     def commit_batch(batch: DataFrame, number: int) -> None:
         applied = store.progress(name)
-        if applied is not None and number <= applied:
+        if applied is not None and number < applied:
+            raise RuntimeError(f"The checkpoint of stream {name} is behind the store at {store.root}")
+        if number == applied:
             # Spark saves the state of a stream's operators only when their output is read.
             batch.write.format("noop").mode("append").save()
             return
@@ -62,16 +64,16 @@ def consume(stream: DataFrame, store: Store, name: str, apply_batch: Callable[[D
         commit_batch(store.spark.createDataFrame([], stream.schema), -1)
 
 
-def _split_by_arrival(table: DataFrame, folder: Location) -> int:
-    """Copy a table that has too few files into several, dated in order of ``landed_at``. Returns their number."""
-    done = folder / "_complete"
-    if not done.exists():
-        num_files = REPLAY_BATCHES * useful_tasks(table)
-        in_order = table.repartitionByRange(num_files, "landed_at", table.columns[0])
-        in_order.write.mode("overwrite").parquet(folder.path)
-        parts = [name for name in folder.names() if name.endswith(".parquet")]
+def _split_by_arrival(table: DataFrame, parent: Location) -> Location:
+    """A copy, made once, of a table that has too few files, in several that are dated in order of ``landed_at``."""
+    finished = parent / "_finished_copy"
+    if not finished.exists():
+        name = uuid4().hex
+        copy = parent / name
+        in_order = table.repartitionByRange(REPLAY_BATCHES * useful_tasks(table), "landed_at", table.columns[0])
+        in_order.write.parquet(copy.path)
         now = int(time.time())
-        for age, name in enumerate(reversed(parts)):
-            (folder / name).set_modified((now - age) * 1000)
-        done.publish_text(str(len(parts)))
-    return int(done.read_text())
+        for age, part in enumerate(reversed(copy.names())):
+            (copy / part).set_modified((now - age) * 1000)
+        finished.publish_text(name)
+    return parent / finished.read_text()

@@ -12,9 +12,8 @@ def spark():
         "local[*]",
         {
             "spark.driver.memory": "4g",
-            # The tests are many short queries, which the JVM's second compiler only slows down.
-            "spark.driver.extraJavaOptions": "-XX:TieredStopAtLevel=1 -XX:ReservedCodeCacheSize=512m",
-            "spark.python.sql.dataFrameDebugging.enabled": "false",
+            # Hundreds of different queries run in this one JVM.
+            "spark.driver.extraJavaOptions": "-XX:ReservedCodeCacheSize=768m",
             "spark.sql.codegen.cache.maxEntries": "2000",
             "spark.sql.shuffle.partitions": "8",
             # A zone with daylight saving time: no result may depend on it.

@@ -91,6 +91,13 @@ def test_a_missing_column_fails_before_anything_is_written(spark, tmp_path, tabl
     assert snapshot(tmp_path) == before
 
 
+def test_a_folder_with_other_files_is_never_replaced(spark, tmp_path):
+    (tmp_path / "budget.xlsx").write_text("made-up file of somebody else")
+    with pytest.raises(FileExistsError):
+        write_csv(spark.range(1), str(tmp_path))
+    assert (tmp_path / "budget.xlsx").exists()
+
+
 def test_any_text_survives_the_quarantine_file(spark, tmp_path):
     data_dir = write_tables(tmp_path, raw_bookings=[{"revenue": None, "notes": text} for text in HARD_TEXTS])
     quarantine = run.quarantine_export(spark, data_dir, str(tmp_path / "out"))

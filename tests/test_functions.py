@@ -143,8 +143,3 @@ def test_money_adds_up_to_the_cent_in_any_partitioning(spark, partitions):
     amounts = spark.range(50_000, numPartitions=partitions).selectExpr("(id * 7919 + 1) / 100 AS amount")
     exact = sum(Decimal(n * 7919 + 1) / 100 for n in range(50_000))
     assert rows(amounts, money.sum_money("amount")) == [(float(exact),)]
-
-
-def test_a_mean_that_lies_halfway_goes_away_from_zero(spark):
-    amounts = spark.createDataFrame([(1.0,), (1.01,), (None,)], "amount double")
-    assert rows(amounts, money.mean_money("amount"), money.mean_money("-amount")) == [(1.01, -1.01)]

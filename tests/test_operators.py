@@ -22,6 +22,9 @@ from tests.support.compare import assert_same_rows, rows
 KEYS = ["hot", "hot", "hot", "a", "A", "", None]
 DAY_ZERO = date(2024, 1, 20)
 
+# With the lower limit, the bigger groups of a test take the method for groups that do not fit in a task.
+both_methods = pytest.mark.parametrize("max_task_rows", [10_000, 20])
+
 
 @pytest.fixture
 def random() -> Random:
@@ -82,20 +85,22 @@ def test_as_of_join(spark, random):
     ])
 
 
-def test_ranks_equal_those_of_a_plain_window(spark, random):
+@both_methods
+def test_ranks_equal_those_of_a_plain_window(spark, random, max_task_rows):
     odd = [None, 0.0, -0.0, 1e-9, -5.0, 1e300, float("inf"), 1000.0, 1000.0, 1000.01]
     table = [(random.choice(KEYS), random.choice([*odd, random.uniform(990, 1010)] + [n / 7] * 5)) for n in range(900)]
-    frame = spark.createDataFrame(table, "key string, value double")
+    frame = spark.createDataFrame([*table, ("alone", 1.0)], "key string, value double")
     plain = frame.selectExpr("*", "rank() OVER (PARTITION BY key ORDER BY value DESC NULLS LAST)")
-    assert_same_rows(rank_within(frame, ["key"], "value", "place"), plain)
+    assert_same_rows(rank_within(frame, ["key"], "value", "place", max_task_rows), plain)
 
 
+@both_methods
 @pytest.mark.parametrize("percent", [1, 50, 99, 100])
-def test_percentiles_are_the_smallest_value_that_covers_the_share(spark, random, percent):
+def test_percentiles_are_the_smallest_value_that_covers_the_share(spark, random, percent, max_task_rows):
     groups = {size: sorted(random.randrange(-20, 60) / 4 for _ in range(size)) for size in (1, 2, 100, 101, 700)}
     frame = spark.createDataFrame([(size, v) for size, values in groups.items() for v in values], "key int, v double")
     expected = [(size, values[-(-size * percent // 100) - 1], size) for size, values in groups.items()]
-    assert_same_rows(percentile_within(frame, ["key"], "v", percent), expected)
+    assert_same_rows(percentile_within(frame, ["key"], "v", percent, max_task_rows=max_task_rows), expected)
 
 
 def test_leading_rows_of_groups_larger_than_all_shards_together(spark):
@@ -104,17 +109,20 @@ def test_leading_rows_of_groups_larger_than_all_shards_together(spark):
     assert_same_rows(leading_rows(frame, ["key"], "id", 3), expected)
 
 
-def test_validity_periods_within_and_across_days(spark, random):
+@both_methods
+def test_validity_periods_within_and_across_days(spark, random, max_task_rows):
     versions, expected = [], []
     for key, count in enumerate([1, 2, 3, 10, 40, 300]):
         moments = sorted(datetime(2024, 1, 1) + timedelta(hours=n) for n in random.sample(range(400), count))
         life = [(moment, random.choice([None, 1, 1, 1, 2])) for moment in moments]
-        versions += [(key, *version) for version in life]
+        versions += [(key, *version, 2) for version in life] + [(key, moment, 9, None) for moment, _ in life[::3]]
         starts = [next(run) for _, run in groupby(life, key=lambda version: version[1])]
         ends = [moment for moment, _ in starts[1:]] + [None]
         expected += [(key, n, s[0], end, end is None, s[1]) for n, (s, end) in enumerate(zip(starts, ends), 1)]
-    frame = spark.createDataFrame(random.sample(versions, len(versions)), "key int, moment timestamp_ntz, state int")
-    assert_same_rows(validity_periods(frame, "key", "moment", ["state"]), expected)
+    random.shuffle(versions)
+    frame = spark.createDataFrame(versions, "key int, moment timestamp_ntz, state int, priority int")
+    periods = validity_periods(frame, "key", "moment", ["state"], ["priority"], max_task_rows=max_task_rows)
+    assert_same_rows(periods, expected)
 
 
 def test_components_of_chains_hubs_and_random_links(spark, random):
@@ -145,8 +153,8 @@ def test_ranges_by_month_and_runs_of_overlap(spark, random):
     assert_same_rows(merged, [(1, day(run[0]), day(run[-1] + 1), max(map(load.get, run))) for run in runs])
 
 
-@pytest.mark.parametrize("max_task_values", [10_000, 20])
-def test_sigma_clipping_is_the_same_for_small_and_for_spread_out_groups(spark, random, max_task_values):
+@both_methods
+def test_sigma_clipping_is_the_same_for_small_and_for_spread_out_groups(spark, random, max_task_rows):
     groups = {
         "single": [8.3],
         "constant": [0.1] * 50,
@@ -155,7 +163,7 @@ def test_sigma_clipping_is_the_same_for_small_and_for_spread_out_groups(spark, r
         "never settles": [0.0, 1.0] * 20 + [4.0**n for n in range(1, 15)],
     }
     points = spark.createDataFrame([(key, x) for key, xs in groups.items() for x in xs], "key string, value double")
-    clipped = {row[0]: row[1:] for row in rows(sigma_clip(points, "key", "value", 3, 10, max_task_values))}
+    clipped = {row[0]: row[1:] for row in rows(sigma_clip(points, "key", "value", 3, 10, max_task_rows))}
     for key, values in groups.items():
         left, passes = values, 0
         for _ in range(10):

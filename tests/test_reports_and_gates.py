@@ -36,6 +36,14 @@ def test_namesakes_merge_in_the_top_list_but_tie_in_the_ranking(spark, tmp_path)
     ]
 
 
+def test_a_mean_that_lies_halfway_goes_away_from_zero(spark, tmp_path):
+    direct = [{"revenue": "1"}, {"revenue": "1.01"}, {"currency": "£"}, {"currency": "£", "check_out": "2025-03-17"}]
+    refunds = [{"booking_channel": "OTA", "currency": "$", "revenue": amount} for amount in ("1", "1.01")]
+    rates = [{}, {"currency": "USD", "exchange_rate": "-1"}]
+    summary = revenue.channel_summary(spark, write_tables(tmp_path, raw_bookings=direct + refunds, raw_fx_rates=rates))
+    assert rows(summary) == [("Direct", 4, 2.3, 1.01), ("OTA", 2, 2.0, -1.01)]
+
+
 def test_a_session_serves_typed_tables_and_delivers_the_reports_in_order(spark, tiny_dir, tmp_path):
     counts = [count for _, count in rows(report_session_from_csv(spark, tiny_dir, str(tmp_path)))]
     assert counts == sorted(counts, reverse=True)
