@@ -88,7 +88,7 @@ class BookingFlow:
     @cached_property
     def modelled(self) -> DataFrame:
         """Priced bookings with their property's details."""
-        return modelled_rows(self.priced_with_orphans, self.properties, among=self.cleaned)
+        return modelled_rows(self.priced_with_orphans, self.properties, source=self.cleaned)
 
     @cached_property
     def source_systems(self) -> DataFrame:

@@ -45,7 +45,7 @@ def quarantined_rows(judged: DataFrame, carry: Sequence[str] = ("row_id",)) -> D
 
 
 def modelled_rows(
-    priced: DataFrame, properties: DataFrame, carry: Sequence[str] = (), among: DataFrame | None = None
+    priced: DataFrame, properties: DataFrame, carry: Sequence[str] = (), source: DataFrame | None = None
 ) -> DataFrame:
     """Each priced booking with the name, country and region of each listing of its property.
 
@@ -53,7 +53,7 @@ def modelled_rows(
     """
     listings = properties.selectExpr(*LISTING_COLUMNS)
     bookings = priced.selectExpr("row_id", *carry, *PRICED_COLUMNS)
-    enriched = lookup(bookings, listings, "property_id", "inner", spread_by="row_id", among=among)
+    enriched = lookup(bookings, listings, "property_id", "inner", spread_by="row_id", source=source)
     return enriched.selectExpr(*carry, *MODELLED_COLUMNS)
 
 

@@ -58,10 +58,13 @@ def reason_of(number: int) -> str:
     return booking_rules()[number - 1].reason
 
 
-def with_listings(bookings: DataFrame, properties: DataFrame) -> DataFrame:
-    """Add ``num_listings``: how often the property list has the row's property, null if it does not."""
+def with_listings(bookings: DataFrame, properties: DataFrame, source: DataFrame | None = None) -> DataFrame:
+    """Add ``num_listings``: how often the property list has the row's property, null if it does not.
+
+    If ``bookings`` took a shuffle to make, ``source`` names the stage before it, where busy properties are sought.
+    """
     listings = properties.groupBy("property_id").agg(*named(num_listings="count(*)"))
-    return lookup(bookings, listings, "property_id", spread_by=row_identity(bookings.columns))
+    return lookup(bookings, listings, "property_id", spread_by=row_identity(bookings.columns), source=source)
 
 
 def with_nights(bookings: DataFrame) -> DataFrame:
@@ -69,6 +72,13 @@ def with_nights(bookings: DataFrame) -> DataFrame:
     return derive(bookings, num_nights=elapsed_days("check_in", "check_out"))
 
 
+def apply_rules(
+    bookings: DataFrame, properties: DataFrame, rules: Sequence[Rule], source: DataFrame | None = None
+) -> DataFrame:
+    """Add ``num_listings``, ``num_nights`` and ``rejection_reason``, which is null for a row that passes."""
+    return derive(with_nights(with_listings(bookings, properties, source)), rejection_reason=first_reason(rules))
+
+
 def judge(
     bookings: DataFrame,
     properties: DataFrame,
@@ -78,17 +88,17 @@ def judge(
     within: Sequence[str] = (),
     among: DataFrame | None = None,
 ) -> DataFrame:
-    """Add what the rules read, and ``rejection_reason``, which is null for a row that passes.
+    """Mark repeated ids, then apply the rules.
 
     A row is a repeat if one with a smaller ``position`` and the same ``within`` columns has its booking id.
     Such rows are sought ``among`` a wider set, if ``bookings`` is only the newest or a chosen part of it.
     """
-    listed = with_listings(bookings, properties)
-    marked = mark_repeats(listed, [*within, "booking_id"], position, bookings if among is None else among)
-    return derive(with_nights(marked), rejection_reason=first_reason(rules))
+    marked = mark_repeats(bookings, [*within, "booking_id"], position, among)
+    return apply_rules(marked, properties, rules, source=bookings)
 
 
-def judge_alone(bookings: DataFrame, properties: DataFrame, limits: Limits = DEFAULT_LIMITS) -> DataFrame:
+def judge_alone(
+    bookings: DataFrame, properties: DataFrame, limits: Limits = DEFAULT_LIMITS, source: DataFrame | None = None
+) -> DataFrame:
     """Judge rows that are chosen among their copies elsewhere: every rule applies but the one on duplicates."""
-    rules = booking_rules(limits, without=[DUPLICATE_RULE])
-    return derive(with_nights(with_listings(bookings, properties)), rejection_reason=first_reason(rules))
+    return apply_rules(bookings, properties, booking_rules(limits, without=[DUPLICATE_RULE]), source)

@@ -8,7 +8,7 @@ never listed, so a hub of any degree is harmless.
 from pyspark.sql import DataFrame
 
 from stayledger.functions.sql import named
-from stayledger.operators.joins import join_on
+from stayledger.operators.joins import join_on, join_skewed
 from stayledger.sinks.scratch import stage
 
 
@@ -24,7 +24,9 @@ def connected_components(edges: DataFrame, one: str, other: str) -> DataFrame:
 def _large_star(links: DataFrame) -> DataFrame:
     """Move each link's lower end on to that end's smallest neighbour."""
     onward = links.groupBy("node").agg(*named(lowest="min(root)")).withColumnRenamed("node", "root")
-    return join_on(links, onward, ["root"], "left").selectExpr("node", "coalesce(lowest, root) AS root")
+    return join_skewed(links, onward, ["root"], "left", spread_by="node").selectExpr(
+        "node", "coalesce(lowest, root) AS root"
+    )
 
 
 def _small_star(links: DataFrame) -> DataFrame:

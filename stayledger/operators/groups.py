@@ -20,15 +20,15 @@ def by_group_size(
     small: Method,
     large: Method,
     max_task_rows: int = MAX_TASK_ROWS,
-    among: DataFrame | None = None,
+    source: DataFrame | None = None,
 ) -> DataFrame:
     """Apply ``small`` to the groups that fit in one task and ``large``, which gives the same result, to the rest.
 
     A window needs one shuffle but holds each group in one task; a method for groups of any size needs several.
-    Counting first lets each group take the cheapest safe way. The count reads ``among``, a cheaper superset
+    Counting first lets each group take the cheapest safe way. The count reads ``source``, a cheaper superset
     of ``rows``, if one is given.
     """
-    counts = count_keys(rows if among is None else among, keys)
+    counts = count_keys(rows if source is None else source, keys)
     large_keys = counts.where(f"num_copies > {max_task_rows}").select(*keys)
     if large_keys.isEmpty():
         return small(rows)

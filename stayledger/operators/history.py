@@ -19,7 +19,7 @@ def validity_periods(
     prefer: Sequence[str],
     *,
     max_task_rows: int = MAX_TASK_ROWS,
-    among: DataFrame | None = None,
+    source: DataFrame | None = None,
 ) -> DataFrame:
     """One row per version that changes a ``tracked`` value, with its number and the period in which it held.
 
@@ -46,7 +46,7 @@ def validity_periods(
         f"struct({', '.join(tracked)}) AS _state",
     )
     periods = by_group_size(
-        states, [key], small=in_one_piece, large=day_by_day, max_task_rows=max_task_rows, among=among
+        states, [key], small=in_one_piece, large=day_by_day, max_task_rows=max_task_rows, source=source
     )
     return periods.selectExpr(key, "version_no", "valid_from", "valid_to", "valid_to IS NULL AS is_current", "_state.*")
 

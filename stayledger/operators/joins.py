@@ -94,17 +94,17 @@ def lookup(
     how: str = "left",
     *,
     spread_by: str | None = None,
-    among: DataFrame | None = None,
+    source: DataFrame | None = None,
 ) -> DataFrame:
     """Follow a foreign key into ``table``. A null key refers to nothing.
 
     Rows that were not aggregated first name a ``spread_by`` for :func:`join_skewed`. Their busiest keys are
-    looked for ``among`` an earlier, cheaper stage of them, if one is given.
+    sought in ``source``, an earlier and cheaper stage of them, if one is given; the result is the same.
     """
     referable = table.where(f"{key} IS NOT NULL")
     if spread_by is None:
         return join_on(rows, referable, [key], how)
-    counts = None if among is None else count_keys(among, [key])
+    counts = None if source is None else count_keys(source, [key])
     return join_skewed(rows, referable, [key], how, spread_by=spread_by, counts=counts)
 
 

@@ -13,79 +13,58 @@ MIN_TRAINING_MONTHS = 12
 
 # A country's own growth and seasons get half the say once it has this many training rows.
 _PRIOR_ROWS = 1000
-# Revenue is not expected to more than halve or double from one year to the next.
+# Volume is not expected to more than halve or double from one year to the next.
 _GROWTH_BOUNDS = (0.5, 2.0)
 
+# The volume of the two training years, and that of each calendar month in both together.
+_VOLUMES = {
+    "older": "sum(if(age = 2, volume, 0))",
+    "prior": "sum(if(age = 1, volume, 0))",
+    "seasons": "array(" + ", ".join(f"sum(if(age > 0 AND month = {n}, volume, 0))" for n in range(1, 13)) + ")",
+}
+
 
 def forecast_monthly_revenue(spark: SparkSession, data_dir: str, year: int = REPORT_YEAR) -> DataFrame:
     """Each country's forecast for the months of ``year``, beside the actual revenue and that of the year before.
 
-    The two years' revenue is carried forward at their rate of growth and split by each month's share of a year.
-    Growth and shares weigh a booking by the square root of its revenue: a few very dear stays then cannot pass
-    for a trend or a season, at the cost of following a pure price rise only halfway. Two years say little about
-    a small country, so its growth and shares are drawn towards those of the whole portfolio.
+    Volume is carried forward at its rate of growth, split by each month's share of a year, and priced at the
+    median month's revenue per unit. A booking's volume is the square root of its revenue: a few very dear stays
+    then cannot pass for a trend or a season, at the cost of following a pure price rise only partly. Two years
+    say little about a small country, so its growth and shares are drawn towards those of the whole portfolio.
     """
     three_years = BookingFlow.open(spark, data_dir).where(f"year(check_in) BETWEEN {year - 2} AND {year}")
-    history = totals(three_years, "country", "check_in_month", weight="sum(sqrt(abs(revenue_zar)))")
-    months = checkpoint(_calendar_months(history.where("country IS NOT NULL AND priced_rows > 0"), year))
-
-    by_month = months.groupBy("month").agg(*named(older="sum(older_weight)", prior="sum(prior_weight)"))
-    portfolio = by_month.selectExpr("""struct(
-        sum(older) AS older,
-        sum(prior) AS prior,
-        map_from_entries(collect_list(struct(month, older + prior))) AS by_month
-    )""")
-
-    whole_country = "OVER (PARTITION BY country)"
-    countries = derive(
-        months.withColumn("portfolio", portfolio.scalar()),
-        older=f"sum(older_weight) {whole_country}",
-        prior=f"sum(prior_weight) {whole_country}",
-        two_years_zar=f"sum(older_zar + prior_year_zar) {whole_country}",
-        own_say=f"1 - {_PRIOR_ROWS} / (sum(training_rows) {whole_country} + {_PRIOR_ROWS})",
-        months_seen=f"sum(training_months) {whole_country}",
-    ).where(f"months_seen >= {MIN_TRAINING_MONTHS}")
-
-    growth = _blend(_growth("older", "prior"), _growth("portfolio.older", "portfolio.prior"))
-    share = _blend(
-        "try_divide(older_weight + prior_weight, older + prior)",
-        "try_divide(portfolio.by_month[month], portfolio.older + portfolio.prior)",
+    history = totals(three_years, "country", "check_in_month", volume="sum(sqrt(abs(revenue_zar)))")
+    usable = history.where("country IS NOT NULL AND priced_rows > 0")
+    months = checkpoint(derive(usable, age=f"{year} - year(check_in_month)", month="month(check_in_month)"))
+
+    portfolio = months.agg(*named(**_VOLUMES)).selectExpr("struct(*)").scalar()
+    countries = months.groupBy("country").agg(*named(
+        **_VOLUMES,
+        unit_price="median(try_divide(total_revenue_zar, volume)) FILTER (WHERE age > 0)",
+        own_say=f"1 - {_PRIOR_ROWS} / (sum(if(age > 0, priced_rows, 0)) + {_PRIOR_ROWS})",
+        training_months="count_if(age > 0)",
+        revenue_by_month="map_from_entries(collect_list(struct(check_in_month, total_revenue_zar)))",
+    ))
+    known = countries.where(f"training_months >= {MIN_TRAINING_MONTHS}").withColumn("portfolio", portfolio)
+    trends = derive(
+        known.selectExpr("*", "explode(sequence(1, 12)) AS month"),
+        growth=f"own_say * {_growth('')} + (1 - own_say) * {_growth('portfolio.')}",
+        share=f"own_say * {_share('')} + (1 - own_say) * {_share('portfolio.')}",
     )
-    trends = derive(countries, growth=growth, share=share)
-    return derive(trends, forecast="two_years_zar / (1 + growth) * growth * growth * share").selectExpr(
+    forecasts = derive(trends, forecast="(older + prior) / (1 + growth) * growth * growth * share * unit_price")
+    return forecasts.selectExpr(
         "country",
         f"make_date({year}, month, 1) AS check_in_month",
-        "actual_zar",
-        "prior_year_zar",
+        f"coalesce(revenue_by_month[make_date({year}, month, 1)], 0) AS actual_zar",
+        f"coalesce(revenue_by_month[make_date({year - 1}, month, 1)], 0) AS prior_year_zar",
         f"greatest({finite('forecast')}, 0) AS forecast_zar",
     )
 
 
-def _calendar_months(history: DataFrame, year: int) -> DataFrame:
-    """Twelve rows per country, with each calendar month's figures in the three years; 0 where there were none."""
-    measures = {
-        "older_zar": "sum(if(age = 2, total_revenue_zar, 0))",
-        "prior_year_zar": "sum(if(age = 1, total_revenue_zar, 0))",
-        "actual_zar": "sum(if(age = 0, total_revenue_zar, 0))",
-        "older_weight": "sum(if(age = 2, weight, 0))",
-        "prior_weight": "sum(if(age = 1, weight, 0))",
-        "training_rows": "sum(if(age > 0, priced_rows, 0))",
-        "training_months": "count_if(age > 0)",
-    }
-    dated = derive(history, age=f"{year} - year(check_in_month)", month="month(check_in_month)")
-    present = dated.groupBy("country", "month").agg(*named(**measures))
-    years = present.groupBy("country").agg(
-        *named(by_month=f"map_from_entries(collect_list(struct(month, struct({', '.join(measures)}))))")
-    )
-    every_month = years.selectExpr("country", "by_month", "explode(sequence(1, 12)) AS month")
-    filled = [f"coalesce(by_month[month].{name}, 0) AS {name}" for name in measures]
-    return every_month.selectExpr("country", "month", *filled)
-
-
-def _growth(older: str, prior: str) -> str:
+def _growth(prefix: str) -> str:
     low, high = _GROWTH_BOUNDS
-    return f"least(greatest(coalesce(try_divide({prior}, {older}), 1), {low}), {high})"
+    return f"least(greatest(coalesce(try_divide({prefix}prior, {prefix}older), 1), {low}), {high})"
 
 
-def _blend(own: str, shared: str) -> str:
-    return f"(own_say * {own} + (1 - own_say) * {shared})"
+def _share(prefix: str) -> str:
+    return f"try_divide({prefix}seasons[month - 1], {prefix}older + {prefix}prior)"

@@ -82,7 +82,7 @@ def validate_with_property_limits(spark: SparkSession, data_dir: str, limits: Li
     reviews = keep_latest(flow.tables["property_limits"], ["property_id"], ["reviewed_at", "row_id"])
     by_property = reviews.selectExpr("property_id", "max_nights", "max_guests")
     agreed = derive(
-        lookup(flow.judged, by_property, "property_id", spread_by="row_id", among=flow.cleaned),
+        lookup(flow.judged, by_property, "property_id", spread_by="row_id", source=flow.cleaned),
         max_nights=f"bigint(coalesce(max_nights, {limits.max_nights}))",
         max_guests=f"bigint(coalesce(max_guests, {limits.max_guests}))",
     )

@@ -43,7 +43,7 @@ def quarantine_daily_dashboard(spark: SparkSession, data_dir: str) -> DataFrame:
     Kept rows are aggregated alongside as one more outcome, so the day's total needs no second pass.
     """
     flow = BookingFlow.open(spark, data_dir)
-    attributed = lookup(flow.judged, flow.source_systems, "file_id", spread_by="row_id", among=flow.raw)
+    attributed = lookup(flow.judged, flow.source_systems, "file_id", spread_by="row_id", source=flow.raw)
     rows = derive(price(attributed, flow.fx_rates), landed_date="date(landed_at)")
     groups = ["landed_date", "source_system", "rejection_reason"]
     outcomes = rows.groupBy(*groups).agg(*named(

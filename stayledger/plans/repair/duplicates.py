@@ -27,7 +27,7 @@ def dedup_keep_latest(spark: SparkSession, data_dir: str, limits: Limits = DEFAU
         num_copies="count(*)",
         first_row_id="min(row_id)",
     )
-    return judge_alone(survivors, flow.properties, limits).selectExpr(
+    return judge_alone(survivors, flow.properties, limits, source=versions).selectExpr(
         "booking_id", "row_id", "updated_at", "revenue", "num_copies", "first_row_id", "rejection_reason"
     )
 

@@ -58,7 +58,7 @@ def booking_version_history(spark: SparkSession, data_dir: str, store_dir: str |
     # At the same moment, a later message beats an earlier one, which beats the extract rows, of which the first counts.
     prefer = ["update_id", "~row_id"]
     history = validity_periods(
-        dated, "booking_id", "updated_at", RULE_COLUMNS, prefer, among=versions.where(HAS_BOOKING_ID)
+        dated, "booking_id", "updated_at", RULE_COLUMNS, prefer, source=versions.where(HAS_BOOKING_ID)
     )
     store = Store(spark, store_dir or scratch_folder(spark, "history"))
     with store.commit() as commit:

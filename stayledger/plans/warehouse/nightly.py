@@ -56,7 +56,10 @@ def load_nights(flow: BookingFlow, store: Store, until: date | None = None) -> N
 
 
 def load_log(store: Store) -> DataFrame:
-    """One row per loaded night, with the rows that the loads had added to the clean table by then."""
+    """One row per loaded night, with the rows that the loads had added to the clean table by then.
+
+    The log grows by one row a day, so its running total needs no partitioning.
+    """
     return derive(store.read(LOAD_LOG), table_rows="sum(kept_rows) OVER (ORDER BY load_date)")
 
 

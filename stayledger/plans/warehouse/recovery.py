@@ -9,7 +9,6 @@ from stayledger.bookings.pricing import price
 from stayledger.bookings.validation import DEFAULT_LIMITS, DUPLICATE_RULE, Limits, judge_alone, reason_of
 from stayledger.functions.sql import derive
 from stayledger.operators.duplicates import keep_latest
-from stayledger.operators.joins import join_on
 from stayledger.sinks.scratch import checkpoint, scratch_folder
 from stayledger.sinks.store import Store
 
@@ -27,27 +26,26 @@ def recover(flow: BookingFlow, store: Store) -> None:
     rejects = store.read(ledger.QUARANTINE).selectExpr(
         "row_id", "file_id", "landed_at", "booking_id", "rejection_reason AS original_reason"
     )
-    matched = join_on(rejects, _judged_corrections(flow), ["booking_id"], "left", also=_ELIGIBLE)
-    retried = checkpoint(derive(matched, status=f"""CASE
-        WHEN NOT ({_ELIGIBLE}) THEN 'not_eligible'
+    matched = rejects.where(_ELIGIBLE).join(_judged_corrections(flow), "booking_id", "left")
+    retried = checkpoint(derive(matched, status="""CASE
         WHEN update_id IS NULL THEN 'no_correction'
         WHEN rejection_reason IS NOT NULL THEN 'still_rejected'
         ELSE 'recovered'
     END"""))
     recovered = retried.where("status = 'recovered'")
+    logged = "row_id", "booking_id", "original_reason"
     outcomes = retried.selectExpr(
-        "row_id",
-        "booking_id",
-        "original_reason",
+        *logged,
         "status",
         "update_id",
         "rejection_reason AS remaining_reason",
         "if(status = 'recovered', revenue_zar, NULL) AS revenue_zar",
     )
+    passed_over = rejects.where(f"NOT ({_ELIGIBLE})").selectExpr(*logged, "'not_eligible' AS status")
     with store.commit() as commit:
         commit.append(ledger.CLEAN, ledger.clean_entries(recovered))
         commit.remove(ledger.QUARANTINE, recovered.select("row_id"))
-        commit.upsert(RECOVERY_LOG, outcomes, ["row_id"])
+        commit.upsert(RECOVERY_LOG, outcomes.unionByName(passed_over, allowMissingColumns=True), ["row_id"])
 
 
 def quarantine_recovery(
@@ -71,4 +69,4 @@ def _judged_corrections(flow: BookingFlow) -> DataFrame:
     feed = derive(flow.raw_updates.drop("landed_at"), changed_at="updated_at")
     messages = cleaned_bookings(feed, further_dates=["changed_at"]).where(HAS_BOOKING_ID)
     latest = keep_latest(messages, ["booking_id"], ["changed_at", "update_id"])
-    return price(judge_alone(latest, flow.properties, flow.limits), flow.fx_rates)
+    return price(judge_alone(latest, flow.properties, flow.limits, source=messages), flow.fx_rates)

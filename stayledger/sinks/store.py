@@ -51,15 +51,10 @@ class Store:
         """What a job last recorded under ``name`` together with a commit."""
         return self._manifest["progress"].get(name)
 
-    def read(self, table: str, like: DataFrame | None = None) -> DataFrame:
-        """The table's rows, less those whose key a later commit replaced or removed.
-
-        With ``like``, a table that was never written reads as empty, with that frame's columns.
-        """
+    def read(self, table: str) -> DataFrame:
+        """The table's rows, less those whose key a later commit replaced or removed."""
         if table not in self:
-            if like is None:
-                raise LookupError(f"The store at {self.root} has no table {table}; it has {self.tables()}")
-            return self.spark.createDataFrame([], like.schema).limit(0)
+            raise LookupError(f"The store at {self.root} has no table {table}; it has {self.tables()}")
         entry = self._manifest["tables"][table]
         reader = self.spark.read.schema(StructType.fromJson(entry["schema"]).add("_commit", "integer"))
         rows = reader.parquet(*(f"{self.root}/{folder}" for folder in entry["added"]))

@@ -42,7 +42,7 @@ def track_monthly_revenue(stream: DataFrame, flow: BookingFlow, store: Store) ->
     of its month and the new one is put in, so the bookings that did not change are never added up again.
     """
     if CONTRIBUTIONS not in store:
-        starting = checkpoint(_contributions(extract_versions(flow.raw), flow))
+        starting = checkpoint(_contributions(extract_versions(flow.raw), flow, source=flow.cleaned))
         with store.commit() as commit:
             commit.replace(CONTRIBUTIONS, starting)
             commit.replace(MONTHS, _monthly_totals(_entries(starting, +1)))
@@ -77,9 +77,9 @@ def stream_amended_monthly_revenue(
     return store.read(MONTHS).drop("sums")
 
 
-def _contributions(versions: DataFrame, flow: BookingFlow) -> DataFrame:
+def _contributions(versions: DataFrame, flow: BookingFlow, source: DataFrame | None = None) -> DataFrame:
     """The month and amount with which each version counts. An invalid version has no month."""
-    priced = price(judge_alone(versions, flow.properties, flow.limits), flow.fx_rates)
+    priced = price(judge_alone(versions, flow.properties, flow.limits, source), flow.fx_rates)
     month = f"if(rejection_reason IS NULL, {month_of('check_in')}, NULL) AS check_in_month"
     return priced.selectExpr("booking_id", *LATEST_VERSION, month, "revenue_zar")
 

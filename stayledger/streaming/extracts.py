@@ -3,14 +3,15 @@
 from pyspark.sql import DataFrame, SparkSession
 
 from stayledger.bookings import ledger
-from stayledger.bookings.cleaning import cleaned_bookings, cleaned_ids
+from stayledger.bookings.cleaning import cleaned_bookings
 from stayledger.bookings.flow import BookingFlow
 from stayledger.bookings.pricing import price
 from stayledger.bookings.schema import RAW_BOOKINGS_SCHEMA
-from stayledger.bookings.validation import DEFAULT_LIMITS, Limits, booking_rules, judge
-from stayledger.operators.joins import join_on
-from stayledger.sinks.scratch import checkpoint, scratch_folder
+from stayledger.bookings.validation import DEFAULT_LIMITS, Limits, apply_rules, booking_rules
+from stayledger.session import concurrently
+from stayledger.sinks.scratch import checkpoint, scratch_folder, stage
 from stayledger.sinks.store import Commit, Store
+from stayledger.streaming.repeats import marked_bookings, overtaken_ids, with_id_history
 from stayledger.streaming.runner import arrivals, consume
 
 _STREAM = "extract_arrivals"
@@ -19,25 +20,21 @@ _STREAM = "extract_arrivals"
 def load_arrivals(stream: DataFrame, flow: BookingFlow, store: Store) -> None:
     """Route a stream of raw bookings to the clean and quarantine tables. ``flow`` gives properties, rates and limits.
 
-    The first copy of an id is the one with the smallest ``row_id``, whenever it comes. If it arrives after
-    another copy was stored as the first, that one becomes a duplicate in the same commit.
+    If an id's first copy arrives after another was stored as the first, that one becomes a duplicate in the same
+    commit. Only then are the stored tables read.
     """
     ledger.require_own_ledger(store, _STREAM)
-    rules = booking_rules(flow.limits)
 
     def apply_batch(batch: DataFrame, commit: Commit) -> None:
-        known = ledger.identities(cleaned_ids(batch))
-        rivals = checkpoint(ledger.stored_first_copies(store, known)) if ledger.CLEAN in store else known.limit(0)
-        rows = judge(cleaned_bookings(batch), flow.properties, rules, among=known.unionByName(rivals))
-        judged = checkpoint(price(rows, flow.fx_rates))
+        marked = marked_bookings(batch)
+        priced = price(apply_rules(marked, flow.properties, booking_rules(flow.limits)), flow.fx_rates)
+        judged, overtaken = concurrently(store.spark, lambda: checkpoint(priced), lambda: overtaken_ids(marked))
         ledger.route(commit, judged)
+        if overtaken is not None:
+            displaced = ledger.stored_first_copies(store, overtaken).select("row_id")
+            ledger.reject_as_duplicates(store, commit, stage(displaced))
 
-        new_firsts = judged.where("NOT is_repeat").select("booking_id")
-        displaced = join_on(new_firsts, rivals, ["booking_id"]).select("row_id")
-        if not displaced.isEmpty():
-            ledger.reject_as_duplicates(store, commit, checkpoint(displaced))
-
-    consume(stream, store, _STREAM, apply_batch)
+    consume(with_id_history(cleaned_bookings(stream)), store, _STREAM, apply_batch)
 
 
 def routed_rows(store: Store) -> DataFrame:

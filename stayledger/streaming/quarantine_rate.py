@@ -4,18 +4,19 @@ from pyspark.sql import DataFrame, SparkSession
 
 from stayledger.bookings.cleaning import cleaned_bookings
 from stayledger.bookings.flow import BookingFlow
-from stayledger.bookings.schema import RAW_BOOKINGS_SCHEMA
-from stayledger.bookings.validation import judge_alone
+from stayledger.bookings.schema import RAW_BOOKINGS_SCHEMA, RULE_COLUMNS
+from stayledger.bookings.validation import apply_rules, booking_rules
 from stayledger.functions.sql import derive, named
-from stayledger.operators.duplicates import superseding
-from stayledger.operators.joins import lookup
+from stayledger.operators.joins import join_on, lookup
 from stayledger.plans.quality.quarantine import rate_and_alert
+from stayledger.session import concurrently
 from stayledger.sinks.scratch import checkpoint, scratch_folder
 from stayledger.sinks.store import Commit, Store
+from stayledger.streaming.repeats import marked_bookings, overtaken_ids, with_id_history
 from stayledger.streaming.runner import arrivals, consume
 
 WINDOWS = "quarantine_windows"
-FIRST_COPIES = "first_copies"
+KEPT = "kept_rows"
 
 _WINDOW_START = "window(cast(day AS timestamp_ntz), '7 days', '1 day').start"
 
@@ -23,28 +24,31 @@ _WINDOW_START = "window(cast(day AS timestamp_ntz), '7 days', '1 day').start"
 def track_quarantine_rate(stream: DataFrame, flow: BookingFlow, store: Store) -> None:
     """Keep the table of seven-day windows current by adding each batch's changes to it.
 
-    Every row counts as quarantined, except an id's first copy if it is valid. First copies are stored, so when
-    an earlier one arrives late, the windows of the copy it displaces are corrected as well.
+    The day and system of each kept row are stored, so that if an earlier copy of its id arrives late and makes it
+    a duplicate, its own windows can be corrected.
     """
 
     def apply_batch(batch: DataFrame, commit: Commit) -> None:
-        judged = judge_alone(cleaned_bookings(batch), flow.properties, flow.limits)
-        attributed = lookup(judged, flow.source_systems, "file_id", spread_by="row_id", among=batch)
-        rows = checkpoint(attributed.selectExpr(
-            "booking_id", "row_id", "date(landed_at) AS day", "source_system", "rejection_reason IS NULL AS valid"
-        ))
-        firsts = checkpoint(superseding(store.read(FIRST_COPIES, like=rows), rows, ["booking_id"], ["~row_id"]))
-        changes = (
-            rows.selectExpr("day", "source_system", "1 AS raw_rows", "1 AS quarantined_rows")
-            .union(firsts.where("valid").selectExpr("day", "source_system", "0", "-1"))
-            .union(firsts.where("previous.valid").selectExpr("previous.day", "previous.source_system", "0", "1"))
+        marked = marked_bookings(batch)
+        judged = apply_rules(marked, flow.properties, booking_rules(flow.limits))
+        outcomes = lookup(judged, flow.source_systems, "file_id", spread_by="row_id", source=marked).selectExpr(
+            "booking_id", "date(landed_at) AS day", "source_system", "rejection_reason IS NULL AS kept"
         )
+        rows, overtaken = concurrently(store.spark, lambda: checkpoint(outcomes), lambda: overtaken_ids(marked))
+        commit.append(KEPT, rows.where("kept").drop("kept"))
+
+        changes = rows.selectExpr("day", "source_system", "1 AS raw_rows", "int(NOT kept) AS quarantined_rows")
+        if overtaken is not None:
+            displaced = join_on(store.read(KEPT), overtaken, ["booking_id"], "left_semi")
+            changes = changes.union(displaced.selectExpr("day", "source_system", "0", "1"))
+            commit.remove(KEPT, overtaken)
         by_window = derive(_totals(changes, "day"), window_start=_WINDOW_START).drop("day")
-        stored = store.read(WINDOWS, like=by_window).select(by_window.columns)
-        commit.upsert(FIRST_COPIES, firsts.drop("previous"), ["booking_id"])
-        commit.replace(WINDOWS, _totals(stored.union(by_window), "window_start").selectExpr("*", *rate_and_alert()))
+        if WINDOWS in store:
+            by_window = by_window.union(store.read(WINDOWS).select(by_window.columns))
+        commit.replace(WINDOWS, _totals(by_window, "window_start").selectExpr("*", *rate_and_alert()))
 
-    consume(stream, store, "quarantine_rate", apply_batch)
+    bookings = cleaned_bookings(stream).select("row_id", "file_id", "landed_at", "booking_id", *RULE_COLUMNS)
+    consume(with_id_history(bookings), store, "quarantine_rate", apply_batch)
 
 
 def stream_quarantine_rate(

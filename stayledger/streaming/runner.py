@@ -31,7 +31,7 @@ def arrivals(store: Store, data_dir: str, table: str, schema: str, landing_dir:
     tables = ParquetTables(store.spark, data_dir)
     folder = Location(store.spark, tables.path(table))
     if folder.count_files(_DATA_FILES) < REPLAY_BATCHES:
-        folder = _split_by_arrival(tables[table], Location(store.spark, store.root) / "replayed" / table)
+        folder = _in_several_files(tables[table], Location(store.spark, store.root) / "replayed" / table)
     return file_stream(store, folder.path, schema, max(folder.count_files(_DATA_FILES) // REPLAY_BATCHES, 1))
 
 
@@ -64,7 +64,7 @@ def consume(stream: DataFrame, store: Store, name: str, apply_batch: Callable[[D
         commit_batch(store.spark.createDataFrame([], stream.schema), -1)
 
 
-def _split_by_arrival(table: DataFrame, parent: Location) -> Location:
+def _in_several_files(table: DataFrame, parent: Location) -> Location:
     """A copy, made once, of a table that has too few files, in several that are dated in order of ``landed_at``."""
     finished = parent / "_finished_copy"
     if not finished.exists():
