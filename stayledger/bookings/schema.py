@@ -1,6 +1,6 @@
 """Columns of the raw inputs and of the published tables."""
 
-from collections.abc import Collection
+from collections.abc import Collection, Iterable
 
 DATE_COLUMNS = ("check_in", "check_out", "created_at")
 
@@ -21,30 +21,21 @@ STAY_COLUMNS = (*RULE_COLUMNS, "created_at")
 # The three kinds of input and the columns that each must have.
 REQUIRED_COLUMNS = {"bookings": BOOKING_COLUMNS, "properties": PROPERTY_COLUMNS, "fx_rates": FX_RATE_COLUMNS}
 
-MODELLED_TYPES = {
-    "booking_id": "string",
-    "property_id": "string",
-    "property_name": "string",
-    "country": "string",
-    "region": "string",
-    "check_in": "timestamp_ntz",
-    "check_out": "timestamp_ntz",
-    "num_nights": "bigint",
-    "num_guests": "double",
-    "booking_channel": "string",
-    "currency": "string",
-    "room_rate": "double",
-    "revenue": "double",
-    "fx_rate_to_zar": "double",
-    "revenue_zar": "double",
-    "created_at": "timestamp_ntz",
-}
-MODELLED_COLUMNS = tuple(MODELLED_TYPES)
+# The published order of the modelled table's columns.
+MODELLED_COLUMNS = (
+    "booking_id", "property_id", "property_name", "country", "region", "check_in", "check_out", "num_nights",
+    "num_guests", "booking_channel", "currency", "room_rate", "revenue", "fx_rate_to_zar", "revenue_zar", "created_at",
+)
 PRICED_COLUMNS = (*BOOKING_COLUMNS, "num_nights", "fx_rate_to_zar", "revenue_zar")
 
-MODELLED_SCHEMA = ", ".join(f"{name} {data_type}" for name, data_type in MODELLED_TYPES.items())
-PROPERTIES_SCHEMA = "property_id string, property_name string, country string, region string, room_count double"
-FX_RATES_SCHEMA = "currency string, exchange_rate double"
+# The type of each cleaned or derived column that is not text.
+_TYPES = {
+    **dict.fromkeys(DATE_COLUMNS, "timestamp_ntz"),
+    **dict.fromkeys(("row_id", "num_nights"), "bigint"),
+    **dict.fromkeys(("num_guests", "room_rate", "revenue", "fx_rate_to_zar", "revenue_zar"), "double"),
+    **dict.fromkeys(("room_count", "exchange_rate"), "double"),
+    "check_in_month": "date",
+}
 
 _BOOKING_TEXT = ", ".join(f"{name} string" for name in BOOKING_COLUMNS + OPTIONAL_BOOKING_COLUMNS)
 RAW_BOOKINGS_SCHEMA = f"row_id bigint, file_id bigint, landed_at timestamp_ntz, {_BOOKING_TEXT}"
@@ -52,6 +43,14 @@ BOOKING_UPDATES_SCHEMA = f"update_id bigint, landed_at timestamp_ntz, {_BOOKING_
 RAW_WORKBOOKS_SCHEMA = "workbook_id bigint, path string, landed_at timestamp_ntz, content binary"
 
 
+def types_of(columns: Iterable[str]) -> dict[str, str]:
+    return {name: _TYPES.get(name, "string") for name in columns}
+
+
+def schema_of(*columns: str) -> str:
+    return ", ".join(f"{name} {data_type}" for name, data_type in types_of(columns).items())
+
+
 def row_identity(columns: Collection[str]) -> str:
     """Those of the columns that tell booking rows apart, as SQL, for dealing out the rows of a hot key."""
     if "row_id" in columns:

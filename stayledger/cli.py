@@ -15,9 +15,13 @@ from stayledger.sources.tables import MissingColumnsError
 
 log = logging.getLogger("stayledger")
 
+# Exit statuses. Python itself exits with 1 on any other failure, which may be worth a retry; these are not.
+UNUSABLE_INPUT = 2
+CHECK_FAILED = 3
+
 
 def main(argv: Sequence[str] | None = None) -> int:
-    """Run one job. The exit status is 1 if a quality check fails, and 2 if a path or input cannot be used."""
+    """Run one job and return its exit status."""
     options = _parser().parse_args(argv)
     logging.basicConfig(format="%(asctime)s %(levelname)s %(name)s: %(message)s")
     log.setLevel(logging.INFO)
@@ -34,10 +38,10 @@ def main(argv: Sequence[str] | None = None) -> int:
             require_passed(result, f"({options.fail_if}) IS NOT TRUE")
     except DataQualityError as error:
         log.error("%s", error)
-        return 1
+        return CHECK_FAILED
     except (MissingColumnsError, FileNotFoundError, FileExistsError) as error:
         log.error("%s", error)
-        return 2
+        return UNUSABLE_INPUT
     return 0
 
 

@@ -38,6 +38,7 @@ JOBS_BY_TOPIC: dict[str, tuple[Job, ...]] = {
         revenue.channel_summary,
         revenue.property_rank_in_country,
         sql_session.report_session_from_csv,
+        sql_session.report_on_published,
         sql_session.query_published,
         breakdowns.revenue_rollup,
         breakdowns.revenue_year_over_year,
@@ -61,6 +62,7 @@ JOBS_BY_TOPIC: dict[str, tuple[Job, ...]] = {
     "Quality": (
         audit.quality_audit_all_rows,
         audit.audit_published_run,
+        audit.audit_published_files,
         audit.audit_alerts_per_load,
         gate.schema_tests_gate,
         gate.extract_row_count_assertions,

@@ -2,19 +2,19 @@
 
 import logging
 from collections.abc import Sequence
-from dataclasses import dataclass
 
 from pyspark.sql import DataFrame, SparkSession
 
 from stayledger.bookings.flow import BookingFlow
 from stayledger.bookings.outputs import kept_rows, modelled_rows, quarantined_rows, summary_rows
 from stayledger.bookings.pricing import price
+from stayledger.bookings.published import PublishedRun
 from stayledger.bookings.schema import OPTIONAL_BOOKING_COLUMNS
 from stayledger.bookings.validation import DEFAULT_LIMITS, Limits
 from stayledger.functions.sql import derive
 from stayledger.session import concurrently
 from stayledger.sinks.csv import write_csv
-from stayledger.sinks.scratch import checkpoint, scratch_folder, stage
+from stayledger.sinks.scratch import checkpoint, stage
 from stayledger.sources.csv_extracts import extract_records, find_csv_extracts, skipped_extracts
 from stayledger.sources.files import read_raw_inputs
 from stayledger.sources.tables import ParquetTables
@@ -23,46 +23,24 @@ from stayledger.sources.workbooks import decode_workbooks, find_workbooks, intak
 log = logging.getLogger(__name__)
 
 
-@dataclass(frozen=True)
-class Destinations:
-    """Where a run publishes. Rejects stay apart from the clean output, so that access to them can differ."""
-
-    bookings: str
-    summary: str
-    quarantine: str
-    refused_files: str
-
-    @classmethod
-    def under(cls, spark: SparkSession, out_dir: str | None, quarantine_dir: str | None = None) -> "Destinations":
-        out_dir = out_dir or scratch_folder(spark, "batch")
-        quarantine_dir = quarantine_dir or f"{out_dir}/quarantine"
-        return cls(
-            bookings=f"{out_dir}/output/bookings_clean",
-            summary=f"{out_dir}/output/data_quality_summary",
-            quarantine=f"{quarantine_dir}/bookings_quarantine",
-            refused_files=f"{quarantine_dir}/refused_files",
-        )
-
-
-def publish_run(flow: BookingFlow, to: Destinations, carry: Sequence[str] = ()) -> DataFrame:
-    """Write the three outputs of a flow and return its modelled rows, with the ``carry`` columns in front.
+def publish_run(flow: BookingFlow, to: PublishedRun, carry: Sequence[str] = ()) -> DataFrame:
+    """Write the outputs of a flow and return its modelled rows, with the ``carry`` columns in front.
 
     Bookings are judged once, into shared storage, so the outputs agree even if executors are lost, and a
     faulty input fails the run before it touches earlier output. The summary is written last.
     """
-    spark, fx_rates = flow.judged.sparkSession, flow.fx_rates
     judged = checkpoint(flow.judged)
-    modelled = modelled_rows(price(kept_rows(judged), fx_rates), flow.properties, carry)
+    modelled = modelled_rows(price(kept_rows(judged), flow.fx_rates), flow.properties, carry)
     concurrently(
-        spark,
-        lambda: write_csv(modelled, to.bookings),
+        to.spark,
+        lambda: to.write_tables(modelled, flow),
         lambda: write_csv(_with_flat_position(quarantined_rows(judged.drop(*carry))), to.quarantine),
     )
     _publish_summary(judged, to)
     return modelled
 
 
-def publish_workbook_run(uploads: DataFrame, to: Destinations, limits: Limits = DEFAULT_LIMITS) -> DataFrame:
+def publish_workbook_run(uploads: DataFrame, to: PublishedRun, limits: Limits = DEFAULT_LIMITS) -> DataFrame:
     """Pool the loadable workbooks of each kind, run the batch on them, and list the files that were refused."""
     sheets = stage(decode_workbooks(uploads))
 
@@ -75,7 +53,7 @@ def publish_workbook_run(uploads: DataFrame, to: Destinations, limits: Limits =
         "raw_fx_rates": pooled("fx_rates"),
     }
     _, modelled = concurrently(
-        uploads.sparkSession,
+        to.spark,
         lambda: write_csv(intake_report(sheets).where("status != 'ok'"), to.refused_files),
         lambda: publish_run(BookingFlow(tables, limits), to, carry=("workbook_id", "sheet_row")),
     )
@@ -89,9 +67,9 @@ def booking_batch_run(
     quarantine_dir: str | None = None,
     limits: Limits = DEFAULT_LIMITS,
 ) -> DataFrame:
-    """Run the whole batch on raw Parquet or CSV tables, replace its three outputs and return the modelled rows."""
+    """Run the whole batch on raw Parquet or CSV tables, replace its outputs and return the modelled rows."""
     flow = BookingFlow(read_raw_inputs(spark, data_dir), limits)
-    return publish_run(flow, Destinations.under(spark, out_dir, quarantine_dir))
+    return publish_run(flow, PublishedRun.under(spark, out_dir, quarantine_dir))
 
 
 def workbook_batch_run(
@@ -103,7 +81,7 @@ def workbook_batch_run(
 ) -> DataFrame:
     """Run the whole batch on the table of uploaded workbooks; each modelled row names its workbook and sheet row."""
     uploads = ParquetTables(spark, data_dir)["raw_workbooks"]
-    return publish_workbook_run(uploads, Destinations.under(spark, out_dir, quarantine_dir), limits)
+    return publish_workbook_run(uploads, PublishedRun.under(spark, out_dir, quarantine_dir), limits)
 
 
 def xlsx_folder_run(
@@ -115,7 +93,7 @@ def xlsx_folder_run(
 ) -> DataFrame:
     """Run the whole batch on every bookings.xlsx, properties.xlsx and fx_rates.xlsx in or below a folder."""
     uploads = find_workbooks(spark, xlsx_dir)
-    return publish_workbook_run(uploads, Destinations.under(spark, out_dir, quarantine_dir), limits)
+    return publish_workbook_run(uploads, PublishedRun.under(spark, out_dir, quarantine_dir), limits)
 
 
 def csv_batch_run(
@@ -133,7 +111,7 @@ def csv_batch_run(
     tables = ParquetTables(spark, data_dir)
     uploads = find_csv_extracts(spark, csv_dir) if csv_dir else tables["raw_csv_files"]
     tables["raw_bookings"] = derive(stage(extract_records(uploads)), row_id="struct(csv_id, record_no)")
-    to = Destinations.under(spark, out_dir, quarantine_dir)
+    to = PublishedRun.under(spark, out_dir, quarantine_dir)
     modelled = publish_run(BookingFlow(tables, limits), to, carry=("csv_id", "record_no"))
     write_csv(skipped_extracts(uploads), to.refused_files)
     return modelled
@@ -144,7 +122,7 @@ def quarantine_export(
 ) -> DataFrame:
     """Publish only the rejected bookings, each with its cleaned values and its one reason."""
     quarantine = checkpoint(quarantined_rows(BookingFlow.open(spark, data_dir, limits).judged))
-    write_csv(quarantine, Destinations.under(spark, out_dir).quarantine)
+    write_csv(quarantine, PublishedRun.under(spark, out_dir).quarantine)
     return quarantine
 
 
@@ -152,10 +130,10 @@ def quality_summary(
     spark: SparkSession, data_dir: str, out_dir: str | None = None, limits: Limits = DEFAULT_LIMITS
 ) -> DataFrame:
     """Publish only the summary: rows ingested, kept and quarantined, and the count of each reason."""
-    return _publish_summary(BookingFlow.open(spark, data_dir, limits).judged, Destinations.under(spark, out_dir))
+    return _publish_summary(BookingFlow.open(spark, data_dir, limits).judged, PublishedRun.under(spark, out_dir))
 
 
-def _publish_summary(judged: DataFrame, to: Destinations) -> DataFrame:
+def _publish_summary(judged: DataFrame, to: PublishedRun) -> DataFrame:
     summary = checkpoint(summary_rows(judged))
     write_csv(summary, to.summary)
     if log.isEnabledFor(logging.INFO):

@@ -5,12 +5,11 @@ from pyspark.sql import functions as F
 
 from stayledger.bookings.cleaning import CURRENCIES
 from stayledger.bookings.flow import BookingFlow
-from stayledger.bookings.schema import BOOKING_COLUMNS, MODELLED_TYPES
+from stayledger.bookings.published import PublishedRun
 from stayledger.bookings.validation import DEFAULT_LIMITS, Limits, with_listings
 from stayledger.functions.sql import literals
 from stayledger.operators.checks import Check, run_checks
-from stayledger.plans.batch.run import Destinations, publish_run
-from stayledger.sinks.csv import read_csv_columns
+from stayledger.plans.batch.run import booking_batch_run
 from stayledger.sinks.scratch import scratch_folder
 from stayledger.sinks.store import Store
 
@@ -41,22 +40,19 @@ def quality_audit_all_rows(spark: SparkSession, data_dir: str, limits: Limits =
     return audit(flow.cleaned, flow.properties, limits)
 
 
-def audit_published_run(
-    spark: SparkSession, data_dir: str, out_dir: str | None = None, quarantine_dir: str | None = None
-) -> DataFrame:
-    """The seven checks over a run's clean and quarantine files together. Without ``out_dir``, a run is made first.
+def audit_published_files(spark: SparkSession, out_dir: str, quarantine_dir: str | None = None) -> DataFrame:
+    """The seven checks over a published run's clean and quarantine files together, without any raw input."""
+    files = PublishedRun.under(spark, out_dir, quarantine_dir)
+    tables = files.open_tables()
+    every_row = tables["bookings"].unionByName(files.read_quarantine(), allowMissingColumns=True)
+    return audit(every_row, tables["properties"])
 
-    This audits what consumers actually received, and needs none of the raw bookings.
-    """
-    flow = BookingFlow.open(spark, data_dir)
-    files = Destinations.under(spark, out_dir, quarantine_dir)
-    if out_dir is None:
-        publish_run(flow, files)
-    clean, quarantine = (
-        read_csv_columns(spark, path, {name: MODELLED_TYPES[name] for name in BOOKING_COLUMNS})
-        for path in (files.bookings, files.quarantine)
-    )
-    return audit(clean.unionByName(quarantine), flow.properties)
+
+def audit_published_run(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
+    """Run the batch, then audit the files that its consumers actually receive."""
+    out_dir = out_dir or scratch_folder(spark, "batch")
+    booking_batch_run(spark, data_dir, out_dir)
+    return audit_published_files(spark, out_dir)
 
 
 def audit_alerts_per_load(spark: SparkSession, data_dir: str, store_dir: str | None = None) -> DataFrame:

@@ -1,59 +1,33 @@
-"""The published CSV files as SQL tables, for analysts who work from the files alone."""
-
-from functools import partial
+"""Working from a run's published CSV files alone."""
 
 from pyspark.sql import DataFrame, SparkSession
 
-from stayledger.bookings import schema
 from stayledger.bookings.flow import BookingFlow
-from stayledger.filesystem import Location
+from stayledger.bookings.published import PublishedRun
 from stayledger.plans.quality.audit import audit
 from stayledger.plans.reports.revenue import REPORT_YEAR, publish_reports
-from stayledger.session import concurrently, tune
-from stayledger.sinks.csv import read_csv, write_csv
 from stayledger.sinks.scratch import scratch_folder
-from stayledger.sources.tables import Tables
-
-# Each SQL table's folder below <out_dir>/output, and its types.
-_FOLDERS = {"bookings": "bookings_clean", "properties": "properties", "fx_rates": "fx_rates"}
-_TYPES = {
-    "bookings": schema.MODELLED_SCHEMA,
-    "properties": schema.PROPERTIES_SCHEMA,
-    "fx_rates": schema.FX_RATES_SCHEMA,
-}
-
-
-def open_published(spark: SparkSession, out_dir: str) -> Tables:
-    """Register those of ``bookings``, ``properties`` and ``fx_rates`` that ``out_dir`` holds as temporary views."""
-    present = (Location(tune(spark), out_dir) / "output").names()
-    tables = {}
-    for name, folder in _FOLDERS.items():
-        if folder in present:
-            tables[name] = read_csv(spark, f"{out_dir}/output/{folder}", _TYPES[name])
-            tables[name].createOrReplaceTempView(name)
-    return tables
 
 
 def query_published(spark: SparkSession, out_dir: str, statement: str) -> DataFrame:
-    """Run one SQL statement on the published tables."""
-    open_published(spark, out_dir)
+    """Run one SQL statement on the published tables ``bookings``, ``properties`` and ``fx_rates``."""
+    PublishedRun.under(spark, out_dir).open_tables()
     return spark.sql(statement)
 
 
+def report_on_published(spark: SparkSession, out_dir: str, year: int = REPORT_YEAR) -> DataFrame:
+    """Load a published run as SQL tables, write the four standard reports beside it, and audit its clean rows."""
+    files = PublishedRun.under(spark, out_dir)
+    tables = files.open_tables()
+    publish_reports(tables["bookings"], files.reports, year)
+    return audit(tables["bookings"], tables["properties"])
+
+
 def report_session_from_csv(
     spark: SparkSession, data_dir: str, out_dir: str | None = None, year: int = REPORT_YEAR
 ) -> DataFrame:
     """Publish the tables as CSV, load them back for SQL, write the four reports and return the audit of the files."""
     out_dir = out_dir or scratch_folder(spark, "report-session")
     flow = BookingFlow.open(spark, data_dir)
-    exports = {
-        "bookings": flow.modelled,
-        "properties": flow.properties.selectExpr(*schema.PROPERTY_COLUMNS),
-        "fx_rates": flow.fx_rates.selectExpr(*schema.FX_RATE_COLUMNS),
-    }
-    writes = [partial(write_csv, rows, f"{out_dir}/output/{_FOLDERS[name]}") for name, rows in exports.items()]
-    concurrently(spark, *writes)
-
-    tables = open_published(spark, out_dir)
-    publish_reports(tables["bookings"], f"{out_dir}/reports", year)
-    return audit(tables["bookings"], tables["properties"])
+    PublishedRun.under(spark, out_dir).write_tables(flow.modelled, flow)
+    return report_on_published(spark, out_dir, year)

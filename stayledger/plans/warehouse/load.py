@@ -5,7 +5,7 @@ from pyspark.sql import DataFrame, SparkSession
 from stayledger.bookings.flow import BookingFlow
 from stayledger.bookings.outputs import kept_rows, modelled_rows, quarantined_rows
 from stayledger.bookings.pricing import price
-from stayledger.bookings.schema import MODELLED_SCHEMA
+from stayledger.bookings.schema import MODELLED_COLUMNS, schema_of
 from stayledger.bookings.validation import DEFAULT_LIMITS, Limits
 from stayledger.functions.dates import month_of
 from stayledger.functions.money import sum_money
@@ -17,7 +17,7 @@ from stayledger.sinks.scratch import checkpoint, scratch_folder
 
 def warehouse_bookings(spark: SparkSession, warehouse_dir: str) -> DataFrame:
     """The stored bookings. A condition on ``check_in_month`` reads only the folders of the months it selects."""
-    return spark.read.schema(f"{MODELLED_SCHEMA}, check_in_month date").parquet(f"{warehouse_dir}/bookings")
+    return spark.read.schema(schema_of(*MODELLED_COLUMNS, "check_in_month")).parquet(f"{warehouse_dir}/bookings")
 
 
 def warehouse_load(

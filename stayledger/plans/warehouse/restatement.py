@@ -4,7 +4,7 @@ from pyspark.sql import DataFrame, SparkSession
 
 from stayledger.bookings.flow import BookingFlow
 from stayledger.bookings.pricing import price_when_booked
-from stayledger.bookings.schema import MODELLED_TYPES, PRICED_COLUMNS
+from stayledger.bookings.schema import PRICED_COLUMNS, schema_of
 from stayledger.filesystem import Location
 from stayledger.functions.dates import in_year, month_of
 from stayledger.functions.money import sum_money
@@ -15,13 +15,12 @@ from stayledger.sinks.scratch import checkpoint, scratch_folder
 from stayledger.sinks.store import Store
 
 _TABLE = "priced_bookings"
-_PRICED_SCHEMA = ", ".join(f"{name} {MODELLED_TYPES[name]}" for name in PRICED_COLUMNS)
 _LAYOUT = {"partition": "check_in_month", "cluster_by": ["property_id"]}
 
 
 def priced_bookings(spark: SparkSession, warehouse_dir: str) -> DataFrame:
     """The stored table of priced bookings, partitioned by ``check_in_month``."""
-    reader = spark.read.schema(f"row_id bigint, {_PRICED_SCHEMA}, check_in_month date")
+    reader = spark.read.schema(schema_of("row_id", *PRICED_COLUMNS, "check_in_month"))
     return reader.parquet(f"{warehouse_dir}/{_TABLE}")
 
 

@@ -2,8 +2,7 @@
 
 from collections.abc import Mapping
 
-from pyspark.sql import DataFrame, DataFrameReader, SparkSession
-from pyspark.sql.types import StructType
+from pyspark.sql import DataFrame, SparkSession
 
 from stayledger.filesystem import Location
 
@@ -24,15 +23,9 @@ def write_csv(frame: DataFrame, path: str) -> None:
     frame.write.mode("overwrite").options(**CSV_DIALECT, emptyValue="").csv(path)
 
 
-def read_csv(spark: SparkSession, path: str, schema: StructType | str | None = None) -> DataFrame:
-    """Load published CSV with the given types, checking the header. Without a schema, types are inferred."""
-    return _reader(spark).csv(path, schema=schema, inferSchema=schema is None)
-
-
-def read_csv_columns(spark: SparkSession, path: str, types: Mapping[str, str]) -> DataFrame:
-    """Load some columns of published CSV by name, whatever others it has."""
-    return _reader(spark).csv(path).selectExpr(*(f"CAST({name} AS {kind}) AS {name}" for name, kind in types.items()))
-
-
-def _reader(spark: SparkSession) -> DataFrameReader:
-    return spark.read.options(**CSV_DIALECT, multiLine=True, mode="FAILFAST", enforceSchema=False)
+def read_csv(spark: SparkSession, path: str, types: Mapping[str, str] | None = None) -> DataFrame:
+    """Load the named columns of published CSV with the given types, or all its columns with inferred ones."""
+    reader = spark.read.options(**CSV_DIALECT, multiLine=True, mode="FAILFAST", enforceSchema=False)
+    if types is None:
+        return reader.csv(path, inferSchema=True)
+    return reader.csv(path).selectExpr(*(f"CAST({name} AS {kind}) AS {name}" for name, kind in types.items()))

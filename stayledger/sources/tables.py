@@ -4,6 +4,7 @@ from collections.abc import Iterable, Mapping
 
 from pyspark.sql import DataFrame, SparkSession
 
+from stayledger.filesystem import Location
 from stayledger.functions.sql import literals
 from stayledger.session import tune
 
@@ -32,6 +33,8 @@ class ParquetTables(dict):
         return f"{self._folder}/{name}.parquet"
 
     def __missing__(self, name: str) -> DataFrame:
+        if not Location(self._spark, self.path(name)).exists():
+            raise FileNotFoundError(f"There is no table at {self.path(name)}")
         return self.setdefault(name, self._spark.read.parquet(self.path(name)))
 
 

@@ -9,6 +9,8 @@ import pytest
 
 from stayledger.bookings.schema import MODELLED_COLUMNS
 from stayledger.plans.batch import run
+from stayledger.plans.quality.audit import audit_published_files
+from stayledger.plans.reports.sql_session import report_on_published
 from stayledger.sinks.csv import read_csv, write_csv
 from stayledger.sources.files import read_raw_csv
 from stayledger.sources.tables import MissingColumnsError
@@ -103,14 +105,14 @@ def test_any_text_survives_the_quarantine_file(spark, tmp_path):
     quarantine = run.quarantine_export(spark, data_dir, str(tmp_path / "out"))
     folder = tmp_path / "out/quarantine/bookings_quarantine"
     assert sorted(record["notes"] for record in csv_records(folder)) == sorted(HARD_TEXTS)
-    assert_same_rows(read_csv(spark, str(folder), quarantine.schema), quarantine)
+    assert_same_rows(read_csv(spark, str(folder), dict(quarantine.dtypes)), quarantine)
 
 
 def test_any_text_survives_as_the_first_field_too(spark, tmp_path):
     texts = [*HARD_TEXTS, " padded ", "text", "\ufeffmark", "nul\0byte", "\0", "\x01", "null", "\\N", None]
     table = spark.createDataFrame([(text, None) for text in texts], "text string, amount double").coalesce(1)
     write_csv(table, str(tmp_path / "table"))
-    assert_same_rows(read_csv(spark, str(tmp_path / "table"), table.schema), table)
+    assert_same_rows(read_csv(spark, str(tmp_path / "table"), dict(table.dtypes)), table)
 
 
 def test_published_csv_can_be_loaded_with_inferred_types(spark, tmp_path):
@@ -172,6 +174,11 @@ def test_workbooks_of_a_folder_are_pooled_and_broken_ones_reported(spark, tmp_pa
     refused = csv_records(tmp_path / "out/quarantine/refused_files")
     assert sorted(record["status"] for record in refused) == ["missing_columns", "unreadable"]
 
+    assert rows(report_on_published(spark, str(tmp_path / "out")), "sum(issue_count)") == [(0,)]
+    (best,) = csv_records(tmp_path / "out/reports/top_properties_by_revenue")
+    assert list(best.values()) == ["Lodge", "Kenya", "600.0", "2"]
+    assert dict(rows(audit_published_files(spark, str(tmp_path / "out"))))["Duplicate booking_id"] == 1
+
 
 def test_csv_uploads_run_under_their_own_headers(spark, tmp_path):
     write_csv_file(tmp_path / "in/1.csv", [VALID_BOOKING])

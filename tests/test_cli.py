@@ -32,8 +32,9 @@ def test_a_result_can_be_saved_and_shown(spark, data_dir, tmp_path, capsys):
 def test_the_exit_status_tells_a_scheduler_what_went_wrong(data_dir, tmp_path):
     audit = ["quality_audit_all_rows", data_dir, "--show", "0", "--fail-if", "issue_count > 0"]
     assert main(audit) == 0
-    assert main([*audit, "--max-guests", "4"]) == 1
+    assert main([*audit, "--max-guests", "4"]) == 3
     assert main(["booking_batch_run", str(tmp_path / "nowhere")]) == 2
+    assert main(["channel_summary", str(tmp_path / "nowhere")]) == 2
 
 
 @pytest.mark.parametrize("command", [[], *([name] for name in JOBS)], ids=" ".join)
