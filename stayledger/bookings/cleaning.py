@@ -6,7 +6,7 @@ from functools import partial
 from pyspark.sql import DataFrame
 
 from stayledger.bookings.schema import BOOKING_COLUMNS, DATE_COLUMNS, FX_RATE_COLUMNS, PROPERTY_COLUMNS
-from stayledger.functions.dates import parse_date
+from stayledger.functions.dates import parse_date, parse_date_leniently
 from stayledger.functions.numbers import parse_amount, parse_number
 from stayledger.functions.sql import derive, identifier, literal, unpivot, when
 from stayledger.functions.text import clean_text, has_content, map_label, strip, trim
@@ -44,10 +44,14 @@ TYPED_COLUMNS = tuple(_READERS)
 HAS_BOOKING_ID = "coalesce(booking_id != '', false)"
 
 
-def cleaned_bookings(raw: DataFrame, further_dates: Sequence[str] = ()) -> DataFrame:
-    """Type the booking columns and ``further_dates``. Other text columns are stripped, and the rest pass through."""
+def cleaned_bookings(raw: DataFrame, further_dates: Sequence[str] = (), lenient_dates: bool = False) -> DataFrame:
+    """Type the booking columns and ``further_dates``. Other text columns are stripped, and the rest pass through.
+
+    With ``lenient_dates``, written months, spreadsheet serials and other unambiguous forms are read as well.
+    """
     require_columns(raw, [*BOOKING_COLUMNS, *further_dates], "bookings")
-    readers = dict.fromkeys(text_columns(raw), clean_text) | _READERS | dict.fromkeys(further_dates, parse_date)
+    dates = dict.fromkeys([*DATE_COLUMNS, *further_dates], parse_date_leniently if lenient_dates else parse_date)
+    readers = dict.fromkeys(text_columns(raw), clean_text) | _READERS | dates
     return derive(raw, **{name: read(identifier(name)) for name, read in readers.items()})
 
 

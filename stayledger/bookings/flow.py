@@ -1,5 +1,6 @@
 """The stages of a run, wired together."""
 
+from collections.abc import Sequence
 from dataclasses import dataclass, replace
 from functools import cached_property
 
@@ -27,6 +28,7 @@ class BookingFlow:
 
     tables: Tables
     limits: Limits = DEFAULT_LIMITS
+    lenient_dates: bool = False
     selection: str | None = None
 
     @classmethod
@@ -60,7 +62,7 @@ class BookingFlow:
     @cached_property
     def cleaned(self) -> DataFrame:
         """The bookings with typed values."""
-        cleaned = cleaned_bookings(self.raw)
+        cleaned = cleaned_bookings(self.raw, lenient_dates=self.lenient_dates)
         return where_computed(cleaned, self.selection) if self.selection else cleaned
 
     @cached_property
@@ -90,6 +92,10 @@ class BookingFlow:
         """Priced bookings with their property's details."""
         return modelled_rows(self.priced_with_orphans, self.properties, source=self.cleaned)
 
+    def modelled_from(self, judged: DataFrame, carry: Sequence[str] = ()) -> DataFrame:
+        """The modelled rows of a saved copy of :attr:`judged`, with its ``carry`` columns in front."""
+        return modelled_rows(price(kept_rows(judged), self.fx_rates), self.properties, carry, source=self.cleaned)
+
     @cached_property
     def source_systems(self) -> DataFrame:
         """The ``source_system`` of each registered ``file_id``."""

@@ -57,6 +57,11 @@ def further_readings(text: str) -> dict[str, str]:
     }
 
 
+def parse_date_leniently(cell: str) -> str:
+    """:func:`parse_date`, falling back on the :func:`further_readings`."""
+    return f"coalesce({parse_date(cell)}, {', '.join(further_readings(trim(cell)).values())})"
+
+
 def swap_day_and_month(moment: str) -> str:
     """The moment with day and month exchanged, or null if that is impossible or changes nothing."""
     swapped = f"cast(make_date(year({moment}), day({moment}), month({moment})) AS timestamp_ntz)"

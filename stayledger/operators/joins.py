@@ -12,6 +12,8 @@ from stayledger.sinks.scratch import stage
 
 # Any other key has less than a hundredth of the rows, and is left to adaptive execution.
 SALTED_KEYS = 100
+# A key is split no finer than this, so one that is not really hot costs few copies.
+_ROWS_PER_SALT = 100
 
 
 def join_on(
@@ -19,7 +21,7 @@ def join_on(
 ) -> DataFrame:
     """Equi-join on shared column names, with null equal to null, and on the further condition ``also``.
 
-    Spark broadcasts ``other`` only if it measures below the session's threshold. Otherwise both sides are
+    Spark broadcasts ``other`` only if it is below the session's size threshold. Otherwise both sides are
     shuffled, and adaptive execution splits the partition of a hot key. It can do that only when both sides
     come straight from a shuffle, which is not so for an aggregate that is already partitioned by the key.
     Null-safe keys always get a shuffle of their own, so the split applies to aggregates too.
@@ -43,15 +45,16 @@ def join_skewed(
 
     Adaptive execution judges skew by compressed bytes, and so overlooks a flood of near-identical rows.
     Unless ``other`` is small enough to be broadcast, the busiest keys are therefore salted: their rows are
-    dealt over all partitions by the expression ``spread_by``, and their rows of ``other`` are sent to each.
+    dealt over many partitions by the expression ``spread_by``, and their rows of ``other`` are sent to each.
     ``counts`` has the ``num_copies`` of each key, for callers who can get it more cheaply than from ``rows``.
     """
     if fits_broadcast(other):
         return join_on(rows, other, keys, how)
     counts = count_keys(rows, keys) if counts is None else counts
     partitions = rows.sparkSession.conf.get("spark.sql.shuffle.partitions")
+    # Both sides must see the same list, even if it is computed again, so ties are broken in full.
     busiest = counts.orderBy(F.desc("num_copies"), *counts.columns).limit(SALTED_KEYS)
-    ways = F.broadcast(busiest.selectExpr(*keys, f"{partitions}L AS _ways"))
+    ways = F.broadcast(busiest.selectExpr(*keys, f"least(ceil(num_copies / {_ROWS_PER_SALT}), {partitions}) AS _ways"))
 
     def salted(side: DataFrame, salt: str) -> DataFrame:
         return join_on(side, ways, keys, "left").selectExpr("*", f"{salt} AS _salt").drop("_ways")

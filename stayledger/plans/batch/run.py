@@ -6,8 +6,7 @@ from collections.abc import Sequence
 from pyspark.sql import DataFrame, SparkSession
 
 from stayledger.bookings.flow import BookingFlow
-from stayledger.bookings.outputs import kept_rows, modelled_rows, quarantined_rows, summary_rows
-from stayledger.bookings.pricing import price
+from stayledger.bookings.outputs import quarantined_rows, summary_rows
 from stayledger.bookings.published import PublishedRun
 from stayledger.bookings.schema import OPTIONAL_BOOKING_COLUMNS
 from stayledger.bookings.validation import DEFAULT_LIMITS, Limits
@@ -30,7 +29,7 @@ def publish_run(flow: BookingFlow, to: PublishedRun, carry: Sequence[str] = ())
     faulty input fails the run before it touches earlier output. The summary is written last.
     """
     judged = checkpoint(flow.judged)
-    modelled = modelled_rows(price(kept_rows(judged), flow.fx_rates), flow.properties, carry)
+    modelled = flow.modelled_from(judged, carry)
     concurrently(
         to.spark,
         lambda: to.write_tables(modelled, flow),
@@ -40,22 +39,31 @@ def publish_run(flow: BookingFlow, to: PublishedRun, carry: Sequence[str] = ())
     return modelled
 
 
-def publish_workbook_run(uploads: DataFrame, to: PublishedRun, limits: Limits = DEFAULT_LIMITS) -> DataFrame:
-    """Pool the loadable workbooks of each kind, run the batch on them, and list the files that were refused."""
-    sheets = stage(decode_workbooks(uploads))
+def publish_workbook_run(
+    uploads: DataFrame,
+    to: PublishedRun,
+    limits: Limits = DEFAULT_LIMITS,
+    lenient_dates: bool = False,
+    further_columns: Sequence[str] = OPTIONAL_BOOKING_COLUMNS,
+) -> DataFrame:
+    """Pool the loadable workbooks of each kind, run the batch on them, and list the files that were refused.
+
+    The quarantine keeps the ``further_columns`` of those booking workbooks that have them.
+    """
+    sheets = stage(decode_workbooks(uploads, optional=further_columns))
 
     def pooled(kind: str, optional: Sequence[str] = ()) -> DataFrame:
         return derive(sheet_table(sheets, kind, optional), row_id="struct(workbook_id, sheet_row)")
 
     tables = {
-        "raw_bookings": pooled("bookings", OPTIONAL_BOOKING_COLUMNS),
+        "raw_bookings": pooled("bookings", further_columns),
         "raw_properties": pooled("properties"),
         "raw_fx_rates": pooled("fx_rates"),
     }
     _, modelled = concurrently(
         to.spark,
         lambda: write_csv(intake_report(sheets).where("status != 'ok'"), to.refused_files),
-        lambda: publish_run(BookingFlow(tables, limits), to, carry=("workbook_id", "sheet_row")),
+        lambda: publish_run(BookingFlow(tables, limits, lenient_dates), to, carry=("workbook_id", "sheet_row")),
     )
     return modelled
 
@@ -66,9 +74,10 @@ def booking_batch_run(
     out_dir: str | None = None,
     quarantine_dir: str | None = None,
     limits: Limits = DEFAULT_LIMITS,
+    lenient_dates: bool = False,
 ) -> DataFrame:
     """Run the whole batch on raw Parquet or CSV tables, replace its outputs and return the modelled rows."""
-    flow = BookingFlow(read_raw_inputs(spark, data_dir), limits)
+    flow = BookingFlow(read_raw_inputs(spark, data_dir), limits, lenient_dates)
     return publish_run(flow, PublishedRun.under(spark, out_dir, quarantine_dir))
 
 
@@ -78,10 +87,11 @@ def workbook_batch_run(
     out_dir: str | None = None,
     quarantine_dir: str | None = None,
     limits: Limits = DEFAULT_LIMITS,
+    lenient_dates: bool = False,
 ) -> DataFrame:
     """Run the whole batch on the table of uploaded workbooks; each modelled row names its workbook and sheet row."""
     uploads = ParquetTables(spark, data_dir)["raw_workbooks"]
-    return publish_workbook_run(uploads, PublishedRun.under(spark, out_dir, quarantine_dir), limits)
+    return publish_workbook_run(uploads, PublishedRun.under(spark, out_dir, quarantine_dir), limits, lenient_dates)
 
 
 def xlsx_folder_run(
@@ -90,10 +100,11 @@ def xlsx_folder_run(
     out_dir: str | None = None,
     quarantine_dir: str | None = None,
     limits: Limits = DEFAULT_LIMITS,
+    lenient_dates: bool = False,
 ) -> DataFrame:
     """Run the whole batch on every bookings.xlsx, properties.xlsx and fx_rates.xlsx in or below a folder."""
     uploads = find_workbooks(spark, xlsx_dir)
-    return publish_workbook_run(uploads, PublishedRun.under(spark, out_dir, quarantine_dir), limits)
+    return publish_workbook_run(uploads, PublishedRun.under(spark, out_dir, quarantine_dir), limits, lenient_dates)
 
 
 def csv_batch_run(
@@ -103,6 +114,7 @@ def csv_batch_run(
     out_dir: str | None = None,
     quarantine_dir: str | None = None,
     limits: Limits = DEFAULT_LIMITS,
+    lenient_dates: bool = False,
 ) -> DataFrame:
     """Run the whole batch on uploaded CSV extracts, from their table or from ``csv_dir``, with the usual properties.
 
@@ -112,7 +124,7 @@ def csv_batch_run(
     uploads = find_csv_extracts(spark, csv_dir) if csv_dir else tables["raw_csv_files"]
     tables["raw_bookings"] = derive(stage(extract_records(uploads)), row_id="struct(csv_id, record_no)")
     to = PublishedRun.under(spark, out_dir, quarantine_dir)
-    modelled = publish_run(BookingFlow(tables, limits), to, carry=("csv_id", "record_no"))
+    modelled = publish_run(BookingFlow(tables, limits, lenient_dates), to, carry=("csv_id", "record_no"))
     write_csv(skipped_extracts(uploads), to.refused_files)
     return modelled
 

@@ -3,8 +3,7 @@
 from pyspark.sql import DataFrame, SparkSession
 
 from stayledger.bookings.flow import BookingFlow
-from stayledger.bookings.outputs import kept_rows, modelled_rows, quarantined_rows
-from stayledger.bookings.pricing import price
+from stayledger.bookings.outputs import quarantined_rows
 from stayledger.bookings.schema import MODELLED_COLUMNS, schema_of
 from stayledger.bookings.validation import DEFAULT_LIMITS, Limits
 from stayledger.functions.dates import month_of
@@ -27,8 +26,7 @@ def warehouse_load(
     warehouse_dir = warehouse_dir or scratch_folder(spark, "warehouse")
     flow = BookingFlow.open(spark, data_dir, limits)
     judged = checkpoint(flow.judged)
-    modelled = modelled_rows(price(kept_rows(judged), flow.fx_rates), flow.properties)
-    by_month = derive(modelled, check_in_month=month_of("check_in"))
+    by_month = derive(flow.modelled_from(judged), check_in_month=month_of("check_in"))
     concurrently(
         spark,
         lambda: write_partitioned(by_month, f"{warehouse_dir}/bookings", "check_in_month", ["property_id"]),

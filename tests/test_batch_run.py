@@ -93,6 +93,14 @@ def test_a_missing_column_fails_before_anything_is_written(spark, tmp_path, tabl
     assert snapshot(tmp_path) == before
 
 
+@pytest.mark.parametrize(("lenient_dates", "nights"), [(False, [2]), (True, [2] * 5)])
+def test_further_date_forms_are_read_only_on_request(spark, tmp_path, lenient_dates, nights):
+    forms = ["14/3/2025", " 14 Mar 2025", "2025-03-14T00:00:00", "20250314", "45730", "03/14/2025", "soon"]
+    data_dir = write_tables(tmp_path, raw_bookings=[{"check_in": form} for form in forms])
+    modelled = run.booking_batch_run(spark, data_dir, lenient_dates=lenient_dates)
+    assert column(modelled, "num_nights", order_by="booking_id") == nights
+
+
 def test_a_folder_with_other_files_is_never_replaced(spark, tmp_path):
     (tmp_path / "budget.xlsx").write_text("made-up file of somebody else")
     with pytest.raises(FileExistsError):

@@ -56,8 +56,9 @@ def test_scans_read_only_the_columns_in_use(spark, tiny_dir):
     ]
 
 
-def test_the_audit_reads_the_bookings_once(spark, tiny_dir):
-    scans = columns_read(executed_plan(JOBS["quality_audit_all_rows"](spark, tiny_dir)))
+@pytest.mark.parametrize("job", ["quality_audit_all_rows", "raw_column_profile", "approx_distinct_keys"])
+def test_audits_and_profiles_read_the_bookings_once(spark, tiny_dir, job):
+    scans = columns_read(executed_plan(JOBS[job](spark, tiny_dir)))
     assert sum("booking_id" in scan for scan in scans) == 1
 
 
