@@ -25,6 +25,10 @@ RUNTIME_SETTINGS = {
 
 STARTUP_SETTINGS = {
     "spark.ui.enabled": "false",
+    # Spark renders the plan after every stage, even with no page to show it on.
+    "spark.sql.ui.explainMode": "simple",
+    # An application runs one job, so generated classes need no loader per session.
+    "spark.sql.artifact.isolation.enabled": "false",
     "spark.cleaner.referenceTracking.cleanCheckpoints": "true",
     # Recording the Python line behind every column costs about twenty calls into the JVM each.
     "spark.python.sql.dataFrameDebugging.enabled": "false",
