@@ -8,7 +8,7 @@ never listed, so a hub of any degree is harmless.
 from pyspark.sql import DataFrame
 
 from stayledger.functions.sql import named
-from stayledger.operators.joins import join_on, join_skewed
+from stayledger.operators.joins import join_skewed, with_group_values
 from stayledger.sinks.scratch import stage
 
 
@@ -31,9 +31,8 @@ def _large_star(links: DataFrame) -> DataFrame:
 
 def _small_star(links: DataFrame) -> DataFrame:
     """Tie each node and all its smaller neighbours to the smallest of them."""
-    lowest = links.groupBy("node").agg(*named(lowest="min(root)"))
-    moved = join_on(links, lowest, ["node"]).selectExpr("if(root = lowest, node, root) AS node", "lowest AS root")
-    return moved.distinct()
+    tied = with_group_values(links, ["node"], spread_by="root", lowest="min(root)")
+    return tied.selectExpr("if(root = lowest, node, root) AS node", "lowest AS root").distinct()
 
 
 def _only_stars(links: DataFrame) -> bool:

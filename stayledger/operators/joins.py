@@ -10,10 +10,9 @@ from stayledger.functions.sql import named
 from stayledger.operators.sizing import fits_broadcast
 from stayledger.sinks.scratch import stage
 
-# Any other key has less than a hundredth of the rows, and is left to adaptive execution.
-SALTED_KEYS = 100
-# A key is split no finer than this, so one that is not really hot costs few copies.
-_ROWS_PER_SALT = 100
+# A key is cut into pieces of at most half a mean partition, but never finer than this many rows.
+_PIECES_PER_PARTITION = 2
+_MIN_PIECE_ROWS = 100
 
 
 def join_on(
@@ -44,17 +43,13 @@ def join_skewed(
     """:func:`join_on` for ``rows`` in which one key may be on any share of all rows.
 
     Adaptive execution judges skew by compressed bytes, and so overlooks a flood of near-identical rows.
-    Unless ``other`` is small enough to be broadcast, the busiest keys are therefore salted: their rows are
-    dealt over many partitions by the expression ``spread_by``, and their rows of ``other`` are sent to each.
+    Unless ``other`` is small enough to be broadcast, every key that would fill half a partition is therefore salted:
+    its rows are dealt over many partitions by the expression ``spread_by``, and its rows of ``other`` go to each.
     ``counts`` has the ``num_copies`` of each key, for callers who can get it more cheaply than from ``rows``.
     """
     if fits_broadcast(other):
         return join_on(rows, other, keys, how)
-    counts = count_keys(rows, keys) if counts is None else counts
-    partitions = rows.sparkSession.conf.get("spark.sql.shuffle.partitions")
-    # Both sides must see the same list, even if it is computed again, so ties are broken in full.
-    busiest = counts.orderBy(F.desc("num_copies"), *counts.columns).limit(SALTED_KEYS)
-    ways = F.broadcast(busiest.selectExpr(*keys, f"least(ceil(num_copies / {_ROWS_PER_SALT}), {partitions}) AS _ways"))
+    ways = F.broadcast(_hot_keys(count_keys(rows, keys) if counts is None else counts, keys))
 
     def salted(side: DataFrame, salt: str) -> DataFrame:
         return join_on(side, ways, keys, "left").selectExpr("*", f"{salt} AS _salt").drop("_ways")
@@ -64,6 +59,13 @@ def join_skewed(
     return join_on(dealt, copied, [*keys, "_salt"], how).drop("_salt")
 
 
+def _hot_keys(counts: DataFrame, keys: Sequence[str]) -> DataFrame:
+    """The keys that need several pieces, with their number as ``_ways``. They are fewer than twice the partitions."""
+    pieces = _PIECES_PER_PARTITION * int(counts.sparkSession.conf.get("spark.sql.shuffle.partitions"))
+    piece_rows = counts.selectExpr(f"greatest(ceil(sum(num_copies) / {pieces}), {_MIN_PIECE_ROWS})").scalar()
+    return counts.select(*keys, F.ceil(F.col("num_copies") / piece_rows).alias("_ways")).where("_ways > 1")
+
+
 def count_keys(rows: DataFrame, keys: Sequence[str], **aggregates: str) -> DataFrame:
     """One row per key, with its ``num_copies`` and any further aggregates."""
     return rows.groupBy(*keys).agg(*named(num_copies="count(*)", **aggregates))

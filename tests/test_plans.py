@@ -78,7 +78,7 @@ def test_only_rates_and_lists_of_hot_keys_are_broadcast_unmeasured(spark, tiny_d
     broadcasts = re.findall(r"BroadcastExchange .*\n\W*(.*)", plan)
     assert broadcasts
     for side in broadcasts:
-        assert side.startswith(("TakeOrderedAndProject(limit=100,", "HashAggregate(keys=[currency"))
+        assert " AS _ways#" in side or side.startswith("HashAggregate(keys=[currency")
 
 
 @pytest.mark.parametrize("hot", [{"booking_id": None}, {"booking_id": "TBA"}, {"property_id": "P1"}])
