@@ -10,7 +10,7 @@ from stayledger.functions.dates import parse_date, parse_date_leniently
 from stayledger.functions.numbers import parse_amount, parse_number
 from stayledger.functions.sql import derive, identifier, literal, unpivot, when
 from stayledger.functions.text import clean_text, has_content, map_label, strip, trim
-from stayledger.sources.tables import require_columns, text_columns
+from stayledger.sources.tables import require_columns, source_cell, text_columns
 
 # Each currency and channel with the spellings that client systems use for it.
 CURRENCY_SPELLINGS = {
@@ -56,8 +56,14 @@ def cleaned_bookings(raw: DataFrame, further_dates: Sequence[str] = (), lenient_
 
 
 def cleaned_ids(raw: DataFrame) -> DataFrame:
-    """Clean only ``booking_id``, which is all it takes to find repeats."""
-    return derive(raw, booking_id=clean_text("booking_id"))
+    """Clean only the two ids, which is all it takes to find repeats and busy properties."""
+    return derive(raw, booking_id=clean_text("booking_id"), property_id=clean_text("property_id"))
+
+
+def cleaned_extras(extras: str = "extras") -> str:
+    """SQL for a workbook row's further cells, each a ``name`` and a ``value``, with the values cleaned as text."""
+    as_read = f"transform({extras}, cell -> struct(cell.name AS name, {source_cell('cell.value')} AS value))"
+    return f"transform({as_read}, cell -> struct(cell.name AS name, {clean_text('cell.value')} AS value))"
 
 
 def cleaned_versions(raw: DataFrame) -> DataFrame:

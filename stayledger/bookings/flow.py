@@ -9,12 +9,22 @@ from pyspark.sql import DataFrame, SparkSession
 from stayledger.bookings.cleaning import cleaned_bookings, cleaned_fx_rates, cleaned_ids, cleaned_properties
 from stayledger.bookings.outputs import kept_rows, label_unknown_channels, modelled_rows
 from stayledger.bookings.pricing import price
-from stayledger.bookings.schema import PRICED_COLUMNS
-from stayledger.bookings.validation import DEFAULT_LIMITS, ORPHAN_RULE, Limits, booking_rules, judge, with_nights
-from stayledger.functions.sql import where_computed
-from stayledger.operators.duplicates import mark_repeats
-from stayledger.operators.rules import passes
-from stayledger.operators.sizing import spread
+from stayledger.bookings.schema import BOOKING_COLUMNS, IS_MALFORMED, PRICED_COLUMNS
+from stayledger.bookings.validation import (
+    DEFAULT_LIMITS,
+    MALFORMED_RULE,
+    ORPHAN_RULE,
+    Limits,
+    booking_rules,
+    listings_by_property,
+    with_nights,
+)
+from stayledger.functions.sql import derive, unpivot, where_computed
+from stayledger.operators.duplicates import mark_after_first
+from stayledger.operators.joins import count_keys, lookup, repeated_keys
+from stayledger.operators.rules import Rule, first_reason, passes
+from stayledger.operators.sizing import fits_broadcast, spread
+from stayledger.sinks.scratch import stage
 from stayledger.sources.tables import ParquetTables, Tables
 
 
@@ -65,10 +75,20 @@ class BookingFlow:
         cleaned = cleaned_bookings(self.raw, lenient_dates=self.lenient_dates)
         return where_computed(cleaned, self.selection) if self.selection else cleaned
 
+    @cached_property
+    def rules(self) -> list[Rule]:
+        can_be_malformed = IS_MALFORMED in self.raw.columns
+        return [MALFORMED_RULE] * can_be_malformed + booking_rules(self.limits)
+
     @cached_property
     def judged(self) -> DataFrame:
         """Cleaned bookings with the inputs of all rules and their ``rejection_reason``."""
-        return judge(self.cleaned, self.properties, booking_rules(self.limits), among=self._all_ids)
+        return self._judged_against(listings_by_property(self.properties).drop("listings"))
+
+    @cached_property
+    def saved(self) -> DataFrame:
+        """:attr:`judged` with the ``listings`` of each property, written to shared storage for all outputs to read."""
+        return stage(self._judged_against(listings_by_property(self.properties)))
 
     @cached_property
     def kept(self) -> DataFrame:
@@ -83,24 +103,48 @@ class BookingFlow:
     @cached_property
     def priced_with_orphans(self) -> DataFrame:
         """Priced bookings before the property list is consulted, for steps that join it anyway."""
-        marked = mark_repeats(self.cleaned, ["booking_id"], "row_id", among=self._all_ids)
-        valid = with_nights(marked).where(passes(booking_rules(self.limits, without=[ORPHAN_RULE])))
+        valid = self._marked.where(passes(rule for rule in self.rules if rule.number != ORPHAN_RULE))
         return price(label_unknown_channels(valid), self.fx_rates)
 
     @cached_property
     def modelled(self) -> DataFrame:
         """Priced bookings with their property's details."""
-        return modelled_rows(self.priced_with_orphans, self.properties, source=self.cleaned)
+        return modelled_rows(self._with(listings_by_property(self.properties), self.priced_with_orphans, "inner"))
 
-    def modelled_from(self, judged: DataFrame, carry: Sequence[str] = ()) -> DataFrame:
-        """The modelled rows of a saved copy of :attr:`judged`, with its ``carry`` columns in front."""
-        return modelled_rows(price(kept_rows(judged), self.fx_rates), self.properties, carry, source=self.cleaned)
+    def modelled_from_saved(self, carry: Sequence[str] = ()) -> DataFrame:
+        """The modelled rows of :attr:`saved`, with its ``carry`` columns in front. It takes no shuffle."""
+        kept = kept_rows(self.saved).select(*carry, *BOOKING_COLUMNS, "num_nights", "listings")
+        return modelled_rows(price(kept, self.fx_rates), carry)
 
     @cached_property
     def source_systems(self) -> DataFrame:
         """The ``source_system`` of each registered ``file_id``."""
         return self.tables["extract_files"].selectExpr("file_id", "source_system")
 
+    def _judged_against(self, listings: DataFrame) -> DataFrame:
+        return derive(self._with(listings, self._marked, "left"), rejection_reason=first_reason(self.rules))
+
+    def _with(self, listings: DataFrame, bookings: DataFrame, how: str) -> DataFrame:
+        return lookup(bookings, listings, "property_id", how, spread_by="row_id", counts=self._key_counts[1])
+
+    @cached_property
+    def _marked(self) -> DataFrame:
+        return with_nights(mark_after_first(self.cleaned, self._key_counts[0], ["booking_id"], "row_id"))
+
     @cached_property
-    def _all_ids(self) -> DataFrame:
-        return cleaned_ids(self.tables["raw_bookings"])
+    def _key_counts(self) -> tuple[DataFrame, DataFrame]:
+        """The repeated booking ids with their first position, and the rows per property.
+
+        The latter are read only if the property list is too long to broadcast. One narrow scan then counts both.
+        """
+        ids = cleaned_ids(self.tables["raw_bookings"])
+        if MALFORMED_RULE in self.rules:
+            ids = ids.where(f"NOT {IS_MALFORMED}")
+        if fits_broadcast(listings_by_property(self.properties)):
+            return repeated_keys(ids, ["booking_id"], _first="min(row_id)"), count_keys(ids, ["property_id"])
+        both = unpivot(ids, ["row_id"], {name: name for name in ("booking_id", "property_id")})
+        counts = stage(count_keys(both, ["column_name", "value"], _first="min(row_id)").where("num_copies > 1"))
+        return tuple(
+            counts.where(f"column_name = '{name}'").selectExpr(f"value AS {name}", "num_copies", "_first")
+            for name in ("booking_id", "property_id")
+        )

@@ -10,13 +10,13 @@ from stayledger.bookings.outputs import kept_rows
 from stayledger.bookings.schema import BOOKING_COLUMNS, OPTIONAL_BOOKING_COLUMNS
 from stayledger.bookings.validation import DUPLICATE_RULE, reason_of
 from stayledger.functions.sql import derive, literal
-from stayledger.operators.joins import join_on
 from stayledger.sinks.store import Commit, Store
 
 CLEAN = "clean"
 QUARANTINE = "quarantine"
 
-_ROW = ("row_id", "file_id", "landed_at", *BOOKING_COLUMNS, *OPTIONAL_BOOKING_COLUMNS)
+ROW_COLUMNS = ("row_id", "file_id", "landed_at", *BOOKING_COLUMNS, *OPTIONAL_BOOKING_COLUMNS)
+IS_DUPLICATE = f"(rejection_reason <=> {reason_of(DUPLICATE_RULE)})"
 
 
 def require_own_ledger(store: Store, progress: str) -> None:
@@ -27,13 +27,18 @@ def require_own_ledger(store: Store, progress: str) -> None:
 
 def clean_entries(judged: DataFrame) -> DataFrame:
     """Judged and priced rows that passed, as the clean table holds them."""
-    return kept_rows(judged).selectExpr(*_ROW, "num_nights", "fx_rate_to_zar", "revenue_zar")
+    return kept_rows(judged).selectExpr(*ROW_COLUMNS, "num_nights", "fx_rate_to_zar", "revenue_zar")
+
+
+def quarantine_entries(judged: DataFrame) -> DataFrame:
+    """Judged rows that failed, as the quarantine holds them."""
+    return judged.where("rejection_reason IS NOT NULL").select(*ROW_COLUMNS, "rejection_reason")
 
 
 def route(commit: Commit, judged: DataFrame) -> None:
     """Append each judged and priced row to the table it belongs in."""
     commit.append(CLEAN, clean_entries(judged))
-    commit.append(QUARANTINE, judged.where("rejection_reason IS NOT NULL").selectExpr(*_ROW, "rejection_reason"))
+    commit.append(QUARANTINE, quarantine_entries(judged))
 
 
 def identities(rows: DataFrame) -> DataFrame:
@@ -41,17 +46,22 @@ def identities(rows: DataFrame) -> DataFrame:
     return rows.selectExpr("booking_id", "row_id", "landed_at")
 
 
+def stored_rows(store: Store, matching: DataFrame | None = None) -> DataFrame:
+    """The rows of both tables, or just the ``matching`` ones. Those of the clean table have no ``rejection_reason``."""
+    return store.read(CLEAN, matching).unionByName(store.read(QUARANTINE, matching), allowMissingColumns=True)
+
+
 def stored_first_copies(store: Store, arrivals: DataFrame) -> DataFrame:
-    """The identity of the stored first copy, kept or not, of each booking id that occurs in ``arrivals``."""
-    rejected = store.read(QUARANTINE).where(f"rejection_reason != {reason_of(DUPLICATE_RULE)}")
-    firsts = identities(store.read(CLEAN)).unionByName(identities(rejected))
-    return join_on(firsts, arrivals.select("booking_id").distinct(), ["booking_id"], "left_semi")
+    """The stored first copy, kept or not, of each booking id that occurs in ``arrivals``."""
+    return stored_rows(store, arrivals.select("booking_id")).where(f"NOT {IS_DUPLICATE}")
+
+
+def as_cleaned(stored: DataFrame) -> DataFrame:
+    """Stored rows as they were before they were judged."""
+    return derive(stored, booking_channel=f"nullif(booking_channel, {literal(UNKNOWN_CHANNEL)})").select(*ROW_COLUMNS)
 
 
-def reject_as_duplicates(store: Store, commit: Commit, row_ids: DataFrame) -> None:
+def reject_as_duplicates(commit: Commit, displaced: DataFrame) -> None:
     """Make duplicates of stored rows, because an earlier copy of their booking id has turned up."""
-    unlabelled = derive(store.read(CLEAN), booking_channel=f"nullif(booking_channel, {literal(UNKNOWN_CHANNEL)})")
-    stored = unlabelled.selectExpr(*_ROW).unionByName(store.read(QUARANTINE).selectExpr(*_ROW))
-    displaced = join_on(stored, row_ids, ["row_id"], "left_semi")
-    commit.remove(CLEAN, row_ids)
-    commit.upsert(QUARANTINE, derive(displaced, rejection_reason=reason_of(DUPLICATE_RULE)), ["row_id"])
+    commit.remove(CLEAN, displaced.select("row_id"))
+    commit.upsert(QUARANTINE, derive(as_cleaned(displaced), rejection_reason=reason_of(DUPLICATE_RULE)), ["row_id"])

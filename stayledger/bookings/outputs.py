@@ -1,13 +1,15 @@
 """The tables that follow from judged bookings: kept, modelled, quarantine and summary."""
 
 from collections.abc import Sequence
+from dataclasses import asdict
 
 from pyspark.sql import DataFrame
 
 from stayledger.bookings.cleaning import UNKNOWN_CHANNEL
-from stayledger.bookings.schema import BOOKING_COLUMNS, LISTING_COLUMNS, MODELLED_COLUMNS, PRICED_COLUMNS
+from stayledger.bookings.schema import BOOKING_COLUMNS, MODELLED_COLUMNS, PRICED_COLUMNS
+from stayledger.bookings.validation import Limits
 from stayledger.functions.sql import derive, identifier, literal, named
-from stayledger.operators.joins import lookup
+from stayledger.operators.rules import Rule
 from stayledger.sources.tables import text_columns
 
 # The lines that open every quality summary: issue, the total it shows, and resolution.
@@ -24,6 +26,10 @@ STAGE_COUNTS = {
     "quarantined_rows": "count(rejection_reason)",
     "modelled_rows": "sum(if(rejection_reason IS NULL, num_listings, 0))",
 }
+# The rows of a run's two other inputs, which its log shows as well.
+INPUT_COUNTS = ("property_rows", "rate_rows")
+# Not a reason to reject, but counted like one.
+RELABELLED = Rule(12, "rejection_reason IS NULL AND booking_channel IS NULL", literal("Unknown booking_channel"))
 
 
 def label_unknown_channels(bookings: DataFrame) -> DataFrame:
@@ -44,32 +50,46 @@ def quarantined_rows(judged: DataFrame, carry: Sequence[str] = ("row_id",)) -> D
     return rejected.selectExpr(*carry, *BOOKING_COLUMNS, *further, "rejection_reason")
 
 
-def modelled_rows(
-    priced: DataFrame, properties: DataFrame, carry: Sequence[str] = (), source: DataFrame | None = None
-) -> DataFrame:
-    """Each priced booking with the name, country and region of each listing of its property.
+def modelled_rows(priced: DataFrame, carry: Sequence[str] = ()) -> DataFrame:
+    """Each priced booking with the name, country and region of each of the ``listings`` of its property.
 
     A property that is listed twice gives its bookings twice, which the row counts of a run expose.
     """
-    listings = properties.selectExpr(*LISTING_COLUMNS)
-    bookings = priced.selectExpr("row_id", *carry, *PRICED_COLUMNS)
-    enriched = lookup(bookings, listings, "property_id", "inner", spread_by="row_id", source=source)
-    return enriched.selectExpr(*carry, *MODELLED_COLUMNS)
+    return priced.selectExpr(*carry, *PRICED_COLUMNS, "inline(listings)").selectExpr(*carry, *MODELLED_COLUMNS)
 
 
-def run_totals(judged: DataFrame) -> DataFrame:
-    """One row with the stage counts and ``reasons``, the count per rejection reason, most frequent first."""
-    by_reason = judged.groupBy("rejection_reason").agg(*named(**STAGE_COUNTS))
+def run_totals(judged: DataFrame, rules: Sequence[Rule] = (), by: Sequence[str] = (), **further: str) -> DataFrame:
+    """All figures of a run, or of each run ``by`` some columns, in one row and from one pass.
+
+    It has the stage counts, the ``hits`` of each of ``rules``, any ``further`` sums, and ``reasons``, the count per
+    rejection reason, most frequent first.
+    """
+    hits = {f"hits_{rule.number}": f"count_if({rule.condition})" for rule in rules}
+    by_reason = judged.groupBy(*by, "rejection_reason").agg(*named(**STAGE_COUNTS, **hits, **further))
     reason = "struct(-raw_rows AS place, rejection_reason AS issue, raw_rows AS count)"
-    reasons = f"sort_array(collect_list({reason}) FILTER (WHERE rejection_reason IS NOT NULL))"
-    return by_reason.agg(*named(**{name: f"coalesce(sum({name}), 0)" for name in STAGE_COUNTS}, reasons=reasons))
+    return by_reason.groupBy(*by).agg(*named(
+        **{name: f"coalesce(sum({name}), 0)" for name in (*STAGE_COUNTS, *hits)},
+        **{name: f"sum({name})" for name in further},
+        reasons=f"sort_array(collect_list({reason}) FILTER (WHERE rejection_reason IS NOT NULL))",
+    ))
 
 
-def summary_rows(judged: DataFrame) -> DataFrame:
-    """The quality summary in its published order, from one pass: three totals, then each reason that occurs."""
+def summary_lines() -> str:
+    """SQL over :func:`run_totals` for the quality summary in its order: three totals, then each reason that occurs."""
     head = ", ".join(_line(literal(issue), total, resolution) for issue, total, resolution in _SUMMARY_HEAD)
     reasons = f"transform(reasons, reason -> {_line('reason.issue', 'reason.count', 'Quarantined')})"
-    return run_totals(judged).selectExpr(f"inline(concat(array({head}), {reasons}))")
+    return f"concat(array({head}), {reasons})"
+
+
+def run_log_lines(rules: Sequence[Rule], limits: Limits) -> str:
+    """SQL over :func:`run_totals` for the ``kind``, ``name`` and ``value`` of a run's limits, stage counts and hits."""
+    lines = [
+        *(("limit", literal(name), value) for name, value in asdict(limits).items()),
+        *(("stage", literal(name), name) for name in (*INPUT_COUNTS, *STAGE_COUNTS)),
+        *(("rule", rule.reason, f"hits_{rule.number}") for rule in rules),
+    ]
+    entries = (f"struct('{kind}' AS kind, {name} AS name, bigint({value}) AS value)" for kind, name, value in lines)
+    return f"array({', '.join(entries)})"
 
 
 def _line(issue: str, count: str, resolution: str) -> str:

@@ -26,6 +26,12 @@ def price(bookings: DataFrame, fx_rates: DataFrame) -> DataFrame:
     return _converted(bookings.join(F.broadcast(rates), "currency", "left"))
 
 
+def price_within(bookings: DataFrame, fx_rates: DataFrame, scope: str) -> DataFrame:
+    """:func:`price` where each value of column ``scope`` has rates of its own. These are not bounded, nor broadcast."""
+    rates = fx_rates.where(_BOOKABLE).groupBy(scope, "currency").agg(*named(**_LAST_PUBLISHED))
+    return _converted(bookings.join(rates, [scope, "currency"], "left"))
+
+
 def price_when_booked(bookings: DataFrame, raw_history: DataFrame) -> DataFrame:
     """Add ``rate_date``, ``fx_rate_to_zar`` and ``revenue_zar`` from the rate in force on the day of ``created_at``.
 

@@ -9,7 +9,7 @@ from stayledger.bookings.flow import BookingFlow
 from stayledger.bookings.schema import BOOKING_COLUMNS, FX_RATE_COLUMNS, MODELLED_COLUMNS, PROPERTY_COLUMNS, types_of
 from stayledger.session import concurrently, tune
 from stayledger.sinks.csv import read_csv, write_csv
-from stayledger.sinks.scratch import scratch_folder
+from stayledger.sinks.scratch import scratch_folder, stage
 
 
 @dataclass(frozen=True)
@@ -21,6 +21,7 @@ class PublishedRun:
     properties: str
     fx_rates: str
     summary: str
+    run_log: str
     reports: str
     quarantine: str
     refused_files: str
@@ -35,6 +36,7 @@ class PublishedRun:
             properties=f"{out_dir}/output/properties",
             fx_rates=f"{out_dir}/output/fx_rates",
             summary=f"{out_dir}/output/data_quality_summary",
+            run_log=f"{out_dir}/output/run_log",
             reports=f"{out_dir}/reports",
             quarantine=f"{quarantine_dir}/bookings_quarantine",
             refused_files=f"{quarantine_dir}/refused_files",
@@ -49,10 +51,14 @@ class PublishedRun:
             lambda: write_csv(flow.fx_rates.select(*FX_RATE_COLUMNS), self.fx_rates),
         )
 
-    def open_tables(self) -> dict[str, DataFrame]:
-        """Load ``bookings``, ``properties`` and ``fx_rates``, and register them as temporary views for SQL."""
+    def open_tables(self, *, parse_once: bool = False) -> dict[str, DataFrame]:
+        """Load ``bookings``, ``properties`` and ``fx_rates``, and register them as temporary views for SQL.
+
+        ``parse_once`` saves the bookings as typed Parquet first, which pays from the second query on.
+        """
+        bookings = self._read(self.bookings, MODELLED_COLUMNS)
         tables = {
-            "bookings": self._read(self.bookings, MODELLED_COLUMNS),
+            "bookings": stage(bookings) if parse_once else bookings,
             "properties": self._read(self.properties, PROPERTY_COLUMNS),
             "fx_rates": self._read(self.fx_rates, FX_RATE_COLUMNS),
         }

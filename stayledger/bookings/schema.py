@@ -13,6 +13,9 @@ LISTING_COLUMNS = ("property_id", "property_name", "country", "region")
 PROPERTY_COLUMNS = (*LISTING_COLUMNS, "room_count")
 FX_RATE_COLUMNS = ("currency", "exchange_rate")
 
+# Readers of CSV add this flag for a record that does not divide into the fields of its header.
+IS_MALFORMED = "_is_malformed"
+
 # The values on which a booking's validity depends, and whose changes its history records.
 RULE_COLUMNS = ("property_id", "check_in", "check_out", "num_guests", "currency", "revenue")
 # Rows that agree in all of these describe one stay, whatever their ids say.

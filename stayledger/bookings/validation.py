@@ -5,7 +5,7 @@ from dataclasses import dataclass
 
 from pyspark.sql import DataFrame
 
-from stayledger.bookings.schema import row_identity
+from stayledger.bookings.schema import IS_MALFORMED, row_identity
 from stayledger.functions.dates import elapsed_days
 from stayledger.functions.sql import derive, literal, named
 from stayledger.operators.duplicates import mark_repeats
@@ -29,6 +29,9 @@ class Limits:
 
 DEFAULT_LIMITS = Limits()
 
+# A malformed record has no values to judge, so this precedes the rules wherever a source can yield one.
+MALFORMED_RULE = Rule(0, IS_MALFORMED, literal("Malformed record (fields do not match the header)"))
+
 
 def booking_rules(limits: Limits = DEFAULT_LIMITS, without: Collection[int] = ()) -> list[Rule]:
     """The eleven rules in order of priority, less those whose numbers are in ``without``.
@@ -58,12 +61,18 @@ def reason_of(number: int) -> str:
     return booking_rules()[number - 1].reason
 
 
+def listings_by_property(properties: DataFrame, within: Sequence[str] = ()) -> DataFrame:
+    """One row per listed property, with its ``num_listings`` and the details of those ``listings``."""
+    listed = properties.where("property_id IS NOT NULL").groupBy(*within, "property_id")
+    return listed.agg(*named(num_listings="count(*)", listings="collect_list(struct(property_name, country, region))"))
+
+
 def with_listings(bookings: DataFrame, properties: DataFrame, source: DataFrame | None = None) -> DataFrame:
     """Add ``num_listings``: how often the property list has the row's property, null if it does not.
 
     If ``bookings`` took a shuffle to make, ``source`` names the stage before it, where busy properties are sought.
     """
-    listings = properties.groupBy("property_id").agg(*named(num_listings="count(*)"))
+    listings = listings_by_property(properties).drop("listings")
     return lookup(bookings, listings, "property_id", spread_by=row_identity(bookings.columns), source=source)
 
 

@@ -11,7 +11,7 @@ from stayledger.bookings.validation import DEFAULT_LIMITS, Limits
 from stayledger.jobs import JOBS, Job
 from stayledger.plans.quality.gate import DataQualityError, require_passed
 from stayledger.session import build_session
-from stayledger.sources.tables import MissingColumnsError
+from stayledger.sources.tables import UnusableInputError
 
 log = logging.getLogger("stayledger")
 
@@ -39,7 +39,7 @@ def main(argv: Sequence[str] | None = None) -> int:
     except DataQualityError as error:
         log.error("%s", error)
         return CHECK_FAILED
-    except (MissingColumnsError, FileNotFoundError, FileExistsError) as error:
+    except (UnusableInputError, FileNotFoundError, FileExistsError) as error:
         log.error("%s", error)
         return UNUSABLE_INPUT
     return 0
@@ -83,7 +83,7 @@ def _add_common_options(command: ArgumentParser) -> None:
     common = command.add_argument_group("options of every job")
     common.add_argument("--show", type=int, default=20, metavar="ROWS", help="print this many result rows")
     common.add_argument("--save", metavar="PATH", help="write the result as Parquet to a new folder")
-    common.add_argument("--fail-if", metavar="CONDITION", help="exit with 1 if a result row meets this SQL condition")
+    common.add_argument("--fail-if", metavar="CONDITION", help="exit with 3 if a result row meets this SQL condition")
     common.add_argument("--master", help="Spark master URL, if not run by spark-submit")
     common.add_argument("--conf", action="append", default=[], metavar="KEY=VALUE", help="a Spark setting")
 

@@ -20,6 +20,10 @@ class Location:
         system, path = self._resolve()
         return system.exists(path)
 
+    def is_folder(self) -> bool:
+        system, path = self._resolve()
+        return system.getFileStatus(path).isDirectory()
+
     def names(self) -> list[str]:
         """The sorted names in this folder; none if it does not exist."""
         system, path = self._resolve()
@@ -57,10 +61,6 @@ class Location:
         if system.exists(path) or not system.rename(draft, path):
             raise FileExistsError(self.path)
 
-    def set_modified(self, epoch_millis: int) -> None:
-        system, path = self._resolve()
-        system.setTimes(path, epoch_millis, -1)
-
     def _resolve(self):
         path = getattr(self.spark._jvm, "org.apache.hadoop.fs.Path")(self.path)
         return path.getFileSystem(self.spark._jsc.hadoopConfiguration()), path

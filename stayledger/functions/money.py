@@ -16,9 +16,9 @@ def convert(amount: str, rate: str) -> str:
     return finite(f"rint({amount} * {rate} * 100) / 100")
 
 
-def sum_cents(amount: str) -> str:
-    """Aggregate: the total in whole cents, null if every amount is."""
-    return f"sum(rint({amount} * 100))"
+def sum_cents(amount: str, times: str | None = None) -> str:
+    """Aggregate: the total in whole cents, each amount counting once or so many ``times``; null if every amount is."""
+    return f"sum(rint({amount} * 100) * {times})" if times else f"sum(rint({amount} * 100))"
 
 
 def sum_money(amount: str) -> str:

@@ -4,14 +4,14 @@ from collections.abc import Callable
 
 from pyspark.sql import DataFrame
 
-from stayledger.plans.batch import accounting, run, stages
+from stayledger.plans.batch import accounting, clients, run, stages, staging
 from stayledger.plans.intake import profiling, uploads
 from stayledger.plans.models import channel, forecast, guests, outliers, segments
 from stayledger.plans.quality import audit, gate, limits, quarantine, rules
-from stayledger.plans.repair import dates, duplicates, values
+from stayledger.plans.repair import dates, duplicates, revalidation, values
 from stayledger.plans.reports import breakdowns, revenue, sql_session, stays
 from stayledger.plans.warehouse import changes, load, maintenance, nightly, recovery, restatement
-from stayledger.streaming import change_feed, extracts, quarantine_rate, workbooks
+from stayledger.streaming import change_feed, extracts, late_properties, quarantine_rate, workbooks
 
 Job = Callable[..., DataFrame]
 
@@ -21,6 +21,9 @@ JOBS_BY_TOPIC: dict[str, tuple[Job, ...]] = {
         run.xlsx_folder_run,
         run.workbook_batch_run,
         run.csv_batch_run,
+        clients.client_folder_runs,
+        clients.xlsx_client_runs,
+        staging.staging_run_comparison,
         run.quarantine_export,
         run.quality_summary,
         stages.clean_bookings,
@@ -86,6 +89,7 @@ JOBS_BY_TOPIC: dict[str, tuple[Job, ...]] = {
         duplicates.same_stay_duplicates,
         duplicates.resent_extracts,
         duplicates.duplicate_clusters,
+        revalidation.repair_and_revalidate,
     ),
     "Stored tables": (
         load.warehouse_load,
@@ -103,6 +107,7 @@ JOBS_BY_TOPIC: dict[str, tuple[Job, ...]] = {
         quarantine_rate.stream_quarantine_rate,
         change_feed.stream_latest_booking_state,
         change_feed.stream_amended_monthly_revenue,
+        late_properties.stream_late_property_release,
     ),
     "Models": (
         channel.predict_booking_channel,

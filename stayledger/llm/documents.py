@@ -3,13 +3,12 @@
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-# Some tens of megabytes as a hash table.
-MAX_BROADCAST_IDS = 2_000_000
+from stayledger.operators.sizing import has_few_numbers
 
 
-def join_by_id(rows: DataFrame, ids: DataFrame, how: str = "inner") -> DataFrame:
-    """Join on ``doc_id`` to a narrow table that is cheap to count. Wide rows are shuffled only if it is long."""
-    joined = rows.join(F.broadcast(ids) if ids.count() <= MAX_BROADCAST_IDS else ids, "doc_id", how)
+def join_by_id(rows: DataFrame, saved: DataFrame, how: str = "inner") -> DataFrame:
+    """Join on ``doc_id`` to a saved table of numbers. The wide rows are shuffled only if that table is long."""
+    joined = rows.join(F.broadcast(saved) if has_few_numbers(saved) else saved, "doc_id", how)
     return joined.to(rows.schema) if how in ("left_semi", "left_anti") else joined
 
 

@@ -1,40 +1,31 @@
 """An exact self-join of documents on the Jaccard similarity of their word shingles.
 
-Pairs are found by T-occurrence search (see ``divide_skip``) in shards of a few hundred documents. Spark decides
+Pairs are found by T-occurrence search (see ``shard_search``) in shards of a few hundred documents. Spark decides
 which document searches which shard, in steps that lose no link:
 
 1. Documents with equal sets are represented by one of them.
 2. A document is set aside once enough of its shingles are known to occur nowhere else.
 3. The others are dealt into shards, likely partners together. Each visits just the shards that share one of its
    rarest shingles (the prefix, size and position filters), so a passage found in countless documents costs nothing.
-4. A group of near copies that fills many shards is first compared with one of them. Members that this connects
-   need not meet again, which keeps the work linear in the size of a tight group.
-
-A task holds one shard and streams its visitors. It emits one row per document, never one per pair.
+4. A group of near copies that fills many shards is first compared with a few of its documents, the pilots. Those
+   that this connects form a cluster and need not meet again, so a tight group costs work linear in its size.
 """
 
-from collections.abc import Iterator
-from itertools import chain, groupby
-from operator import attrgetter
-from typing import NamedTuple
-
-import numpy as np
-import pyarrow as pa
 from pyspark.sql import DataFrame
-from pyspark.sql import functions as F
 
 from stayledger.functions.sql import derive, named
-from stayledger.llm.batches import each_list
-from stayledger.llm.divide_skip import InvertedLists
 from stayledger.llm.documents import join_by_id
+from stayledger.llm.shard_search import cluster_by_pilots, link_with_members, search_shards
 from stayledger.llm.shingles import Similarity, shingle_sets
 from stayledger.operators.components import connected_components
-from stayledger.operators.joins import join_on, join_skewed, with_group_values
-from stayledger.sinks.scratch import stage
+from stayledger.operators.joins import count_keys, join_on, join_saved, with_group_values
+from stayledger.sinks.scratch import dropping_shuffles, stage
 
 # A shard has, on average, at most so many documents and shingles.
 SHARD_DOCS = 512
 SHARD_SHINGLES = 1_000_000
+# The pilots of a crowded group are this part of its first shard.
+_PILOT_ONE_IN = 2
 
 
 def jaccard_components(
@@ -49,7 +40,7 @@ def jaccard_components(
     at the threshold links. Rows without an id are left out, and rows that share an id are one document, with the
     largest of their sets. Columns other than ``doc_id`` and ``text`` are not read.
     """
-    return _Join(docs, similarity, shard_docs).result(count_links).drop("n_rows")
+    return _Join(similarity, shard_docs).run(docs, count_links).drop("n_rows")
 
 
 def drop_near_duplicates(docs: DataFrame, similarity: Similarity = Similarity()) -> DataFrame:
@@ -58,7 +49,7 @@ def drop_near_duplicates(docs: DataFrame, similarity: Similarity = Similarity())
     Texts without words and rows without an id belong to no group and stay. Of rows that share an id, at most the
     one with the longest text stays.
     """
-    found = _Join(docs, similarity, SHARD_DOCS).result(count_links=False)
+    found = _Join(similarity, SHARD_DOCS).run(docs, count_links=False)
     special = stage(found.where("doc_id != component_id OR n_rows > 1").select("doc_id", "component_id"))
     kept = join_by_id(docs, special.select("doc_id"), "left_anti")
     repeated = special.where("doc_id = component_id").select("doc_id")
@@ -69,164 +60,108 @@ def drop_near_duplicates(docs: DataFrame, similarity: Similarity = Similarity())
     return kept.union(rows.groupBy("doc_id").agg(*longest).select("row.*"))
 
 
-class _Row(NamedTuple):
-    task: tuple[int, int]
-    is_member: bool
-    doc_id: int
-    copies: int
-    shingles: np.ndarray
-
-
 class _Join:
-    def __init__(self, docs: DataFrame, similarity: Similarity, shard_docs: int):
+    """The steps of one join. Each saves its result in shared storage, so a lost executor costs one step at most."""
+
+    def __init__(self, similarity: Similarity, shard_docs: int):
         self.similarity = similarity
         self.shard_docs = shard_docs
-        texts = docs.selectExpr("bigint(doc_id) AS doc_id", "text").where("doc_id IS NOT NULL")
-        # Twice the share that a linked document may have to itself is nearly always enough to prove that it has more.
-        sketches = stage(shingle_sets(texts, similarity.words, 2 * (100 - similarity.percent) / 100))
-        self.documents = stage(self._with_representatives(sketches))
-        open_ids = stage(self._maybe_linked(sketches))
-        sets = join_by_id(shingle_sets(join_by_id(texts, open_ids, "left_semi"), similarity.words), open_ids)
-        largest = named(set="max(struct(n_shingles, digest, shingles))")
-        self.sets = stage(sets.groupBy("doc_id", "copies").agg(*largest).select("doc_id", "copies", "set.*"))
-        self.prefixes = stage(self._prefixes())
-
-    def result(self, count_links: bool) -> DataFrame:
-        traits = named(anchor="min(leader)", is_member="any(largest_partner >= n_shingles)")
-        candidates = self.prefixes.groupBy("doc_id", "n_shingles").agg(*traits)
-        placed = self._deal(derive(candidates, cluster="bigint(NULL)"))
-        crowded = placed.where("ways > 1")
-        if not (count_links or crowded.isEmpty()):
-            placed = self._deal(placed.select(candidates.columns).join(self._clusters(crowded), "doc_id", "left"))
-
-        found = self._search(placed.where("is_member"), self._visits(placed), each_pair_once=True)
-        links = found.select("doc_id", "root").union(placed.select("doc_id", "cluster").dropna())
-        roots = connected_components(links, "doc_id", "root").withColumnRenamed("node", "representative")
-        rooted = join_skewed(self.documents, roots, ["representative"], "left", spread_by="doc_id")
+
+    def run(self, docs: DataFrame, count_links: bool) -> DataFrame:
+        with dropping_shuffles(docs.sparkSession):
+            documents, sets = self._distinct_open_sets(docs)
+            found = self._find_links(sets, count_links)
+            roots = connected_components(found, "doc_id", "root").withColumnRenamed("node", "representative")
+        rooted = join_saved(documents, roots, ["representative"], "left", spread_by="doc_id")
         columns = ["doc_id", "n_shingles", "coalesce(root, representative) AS component_id", "n_rows"]
         if not count_links:
             return rooted.selectExpr(*columns)
-        degrees = found.groupBy(*named(representative="doc_id")).agg(*named(degree="sum(degree)"))
-        counted = join_skewed(rooted, degrees, ["representative"], "left", spread_by="doc_id")
+        degrees = stage(found.groupBy(*named(representative="doc_id")).agg(*named(degree="sum(degree)")))
+        counted = join_saved(rooted, degrees, ["representative"], "left", spread_by="doc_id")
         return counted.selectExpr(*columns, "coalesce(degree, 0) + copies - 1 AS n_links")
 
-    @staticmethod
-    def _with_representatives(sketches: DataFrame) -> DataFrame:
-        """Each document with the number of ``copies`` of its set and the smallest id among them."""
-        by_id = sketches.groupBy("doc_id").agg(*named(set="max(struct(n_shingles, digest))", n_rows="count(*)"))
-        documents = stage(by_id.select("doc_id", "n_rows", "set.*"))
-        grouped = with_group_values(documents, ["digest"], spread_by="doc_id", first_id="min(doc_id)")
-        return grouped.selectExpr(
-            "doc_id",
-            "n_rows",
-            "n_shingles",
-            "if(n_shingles > 0, first_id, doc_id) AS representative",
-            "if(n_shingles > 0, num_copies, 1) AS copies",
-        )
+    def _distinct_open_sets(self, docs: DataFrame) -> tuple[DataFrame, DataFrame]:
+        """All documents with their representatives, and the whole sets of the representatives that may have links."""
+        words, percent = self.similarity.words, self.similarity.percent
+        texts = docs.selectExpr("bigint(doc_id) AS doc_id", "text").where("doc_id IS NOT NULL")
+        # Twice the share that a linked document may have to itself is nearly always enough to prove that it has more.
+        sketches = stage(shingle_sets(texts, words, listed_share=2 * (100 - percent) / 100))
+        documents = _with_representatives(sketches)
+        open_ids = stage(self._maybe_linked(documents, sketches))
+        sets = join_by_id(shingle_sets(join_by_id(texts, open_ids, "left_semi"), words), open_ids)
+        largest = named(set="max(struct(n_shingles, digest, shingles))")
+        by_id = sets.groupBy("doc_id", "copies").agg(*largest)
+        return documents, stage(by_id.select("doc_id", "copies", "set.n_shingles", "set.shingles"))
 
-    def _maybe_linked(self, sketches: DataFrame) -> DataFrame:
+    def _maybe_linked(self, documents: DataFrame, sketches: DataFrame) -> DataFrame:
         """The representatives that are not proven to have too many shingles to themselves for any link."""
-        later_copies = self.documents.where("doc_id != representative").select("doc_id")
+        later_copies = documents.where("doc_id != representative").select("doc_id")
         postings = join_by_id(sketches, later_copies, "left_anti").selectExpr("explode(shingles) AS shingle", "doc_id")
         holders = postings.groupBy("shingle").agg(*named(holders="count(*)", doc_id="min(doc_id)"))
         private = holders.where("holders = 1").groupBy("doc_id").agg(*named(private="count(*)"))
-        representatives = self.documents.where("doc_id = representative AND n_shingles > 0")
-        # The count of an id with several rows may stem from a text that does not represent it.
+        representatives = documents.where("doc_id = representative AND n_shingles > 0")
         shared_enough = f"(n_shingles - coalesce(private, 0)) * 100 >= n_shingles * {self.similarity.percent}"
-        judged = representatives.join(private, "doc_id", "left")
-        return judged.where(f"n_rows > 1 OR {shared_enough}").select("doc_id", "copies")
-
-    def _prefixes(self) -> DataFrame:
+        # The count of an id with several rows may stem from a text that does not represent it.
+        judged = representatives.join(private, "doc_id", "left").where(f"n_rows > 1 OR {shared_enough}")
+        return judged.select("doc_id", "copies")
+
+    def _find_links(self, sets: DataFrame, count_links: bool) -> DataFrame:
+        """Rows of ``doc_id``, ``root`` and ``degree`` that connect all that links do, and count them if asked."""
+        prefixes = stage(self._prefixes(sets))
+        placed = self._deal(derive(prefixes, cluster="bigint(NULL)"))
+        crowded = derive(placed.where("is_rarest AND ways > 1"), shard="anchor")
+        if count_links or crowded.isEmpty():
+            return self._search_shards(placed, sets)
+        pilots = crowded.where(f"pmod(xxhash64(doc_id), ways * {_PILOT_ONE_IN}) = 0")
+        joined = search_shards(pilots, crowded, sets, self.similarity, cluster_by_pilots)
+        clustered = join_by_id(prefixes, joined.selectExpr("doc_id", "root AS cluster"), "left")
+        return joined.union(self._search_shards(self._deal(clustered), sets))
+
+    def _prefixes(self, sets: DataFrame) -> DataFrame:
         """The shingles that can be the rarest one that a document has in common with a partner.
 
         If it is the document's k-th most frequent, their overlap is at most k, which gives the ``largest_partner``
-        that this allows. ``leader`` is the first document to hold the shingle; near copies mostly agree on it.
+        that this allows. The ``anchor`` is the first document to hold any of them; near copies mostly agree on it.
         """
         percent = self.similarity.percent
-        postings = self.sets.selectExpr("doc_id", "n_shingles", "explode(shingles) AS shingle")
+        postings = sets.selectExpr("doc_id", "n_shingles", "explode(shingles) AS shingle")
         shared = with_group_values(postings, ["shingle"], spread_by="doc_id", only_repeated=True, leader="min(doc_id)")
-        rank = "row_number() OVER (PARTITION BY doc_id ORDER BY num_copies DESC, shingle)"
-        reach = derive(shared, largest_partner=f"{rank} * {100 + percent}L DIV {percent} - n_shingles")
-        return reach.where(f"largest_partner * 100 >= n_shingles * {percent}").drop("num_copies")
+        by_frequency = "OVER (PARTITION BY doc_id ORDER BY num_copies DESC, shingle)"
+        ranked = derive(
+            shared,
+            largest_partner=f"row_number() {by_frequency} * {100 + percent}L DIV {percent} - n_shingles",
+            is_rarest=f"lead(shingle) {by_frequency} IS NULL",
+        )
+        prefixes = ranked.where(f"largest_partner * 100 >= n_shingles * {percent}")
+        return derive(prefixes, anchor="min(leader) OVER (PARTITION BY doc_id)").drop("num_copies", "leader")
 
-    def _deal(self, candidates: DataFrame) -> DataFrame:
+    def _deal(self, prefixes: DataFrame) -> DataFrame:
         """Give the documents of each anchor and cluster as many shards, or ``ways``, as their number and size need."""
         keys = ["anchor", "cluster"]
-        sized = with_group_values(candidates, keys, spread_by="doc_id", total="sum(n_shingles)")
-        split = derive(sized, ways=f"ceil(greatest(num_copies / {self.shard_docs}, total / {SHARD_SHINGLES}))")
-        dealt = derive(split, way="pmod(xxhash64(doc_id), ways)")
-        return stage(derive(dealt, shard="xxhash64(anchor, cluster, way)").drop("num_copies", "total"))
-
-    def _clusters(self, crowded: DataFrame) -> DataFrame:
-        """The documents that links to their anchor's first shard connect into groups of more than a shard."""
-        visitors = derive(crowded, shard="anchor")
-        found = self._search(visitors.where("way = 0"), visitors, each_pair_once=False)
-        stars = connected_components(found, "doc_id", "root").toDF("doc_id", "cluster")
-        connected = stars.union(stars.selectExpr("cluster AS doc_id", "cluster").distinct())
-        sized = with_group_values(connected, ["cluster"], spread_by="doc_id")
-        return sized.where(f"num_copies > {self.shard_docs}").select("doc_id", "cluster")
-
-    def _visits(self, placed: DataFrame) -> DataFrame:
-        """The shards that each document must search for partners no larger than itself, outside its cluster."""
-        prefixes = stage(self.prefixes.join(placed.select("doc_id", "cluster", "shard", "way"), "doc_id"))
+        needed = named(ways=f"ceil(greatest(count(*) / {self.shard_docs}, sum(n_shingles) / {SHARD_SHINGLES}))")
+        crowds = stage(prefixes.where("is_rarest").groupBy(keys).agg(*needed).where("ways > 1"))
+        split = join_saved(prefixes, crowds, keys, "left", spread_by="doc_id")
+        dealt = derive(split, way="pmod(xxhash64(doc_id), coalesce(ways, 1))")
+        return derive(dealt, shard="xxhash64(anchor, cluster, way)")
+
+    def _search_shards(self, placed: DataFrame, sets: DataFrame) -> DataFrame:
+        """Send each document to the shards outside its cluster that may hold a partner no larger than itself."""
+        offered = placed.where("largest_partner >= n_shingles")
         sizes = named(smallest="min(n_shingles)", reach="max(largest_partner)")
-        offered = prefixes.where("largest_partner >= n_shingles")
         offers = offered.groupBy("shingle", *named(target="shard", target_cluster="cluster")).agg(*sizes)
-        askers = prefixes.groupBy("shingle", "cluster").agg(*named(num_copies="count(*)"))
-        routes = join_on(askers, offers, ["shingle"], also="(cluster = target_cluster) IS NOT TRUE").drop("num_copies")
-        routed = join_skewed(prefixes, routes, ["shingle", "cluster"], spread_by="doc_id", counts=askers)
+        askers = placed.select("shingle", "cluster").distinct()
+        routes = join_on(askers, offers, ["shingle"], also="(cluster = target_cluster) IS NOT TRUE")
+        routed = join_saved(placed, stage(routes.drop("target_cluster")), askers.columns, spread_by="doc_id")
         fitting = routed.where("smallest <= least(n_shingles, largest_partner) AND n_shingles <= reach")
-        return stage(fitting.selectExpr("target AS shard", "way", "doc_id").distinct())
-
-    def _search(self, members: DataFrame, visits: DataFrame, *, each_pair_once: bool) -> DataFrame:
-        """Let the visitors search their shards. A shard is copied for each ``way`` that visitors come from."""
-        task = ["shard", "way"]
-        hosts = join_on(members.select("shard", "doc_id"), visits.select(task).distinct(), ["shard"])
-        guests = visits.selectExpr(*task, "doc_id", "false AS is_member")
-        everyone = hosts.selectExpr(*task, "doc_id", "true AS is_member").union(guests)
-        rows = everyone.join(self.sets.drop("digest"), "doc_id").repartition(*task)
-        in_order = rows.sortWithinPartitions(*task, F.desc("is_member"), "n_shingles", "doc_id")
-        similarity = self.similarity
-
-        def search(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-            for _, shard in groupby(chain.from_iterable(map(_rows, batches)), attrgetter("task")):
-                parts = groupby(shard, attrgetter("is_member"))
-                has_members, first_rows = next(parts)
-                if has_members:
-                    yield _search_shard(list(first_rows), next(parts)[1], similarity, each_pair_once)
-
-        return stage(in_order.mapInArrow(search, "doc_id bigint, root bigint, degree bigint"))
-
-
-def _rows(batch: pa.RecordBatch) -> Iterator[_Row]:
-    shards, ways, *traits = (batch[name].to_pylist() for name in ("shard", "way", "is_member", "doc_id", "copies"))
-    return map(_Row, zip(shards, ways), *traits, each_list(batch["shingles"]))
-
-
-def _search_shard(
-    members: list[_Row], visitors: Iterator[_Row], similarity: Similarity, each_pair_once: bool
-) -> pa.RecordBatch:
-    """For each document that links here, the smallest id that it gets connected to and the links that it gains.
-
-    Members come in order of size and id. With ``each_pair_once``, a visitor looks only at those before itself.
-    """
-    lists = InvertedLists([member.shingles for member in members])
-    ids, sizes, copies = np.array([(member.doc_id, len(member.shingles), member.copies) for member in members]).T
-    roots, degrees, linked = ids.copy(), np.zeros_like(ids), []
-    for visitor in visitors:
-        size = len(visitor.shingles)
-        before = np.count_nonzero((sizes < size) | ((sizes == size) & (ids < visitor.doc_id)))
-        among = range(sizes.searchsorted(similarity.smallest_partner(size)), before if each_pair_once else len(ids))
-        if not among:
-            continue
-        found, overlaps = lists.search(visitor.shingles, int(similarity.overlap_needed(size, sizes[among[0]])), among)
-        partners = found[overlaps >= similarity.overlap_needed(size, sizes[found])]
-        if len(partners):
-            joined = np.append(roots[partners], roots[ids == visitor.doc_id])
-            roots[np.isin(roots, joined)] = min(joined.min(), visitor.doc_id)
-            degrees[partners] += visitor.copies
-            linked.append((visitor.doc_id, partners[0], copies[partners].sum()))
-
-    linked += [(ids[member], member, degrees[member]) for member in np.flatnonzero(degrees)]
-    doc_ids, partners, gained = np.array(linked, np.int64).reshape(-1, 3).T
-    return pa.record_batch({"doc_id": doc_ids, "root": roots[partners], "degree": gained})
+        visits = stage(fitting.selectExpr("target AS shard", "way", "doc_id").distinct())
+        return search_shards(offered.where("is_rarest"), visits, sets, self.similarity, link_with_members)
+
+
+def _with_representatives(sketches: DataFrame) -> DataFrame:
+    """Each document with the number of ``copies`` of its set and the smallest id among them."""
+    by_id = sketches.groupBy("doc_id").agg(*named(set="max(struct(n_shingles, digest))", n_rows="count(*)"))
+    documents = stage(by_id.select("doc_id", "n_rows", "set.*"))
+    groups = count_keys(documents.where("n_shingles > 0"), ["digest"], first_id="min(doc_id)")
+    grouped = join_saved(documents, stage(groups.where("num_copies > 1")), ["digest"], "left", spread_by="doc_id")
+    traits = named(representative="coalesce(first_id, doc_id)", copies="coalesce(num_copies, 1)")
+    return stage(grouped.select("doc_id", "n_rows", "n_shingles", *traits))

@@ -8,7 +8,7 @@ never listed, so a hub of any degree is harmless.
 from pyspark.sql import DataFrame
 
 from stayledger.functions.sql import named
-from stayledger.operators.joins import join_skewed, with_group_values
+from stayledger.operators.joins import join_saved
 from stayledger.sinks.scratch import stage
 
 
@@ -23,18 +23,20 @@ def connected_components(edges: DataFrame, one: str, other: str) -> DataFrame:
 
 def _large_star(links: DataFrame) -> DataFrame:
     """Move each link's lower end on to that end's smallest neighbour."""
-    onward = links.groupBy("node").agg(*named(lowest="min(root)")).withColumnRenamed("node", "root")
-    return join_skewed(links, onward, ["root"], "left", spread_by="node").selectExpr(
-        "node", "coalesce(lowest, root) AS root"
-    )
+    moved = join_saved(links, _lowest_neighbours(links).toDF("root", "lowest"), ["root"], "left", spread_by="node")
+    return moved.selectExpr("node", "coalesce(lowest, root) AS root")
 
 
 def _small_star(links: DataFrame) -> DataFrame:
     """Tie each node and all its smaller neighbours to the smallest of them."""
-    tied = with_group_values(links, ["node"], spread_by="root", lowest="min(root)")
+    tied = join_saved(links, _lowest_neighbours(links), ["node"], spread_by="root")
     return tied.selectExpr("if(root = lowest, node, root) AS node", "lowest AS root").distinct()
 
 
+def _lowest_neighbours(links: DataFrame) -> DataFrame:
+    return stage(links.groupBy("node").agg(*named(lowest="min(root)")))
+
+
 def _only_stars(links: DataFrame) -> bool:
     """Whether every node that points to a root has no other link."""
     ends = links.selectExpr("stack(2, node, true, root, false) AS (node, points)")

@@ -22,6 +22,11 @@ def mark_repeats(rows: DataFrame, keys: Sequence[str], position: str, among: Dat
     joined back, so no task ever sees all copies of a key, as it would under a window.
     """
     firsts = repeated_keys(rows if among is None else among, keys, _first=f"min({position})")
+    return mark_after_first(rows, firsts, keys, position)
+
+
+def mark_after_first(rows: DataFrame, firsts: DataFrame, keys: Sequence[str], position: str) -> DataFrame:
+    """:func:`mark_repeats`, given the ``num_copies`` and the ``_first`` position of every repeated key."""
     placed = join_skewed(rows, firsts.drop("num_copies"), keys, "left", spread_by=position, counts=firsts)
     return derive(placed, is_repeat=f"coalesce({position} > _first, false)").drop("_first")
 
@@ -37,11 +42,9 @@ def superseding(stored: DataFrame, incoming: DataFrame, keys: Sequence[str], ord
     """The incoming rows that change a table which keeps the greatest row per key.
 
     These are the greatest incoming rows whose key is new or whose stored row is less by ``order``. That
-    stored row comes along as the struct ``previous``. The table is first cut down to the incoming keys,
-    so a small batch scans a large table without shuffling it.
+    stored row comes along as the struct ``previous``. ``stored`` need only hold the rows of the incoming keys.
     """
     rank = "named_struct(" + ", ".join(f"'by_{n}', {term}" for n, term in enumerate(order)) + ")"
-    affected = join_on(stored, incoming.select(*keys).distinct(), keys, "left_semi")
-    previous = affected.selectExpr(*keys, "struct(*) AS previous", f"{rank} AS _previous_rank")
+    previous = stored.selectExpr(*keys, "struct(*) AS previous", f"{rank} AS _previous_rank")
     contenders = join_on(keep_latest(incoming, keys, order), previous, keys, "left")
     return contenders.where(f"previous IS NULL OR {rank} > _previous_rank").drop("_previous_rank")

@@ -7,7 +7,7 @@ from pyspark.sql import functions as F
 
 from stayledger.functions.dates import LAST_YEAR, month_of
 from stayledger.functions.sql import named
-from stayledger.operators.sizing import fits_broadcast
+from stayledger.operators.sizing import fits_broadcast, has_few_numbers
 from stayledger.sinks.scratch import stage
 
 # A key is cut into pieces of at most half a mean partition, but never finer than this many rows.
@@ -59,6 +59,15 @@ def join_skewed(
     return join_on(dealt, copied, [*keys, "_salt"], how).drop("_salt")
 
 
+def join_saved(
+    rows: DataFrame, saved: DataFrame, keys: Sequence[str], how: str = "inner", *, spread_by: str
+) -> DataFrame:
+    """:func:`join_skewed` to a saved table of numbers, which is broadcast instead if a count shows that it is small."""
+    if has_few_numbers(saved):
+        return join_on(rows, F.broadcast(saved), keys, how)
+    return join_skewed(rows, saved, keys, how, spread_by=spread_by)
+
+
 def _hot_keys(counts: DataFrame, keys: Sequence[str]) -> DataFrame:
     """The keys that need several pieces, with their number as ``_ways``. They are fewer than twice the partitions."""
     pieces = _PIECES_PER_PARTITION * int(counts.sparkSession.conf.get("spark.sql.shuffle.partitions"))
@@ -100,16 +109,17 @@ def lookup(
     *,
     spread_by: str | None = None,
     source: DataFrame | None = None,
+    counts: DataFrame | None = None,
 ) -> DataFrame:
     """Follow a foreign key into ``table``. A null key refers to nothing.
 
     Rows that were not aggregated first name a ``spread_by`` for :func:`join_skewed`. Their busiest keys are
-    sought in ``source``, an earlier and cheaper stage of them, if one is given; the result is the same.
+    sought in ``source``, an earlier and cheaper stage of them, or taken from ``counts``; the result is the same.
     """
     referable = table.where(f"{key} IS NOT NULL")
     if spread_by is None:
         return join_on(rows, referable, [key], how)
-    counts = None if source is None else count_keys(source, [key])
+    counts = counts if source is None else count_keys(source, [key])
     return join_skewed(rows, referable, [key], how, spread_by=spread_by, counts=counts)
 
 

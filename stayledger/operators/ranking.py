@@ -4,9 +4,10 @@ from collections.abc import Sequence
 
 from pyspark.sql import DataFrame
 
-from stayledger.functions.sql import derive, named
+from stayledger.functions.sql import derive, identifier, named
 from stayledger.operators.groups import MAX_TASK_ROWS, by_group_size
-from stayledger.operators.joins import join_on
+from stayledger.operators.joins import join_on, join_skewed
+from stayledger.sinks.scratch import stage
 
 # Values within a thousandth of each other share a band. All doubles fit into 1.5 million bands.
 _BANDS_PER_LOG_UNIT = 1000
@@ -26,7 +27,9 @@ def rank_within(
 
     def by_bands(some: DataFrame) -> DataFrame:
         counts = _counts_by_bands(some, keys, value, "1", "DESC NULLS LAST")
-        return join_on(some, counts.selectExpr(*keys, value, f"_through - _at + 1 AS {name}"), [*keys, value])
+        ties = stage(counts.selectExpr(*keys, value, "_at AS num_copies", f"_through - _at + 1 AS {name}"))
+        whole_row = ", ".join(map(identifier, some.columns))
+        return join_skewed(some, ties.drop("num_copies"), [*keys, value], spread_by=whole_row, counts=ties)
 
     return by_group_size(rows, keys, small=by_window, large=by_bands, max_task_rows=max_task_rows)
 

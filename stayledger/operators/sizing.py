@@ -1,9 +1,12 @@
-"""Decisions that depend on how large a frame is. They use Spark's estimate, so they run no job."""
+"""Decisions that depend on how large a frame is. They change plans, never results."""
 
 from pyspark.sql import DataFrame
 
 from stayledger.session import count_cores
 
+# Rows of two numbers each; some tens of megabytes as a hash table.
+MAX_BROADCAST_ROWS = 1 << 21
+
 # Spark does not split a file below 4 MiB, though parsing far less compressed text already pays for a task.
 _SMALLEST_SPLIT = 4 << 20
 _BYTES_WORTH_A_TASK = 256 << 10
@@ -14,15 +17,16 @@ def fits_broadcast(frame: DataFrame) -> bool:
     return _estimated_bytes(frame) <= frame.sparkSession._jconf.autoBroadcastJoinThreshold()
 
 
-def useful_tasks(frame: DataFrame) -> int:
-    """How many cores an input can keep busy."""
-    return max(1, min(count_cores(frame.sparkSession), _estimated_bytes(frame) // _BYTES_WORTH_A_TASK))
+def has_few_numbers(saved: DataFrame) -> bool:
+    """Whether a saved table of numbers or short digests is small enough to be broadcast. This counts its rows."""
+    return saved.count() * len(saved.columns) <= 2 * MAX_BROADCAST_ROWS
 
 
 def spread(frame: DataFrame, unique_key: str) -> DataFrame:
     """Deal out an input that Spark would read in too few splits to occupy the cores. Large ones are not shuffled."""
-    tasks = useful_tasks(frame)
-    splits = _estimated_bytes(frame) // _SMALLEST_SPLIT + 1
+    size = _estimated_bytes(frame)
+    tasks = min(count_cores(frame.sparkSession), size // _BYTES_WORTH_A_TASK)
+    splits = size // _SMALLEST_SPLIT + 1
     return frame.repartition(tasks, unique_key) if tasks >= 2 * splits else frame
 
 

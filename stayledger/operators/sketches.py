@@ -6,11 +6,14 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from stayledger.functions.sql import derive, named, unpivot
-from stayledger.session import count_cores
 
 # 2**14 registers give a standard error of 0.8%.
 _REGISTER_BITS = 14
 
+# Bounds the size of a frequent-items sketch, and of the list of candidates that is broadcast.
+MAX_ONE_IN = 100_000
+_MERGE_GROUPS = 1024
+
 
 def distinct_estimates(rows: DataFrame, key: str, **values: str) -> DataFrame:
     """``num_rows`` and a HyperLogLog estimate of each value's distinct count, per key and (key null) overall.
@@ -29,13 +32,19 @@ def distinct_estimates(rows: DataFrame, key: str, **values: str) -> DataFrame:
 def frequent_values(rows: DataFrame, columns: Sequence[str], one_in: int) -> DataFrame:
     """Each text column's values on at least one in ``one_in`` rows, with their ``num_rows`` and the ``total_rows``.
 
-    A Misra-Gries pass finds the hashes of at most ``2 * one_in`` candidates per column and misses no frequent
+    A frequent-items sketch finds the hashes of at most ``2 * one_in`` candidates per column and misses no frequent
     value. A second pass counts only those, exactly, so the many rare values never reach a shuffle.
     """
-    hashes = rows.selectExpr(*(f"xxhash64({name}) AS {name}" for name in columns))
-    # One task merges the summaries of all others, so their number is held to a few per core.
-    summary = hashes.coalesce(max(4 * count_cores(rows.sparkSession), 256)).freqItems(list(columns), 0.5 / one_in)
-    found = unpivot(summary, [], {name: f"{name}_freqItems" for name in columns})
+    if not 1 <= one_in <= MAX_ONE_IN:
+        raise ValueError(f"one_in must be from 1 to {MAX_ONE_IN:,}; for rarer values, count them all with a groupBy")
+    # The sketch's counts are then off by less than half of what makes a value frequent.
+    tracked = 8 * one_in
+    # The scan keeps its full width. Its tasks' sketches are merged in groups, and those of the groups in one task.
+    by_group = rows.selectExpr("*", f"spark_partition_id() % {_MERGE_GROUPS} AS _group").groupBy("_group")
+    sketches = {name: f"approx_top_k_accumulate(xxhash64({name}), {tracked})" for name in columns}
+    unions = {name: f"approx_top_k_combine({name}, {tracked})" for name in columns}
+    merged = by_group.agg(*named(**sketches)).groupBy(F.lit(True)).agg(*named(**unions))
+    found = unpivot(merged, [], {name: f"approx_top_k_estimate({name}, {2 * one_in}).item" for name in columns})
     candidates = found.selectExpr("column_name", "explode(value) AS fingerprint", "true AS candidate")
 
     cells = derive(unpivot(rows, [], {name: name for name in columns}), fingerprint="xxhash64(value)")

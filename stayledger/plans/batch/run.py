@@ -1,71 +1,68 @@
 """The whole batch run: raw inputs in; modelled bookings, quarantine and quality summary out, as CSV."""
 
 import logging
-from collections.abc import Sequence
+from collections.abc import Mapping, Sequence
 
 from pyspark.sql import DataFrame, SparkSession
 
+from stayledger.bookings.cleaning import cleaned_extras
 from stayledger.bookings.flow import BookingFlow
-from stayledger.bookings.outputs import quarantined_rows, summary_rows
+from stayledger.bookings.outputs import RELABELLED, quarantined_rows, run_log_lines, run_totals, summary_lines
 from stayledger.bookings.published import PublishedRun
-from stayledger.bookings.schema import OPTIONAL_BOOKING_COLUMNS
+from stayledger.bookings.schema import IS_MALFORMED, REQUIRED_COLUMNS
 from stayledger.bookings.validation import DEFAULT_LIMITS, Limits
-from stayledger.functions.sql import derive
+from stayledger.functions.sql import derive, identifier, literal
 from stayledger.session import concurrently
 from stayledger.sinks.csv import write_csv
 from stayledger.sinks.scratch import checkpoint, stage
 from stayledger.sources.csv_extracts import extract_records, find_csv_extracts, skipped_extracts
 from stayledger.sources.files import read_raw_inputs
-from stayledger.sources.tables import ParquetTables
+from stayledger.sources.tables import ParquetTables, UnusableInputError
 from stayledger.sources.workbooks import decode_workbooks, find_workbooks, intake_report, sheet_table
 
 log = logging.getLogger(__name__)
 
+# Pooled workbooks with more different extra headers than this get one JSON column for all of them.
+MAX_EXTRA_COLUMNS = 500
 
-def publish_run(flow: BookingFlow, to: PublishedRun, carry: Sequence[str] = ()) -> DataFrame:
+
+def publish_run(
+    flow: BookingFlow, to: PublishedRun, carry: Sequence[str] = (), extras: Mapping[str, str] | None = None
+) -> DataFrame:
     """Write the outputs of a flow and return its modelled rows, with the ``carry`` columns in front.
 
     Bookings are judged once, into shared storage, so the outputs agree even if executors are lost, and a
-    faulty input fails the run before it touches earlier output. The summary is written last.
+    faulty input fails the run before it touches earlier output. The summary is written last. ``extras`` maps
+    SQL over the judged rows to the header under which the quarantine shows it.
     """
-    judged = checkpoint(flow.judged)
-    modelled = flow.modelled_from(judged, carry)
-    concurrently(
+    modelled = flow.modelled_from_saved(carry)
+    _, _, totals = concurrently(
         to.spark,
         lambda: to.write_tables(modelled, flow),
-        lambda: write_csv(_with_flat_position(quarantined_rows(judged.drop(*carry))), to.quarantine),
+        lambda: write_csv(_flat_quarantine(flow.saved.drop(*carry), extras or {}), to.quarantine),
+        lambda: _publish_log(flow, to),
     )
-    _publish_summary(judged, to)
+    _publish_summary(totals, to)
     return modelled
 
 
-def publish_workbook_run(
-    uploads: DataFrame,
-    to: PublishedRun,
-    limits: Limits = DEFAULT_LIMITS,
-    lenient_dates: bool = False,
-    further_columns: Sequence[str] = OPTIONAL_BOOKING_COLUMNS,
-) -> DataFrame:
-    """Pool the loadable workbooks of each kind, run the batch on them, and list the files that were refused.
+def publish_workbook_run(sheets: DataFrame, to: PublishedRun, limits: Limits, lenient_dates: bool) -> DataFrame:
+    """Pool the loadable decoded workbooks of each kind, run the batch on them, and list the files that were refused.
 
-    The quarantine keeps the ``further_columns`` of those booking workbooks that have them.
+    The quarantine keeps every extra column of the booking workbooks.
     """
-    sheets = stage(decode_workbooks(uploads, optional=further_columns))
-
-    def pooled(kind: str, optional: Sequence[str] = ()) -> DataFrame:
-        return derive(sheet_table(sheets, kind, optional), row_id="struct(workbook_id, sheet_row)")
-
     tables = {
-        "raw_bookings": pooled("bookings", further_columns),
-        "raw_properties": pooled("properties"),
-        "raw_fx_rates": pooled("fx_rates"),
+        f"raw_{kind}": derive(sheet_table(sheets, kind, ["extras"]), row_id="struct(workbook_id, sheet_row)")
+        for kind in REQUIRED_COLUMNS
     }
-    _, modelled = concurrently(
+    flow = BookingFlow(tables, limits, lenient_dates)
+    _, _, extras = concurrently(
         to.spark,
         lambda: write_csv(intake_report(sheets).where("status != 'ok'"), to.refused_files),
-        lambda: publish_run(BookingFlow(tables, limits, lenient_dates), to, carry=("workbook_id", "sheet_row")),
+        lambda: flow.saved,
+        lambda: _extra_columns(sheets),
     )
-    return modelled
+    return publish_run(flow, to, ("workbook_id", "sheet_row"), extras)
 
 
 def booking_batch_run(
@@ -90,8 +87,8 @@ def workbook_batch_run(
     lenient_dates: bool = False,
 ) -> DataFrame:
     """Run the whole batch on the table of uploaded workbooks; each modelled row names its workbook and sheet row."""
-    uploads = ParquetTables(spark, data_dir)["raw_workbooks"]
-    return publish_workbook_run(uploads, PublishedRun.under(spark, out_dir, quarantine_dir), limits, lenient_dates)
+    sheets = stage(decode_workbooks(ParquetTables(spark, data_dir)["raw_workbooks"], extras=True))
+    return publish_workbook_run(sheets, PublishedRun.under(spark, out_dir, quarantine_dir), limits, lenient_dates)
 
 
 def xlsx_folder_run(
@@ -102,9 +99,19 @@ def xlsx_folder_run(
     limits: Limits = DEFAULT_LIMITS,
     lenient_dates: bool = False,
 ) -> DataFrame:
-    """Run the whole batch on every bookings.xlsx, properties.xlsx and fx_rates.xlsx in or below a folder."""
-    uploads = find_workbooks(spark, xlsx_dir)
-    return publish_workbook_run(uploads, PublishedRun.under(spark, out_dir, quarantine_dir), limits, lenient_dates)
+    """Run the whole batch on every bookings.xlsx, properties.xlsx and fx_rates.xlsx in or below a folder.
+
+    If one of the three kinds has no loadable workbook, the run fails and earlier output stays as it is.
+    """
+    sheets = stage(decode_workbooks(find_workbooks(spark, xlsx_dir), extras=True))
+    files = intake_report(sheets)
+    loadable = {kind for (kind,) in files.where("status = 'ok'").select("kind").distinct().collect()}
+    for kind in REQUIRED_COLUMNS:
+        if kind not in loadable:
+            refused = files.where(f"kind = {literal(kind)}").first()
+            cause = f" ({refused.path}: {refused.error or f'lacks {refused.missing_columns}'})" if refused else ""
+            raise UnusableInputError(f"{xlsx_dir} holds no usable {kind}.xlsx{cause}")
+    return publish_workbook_run(sheets, PublishedRun.under(spark, out_dir, quarantine_dir), limits, lenient_dates)
 
 
 def csv_batch_run(
@@ -118,11 +125,12 @@ def csv_batch_run(
 ) -> DataFrame:
     """Run the whole batch on uploaded CSV extracts, from their table or from ``csv_dir``, with the usual properties.
 
-    A malformed record has no values, so it ends up in the quarantine, where its file and number locate it.
+    A malformed record is quarantined under a reason of its own, and its file and number locate it.
     """
     tables = ParquetTables(spark, data_dir)
     uploads = find_csv_extracts(spark, csv_dir) if csv_dir else tables["raw_csv_files"]
-    tables["raw_bookings"] = derive(stage(extract_records(uploads)), row_id="struct(csv_id, record_no)")
+    records = stage(extract_records(uploads)).withColumnRenamed("malformed", IS_MALFORMED)
+    tables["raw_bookings"] = derive(records, row_id="struct(csv_id, record_no)")
     to = PublishedRun.under(spark, out_dir, quarantine_dir)
     modelled = publish_run(BookingFlow(tables, limits, lenient_dates), to, carry=("csv_id", "record_no"))
     write_csv(skipped_extracts(uploads), to.refused_files)
@@ -133,7 +141,7 @@ def quarantine_export(
     spark: SparkSession, data_dir: str, out_dir: str | None = None, limits: Limits = DEFAULT_LIMITS
 ) -> DataFrame:
     """Publish only the rejected bookings, each with its cleaned values and its one reason."""
-    quarantine = checkpoint(quarantined_rows(BookingFlow.open(spark, data_dir, limits).judged))
+    quarantine = stage(quarantined_rows(BookingFlow.open(spark, data_dir, limits).judged))
     write_csv(quarantine, PublishedRun.under(spark, out_dir).quarantine)
     return quarantine
 
@@ -142,19 +150,52 @@ def quality_summary(
     spark: SparkSession, data_dir: str, out_dir: str | None = None, limits: Limits = DEFAULT_LIMITS
 ) -> DataFrame:
     """Publish only the summary: rows ingested, kept and quarantined, and the count of each reason."""
-    return _publish_summary(BookingFlow.open(spark, data_dir, limits).judged, PublishedRun.under(spark, out_dir))
+    totals = checkpoint(run_totals(BookingFlow.open(spark, data_dir, limits).judged))
+    return _publish_summary(totals, PublishedRun.under(spark, out_dir))
+
+
+def _publish_log(flow: BookingFlow, to: PublishedRun) -> DataFrame:
+    """Write the limits, stage counts and hits per rule of the run itself, and return its totals."""
+    counted = [*flow.rules, RELABELLED]
+    inputs = {"property_rows": flow.properties, "rate_rows": flow.fx_rates}
+    sizes = {name: table.selectExpr("count(*)").scalar() for name, table in inputs.items()}
+    totals = checkpoint(run_totals(flow.saved, counted).withColumns(sizes))
+    lines = totals.selectExpr(f"inline({run_log_lines(counted, flow.limits)})")
+    write_csv(lines, to.run_log)
+    if log.isEnabledFor(logging.INFO):
+        log.info("Run log: %s", {line.name: line.value for line in lines.collect()})
+    return totals
 
 
-def _publish_summary(judged: DataFrame, to: PublishedRun) -> DataFrame:
-    summary = checkpoint(summary_rows(judged))
+def _publish_summary(totals: DataFrame, to: PublishedRun) -> DataFrame:
+    summary = totals.selectExpr(f"inline({summary_lines()})")
     write_csv(summary, to.summary)
-    if log.isEnabledFor(logging.INFO):
-        log.info("Quality summary: %s", {line["issue"]: line["count"] for line in summary.collect()})
     return summary
 
 
-def _with_flat_position(rows: DataFrame) -> DataFrame:
-    """CSV holds no structs, so a ``row_id`` made of file and position becomes one column per part."""
+def _extra_columns(sheets: DataFrame) -> dict[str, str]:
+    """The SQL and header of each extra column that any loadable booking workbook has. A header may repeat."""
+    headers = sheets.where("kind = 'bookings' AND status = 'ok' AND sheet_row = 1").selectExpr("extras.name AS names")
+    numbered = "transform(names, (name, at) -> struct(name, at - size(array_remove(slice(names, 1, at), name))))"
+    found = headers.distinct().selectExpr(f"inline({numbered})").distinct().take(MAX_EXTRA_COLUMNS + 1)
+    if len(found) > MAX_EXTRA_COLUMNS:
+        return {f"to_json({cleaned_extras()})": "extra_cells"}
+    return {
+        f"get({cleaned_extras(f'filter(extras, cell -> cell.name = {literal(name)})')}, {repeat}).value": name
+        for name, repeat in sorted(found)
+    }
+
+
+def _flat_quarantine(judged: DataFrame, extras: Mapping[str, str]) -> DataFrame:
+    """The quarantine as CSV can hold it: a column per part of ``row_id``, and a suffix on any header that repeats."""
+    headers = {f"_extra_{number}": name for number, name in enumerate(extras.values())}
+    rows = quarantined_rows(derive(judged, **dict(zip(headers, extras))))
     if dict(rows.dtypes)["row_id"].startswith("struct"):
-        return rows.select("row_id.*", "*").drop("row_id")
-    return rows
+        rows = rows.selectExpr("row_id.*", *map(identifier, rows.columns[1:]))
+    names, taken = [], {rows.columns[-1]}
+    for name in (headers.get(column, column) for column in rows.columns[:-1]):
+        while name.lower() in taken:
+            name += "_"
+        names.append(name)
+        taken.add(name.lower())
+    return rows.toDF(*names, rows.columns[-1])

@@ -19,12 +19,13 @@ _WHOLE_NUMBER = literal(r"^[+-]?\d{1,18}\z")
 
 def workbook_intake_check(spark: SparkSession, data_dir: str) -> DataFrame:
     """Whether each uploaded workbook is of a known kind, can be read and has the columns its kind requires."""
-    return intake_report(decode_workbooks(ParquetTables(spark, data_dir)["raw_workbooks"], headers_only=True))
+    headers = decode_workbooks(ParquetTables(spark, data_dir)["raw_workbooks"], headers_only=True)
+    return intake_report(headers).drop("error")
 
 
 def workbook_ingest(spark: SparkSession, data_dir: str) -> DataFrame:
     """The rows of all loadable booking workbooks as text, each with its workbook and sheet row."""
-    sheets = decode_workbooks(ParquetTables(spark, data_dir)["raw_workbooks"], kind="bookings", optional=())
+    sheets = decode_workbooks(ParquetTables(spark, data_dir)["raw_workbooks"], kind="bookings")
     return sheet_table(sheets, "bookings")
 
 

@@ -1,70 +1,99 @@
 """Forecasting each country's monthly revenue from the two years before."""
 
+from itertools import product
+
 from pyspark.sql import DataFrame, SparkSession
 
 from stayledger.bookings.flow import BookingFlow
 from stayledger.bookings.totals import totals
 from stayledger.functions.numbers import finite
 from stayledger.functions.sql import derive, named
+from stayledger.operators.joins import join_on
 from stayledger.plans.reports.revenue import REPORT_YEAR
 from stayledger.sinks.scratch import checkpoint
 
 MIN_TRAINING_MONTHS = 12
 
-# A country's own growth and seasons get half the say once it has this many training rows.
-_PRIOR_ROWS = 1000
+# The settings among which a backtest chooses. A booking's volume is its revenue to a power: 0 counts bookings, and
+# 1 takes revenue as it is. A country's own growth and seasons get half the say once it has the prior's rows.
+POWERS = (0.0, 0.5, 1.0)
+PRIOR_ROWS = (100, 1_000, 10_000)
+
 # Volume is not expected to more than halve or double from one year to the next.
 _GROWTH_BOUNDS = (0.5, 2.0)
-
-# The volume of the two training years, and that of each calendar month in both together.
-_VOLUMES = {
-    "older": "sum(if(age = 2, volume, 0))",
-    "prior": "sum(if(age = 1, volume, 0))",
-    "seasons": "array(" + ", ".join(f"sum(if(age > 0 AND month = {n}, volume, 0))" for n in range(1, 13)) + ")",
-}
+_BACKTEST_MONTHS = 6
+_SETTING = ("power_no", "prior_rows")
 
 
 def forecast_monthly_revenue(spark: SparkSession, data_dir: str, year: int = REPORT_YEAR) -> DataFrame:
     """Each country's forecast for the months of ``year``, beside the actual revenue and that of the year before.
 
     Volume is carried forward at its rate of growth, split by each month's share of a year, and priced at the
-    median month's revenue per unit. A booking's volume is the square root of its revenue: a few very dear stays
-    then cannot pass for a trend or a season, at the cost of following a pure price rise only partly. Two years
-    say little about a small country, so its growth and shares are drawn towards those of the whole portfolio.
+    median month's revenue per unit. Two years say little about a small country, so its growth and shares are drawn
+    towards those of the whole portfolio. How far, and what counts as volume, is decided within the two training
+    years: by the error of forecasting their last six months from their first eighteen.
     """
     three_years = BookingFlow.open(spark, data_dir).where(f"year(check_in) BETWEEN {year - 2} AND {year}")
-    history = totals(three_years, "country", "check_in_month", volume="sum(sqrt(abs(revenue_zar)))")
-    usable = history.where("country IS NOT NULL AND priced_rows > 0")
-    months = checkpoint(derive(usable, age=f"{year} - year(check_in_month)", month="month(check_in_month)"))
-
-    portfolio = months.agg(*named(**_VOLUMES)).selectExpr("struct(*)").scalar()
-    countries = months.groupBy("country").agg(*named(
-        **_VOLUMES,
-        unit_price="median(try_divide(total_revenue_zar, volume)) FILTER (WHERE age > 0)",
-        own_say=f"1 - {_PRIOR_ROWS} / (sum(if(age > 0, priced_rows, 0)) + {_PRIOR_ROWS})",
-        training_months="count_if(age > 0)",
-        revenue_by_month="map_from_entries(collect_list(struct(check_in_month, total_revenue_zar)))",
+    volumes = {f"volume_{number}": f"sum(pow(abs(revenue_zar), {power}))" for number, power in enumerate(POWERS)}
+    history = totals(three_years, "country", "check_in_month", **volumes)
+    months = checkpoint(history.where("country IS NOT NULL AND priced_rows > 0").selectExpr(
+        "country",
+        "priced_rows",
+        "total_revenue_zar",
+        f"12 * (year(check_in_month) - {year - 2}) + month(check_in_month) AS month_no",
+        f"posexplode(array({', '.join(volumes)})) AS (power_no, volume)",
+    ))
+
+    backtest = _forecasts(months.where("month_no <= 24"), known_months=24 - _BACKTEST_MONTHS)
+    errors = backtest.groupBy(*_SETTING).agg(*named(error="sum(rint(abs(forecast_zar - actual_zar)))"))
+    best = errors.orderBy("error", *_SETTING).select(*_SETTING).limit(1)
+    chosen = join_on(_forecasts(months, known_months=24), best, _SETTING, "left_semi")
+    return chosen.where(f"training_months >= {MIN_TRAINING_MONTHS}").selectExpr(
+        "country", f"make_date({year}, month, 1) AS check_in_month", "actual_zar", "prior_year_zar", "forecast_zar"
+    )
+
+
+def _forecasts(months: DataFrame, known_months: int) -> DataFrame:
+    """For every setting and country, the months that follow the first ``known_months``, up to a December."""
+    years, known = known_months // 12, f"month_no <= {known_months}"
+    in_season = (f"month_no <= {12 * years} AND (month_no - 1) % 12 = {place}" for place in range(12))
+    volumes = {
+        # The known months that have a known month a year later, and those later ones.
+        "older": f"sum(if(month_no <= {known_months - 12}, volume, 0))",
+        "newer": f"sum(if(month_no > 12 AND {known}, volume, 0))",
+        "whole_years": f"sum(if(month_no <= {12 * years}, volume, 0))",
+        "seasons": f"array({', '.join(f'sum(if({condition}, volume, 0))' for condition in in_season)})",
+    }
+    portfolio = months.groupBy("power_no").agg(*named(**volumes)).selectExpr("power_no", "struct(*) AS portfolio")
+    by_power = portfolio.selectExpr("map_from_entries(collect_list(struct(power_no, portfolio)))").scalar()
+    countries = months.groupBy("country", "power_no").agg(*named(
+        **volumes,
+        unit_price=f"median(try_divide(total_revenue_zar, volume)) FILTER (WHERE {known})",
+        training_rows=f"sum(if({known}, priced_rows, 0))",
+        training_months=f"count_if({known})",
+        revenue="map_from_entries(collect_list(struct(month_no, total_revenue_zar)))",
     ))
-    known = countries.where(f"training_months >= {MIN_TRAINING_MONTHS}").withColumn("portfolio", portfolio)
+    cases = ", ".join(map(str, product(PRIOR_ROWS, range(known_months % 12 + 1, 13))))
+    ahead = countries.withColumn("by_power", by_power).selectExpr("*", f"inline(array({cases})) AS (prior_rows, month)")
+    weighed = derive(ahead, portfolio="by_power[power_no]", own_say="training_rows / (training_rows + prior_rows)")
     trends = derive(
-        known.selectExpr("*", "explode(sequence(1, 12)) AS month"),
+        weighed,
         growth=f"own_say * {_growth('')} + (1 - own_say) * {_growth('portfolio.')}",
         share=f"own_say * {_share('')} + (1 - own_say) * {_share('portfolio.')}",
     )
-    forecasts = derive(trends, forecast="(older + prior) / (1 + growth) * growth * growth * share * unit_price")
-    return forecasts.selectExpr(
-        "country",
-        f"make_date({year}, month, 1) AS check_in_month",
-        f"coalesce(revenue_by_month[make_date({year}, month, 1)], 0) AS actual_zar",
-        f"coalesce(revenue_by_month[make_date({year - 1}, month, 1)], 0) AS prior_year_zar",
-        f"greatest({finite('forecast')}, 0) AS forecast_zar",
-    )
+    first_year = f"whole_years / ({' + '.join(f'pow(growth, {age})' for age in range(years))})"
+    forecasts = derive(trends, forecast=f"{first_year} * pow(growth, {years}) * share * unit_price")
+    return forecasts.select("country", "month", "training_months", *_SETTING, *named(
+        actual_zar=f"coalesce(revenue[{12 * years} + month], 0)",
+        prior_year_zar=f"coalesce(revenue[{12 * years - 12} + month], 0)",
+        forecast_zar=f"greatest({finite('forecast')}, 0)",
+    ))
 
 
 def _growth(prefix: str) -> str:
     low, high = _GROWTH_BOUNDS
-    return f"least(greatest(coalesce(try_divide({prefix}prior, {prefix}older), 1), {low}), {high})"
+    return f"least(greatest(coalesce(try_divide({prefix}newer, {prefix}older), 1), {low}), {high})"
 
 
 def _share(prefix: str) -> str:
-    return f"try_divide({prefix}seasons[month - 1], {prefix}older + {prefix}prior)"
+    return f"try_divide({prefix}seasons[month - 1], {prefix}whole_years)"

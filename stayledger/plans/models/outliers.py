@@ -11,15 +11,18 @@ from stayledger.operators.joins import with_group_values
 from stayledger.plans.models.features import LEAD_DAYS
 from stayledger.sinks.scratch import checkpoint, stage
 
-# Of four normally distributed traits, one booking in ten thousand lies further out than this.
-ANOMALY_DISTANCE = 4.85
+# Of five normally distributed traits, one booking in ten thousand lies further out than this.
+ANOMALY_DISTANCE = 5.07
 
 # A property's own bookings get half the say in what is usual there once it has this many.
 _PRIOR_ROWS = 2
 
+_LOG_PRICE = f"(ln(revenue) - ln(greatest({calendar_days('check_in', 'check_out')}, 1)))"
+
 # Log scales, signed where a value can be negative: a tenfold error weighs the same at any level.
 _TRAITS = {
-    "price": f"ln(revenue) - ln(greatest({calendar_days('check_in', 'check_out')}, 1))",
+    "price": _LOG_PRICE,
+    "rate_gap": f"ln(room_rate) - {_LOG_PRICE}",
     "nights": "asinh(num_nights)",
     "guests": "signum(num_guests) * log1p(abs(num_guests))",
     "lead_time": "asinh(lead_days)",
@@ -46,6 +49,7 @@ def room_rate_outlier_clipping(
 def booking_anomaly_scores(spark: SparkSession, data_dir: str) -> DataFrame:
     """How unusual each kept booking's nightly price, length, party size and lead time are together, for its property.
 
+    The gap between the stated room rate and the price paid counts too, which exposes a misplaced digit in either.
     ``anomaly_score`` is the Mahalanobis distance from what is usual at the property, so an odd combination of
     ordinary values scores high too. ``main_factor`` names the trait that is furthest off on its own.
     """

@@ -6,11 +6,12 @@ from pyspark.sql import functions as F
 from stayledger.bookings.cleaning import CURRENCIES
 from stayledger.bookings.flow import BookingFlow
 from stayledger.bookings.published import PublishedRun
+from stayledger.bookings.schema import RULE_COLUMNS
 from stayledger.bookings.validation import DEFAULT_LIMITS, Limits, with_listings
 from stayledger.functions.sql import literals
 from stayledger.operators.checks import Check, run_checks
 from stayledger.plans.batch.run import booking_batch_run
-from stayledger.sinks.scratch import scratch_folder
+from stayledger.sinks.scratch import scratch_folder, stage
 from stayledger.sinks.store import Store
 
 
@@ -30,7 +31,12 @@ def audit_checks(limits: Limits = DEFAULT_LIMITS) -> list[Check]:
 
 def audit(bookings: DataFrame, properties: DataFrame, limits: Limits = DEFAULT_LIMITS) -> DataFrame:
     """The count of each check over any table with the typed booking columns, largest first."""
-    counts = run_checks(with_listings(bookings, properties), audit_checks(limits))
+    return audit_listed(with_listings(bookings, properties), limits)
+
+
+def audit_listed(bookings: DataFrame, limits: Limits) -> DataFrame:
+    """:func:`audit` for bookings that already have their ``num_listings``."""
+    counts = run_checks(bookings, audit_checks(limits))
     return counts.selectExpr("check_name", "failures AS issue_count").orderBy(F.desc("issue_count"), "check_name")
 
 
@@ -40,19 +46,27 @@ def quality_audit_all_rows(spark: SparkSession, data_dir: str, limits: Limits =
     return audit(flow.cleaned, flow.properties, limits)
 
 
-def audit_published_files(spark: SparkSession, out_dir: str, quarantine_dir: str | None = None) -> DataFrame:
+def audit_published_files(
+    spark: SparkSession, out_dir: str, quarantine_dir: str | None = None, limits: Limits = DEFAULT_LIMITS
+) -> DataFrame:
     """The seven checks over a published run's clean and quarantine files together, without any raw input."""
     files = PublishedRun.under(spark, out_dir, quarantine_dir)
     tables = files.open_tables()
     every_row = tables["bookings"].unionByName(files.read_quarantine(), allowMissingColumns=True)
-    return audit(every_row, tables["properties"])
+    return audit(stage(every_row.select("booking_id", *RULE_COLUMNS)), tables["properties"], limits)
+
 
+def audit_published_run(
+    spark: SparkSession, data_dir: str, out_dir: str | None = None, limits: Limits = DEFAULT_LIMITS
+) -> DataFrame:
+    """Run the batch, then audit the files that its consumers actually receive.
 
-def audit_published_run(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
-    """Run the batch, then audit the files that its consumers actually receive."""
+    A property that is listed twice publishes its bookings twice, so this can find more duplicate ids than an audit
+    of the raw rows does.
+    """
     out_dir = out_dir or scratch_folder(spark, "batch")
-    booking_batch_run(spark, data_dir, out_dir)
-    return audit_published_files(spark, out_dir)
+    booking_batch_run(spark, data_dir, out_dir, limits=limits)
+    return audit_published_files(spark, out_dir, limits=limits)
 
 
 def audit_alerts_per_load(spark: SparkSession, data_dir: str, store_dir: str | None = None) -> DataFrame:

@@ -7,12 +7,11 @@ from pyspark.sql import DataFrame, SparkSession
 from stayledger.bookings.cleaning import CHANNELS, CURRENCIES, UNKNOWN_CHANNEL
 from stayledger.bookings.flow import BookingFlow
 from stayledger.bookings.outputs import STAGE_COUNTS
-from stayledger.bookings.validation import with_listings
 from stayledger.functions.sql import derive, literal, named
 from stayledger.operators.checks import accepted_values, not_null, relationships, run_checks, unique
 from stayledger.plans.reports.revenue import publish_reports
 from stayledger.session import concurrently
-from stayledger.sinks.scratch import checkpoint, scratch_folder, stage
+from stayledger.sinks.scratch import checkpoint, scratch_folder
 
 log = logging.getLogger(__name__)
 
@@ -45,10 +44,11 @@ def require_passed(results: DataFrame, passed: str = "passed") -> None:
 def schema_tests_gate(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
     """Run the schema tests before and after modelling, and publish the reports only if the modelled table passes."""
     flow = BookingFlow.open(spark, data_dir)
-    cleaned, modelled = flow.cleaned, flow.modelled
+    # Both are read from one saved table, so the reports are made from the very rows that were tested.
+    cleaned, modelled = flow.saved, flow.modelled_from_saved(carry=["num_listings"])
 
     def test(dataset: str, rows: DataFrame) -> DataFrame:
-        counts = run_checks(with_listings(rows, flow.properties), SCHEMA_TESTS)
+        counts = run_checks(rows, SCHEMA_TESTS)
         labels = f"{literal(dataset)} AS dataset", "check_name AS test_name", "column_name"
         return checkpoint(counts.selectExpr(*labels, "failures", "failures = 0 AS passed"))
 
@@ -57,7 +57,7 @@ def schema_tests_gate(spark: SparkSession, data_dir: str, out_dir: str | None =
     if blocked:
         log.warning("The modelled table failed its tests; the published reports were left as they are")
     else:
-        publish_reports(stage(modelled), f"{out_dir or scratch_folder(spark, 'gate')}/reports")
+        publish_reports(modelled, f"{out_dir or scratch_folder(spark, 'gate')}/reports")
     return derive(before.unionByName(after), reports_blocked=str(blocked))
 
 

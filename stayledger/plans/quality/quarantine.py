@@ -1,20 +1,19 @@
 """Watching the quarantine: alerts per extract, the daily review, and samples to read by hand."""
 
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql import functions as F
 
 from stayledger.bookings.flow import BookingFlow
 from stayledger.bookings.pricing import price
 from stayledger.bookings.schema import BOOKING_COLUMNS
 from stayledger.bookings.validation import booking_rules
-from stayledger.functions.money import sum_money
+from stayledger.functions.money import sum_cents
 from stayledger.functions.sql import derive, named
 from stayledger.operators.joins import lookup
 from stayledger.operators.ranking import leading_rows
 from stayledger.operators.rules import first_failure
+from stayledger.sinks.scratch import stage
 
 ALERT_PERCENT = 5
-MAX_SAMPLE_SIZE = 1000
 
 
 def rate_and_alert(percent: int = ALERT_PERCENT) -> list[str]:
@@ -40,16 +39,19 @@ def quarantine_rate_alerts(spark: SparkSession, data_dir: str, percent: int = AL
 def quarantine_daily_dashboard(spark: SparkSession, data_dir: str) -> DataFrame:
     """Rejected rows and the revenue they hold up, by landing day, source system and reason.
 
-    Kept rows are aggregated alongside as one more outcome, so the day's total needs no second pass.
+    Kept rows are counted alongside as one more outcome, so the day's total needs no second pass. Rows are added up
+    per extract first, and only those sums meet the register of extracts.
     """
     flow = BookingFlow.open(spark, data_dir)
-    attributed = lookup(flow.judged, flow.source_systems, "file_id", spread_by="row_id", source=flow.raw)
-    rows = derive(price(attributed, flow.fx_rates), landed_date="date(landed_at)")
+    details = named(landed_date="date(landed_at)", property_id="if(rejection_reason IS NULL, NULL, property_id)")
+    per_file = price(flow.judged, flow.fx_rates).groupBy("file_id", "rejection_reason", *details).agg(
+        *named(num_rows="count(*)", cents=sum_cents("if(revenue > 0, coalesce(revenue_zar, 0), 0)"))
+    )
     groups = ["landed_date", "source_system", "rejection_reason"]
-    outcomes = rows.groupBy(*groups).agg(*named(
-        rejected_rows="count(*)",
-        num_properties="count(DISTINCT if(rejection_reason IS NULL, NULL, property_id))",
-        revenue_held_zar=sum_money("if(revenue > 0, coalesce(revenue_zar, 0), 0)"),
+    outcomes = lookup(per_file, flow.source_systems, "file_id").groupBy(*groups).agg(*named(
+        rejected_rows="sum(num_rows)",
+        num_properties="count(DISTINCT property_id)",
+        revenue_held_zar="sum(cents) / 100",
     ))
     share = "rejected_rows / sum(rejected_rows) OVER (PARTITION BY landed_date, source_system) AS share_of_landed"
     shares = outcomes.selectExpr(*groups, "rejected_rows", "num_properties", share, "revenue_held_zar")
@@ -58,13 +60,11 @@ def quarantine_daily_dashboard(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def quarantine_review_sample(spark: SparkSession, data_dir: str, size: int = 25) -> DataFrame:
     """A reproducible sample of each reason's rejects, drawn by a hash of ``row_id``, with their text as it was sent."""
-    if size > MAX_SAMPLE_SIZE:
-        raise ValueError(f"A sample has at most {MAX_SAMPLE_SIZE} rows per reason; export the quarantine for more")
     flow = BookingFlow.open(spark, data_dir)
     rejects = flow.judged.where("rejection_reason IS NOT NULL")
     lots = rejects.selectExpr("row_id", "rejection_reason", "unhex(sha2(string(row_id), 256)) AS lot")
-    drawn = leading_rows(lots, ["rejection_reason"], "lot", size)
-    # Only the rows drawn, at most ``size`` for each of eleven reasons, fetch their text.
-    return flow.tables["raw_bookings"].join(F.broadcast(drawn), "row_id").selectExpr(
+    drawn = stage(leading_rows(lots, ["rejection_reason"], "lot", size).drop("lot"))
+    # Only the rows drawn fetch their text. Spark broadcasts them if their saved size allows it.
+    return flow.tables["raw_bookings"].join(drawn, "row_id").selectExpr(
         "row_id", "rejection_reason", "place AS sample_no", "group_rows AS reason_rows", *BOOKING_COLUMNS
     )

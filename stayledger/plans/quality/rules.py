@@ -3,22 +3,22 @@
 from pyspark.sql import DataFrame, SparkSession
 
 from stayledger.bookings.flow import BookingFlow
+from stayledger.bookings.outputs import RELABELLED
 from stayledger.bookings.validation import DEFAULT_LIMITS, Limits, booking_rules
 from stayledger.functions.sql import derive
-from stayledger.operators.rules import Rule, all_failures, first_failure
+from stayledger.operators.rules import all_failures, first_failure
 
 
 def rule_hit_counts(spark: SparkSession, data_dir: str, limits: Limits = DEFAULT_LIMITS) -> DataFrame:
     """The rows that each rule hits beside those it is the reason for; a last line counts relabelled channels."""
     rules = booking_rules(limits)
-    relabelled = Rule(len(rules) + 1, "winner IS NULL AND booking_channel IS NULL", "'Unknown booking_channel'")
     judged = derive(BookingFlow.open(spark, data_dir, limits).judged, winner=first_failure(rules))
     lines = ", ".join(
         f"""struct(
             {rule.number}L AS rule_no, {rule.reason} AS rule_text,
             count_if({rule.condition}) AS hits, count_if(winner = {rule.number}) AS wins
         )"""
-        for rule in [*rules, relabelled]
+        for rule in [*rules, RELABELLED]
     )
     return judged.selectExpr(f"array({lines}) AS lines").selectExpr("inline(lines)")
 

@@ -10,6 +10,13 @@ from stayledger.functions.money import HALF_A_CENT
 from stayledger.functions.sql import derive, first_case, literal, where_computed
 
 
+def _explains_revenue(start: str, end: str) -> str:
+    return f"(abs({calendar_days(start, end)} * room_rate - revenue) <= {HALF_A_CENT})"
+
+
+MISFITS_REVENUE = f"room_rate > 0 AND revenue > 0 AND NOT {_explains_revenue('check_in', 'check_out')}"
+
+
 def recover_unparsed_dates(spark: SparkSession, data_dir: str) -> DataFrame:
     """Every date cell that cleaning loses, with its meaning under a further unambiguous form if one fits."""
     lost = lost_cells(BookingFlow.open(spark, data_dir).raw, DATE_COLUMNS, keep=["row_id"])
@@ -21,25 +28,24 @@ def recover_unparsed_dates(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def day_month_swap_repair(spark: SparkSession, data_dir: str) -> DataFrame:
     """Stays whose revenue matches their room rate only if day and month are exchanged in one or both dates."""
-    misfit = f"room_rate > 0 AND revenue > 0 AND NOT {_explains_revenue('check_in', 'check_out')}"
-    misfits = BookingFlow.open(spark, data_dir).where(misfit).cleaned
-    candidates = derive(misfits, other_in=swap_day_and_month("check_in"), other_out=swap_day_and_month("check_out"))
-    repairs = derive(candidates, swapped=f"""CASE
-        WHEN {_explains_revenue('other_in', 'check_out')} THEN 'check_in'
-        WHEN {_explains_revenue('check_in', 'other_out')} THEN 'check_out'
-        WHEN {_explains_revenue('other_in', 'other_out')} THEN 'both'
-    END""")
-    repaired = where_computed(repairs, "swapped IS NOT NULL").selectExpr(
-        "row_id",
-        "booking_id",
-        "check_in",
-        "check_out",
-        "swapped",
-        "if(swapped = 'check_out', check_in, other_in) AS repaired_check_in",
-        "if(swapped = 'check_in', check_out, other_out) AS repaired_check_out",
+    misfits = BookingFlow.open(spark, data_dir).where(MISFITS_REVENUE).cleaned
+    repaired = where_computed(with_swap_repair(misfits), "swapped IS NOT NULL").select(
+        "row_id", "booking_id", "check_in", "check_out", "swapped", "repaired_check_in", "repaired_check_out"
     )
     return derive(repaired, repaired_nights=calendar_days("repaired_check_in", "repaired_check_out"))
 
 
-def _explains_revenue(start: str, end: str) -> str:
-    return f"(abs({calendar_days(start, end)} * room_rate - revenue) <= {HALF_A_CENT})"
+def with_swap_repair(bookings: DataFrame) -> DataFrame:
+    """Add which dates were ``swapped``, null if none was or that does not help, and both dates as repaired."""
+    candidates = derive(bookings, other_in=swap_day_and_month("check_in"), other_out=swap_day_and_month("check_out"))
+    diagnosed = derive(candidates, swapped=f"""CASE
+        WHEN ({MISFITS_REVENUE}) IS NOT TRUE THEN NULL
+        WHEN {_explains_revenue('other_in', 'check_out')} THEN 'check_in'
+        WHEN {_explains_revenue('check_in', 'other_out')} THEN 'check_out'
+        WHEN {_explains_revenue('other_in', 'other_out')} THEN 'both'
+    END""")
+    return derive(
+        diagnosed,
+        repaired_check_in="if(swapped IN ('check_in', 'both'), other_in, check_in)",
+        repaired_check_out="if(swapped IN ('check_out', 'both'), other_out, check_out)",
+    ).drop("other_in", "other_out")

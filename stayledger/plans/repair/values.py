@@ -11,6 +11,8 @@ from stayledger.functions.sql import derive, named, where_computed
 from stayledger.functions.text import significant_digits
 from stayledger.operators.joins import lookup, repeated_keys
 
+PROPERTY_DIGITS = f"nullif({significant_digits('property_id')}, '')"
+
 
 def orphan_property_ids(spark: SparkSession, data_dir: str) -> DataFrame:
     """The property ids that bookings use but the list lacks, each with the one listed id that has the same digits."""
@@ -21,10 +23,15 @@ def orphan_property_ids(spark: SparkSession, data_dir: str) -> DataFrame:
         first_landed_at="min(landed_at)",
         last_landed_at="max(landed_at)",
     ))
-    digits = f"nullif({significant_digits('property_id')}, '')"
-    the_only_id = "if(min(property_id) = max(property_id), min(property_id), NULL)"
-    listed = derive(flow.properties, digits=digits).groupBy("digits").agg(*named(likely_property_id=the_only_id))
-    return lookup(derive(orphans, digits=digits), listed, "digits").drop("digits")
+    listed = listed_ids_by_digits(flow.properties).drop("likely_listings")
+    return lookup(derive(orphans, digits=PROPERTY_DIGITS), listed, "digits").drop("digits")
+
+
+def listed_ids_by_digits(properties: DataFrame) -> DataFrame:
+    """The ``digits`` that just one listed id has, with that ``likely_property_id`` and its number of listings."""
+    by_digits = derive(properties, digits=PROPERTY_DIGITS).groupBy("digits")
+    ids = named(likely_property_id="min(property_id)", last_id="max(property_id)", likely_listings="count(*)")
+    return by_digits.agg(*ids).where("likely_property_id = last_id").drop("last_id")
 
 
 def repeated_property_listings(spark: SparkSession, data_dir: str) -> DataFrame:

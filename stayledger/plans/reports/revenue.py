@@ -8,6 +8,7 @@ from pyspark.sql import functions as F
 
 from stayledger.bookings.flow import BookingFlow
 from stayledger.bookings.totals import Modelled, totals
+from stayledger.bookings.validation import DEFAULT_LIMITS, Limits
 from stayledger.functions.dates import in_year
 from stayledger.operators.ranking import rank_within
 from stayledger.session import concurrently
@@ -44,22 +45,23 @@ def channel_averages(modelled: Modelled) -> DataFrame:
     return channels.orderBy(F.desc("num_bookings"), "booking_channel")
 
 
-def property_ranks(modelled: Modelled) -> DataFrame:
-    """Each property's rank by revenue within its country. Properties are told apart by id, which is not shown."""
+def property_ranks(modelled: Modelled, show_ids: bool = False) -> DataFrame:
+    """Each property's rank by revenue within its country. Properties are told apart by id, shown or not."""
     properties = totals(modelled, "country", "property_id", "property_name")
-    shown = checkpoint(properties.select("country", "property_name", "total_revenue_zar", "num_bookings"))
+    labels = ["property_id", "property_name"] if show_ids else ["property_name"]
+    shown = checkpoint(properties.select("country", *labels, "total_revenue_zar", "num_bookings"))
     rank = "revenue_rank_in_country"
     ranked = rank_within(shown, ["country"], "total_revenue_zar", rank)
     return ranked.orderBy(F.asc_nulls_last("country"), rank, F.asc_nulls_last("property_name"))
 
 
-def publish_reports(modelled: DataFrame, folder: str, year: int = REPORT_YEAR) -> None:
+def publish_reports(modelled: DataFrame, folder: str, year: int = REPORT_YEAR, show_ids: bool = False) -> None:
     """Write the four reports as CSV below ``folder``, in place of earlier ones."""
     reports = {
         "top_properties_by_revenue": top_properties,
         "monthly_revenue_trend": partial(revenue_by_month, year=year),
         "channel_summary": channel_averages,
-        "property_rank_in_country": property_ranks,
+        "property_rank_in_country": partial(property_ranks, show_ids=show_ids),
     }
 
     def publish(name: str, report: Callable[[DataFrame], DataFrame]) -> None:
@@ -68,21 +70,25 @@ def publish_reports(modelled: DataFrame, folder: str, year: int = REPORT_YEAR) -
     concurrently(modelled.sparkSession, *(partial(publish, *entry) for entry in reports.items()))
 
 
-def top_properties_by_revenue(spark: SparkSession, data_dir: str, count: int = 5) -> DataFrame:
+def top_properties_by_revenue(
+    spark: SparkSession, data_dir: str, count: int = 5, limits: Limits = DEFAULT_LIMITS
+) -> DataFrame:
     """The five properties with the highest total revenue in ZAR."""
-    return top_properties(BookingFlow.open(spark, data_dir), count)
+    return top_properties(BookingFlow.open(spark, data_dir, limits), count)
 
 
-def monthly_revenue_trend(spark: SparkSession, data_dir: str, year: int = REPORT_YEAR) -> DataFrame:
+def monthly_revenue_trend(
+    spark: SparkSession, data_dir: str, year: int = REPORT_YEAR, limits: Limits = DEFAULT_LIMITS
+) -> DataFrame:
     """Revenue in ZAR and bookings for each check-in month of the report year."""
-    return revenue_by_month(BookingFlow.open(spark, data_dir), year)
+    return revenue_by_month(BookingFlow.open(spark, data_dir, limits), year)
 
 
-def channel_summary(spark: SparkSession, data_dir: str) -> DataFrame:
+def channel_summary(spark: SparkSession, data_dir: str, limits: Limits = DEFAULT_LIMITS) -> DataFrame:
     """Bookings, mean length of stay and mean revenue per booking channel."""
-    return channel_averages(BookingFlow.open(spark, data_dir))
+    return channel_averages(BookingFlow.open(spark, data_dir, limits))
 
 
-def property_rank_in_country(spark: SparkSession, data_dir: str) -> DataFrame:
+def property_rank_in_country(spark: SparkSession, data_dir: str, limits: Limits = DEFAULT_LIMITS) -> DataFrame:
     """Properties ranked by total revenue in ZAR within their country."""
-    return property_ranks(BookingFlow.open(spark, data_dir))
+    return property_ranks(BookingFlow.open(spark, data_dir, limits))

@@ -4,6 +4,7 @@ from pyspark.sql import DataFrame, SparkSession
 
 from stayledger.bookings.flow import BookingFlow
 from stayledger.bookings.published import PublishedRun
+from stayledger.bookings.validation import DEFAULT_LIMITS, Limits
 from stayledger.plans.quality.audit import audit
 from stayledger.plans.reports.revenue import REPORT_YEAR, publish_reports
 from stayledger.sinks.scratch import scratch_folder
@@ -15,19 +16,25 @@ def query_published(spark: SparkSession, out_dir: str, statement: str) -> DataFr
     return spark.sql(statement)
 
 
-def report_on_published(spark: SparkSession, out_dir: str, year: int = REPORT_YEAR) -> DataFrame:
+def report_on_published(
+    spark: SparkSession, out_dir: str, year: int = REPORT_YEAR, limits: Limits = DEFAULT_LIMITS
+) -> DataFrame:
     """Load a published run as SQL tables, write the four standard reports beside it, and audit its clean rows."""
     files = PublishedRun.under(spark, out_dir)
-    tables = files.open_tables()
+    tables = files.open_tables(parse_once=True)
     publish_reports(tables["bookings"], files.reports, year)
-    return audit(tables["bookings"], tables["properties"])
+    return audit(tables["bookings"], tables["properties"], limits)
 
 
 def report_session_from_csv(
-    spark: SparkSession, data_dir: str, out_dir: str | None = None, year: int = REPORT_YEAR
+    spark: SparkSession,
+    data_dir: str,
+    out_dir: str | None = None,
+    year: int = REPORT_YEAR,
+    limits: Limits = DEFAULT_LIMITS,
 ) -> DataFrame:
     """Publish the tables as CSV, load them back for SQL, write the four reports and return the audit of the files."""
     out_dir = out_dir or scratch_folder(spark, "report-session")
-    flow = BookingFlow.open(spark, data_dir)
+    flow = BookingFlow.open(spark, data_dir, limits)
     PublishedRun.under(spark, out_dir).write_tables(flow.modelled, flow)
-    return report_on_published(spark, out_dir, year)
+    return report_on_published(spark, out_dir, year, limits)

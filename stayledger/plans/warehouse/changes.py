@@ -33,10 +33,12 @@ def merge_feed(store: Store, booking_updates: DataFrame) -> None:
 
     A message wins only over an older version, so the feed can be merged in any pieces and any number of times.
     """
-    winners = superseding(store.read(CURRENT), feed_versions(booking_updates), ["booking_id"], LATEST_VERSION)
+    incoming, key = feed_versions(booking_updates), ["booking_id"]
+    stored = store.read(CURRENT, matching=incoming.select(key)).select(*key, *LATEST_VERSION, "merge_action")
+    winners = superseding(stored, incoming, key, LATEST_VERSION)
     action = "if(previous.merge_action IN ('unchanged', 'updated'), 'updated', 'inserted') AS merge_action"
     with store.commit() as commit:
-        commit.upsert(CURRENT, winners.selectExpr(*VERSION_COLUMNS, action), ["booking_id"])
+        commit.upsert(CURRENT, winners.selectExpr(*VERSION_COLUMNS, action), key)
         commit.upsert(MESSAGES_WITHOUT_ID, booking_updates.where(_LACKS_ID).distinct(), ["update_id"])
 
 

@@ -11,7 +11,7 @@ from stayledger.functions.money import sum_money
 from stayledger.functions.sql import derive, named
 from stayledger.session import concurrently
 from stayledger.sinks.parquet import write_partitioned, write_table
-from stayledger.sinks.scratch import checkpoint, scratch_folder
+from stayledger.sinks.scratch import scratch_folder
 
 
 def warehouse_bookings(spark: SparkSession, warehouse_dir: str) -> DataFrame:
@@ -25,12 +25,11 @@ def warehouse_load(
     """Replace the stored bookings (by check-in month, clustered by property) and quarantine; return an inventory."""
     warehouse_dir = warehouse_dir or scratch_folder(spark, "warehouse")
     flow = BookingFlow.open(spark, data_dir, limits)
-    judged = checkpoint(flow.judged)
-    by_month = derive(flow.modelled_from(judged), check_in_month=month_of("check_in"))
+    by_month = derive(flow.modelled_from_saved(), check_in_month=month_of("check_in"))
     concurrently(
         spark,
         lambda: write_partitioned(by_month, f"{warehouse_dir}/bookings", "check_in_month", ["property_id"]),
-        lambda: write_table(quarantined_rows(judged), f"{warehouse_dir}/quarantine"),
+        lambda: write_table(quarantined_rows(flow.saved), f"{warehouse_dir}/quarantine"),
     )
     return warehouse_bookings(spark, warehouse_dir).groupBy("check_in_month").agg(*named(
         num_rows="count(*)",

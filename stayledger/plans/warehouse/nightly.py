@@ -1,16 +1,20 @@
 """The nightly incremental load into the clean and quarantine tables."""
 
-from datetime import date
+from datetime import date, timedelta
+from functools import reduce
 
 from pyspark.sql import DataFrame, SparkSession
 
 from stayledger.bookings import ledger
+from stayledger.bookings.cleaning import cleaned_bookings
 from stayledger.bookings.flow import BookingFlow
 from stayledger.bookings.pricing import price
-from stayledger.bookings.validation import DEFAULT_LIMITS, Limits, booking_rules, judge
+from stayledger.bookings.validation import DEFAULT_LIMITS, DUPLICATE_RULE, Limits, booking_rules, judge, reason_of
 from stayledger.functions.money import sum_money
 from stayledger.functions.sql import derive, named
-from stayledger.sinks.scratch import checkpoint, scratch_folder
+from stayledger.operators.duplicates import mark_repeats
+from stayledger.operators.sizing import spread
+from stayledger.sinks.scratch import checkpoint, scratch_folder, stage
 from stayledger.sinks.store import Store
 
 # A night's load takes everything that landed before this hour of its date.
@@ -22,37 +26,34 @@ _LOAD_ORDER = f"struct({_LOAD_DATE} AS load_date, row_id)"
 
 
 def load_nights(flow: BookingFlow, store: Store, until: date | None = None) -> None:
-    """Load all nights after the last loaded one, through ``until``, in one pass and one commit.
+    """Load every row that is not stored yet, through the night of ``until``, in one commit.
 
-    Rows, log and the mark of the last night are committed together, so a stopped run loses and doubles
-    nothing. Only the new rows are read whole; of the stored ones, only ids and positions are.
+    Rows and log are committed together, so a stopped run loses and doubles nothing. A night can be loaded in
+    several runs: a newcomer that precedes the stored first copy of its id takes that copy's place, and the log
+    rows of the nights concerned are counted again.
     """
     ledger.require_own_ledger(store, "last_night")
-    arrivals = flow.cleaned
-    if last_night := store.progress("last_night"):
-        arrivals = arrivals.where(f"landed_at >= {_cutoff(last_night)}")
-    if until:
-        arrivals = arrivals.where(f"landed_at < {_cutoff(until)}")
-
-    known = ledger.identities(arrivals)
-    if ledger.CLEAN in store:
-        known = known.unionByName(ledger.stored_first_copies(store, arrivals))
-    rows = judge(arrivals, flow.properties, booking_rules(flow.limits), position=_LOAD_ORDER, among=known)
-    judged = checkpoint(price(rows, flow.fx_rates))
-
-    nights = checkpoint(judged.groupBy(*named(load_date=_LOAD_DATE)).agg(*named(
-        raw_rows="count(*)",
-        kept_rows="count_if(rejection_reason IS NULL)",
-        quarantined_rows="count(rejection_reason)",
-        duplicate_rows="count_if(is_repeat)",
-        kept_revenue_zar=sum_money("if(rejection_reason IS NULL, revenue_zar, NULL)"),
-    )))
-    (newest,) = nights.selectExpr("string(max(load_date))").first()
-    if newest is None and LOAD_LOG in store:
+    raw = flow.tables["raw_bookings"].where(f"landed_at < {_cutoff(until)}" if until else "true")
+    rules = booking_rules(flow.limits)
+    if LOAD_LOG not in store:
+        judged = judge(cleaned_bookings(spread(raw, "row_id")), flow.properties, rules, position=_LOAD_ORDER)
+        arrivals = stage(price(judged, flow.fx_rates))
+        _commit_nights(store, arrivals, counted=arrivals)
         return
-    with store.commit(last_night=newest or "") as commit:
-        ledger.route(commit, judged)
-        commit.append(LOAD_LOG, nights)
+
+    new = stage(cleaned_bookings(_not_loaded(raw, store)))
+    if new.isEmpty():
+        return
+    firsts = stage(ledger.stored_first_copies(store, new))
+    known = ledger.identities(new).unionByName(ledger.identities(firsts))
+    arrivals = stage(price(judge(new, flow.properties, rules, position=_LOAD_ORDER, among=known), flow.fx_rates))
+    displaced = stage(mark_repeats(firsts, ["booking_id"], _LOAD_ORDER, known).where("is_repeat"))
+
+    changed = _in_nights(_nights_of(new.select("landed_at").union(displaced.select("landed_at"))))
+    standing = ledger.stored_rows(store).where(changed).join(displaced, "row_id", "left_anti")
+    demoted = derive(displaced, rejection_reason=reason_of(DUPLICATE_RULE))
+    counted = (rows.select("landed_at", "rejection_reason", "revenue_zar") for rows in (standing, demoted, arrivals))
+    _commit_nights(store, arrivals, reduce(DataFrame.union, counted), None if displaced.isEmpty() else displaced)
 
 
 def load_log(store: Store) -> DataFrame:
@@ -70,14 +71,60 @@ def nightly_incremental_load(
     until: date | None = None,
     limits: Limits = DEFAULT_LIMITS,
 ) -> DataFrame:
-    """Append every night not loaded yet, through ``until`` or to the end of the data, and return the load log.
+    """Append every row not loaded yet, through ``until`` or to the end of the data, and return the load log.
 
-    A night is loaded once, so while extracts are still landing, ``until`` should be a date whose cutoff has passed.
+    It may run at any time. Rows that land after it, even in a night that it has logged, are taken by the next run.
     """
     store = Store(spark, store_dir or scratch_folder(spark, "ledger"))
     load_nights(BookingFlow.open(spark, data_dir, limits), store, until)
     return load_log(store)
 
 
-def _cutoff(night: date | str) -> str:
+def _not_loaded(raw: DataFrame, store: Store) -> DataFrame:
+    """The raw rows that the store lacks.
+
+    Ids are compared from the last loaded night on, which may have been open then. Earlier nights are only counted,
+    and are compared too if rows have turned up in them since.
+    """
+    if not (last_night := store.progress("last_night")):
+        return raw
+    unsettled = f"landed_at >= {_cutoff(date.fromisoformat(last_night) - timedelta(1))}"
+    earlier, logged = raw.where(f"NOT {unsettled}"), store.read(LOAD_LOG).where(f"load_date < '{last_night}'")
+    if earlier.count() != logged.selectExpr("coalesce(sum(raw_rows), 0)").first()[0]:
+        counts = earlier.groupBy(*named(load_date=_LOAD_DATE)).agg(*named(raw_rows="count(*)"))
+        grown = counts.subtract(logged.select(counts.columns))
+        unsettled += f" OR {_in_nights([night.load_date for night in grown.collect()])}"
+    return raw.where(unsettled).join(ledger.stored_rows(store).where(unsettled), "row_id", "left_anti")
+
+
+def _commit_nights(store: Store, arrivals: DataFrame, counted: DataFrame, displaced: DataFrame | None = None) -> None:
+    """Store judged ``arrivals``, and log the nights whose rows are all in ``counted``."""
+    nights = checkpoint(counted.groupBy(*named(load_date=_LOAD_DATE)).agg(*named(
+        raw_rows="count(*)",
+        kept_rows="count_if(rejection_reason IS NULL)",
+        quarantined_rows="count(rejection_reason)",
+        duplicate_rows=f"count_if({ledger.IS_DUPLICATE})",
+        kept_revenue_zar=sum_money("if(rejection_reason IS NULL, revenue_zar, NULL)"),
+    )))
+    (newest,) = nights.selectExpr("string(max(load_date))").first()
+    with store.commit(last_night=max(newest or "", store.progress("last_night") or "")) as commit:
+        ledger.route(commit, arrivals)
+        if displaced is not None:
+            ledger.reject_as_duplicates(commit, displaced)
+        commit.upsert(LOAD_LOG, nights, ["load_date"])
+
+
+def _nights_of(rows: DataFrame) -> list[date]:
+    return [night for (night,) in rows.selectExpr(_LOAD_DATE).distinct().collect()]
+
+
+def _in_nights(nights: list[date]) -> str:
+    """A condition on ``landed_at``, with a lower bound that lets scans skip older files."""
+    if not nights:
+        return "false"
+    dates = ", ".join(f"DATE'{night}'" for night in nights)
+    return f"(landed_at >= {_cutoff(min(nights) - timedelta(1))} AND {_LOAD_DATE} IN ({dates}))"
+
+
+def _cutoff(night: date) -> str:
     return f"TIMESTAMP_NTZ'{night} {CUTOFF_HOUR:02d}:00:00'"

@@ -15,6 +15,7 @@ CSV_DIALECT = {
     "ignoreTrailingWhiteSpace": False,
     "timestampNTZFormat": "yyyy-MM-dd HH:mm:ss",
 }
+_READ_OPTIONS = CSV_DIALECT | {"multiLine": True, "mode": "FAILFAST", "enforceSchema": False}
 
 
 def write_csv(frame: DataFrame, path: str) -> None:
@@ -23,9 +24,28 @@ def write_csv(frame: DataFrame, path: str) -> None:
     frame.write.mode("overwrite").options(**CSV_DIALECT, emptyValue="").csv(path)
 
 
+def write_csv_per_client(headers: DataFrame, records: DataFrame, path: str) -> None:
+    """Replace the subfolder ``client=...`` of each client that has a header by one file, and leave all others alone.
+
+    Both tables have the ``client``, a ``line`` to sort by and the texts as ``fields``, so clients can differ in their
+    columns. It takes one job per distinct number of columns. A client's lines go through one task.
+    """
+    Location(headers.sparkSession, path).require_only_output()
+    options = CSV_DIALECT | {"header": False, "emptyValue": "", "partitionOverwriteMode": "dynamic"}
+    for (width,) in headers.selectExpr("size(fields)").distinct().collect():
+        lines = headers.unionByName(records).where(f"size(fields) = {width}")
+        in_order = lines.repartition("client").sortWithinPartitions("client", "line")
+        table = in_order.selectExpr("client", *(f"fields[{place}]" for place in range(width)))
+        table.write.mode("overwrite").partitionBy("client").options(**options).csv(path)
+
+
 def read_csv(spark: SparkSession, path: str, types: Mapping[str, str] | None = None) -> DataFrame:
     """Load the named columns of published CSV with the given types, or all its columns with inferred ones."""
-    reader = spark.read.options(**CSV_DIALECT, multiLine=True, mode="FAILFAST", enforceSchema=False)
     if types is None:
-        return reader.csv(path, inferSchema=True)
-    return reader.csv(path).selectExpr(*(f"CAST({name} AS {kind}) AS {name}" for name, kind in types.items()))
+        return spark.read.options(**_READ_OPTIONS).csv(path, inferSchema=True)
+    return read_csv_text(spark, path).selectExpr(*(f"CAST({name} AS {kind}) AS {name}" for name, kind in types.items()))
+
+
+def read_csv_text(spark: SparkSession, path: str) -> DataFrame:
+    """Load all columns of published CSV as text."""
+    return spark.read.options(**_READ_OPTIONS).csv(path)

@@ -1,12 +1,16 @@
 """Intermediate results, kept in the cluster's shared folder so that they outlive any executor."""
 
 import tempfile
+from collections.abc import Iterator
+from contextlib import contextmanager
 from uuid import uuid4
 
 from pyspark.sql import DataFrame, SparkSession
 
 from stayledger.session import is_local
 
+_DROP_SHUFFLES = "spark.sql.classic.shuffleDependency.fileCleanup.enabled"
+
 
 def shared_folder(spark: SparkSession) -> str:
     """This application's folder under ``spark.checkpoint.dir``.
@@ -39,3 +43,17 @@ def stage(frame: DataFrame) -> DataFrame:
     path = scratch_folder(spark, "staged")
     frame.write.parquet(path)
     return spark.read.schema(frame.schema).parquet(path)
+
+
+@contextmanager
+def dropping_shuffles(spark: SparkSession) -> Iterator[None]:
+    """Let Spark free each query's shuffle files as it ends, for a chain of steps that all save their results.
+
+    Otherwise they pile up until the next garbage collection.
+    """
+    before = spark.conf.get(_DROP_SHUFFLES)
+    spark.conf.set(_DROP_SHUFFLES, True)
+    try:
+        yield
+    finally:
+        spark.conf.set(_DROP_SHUFFLES, before)

@@ -24,6 +24,8 @@ from pyspark.sql.types import StructType
 
 from stayledger.filesystem import Location
 from stayledger.operators.joins import join_on
+from stayledger.operators.key_filter import maybe_among, surely_not_among
+from stayledger.operators.sizing import fits_broadcast
 from stayledger.session import concurrently, tune
 
 # Every commit that replaces or removes rows makes reading dearer, so after this many the table is rewritten.
@@ -51,17 +53,23 @@ class Store:
         """What a job last recorded under ``name`` together with a commit."""
         return self._manifest["progress"].get(name)
 
-    def read(self, table: str) -> DataFrame:
-        """The table's rows, less those whose key a later commit replaced or removed."""
+    def read(self, table: str, matching: DataFrame | None = None) -> DataFrame:
+        """The table's rows, less those whose key a later commit replaced or removed.
+
+        With ``matching``, only those that agree with one of its rows in all its columns. Rows that cannot match, or
+        cannot have been removed, are told apart during the scan, so what is shuffled does not grow with the table.
+        """
         if table not in self:
             raise LookupError(f"The store at {self.root} has no table {table}; it has {self.tables()}")
         entry = self._manifest["tables"][table]
-        reader = self.spark.read.schema(StructType.fromJson(entry["schema"]).add("_commit", "integer"))
-        rows = reader.parquet(*(f"{self.root}/{folder}" for folder in entry["added"]))
+        rows, keys = self._scan(entry, "added"), entry["keys"]
+        if matching is not None:
+            rows = maybe_among(rows, matching, matching.columns)
         if entry["removed"]:
-            removals = reader.parquet(*(f"{self.root}/{folder}" for folder in entry["removed"]))
-            removals = removals.selectExpr(*entry["keys"], "_commit AS _removed_in")
-            rows = join_on(rows, removals, entry["keys"], "left_anti", also="_commit < _removed_in")
+            removals = self._scan(entry, "removed").selectExpr(*keys, "_commit AS _removed_in")
+            rows = _not_removed(rows, removals if matching is None else maybe_among(removals, rows, keys), keys)
+        if matching is not None:
+            rows = join_on(rows, matching.distinct(), matching.columns, "left_semi")
         return rows.drop("_commit")
 
     @contextmanager
@@ -85,6 +93,10 @@ class Store:
             for table in tables or self.tables():
                 commit.replace(table, self.read(table))
 
+    def _scan(self, entry: dict, change: str) -> DataFrame:
+        reader = self.spark.read.schema(StructType.fromJson(entry["schema"]).add("_commit", "integer"))
+        return reader.parquet(*(f"{self.root}/{folder}" for folder in entry[change]))
+
     def _write(self, folder: str, frame: DataFrame, number: int) -> None:
         frame.withColumn("_commit", F.lit(number)).write.parquet(f"{self.root}/{folder}")
 
@@ -120,3 +132,12 @@ class Commit:
         folder = f"{table}/{self.manifest['commit']:010d}-{uuid4().hex[:12]}"
         self.writes[folder] = rows
         return folder
+
+
+def _not_removed(rows: DataFrame, removals: DataFrame, keys: Sequence[str]) -> DataFrame:
+    def checked(some: DataFrame) -> DataFrame:
+        return join_on(some, removals, keys, "left_anti", also="_commit < _removed_in")
+
+    if fits_broadcast(removals):
+        return checked(rows)
+    return surely_not_among(rows, removals, keys).union(checked(maybe_among(rows, removals, keys)))

@@ -5,22 +5,42 @@ Source order is by file path, then by position in the file. It does not depend o
 
 from pyspark.sql import DataFrame, SparkSession
 
-from stayledger.bookings.schema import REQUIRED_COLUMNS
+from stayledger.bookings.schema import IS_MALFORMED, REQUIRED_COLUMNS
 from stayledger.filesystem import Location
-from stayledger.functions.sql import derive, identifier
+from stayledger.functions.sql import derive, identifier, named, when
+from stayledger.operators.joins import join_saved
 from stayledger.session import tune
-from stayledger.sources.tables import Tables, source_cell
+from stayledger.sinks.scratch import stage
+from stayledger.sources.tables import Tables, UnusableInputError, source_cell
 
 
 def read_raw_csv(spark: SparkSession, path: str, *, multi_line: bool = True) -> DataFrame:
     """CSV files of any size that share one header; a file with another header fails the job.
 
+    ``row_id`` is the file and the number of the ``record`` in it, from 1. A record with more or fewer fields than
+    the header is marked as malformed; its cells are null and its text is in ``malformed_record``.
     Turn ``multi_line`` off if no field holds a line break, which lets Spark split large files.
     """
-    scan = spark.read.csv(path, header=True, escape='"', multiLine=multi_line, enforceSchema=False)
-    cells = [f"{source_cell(name)} AS {name}" for name in map(identifier, scan.columns)]
-    position = "_metadata.file_path, _metadata.file_block_start, monotonically_increasing_id() AS record"
-    return scan.selectExpr(f"struct({position}) AS row_id", *cells)
+    options = {"header": True, "escape": '"', "multiLine": multi_line, "enforceSchema": False}
+    schema = spark.read.csv(path, **options).schema
+    cells = [f"{when('_ragged IS NULL', source_cell(name))} AS {name}" for name in map(identifier, schema.names)]
+    scan = spark.read.csv(path, schema.add("_ragged", "string"), columnNameOfCorruptRecord="_ragged", **options)
+    split = "_metadata.file_path AS _file", "_metadata.file_block_start AS _start"
+    # The ids count up within each split but differ from scan to scan, so the files are parsed just once.
+    parsed = stage(scan.selectExpr(*split, "monotonically_increasing_id() AS _id", "_ragged", *cells))
+
+    splits = parsed.groupBy("_file", "_start").agg(*named(first_id="min(_id)", records="count(*)"))
+    earlier = "sum(records) OVER (PARTITION BY _file ORDER BY _start) - records"
+    # The high bits of an id are its task, so the hash need only tell that task's few splits apart.
+    split_key = "struct(shiftright({}, 33), xxhash64(_file, _start)) AS _split"
+    shifts = stage(splits.selectExpr(split_key.format("first_id"), f"{earlier} + 1 - first_id AS _shift"))
+    numbered = join_saved(parsed.selectExpr("*", split_key.format("_id")), shifts, ["_split"], spread_by="_id")
+    return numbered.selectExpr(
+        "struct(_file AS file_path, _id + _shift AS record) AS row_id",
+        *map(identifier, parsed.columns[4:]),
+        "_ragged AS malformed_record",
+        f"_ragged IS NOT NULL AS {IS_MALFORMED}",
+    )
 
 
 def read_raw_parquet(spark: SparkSession, path: str, kind: str) -> DataFrame:
@@ -33,7 +53,10 @@ def read_raw_parquet(spark: SparkSession, path: str, kind: str) -> DataFrame:
 
 
 def read_raw_inputs(spark: SparkSession, folder: str) -> Tables:
-    """The three inputs of a run. Each is a file or folder such as ``raw_bookings.parquet`` or ``bookings.csv``."""
+    """The three inputs of a run. Each is a file or folder such as ``raw_bookings.parquet`` or ``bookings.csv``.
+
+    Properties and rates have no quarantine, so a malformed record among them makes the input unusable.
+    """
     tune(spark)
     present = Location(spark, folder).names()
     tables = {}
@@ -44,5 +67,7 @@ def read_raw_inputs(spark: SparkSession, folder: str) -> Tables:
             raise FileNotFoundError(f"{folder} holds none of {', '.join(accepted)}")
         path = f"{folder}/{name}"
         is_csv = name.endswith(".csv")
-        tables[f"raw_{kind}"] = read_raw_csv(spark, path) if is_csv else read_raw_parquet(spark, path, kind)
+        table = tables[f"raw_{kind}"] = read_raw_csv(spark, path) if is_csv else read_raw_parquet(spark, path, kind)
+        if is_csv and kind != "bookings" and (fault := table.where(IS_MALFORMED).select("row_id.*").first()):
+            raise UnusableInputError(f"Record {fault.record} of {fault.file_path} has the wrong number of fields")
     return tables

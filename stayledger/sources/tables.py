@@ -17,7 +17,11 @@ NULL_TEXTS = (
 )
 
 
-class MissingColumnsError(ValueError):
+class UnusableInputError(ValueError):
+    """A whole input cannot be processed, so the run stops before it writes anything."""
+
+
+class MissingColumnsError(UnusableInputError):
     """An input lacks columns without which it cannot be processed."""
 
 
@@ -29,13 +33,14 @@ class ParquetTables(dict):
         self._spark = tune(spark)
         self._folder = folder
 
-    def path(self, name: str) -> str:
-        return f"{self._folder}/{name}.parquet"
+    def locate(self, name: str) -> Location:
+        location = Location(self._spark, f"{self._folder}/{name}.parquet")
+        if not location.exists():
+            raise FileNotFoundError(f"There is no table at {location.path}")
+        return location
 
     def __missing__(self, name: str) -> DataFrame:
-        if not Location(self._spark, self.path(name)).exists():
-            raise FileNotFoundError(f"There is no table at {self.path(name)}")
-        return self.setdefault(name, self._spark.read.parquet(self.path(name)))
+        return self.setdefault(name, self._spark.read.parquet(self.locate(name).path))
 
 
 def require_columns(frame: DataFrame, required: Iterable[str], what: str) -> None:

@@ -5,13 +5,16 @@ first sheet into rows; telling kinds apart, checking headers and picking columns
 """
 
 from collections.abc import Iterator, Sequence
+from itertools import chain, islice
 
 import pyarrow as pa
 from pyspark import cloudpickle
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql.pandas.types import from_arrow_schema
+from pyspark.sql.types import StructType
 
-from stayledger.bookings.schema import OPTIONAL_BOOKING_COLUMNS, REQUIRED_COLUMNS
-from stayledger.functions.sql import derive, first_case, identifier, literal, literals
+from stayledger.bookings.schema import REQUIRED_COLUMNS
+from stayledger.functions.sql import derive, first_case, literal, literals
 from stayledger.operators.sizing import spread
 from stayledger.session import tune
 from stayledger.sources import xlsx
@@ -21,6 +24,13 @@ from stayledger.sources.tables import source_cell
 cloudpickle.register_pickle_by_value(xlsx)
 
 _ROWS_PER_BATCH = 10_000
+_UNPACKED = pa.schema({
+    "sheet_row": pa.int64(),
+    "last_row": pa.int64(),
+    "cells": pa.map_(pa.string(), pa.string()),
+    "extras": pa.list_(pa.struct([("name", pa.string()), ("value", pa.string())])),
+    "error": pa.string(),
+})
 
 _KIND_BY_NAME = first_case(
     (f"substring_index(path, '/', -1) = '{kind}.xlsx'", literal(kind)) for kind in REQUIRED_COLUMNS
@@ -36,31 +46,29 @@ def find_workbooks(spark: SparkSession, path: str) -> DataFrame:
     return files.selectExpr("path AS workbook_id", "path", "content")
 
 
+def with_kind(uploads: DataFrame) -> DataFrame:
+    """Add the ``kind`` of input that a file's name says it is, or null."""
+    return derive(uploads, kind=_KIND_BY_NAME)
+
+
 def decode_workbooks(
-    uploads: DataFrame,
-    *,
-    kind: str | None = None,
-    optional: Sequence[str] = OPTIONAL_BOOKING_COLUMNS,
-    headers_only: bool = False,
+    uploads: DataFrame, *, kind: str | None = None, extras: bool = False, headers_only: bool = False
 ) -> DataFrame:
     """One row per row of each upload's first sheet, from the header (row 1) to the last that holds a value.
 
     ``uploads`` has ``workbook_id``, ``path`` and ``content``; with ``kind``, other files are not opened.
-    ``cells`` maps the required and ``optional`` header names to the row's texts. Every row also carries its
-    workbook's ``kind``, ``status``, ``missing`` columns and ``last_row``. A file that cannot be read gives
-    just a header row with null cells.
+    ``cells`` maps the required header names to the row's texts. With ``extras``, the column of that name lists the
+    ``name`` and ``value`` under every other header. Every row also carries its workbook's ``kind``, ``status``,
+    ``missing`` columns and ``last_row``. A file that cannot be read gives just a header row, with its ``error``.
+
+    Damage may show only at a file's end, so a task holds the wanted cells of one sheet before it passes them on.
     """
-    files = derive(spread(uploads, "workbook_id"), kind=_KIND_BY_NAME)
+    files = with_kind(spread(uploads, "workbook_id"))
     if kind:
         files = files.where(f"kind = {literal(kind)}")
     files = files.selectExpr("workbook_id", "path", "kind", "if(kind IS NULL, NULL, content) AS content")
-
-    wanted = set(optional).union(*REQUIRED_COLUMNS.values())
-    id_type = dict(uploads.dtypes)["workbook_id"]
-    sheets = files.mapInArrow(
-        _sheet_unpacker(wanted, headers_only),
-        f"workbook_id {id_type}, path string, kind string, sheet_row bigint, last_row bigint, cells map<string,string>",
-    )
+    schema = StructType([*files.drop("content").schema, *from_arrow_schema(_UNPACKED)])
+    sheets = files.mapInArrow(_sheet_unpacker(extras, headers_only), schema)
 
     checked = derive(sheets, missing=f"array_except({_REQUIRED_BY_KIND}, map_keys(cells))")
     return derive(checked, status="""CASE
@@ -80,48 +88,52 @@ def intake_report(sheets: DataFrame) -> DataFrame:
         "status",
         "if(status = 'missing_columns', array_join(missing, ','), NULL) AS missing_columns",
         "if(status = 'ok', last_row - 1, NULL) AS data_rows",
+        "if(status = 'unreadable', error, NULL) AS error",
     )
 
 
-def sheet_table(sheets: DataFrame, kind: str, optional: Sequence[str] = ()) -> DataFrame:
-    """The data rows of all loadable workbooks of one kind, as text columns after ``workbook_id`` and ``sheet_row``."""
+def sheet_table(sheets: DataFrame, kind: str, carry: Sequence[str] = ()) -> DataFrame:
+    """The data rows of all loadable workbooks of one kind: their position, the ``carry`` columns and their texts."""
     rows = sheets.where(f"kind = {literal(kind)} AND status = 'ok' AND sheet_row > 1")
-    names = (*REQUIRED_COLUMNS[kind], *optional)
-    cells = [f"{source_cell(f'cells[{literal(name)}]')} AS {identifier(name)}" for name in names]
-    return rows.selectExpr("workbook_id", "sheet_row", *cells)
+    cells = [f"{source_cell(f'cells[{literal(name)}]')} AS {name}" for name in REQUIRED_COLUMNS[kind]]
+    return rows.selectExpr("workbook_id", "sheet_row", *carry, *cells)
 
 
-def _sheet_unpacker(wanted: set[str], headers_only: bool):
+def _sheet_unpacker(extras: bool, headers_only: bool):
     """The task function, as a closure so that it is shipped by value."""
 
-    def records(content: bytes | None) -> Iterator[tuple[Sequence[int], int, list[dict | None]]]:
-        try:
-            sheet = xlsx.read_first_sheet(content)
-        except MemoryError:
-            raise
-        except Exception:
-            # Damage surfaces as almost any error of the zip, zlib and XML layers; none may stop the job.
-            yield [1], 1, [None]
-            return
-        header = sorted(sheet.get(1, {}).items(), reverse=True)
-        leftmost = {name: column for column, name in header if name in wanted}
-        last_row = max(sheet, default=1)
-        numbers = range(1, 2 if headers_only else last_row + 1)
-        for start in range(0, len(numbers), _ROWS_PER_BATCH):
-            chunk = numbers[start : start + _ROWS_PER_BATCH]
-            rows = (sheet.get(number, {}) for number in chunk)
-            yield chunk, last_row, [{name: row.get(column) for name, column in leftmost.items()} for row in rows]
+    def read(content: bytes | None, required: Sequence[str]) -> Iterator[dict]:
+        rows = xlsx.read_first_sheet(content)
+        first = next(rows, (1, {}))
+        header = sorted(first[1].items()) if first[0] == 1 else []
+        leftmost = {name: column for column, name in reversed(header) if name in required}
+        others = {column: name for column, name in header if extras and name and leftmost.get(name) != column}
+        wanted, texts, last_row = [*leftmost.values(), *others], {}, 1
+        for number, cells in chain([first], rows):
+            last_row = max(last_row, number)
+            if number == 1 or not headers_only:
+                texts[number] = [cells.get(column) for column in wanted]
+
+        def record(number: int) -> dict:
+            values = texts.pop(number, [None] * len(wanted))
+            cells, further = list(zip(leftmost, values)), list(zip(others.values(), values[len(leftmost) :]))
+            return {"sheet_row": number, "last_row": last_row, "cells": cells, "extras": further}
+
+        return map(record, range(1, 2 if headers_only else last_row + 1))
 
     def unpack(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
             files = batch.drop_columns("content")
-            for index, content in enumerate(batch["content"]):
-                for numbers, last_row, cells in records(content.as_py()):
-                    yield (
-                        files.take([index] * len(cells))
-                        .append_column("sheet_row", pa.array(numbers, pa.int64()))
-                        .append_column("last_row", pa.repeat(last_row, len(cells)))
-                        .append_column("cells", pa.array(cells, pa.map_(pa.string(), pa.string())))
-                    )
+            for index, (kind, content) in enumerate(zip(batch["kind"], batch["content"])):
+                try:
+                    records = read(content.as_py(), REQUIRED_COLUMNS.get(kind.as_py(), ()))
+                except MemoryError:
+                    raise
+                except Exception as error:
+                    # Damage surfaces as almost any error of the zip, zlib and XML layers; none may stop the job.
+                    records = iter([{"sheet_row": 1, "last_row": 1, "error": f"{type(error).__name__}: {error}"}])
+                while chunk := list(islice(records, _ROWS_PER_BATCH)):
+                    columns = files.take([index] * len(chunk)).columns + pa.array(chunk, pa.struct(_UNPACKED)).flatten()
+                    yield pa.record_batch(columns, files.schema.names + _UNPACKED.names)
 
     return unpack

@@ -10,18 +10,16 @@ from io import BytesIO
 from xml.etree.ElementTree import Element, fromstring, iterparse
 from zipfile import ZipFile
 
-# The format's own limit, which bounds the work and memory that one workbook can ask of a task.
+# The format's own limit. A file that numbers a row beyond it is damaged.
 MAX_SHEET_ROWS = 1_048_576
 
 _BUILT_IN_DATE_FORMATS = {*range(14, 23), *range(27, 37), *range(45, 48), *range(50, 59)}
 _FORMAT_DECORATION = re.compile(r'"[^"]*"|[\\_*].|\[[^\]]*\]')
 _ESCAPED_CHARACTER = re.compile(r"_x(?![dD][89a-fA-F])([0-9a-fA-F]{4})_")
 
-Sheet = dict[int, dict[int, str | None]]
 
-
-def read_first_sheet(content: bytes) -> Sheet:
-    """The cells that hold a value, by row and column number from 1. An error cell holds ``None``."""
+def read_first_sheet(content: bytes) -> Iterator[tuple[int, dict[int, str | None]]]:
+    """Stream the number and the cells, by column, of each row that holds a value. An error cell holds ``None``."""
     with ZipFile(BytesIO(content)) as archive:
         book_part = dict(_links(archive, "").values()).get("officeDocument", "xl/workbook.xml")
         book = fromstring(archive.read(book_part))
@@ -29,14 +27,13 @@ def read_first_sheet(content: bytes) -> Sheet:
         link_id = next(value for name, value in book.find("{*}sheets/{*}sheet").items() if name.endswith("}id"))
         reader = _CellReader.of(archive, book, dict(links.values()))
 
-        sheet, row_number = {}, 0
+        row_number = 0
         for row in _elements(archive, links[link_id][1], "row"):
             row_number = int(row.get("r", row_number + 1))
             if not 1 <= row_number <= MAX_SHEET_ROWS:
                 raise ValueError(f"A sheet has no row {row_number}")
             if cells := reader.values(row):
-                sheet[row_number] = cells
-        return sheet
+                yield row_number, cells
 
 
 @dataclass(frozen=True)

@@ -49,7 +49,8 @@ def track_monthly_revenue(stream: DataFrame, flow: BookingFlow, store: Store) ->
 
     def apply_batch(batch: DataFrame, commit: Commit) -> None:
         incoming = checkpoint(_contributions(feed_versions(batch), flow))
-        winners = checkpoint(superseding(store.read(CONTRIBUTIONS), incoming, ["booking_id"], LATEST_VERSION))
+        stored = store.read(CONTRIBUTIONS, matching=incoming.select("booking_id"))
+        winners = checkpoint(superseding(stored, incoming, ["booking_id"], LATEST_VERSION))
         changes = _entries(winners, +1).unionByName(_entries(winners.select("previous.*"), -1))
         so_far = store.read(MONTHS).selectExpr("check_in_month", "inline(sums)")
         commit.upsert(CONTRIBUTIONS, winners.drop("previous"), ["booking_id"])
@@ -63,7 +64,7 @@ def stream_latest_booking_state(
 ) -> DataFrame:
     """Follow the change feed and return the stored latest version of each booking that it mentions."""
     store = Store(spark, store_dir or scratch_folder(spark, "latest"))
-    track_latest_versions(arrivals(store, data_dir, "booking_updates", BOOKING_UPDATES_SCHEMA, landing_dir), store)
+    track_latest_versions(arrivals(spark, data_dir, "booking_updates", BOOKING_UPDATES_SCHEMA, landing_dir), store)
     return store.read(LATEST)
 
 
@@ -72,7 +73,7 @@ def stream_amended_monthly_revenue(
 ) -> DataFrame:
     """Follow the change feed and return monthly revenue with every amendment of dates, price or validity applied."""
     store = Store(spark, store_dir or scratch_folder(spark, "trend"))
-    stream = arrivals(store, data_dir, "booking_updates", BOOKING_UPDATES_SCHEMA, landing_dir)
+    stream = arrivals(spark, data_dir, "booking_updates", BOOKING_UPDATES_SCHEMA, landing_dir)
     track_monthly_revenue(stream, BookingFlow.open(spark, data_dir), store)
     return store.read(MONTHS).drop("sums")
 

@@ -8,8 +8,7 @@ from stayledger.bookings.flow import BookingFlow
 from stayledger.bookings.pricing import price
 from stayledger.bookings.schema import RAW_BOOKINGS_SCHEMA
 from stayledger.bookings.validation import DEFAULT_LIMITS, Limits, apply_rules, booking_rules
-from stayledger.session import concurrently
-from stayledger.sinks.scratch import checkpoint, scratch_folder, stage
+from stayledger.sinks.scratch import scratch_folder, stage
 from stayledger.sinks.store import Commit, Store
 from stayledger.streaming.repeats import marked_bookings, overtaken_ids, with_id_history
 from stayledger.streaming.runner import arrivals, consume
@@ -27,12 +26,10 @@ def load_arrivals(stream: DataFrame, flow: BookingFlow, store: Store) -> None:
 
     def apply_batch(batch: DataFrame, commit: Commit) -> None:
         marked = marked_bookings(batch)
-        priced = price(apply_rules(marked, flow.properties, booking_rules(flow.limits)), flow.fx_rates)
-        judged, overtaken = concurrently(store.spark, lambda: checkpoint(priced), lambda: overtaken_ids(marked))
-        ledger.route(commit, judged)
-        if overtaken is not None:
-            displaced = ledger.stored_first_copies(store, overtaken).select("row_id")
-            ledger.reject_as_duplicates(store, commit, stage(displaced))
+        judged = apply_rules(marked, flow.properties, booking_rules(flow.limits), source=batch)
+        ledger.route(commit, price(judged, flow.fx_rates))
+        if (overtaken := overtaken_ids(marked)) is not None:
+            ledger.reject_as_duplicates(commit, stage(ledger.stored_first_copies(store, overtaken)))
 
     consume(with_id_history(cleaned_bookings(stream)), store, _STREAM, apply_batch)
 
@@ -56,6 +53,6 @@ def stream_file_arrival_load(
 ) -> DataFrame:
     """Clean, validate and price extracts as they land, and return where each row stands in the stored tables."""
     store = Store(spark, store_dir or scratch_folder(spark, "ledger"))
-    stream = arrivals(store, data_dir, "raw_bookings", RAW_BOOKINGS_SCHEMA, landing_dir)
+    stream = arrivals(spark, data_dir, "raw_bookings", RAW_BOOKINGS_SCHEMA, landing_dir)
     load_arrivals(stream, BookingFlow.open(spark, data_dir, limits), store)
     return routed_rows(store)

@@ -7,7 +7,7 @@ from stayledger.bookings.flow import BookingFlow
 from stayledger.bookings.schema import RAW_BOOKINGS_SCHEMA, RULE_COLUMNS
 from stayledger.bookings.validation import apply_rules, booking_rules
 from stayledger.functions.sql import derive, named
-from stayledger.operators.joins import join_on, lookup
+from stayledger.operators.joins import lookup
 from stayledger.plans.quality.quarantine import rate_and_alert
 from stayledger.session import concurrently
 from stayledger.sinks.scratch import checkpoint, scratch_folder
@@ -30,8 +30,8 @@ def track_quarantine_rate(stream: DataFrame, flow: BookingFlow, store: Store) ->
 
     def apply_batch(batch: DataFrame, commit: Commit) -> None:
         marked = marked_bookings(batch)
-        judged = apply_rules(marked, flow.properties, booking_rules(flow.limits))
-        outcomes = lookup(judged, flow.source_systems, "file_id", spread_by="row_id", source=marked).selectExpr(
+        judged = apply_rules(marked, flow.properties, booking_rules(flow.limits), source=batch)
+        outcomes = lookup(judged, flow.source_systems, "file_id", spread_by="row_id", source=batch).selectExpr(
             "booking_id", "date(landed_at) AS day", "source_system", "rejection_reason IS NULL AS kept"
         )
         rows, overtaken = concurrently(store.spark, lambda: checkpoint(outcomes), lambda: overtaken_ids(marked))
@@ -39,7 +39,7 @@ def track_quarantine_rate(stream: DataFrame, flow: BookingFlow, store: Store) ->
 
         changes = rows.selectExpr("day", "source_system", "1 AS raw_rows", "int(NOT kept) AS quarantined_rows")
         if overtaken is not None:
-            displaced = join_on(store.read(KEPT), overtaken, ["booking_id"], "left_semi")
+            displaced = store.read(KEPT, matching=overtaken)
             changes = changes.union(displaced.selectExpr("day", "source_system", "0", "1"))
             commit.remove(KEPT, overtaken)
         by_window = derive(_totals(changes, "day"), window_start=_WINDOW_START).drop("day")
@@ -56,7 +56,7 @@ def stream_quarantine_rate(
 ) -> DataFrame:
     """Track each source system's weekly quarantine rate as rows land; return the stored windows with their alerts."""
     store = Store(spark, store_dir or scratch_folder(spark, "monitor"))
-    stream = arrivals(store, data_dir, "raw_bookings", RAW_BOOKINGS_SCHEMA, landing_dir)
+    stream = arrivals(spark, data_dir, "raw_bookings", RAW_BOOKINGS_SCHEMA, landing_dir)
     track_quarantine_rate(stream, BookingFlow.open(spark, data_dir), store)
     return store.read(WINDOWS)
 

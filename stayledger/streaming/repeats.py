@@ -22,9 +22,8 @@ def with_id_history(bookings: DataFrame) -> DataFrame:
 
 def marked_bookings(batch: DataFrame) -> DataFrame:
     """The bookings of such a batch, with ``is_repeat``."""
-    staged = stage(batch)
-    bookings = staged.where("row_id IS NOT NULL").drop(*_HISTORY)
-    history = staged.where("row_id IS NULL").select("booking_id", *_HISTORY)
+    bookings = batch.where("row_id IS NOT NULL").drop(*_HISTORY)
+    history = batch.where("row_id IS NULL").select("booking_id", *_HISTORY)
     placed = join_skewed(bookings, history, ["booking_id"], "left", spread_by="row_id", counts=history)
     return derive(placed, is_repeat="coalesce(row_id > first_row_id, false)")
 

@@ -1,57 +1,54 @@
-"""Reading a landing folder as a stream, and committing each micro-batch to a store exactly once."""
+"""Reading arriving files as a stream, and committing each micro-batch to a store exactly once."""
 
-import time
 from collections.abc import Callable
-from uuid import uuid4
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql.types import StructType
 
-from stayledger.filesystem import Location
-from stayledger.operators.sizing import useful_tasks
 from stayledger.sinks.store import Commit, Store
 from stayledger.sources.tables import ParquetTables
 
-REPLAY_BATCHES = 3
+# A micro-batch takes waiting files, oldest first, up to this size, and always at least one.
+BATCH_BYTES_SETTING = "spark.stayledger.stream.maxBatchBytes"
+DEFAULT_BATCH_BYTES = 32 << 30
 
-# Files are remembered for good, so that one delivered with an old timestamp is still read.
-_SOURCE_OPTIONS = {"maxFileAge": "36500d", "recursiveFileLookup": True}
-_DATA_FILES = "*.parquet"
 
+def arrivals(spark: SparkSession, data_dir: str, table: str, schema: str, landing_dir: str | None) -> DataFrame:
+    """The Parquet files that arrive in or below ``landing_dir`` or, without one, in the table itself.
 
-def file_stream(store: Store, folder: str, schema: str, files_per_batch: int = 1000) -> DataFrame:
-    """The Parquet files that arrive in or below ``folder``, oldest first."""
-    reader = store.spark.readStream.schema(schema)
-    return reader.options(**_SOURCE_OPTIONS, maxFilesPerTrigger=files_per_batch).parquet(folder)
-
-
-def arrivals(store: Store, data_dir: str, table: str, schema: str, landing_dir: str | None) -> DataFrame:
-    """The files in ``landing_dir`` or, to backfill a store without one, the stored table in several batches."""
+    Files are read where they lie, each once, and must not change afterwards. The table may be partitioned.
+    """
+    batch_bytes = spark.conf.get(BATCH_BYTES_SETTING, str(DEFAULT_BATCH_BYTES))
+    # Files are remembered for good, so that one delivered with an old timestamp is still read.
+    reader = spark.readStream.schema(schema).options(maxFileAge="36500d", maxBytesPerTrigger=batch_bytes)
     if landing_dir:
-        return file_stream(store, landing_dir, schema)
-    tables = ParquetTables(store.spark, data_dir)
-    folder = Location(store.spark, tables.path(table))
-    if folder.count_files(_DATA_FILES) < REPLAY_BATCHES:
-        folder = _in_several_files(tables[table], Location(store.spark, store.root) / "replayed" / table)
-    return file_stream(store, folder.path, schema, max(folder.count_files(_DATA_FILES) // REPLAY_BATCHES, 1))
+        return reader.parquet(landing_dir, recursiveFileLookup=True)
+    location = ParquetTables(spark, data_dir).locate(table)
+    # A stream cannot be pointed at a lone file, only at a pattern that matches it.
+    path = location.path if location.is_folder() else f"{location.path[:-1]}[{location.path[-1]}]"
+    return reader.parquet(path).select(StructType.fromDDL(schema).names)
 
 
 def consume(stream: DataFrame, store: Store, name: str, apply_batch: Callable[[DataFrame, Commit], None]) -> None:
     """Let ``apply_batch`` change the store for each micro-batch that is waiting, then stop.
 
     After a failure Spark offers its last batch again. The batch's number is committed together with its
-    changes, so a batch that was already applied is recognised and skipped.
+    changes, so a batch that was already applied is recognised and skipped. A batch is cached until its commit,
+    so it may be read several times and leaves no copy behind.
     """
 
     def commit_batch(batch: DataFrame, number: int) -> None:
         applied = store.progress(name)
         if applied is not None and number < applied:
             raise RuntimeError(f"The checkpoint of stream {name} is behind the store at {store.root}")
-        if number == applied:
-            # Spark saves the state of a stream's operators only when their output is read.
-            batch.write.format("noop").mode("append").save()
-            return
-        with store.commit(**{name: number}) as commit:
-            apply_batch(batch, commit)
+        try:
+            # Spark saves the state of a stream's operators only when all their output is read.
+            batch.persist().count()
+            if number != applied:
+                with store.commit(**{name: number}) as commit:
+                    apply_batch(batch, commit)
+        finally:
+            batch.unpersist()
 
     writer = stream.writeStream.outputMode("update").foreachBatch(commit_batch).trigger(availableNow=True)
     query = writer.start(checkpointLocation=f"{store.root}/_streams/{name}")
@@ -62,18 +59,3 @@ def consume(stream: DataFrame, store: Store, name: str, apply_batch: Callable[[D
     if store.progress(name) is None:
         # Nothing has arrived yet. An empty batch creates the tables, so that they can be read.
         commit_batch(store.spark.createDataFrame([], stream.schema), -1)
-
-
-def _in_several_files(table: DataFrame, parent: Location) -> Location:
-    """A copy, made once, of a table that has too few files, in several that are dated in order of ``landed_at``."""
-    finished = parent / "_finished_copy"
-    if not finished.exists():
-        name = uuid4().hex
-        copy = parent / name
-        in_order = table.repartitionByRange(REPLAY_BATCHES * useful_tasks(table), "landed_at", table.columns[0])
-        in_order.write.parquet(copy.path)
-        now = int(time.time())
-        for age, part in enumerate(reversed(copy.names())):
-            (copy / part).set_modified((now - age) * 1000)
-        finished.publish_text(name)
-    return parent / finished.read_text()

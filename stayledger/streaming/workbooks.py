@@ -23,7 +23,7 @@ def stage_workbooks(stream: DataFrame, flow: BookingFlow, store: Store) -> None:
     """
 
     def apply_batch(batch: DataFrame, commit: Commit) -> None:
-        sheets = checkpoint(decode_workbooks(batch, optional=()))
+        sheets = checkpoint(decode_workbooks(batch))
         rows = cleaned_bookings(checkpoint(sheet_table(sheets, "bookings")))
         judged = judge(rows, flow.properties, booking_rules(flow.limits), position="sheet_row", within=["workbook_id"])
         figures = judged.groupBy("workbook_id").agg(*named(
@@ -44,6 +44,6 @@ def stream_workbook_arrivals(
 ) -> DataFrame:
     """Decode and check workbooks as they land, stage their bookings, and return the stored arrival log."""
     store = Store(spark, store_dir or scratch_folder(spark, "staging"))
-    stream = arrivals(store, data_dir, "raw_workbooks", RAW_WORKBOOKS_SCHEMA, landing_dir)
+    stream = arrivals(spark, data_dir, "raw_workbooks", RAW_WORKBOOKS_SCHEMA, landing_dir)
     stage_workbooks(stream, BookingFlow.open(spark, data_dir), store)
     return store.read(ARRIVAL_LOG)

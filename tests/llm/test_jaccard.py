@@ -65,7 +65,7 @@ def test_components_equal_brute_force_when_groups_fill_many_shards(spark, simila
 
 def test_link_counts_equal_brute_force_without_any_broadcast(spark, settings, monkeypatch):
     settings({"spark.sql.autoBroadcastJoinThreshold": "-1"})
-    monkeypatch.setattr("stayledger.llm.documents.MAX_BROADCAST_IDS", -1)
+    monkeypatch.setattr("stayledger.operators.sizing.MAX_BROADCAST_ROWS", -1)
     texts = mixed_corpus()
     found = jaccard_components(documents(spark, texts), count_links=True, shard_docs=8)
     assert by_id(found, "n_shingles", "component_id", "n_links") == brute_force(dict(enumerate(texts)), Similarity())
@@ -78,13 +78,13 @@ def test_the_sample_documents_equal_brute_force(spark, sample_dir):
 
 
 def test_a_tight_group_takes_about_one_search_per_member(spark, monkeypatch):
-    visits, search = [], jaccard._Join._search
+    visits, search = [], jaccard.search_shards
 
-    def counting(self, members, visitors, **options):
+    def counting(members, visitors, *others):
         visits.append(visitors.count())
-        return search(self, members, visitors, **options)
+        return search(members, visitors, *others)
 
-    monkeypatch.setattr(jaccard._Join, "_search", counting)
+    monkeypatch.setattr(jaccard, "search_shards", counting)
     found = jaccard_components(documents(spark, [f"{prose(100, 0)} {number}" for number in range(1000)]), shard_docs=20)
     assert set(by_id(found, "component_id").values()) == {0}
     assert sum(visits) < 1200

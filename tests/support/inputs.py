@@ -22,17 +22,17 @@ VALID_BOOKING = {
     "created_at": "2025-01-20",
 }
 
+PROPERTY = {"property_id": "P1", "property_name": "Lodge", "country": "Kenya", "region": "Coast", "room_count": "2"}
+RATE = {"currency": "ZAR", "exchange_rate": "1"}
+
 _EXTRAS = {"updated_at": None, "notes": None}
 
 # Each table's id column, then its other columns with the value that a row has unless a test says otherwise.
 _DEFAULTS = {
     "raw_bookings": ("row_id", {"file_id": 1, "landed_at": LANDED, **VALID_BOOKING, **_EXTRAS}),
     "booking_updates": ("update_id", {"landed_at": LANDED, **VALID_BOOKING, **_EXTRAS}),
-    "raw_properties": (
-        "row_id",
-        {"property_id": "P1", "property_name": "Lodge", "country": "Kenya", "region": "Coast", "room_count": "2"},
-    ),
-    "raw_fx_rates": ("row_id", {"currency": "ZAR", "exchange_rate": "1"}),
+    "raw_properties": ("row_id", PROPERTY),
+    "raw_fx_rates": ("row_id", RATE),
     "fx_rate_history": ("row_id", {"currency": "ZAR", "rate_date": "2020-01-01", "exchange_rate": "1"}),
     "extract_files": (
         "file_id",
@@ -70,8 +70,12 @@ def write_rows(path: Path, table: str, rows: Iterable[Mapping]) -> None:
     pq.write_table(pa.Table.from_pylist(complete, schema), path)
 
 
-def write_tables(folder: Path, **tables: Iterable[Mapping]) -> str:
-    """A data folder with all tables. Unless given, it lists property P1 and rates for ZAR and USD."""
+def write_tables(folder: Path, as_folders: bool = False, **tables: Iterable[Mapping]) -> str:
+    """A data folder with all tables. Unless given, it lists property P1 and rates for ZAR and USD.
+
+    Each table is one file or, so that more can be added, a folder with one file.
+    """
     for table in TABLES:
-        write_rows(folder / f"{table}.parquet", table, tables.get(table, _USUAL_TABLES.get(table, ())))
+        path = folder / f"{table}.parquet" / ("first.parquet" if as_folders else "")
+        write_rows(path, table, tables.get(table, _USUAL_TABLES.get(table, ())))
     return str(folder)

@@ -7,20 +7,21 @@ import pyarrow as pa
 import pyarrow.parquet as pq
 import pytest
 
+from stayledger.bookings.flow import BookingFlow
 from stayledger.bookings.schema import MODELLED_COLUMNS
+from stayledger.bookings.validation import Limits
 from stayledger.plans.batch import run
 from stayledger.plans.quality.audit import audit_published_files
 from stayledger.plans.reports.sql_session import report_on_published
 from stayledger.sinks.csv import read_csv, write_csv
-from stayledger.sources.files import read_raw_csv
-from stayledger.sources.tables import MissingColumnsError
+from stayledger.sources.files import read_raw_csv, read_raw_inputs
+from stayledger.sources.tables import MissingColumnsError, UnusableInputError
 from tests.support.compare import assert_same_rows, column, rows
 from tests.support.files import csv_records, snapshot
-from tests.support.inputs import VALID_BOOKING, write_tables
-from tests.support.workbooks import workbook_of
+from tests.support.inputs import PROPERTY, RATE, VALID_BOOKING, write_tables
+from tests.support.workbooks import workbook, workbook_of
 
-PROPERTY = {"property_id": "P1", "property_name": "Lodge", "country": "Kenya", "region": "Coast", "room_count": "2"}
-RATE = {"currency": "ZAR", "exchange_rate": "1"}
+MALFORMED = "Malformed record (fields do not match the header)"
 
 # Made-up notes with everything that can go wrong in a CSV field.
 HARD_TEXTS = ['a,"b"', "line\nbreak", "dos\r\nbreak", "lone\rreturn", "back\\slash\\", '"', "#1", "é😀", "x" * 30_000]
@@ -43,6 +44,18 @@ def write_csv_file(path, records: list[dict]) -> None:
         writer.writerows(records)
 
 
+def write_csv_dimensions(folder) -> None:
+    write_csv_file(folder / "properties.csv", [PROPERTY])
+    write_csv_file(folder / "fx_rates.csv", [RATE])
+
+
+def write_files(folder, contents: dict[str, bytes]) -> str:
+    for name, content in contents.items():
+        (folder / name).parent.mkdir(parents=True, exist_ok=True)
+        (folder / name).write_bytes(content)
+    return str(folder)
+
+
 def test_a_run_publishes_three_outputs_that_agree(spark, tmp_path):
     bookings = [{}, {"revenue": None}, {"currency": "XYZ", "booking_channel": "phone"}, {"currency": None}]
     out_dir = tmp_path / "out"
@@ -66,11 +79,31 @@ def test_a_run_publishes_three_outputs_that_agree(spark, tmp_path):
     ]
 
 
+def test_a_run_logs_its_own_limits_stage_counts_and_rule_hits(spark, tmp_path):
+    bookings = [{"booking_channel": "fax"}, {"booking_id": "B1", "num_guests": "6"}]
+    data_dir = write_tables(tmp_path, raw_bookings=bookings, raw_properties=[{}] * 3)
+    run.booking_batch_run(spark, data_dir, str(tmp_path), limits=Limits(max_guests=5))
+    lines = csv_records(tmp_path / "output/run_log")
+    assert {line["name"]: int(line["value"]) for line in lines if line["value"] != "0"} == {
+        "max_nights": 90,
+        "max_guests": 5,
+        "property_rows": 3,
+        "rate_rows": 2,
+        "raw_rows": 2,
+        "kept_rows": 1,
+        "quarantined_rows": 1,
+        "modelled_rows": 3,
+        "Duplicate booking_id – second occurrence removed": 1,
+        "num_guests > 5 (implausible)": 1,
+        "Unknown booking_channel": 1,
+    }
+
+
 def test_a_rerun_after_a_stop_replaces_everything(spark, tmp_path):
     out_dir = tmp_path / "out"
     run.booking_batch_run(spark, write_tables(tmp_path / "old", raw_bookings=[{}, {}, {"revenue": "0"}]), str(out_dir))
     data_dir = write_tables(tmp_path / "new", raw_bookings=[{"booking_id": "N1"}])
-    with patch.object(run, "summary_rows", side_effect=OSError("power cut")), pytest.raises(OSError):
+    with patch.object(run, "summary_lines", side_effect=OSError("power cut")), pytest.raises(OSError):
         run.booking_batch_run(spark, data_dir, str(out_dir))
 
     run.booking_batch_run(spark, data_dir, str(out_dir))
@@ -149,7 +182,35 @@ def test_source_order_holds_when_a_csv_file_is_split(spark, tmp_path, settings):
     settings({"spark.sql.files.maxPartitionBytes": "2000"})
     numbers = read_raw_csv(spark, str(tmp_path / "numbers.csv"), multi_line=False)
     assert numbers.rdd.getNumPartitions() > 10
-    assert column(numbers, "int(number)") == list(range(5000))
+    assert column(numbers, "int(number)") == column(numbers, "row_id.record - 1") == list(range(5000))
+
+
+def test_csv_positions_hold_when_parallelism_changes_during_a_run(spark, tmp_path, settings):
+    for number in range(8):
+        bookings = [VALID_BOOKING | {"booking_id": f"B{n}", "revenue": str(number + 1)} for n in range(40)]
+        write_csv_file(tmp_path / f"bookings.csv/{number}.csv", bookings)
+    write_csv_dimensions(tmp_path)
+    settings({"spark.sql.autoBroadcastJoinThreshold": "-1", "spark.sql.files.minPartitionNum": "2"})
+    kept = BookingFlow(read_raw_inputs(spark, str(tmp_path))).kept
+    settings({"spark.sql.files.minPartitionNum": "8"})
+    assert rows(kept, "revenue") == [(1.0,)] * 40
+
+
+def test_a_ragged_csv_record_is_quarantined_with_its_place_and_text(spark, tmp_path):
+    good = ",".join(VALID_BOOKING.values())
+    lines = [",".join(VALID_BOOKING), good.replace(",200,", ",1,400.00,"), "B9,P1", good, good.replace("B1", "")]
+    (tmp_path / "bookings.csv").write_text("\n".join(lines))
+    write_csv_dimensions(tmp_path)
+    modelled = run.booking_batch_run(spark, str(tmp_path), str(tmp_path / "out"))
+    assert_same_rows(modelled.select("booking_id", "revenue"), [("B1", 200.0), (None, 200.0)])
+    rejects = published(tmp_path / "out")["quarantine"]
+    assert sorted((r["record"], r["malformed_record"], r["rejection_reason"]) for r in rejects) == [
+        ("1", lines[1], MALFORMED), ("2", lines[2], MALFORMED)
+    ]
+
+    (tmp_path / "fx_rates.csv").write_text("currency,exchange_rate\nUSD,18,5\n")
+    with pytest.raises(UnusableInputError, match="Record 1 of .*fx_rates.csv"):
+        run.booking_batch_run(spark, str(tmp_path), str(tmp_path / "out"))
 
 
 def test_typed_parquet_without_positions_is_read_as_text_in_file_order(spark, tmp_path):
@@ -169,18 +230,16 @@ def test_workbooks_of_a_folder_are_pooled_and_broken_ones_reported(spark, tmp_pa
         "c/bookings.xlsx": b"made-up bytes that are no workbook",
         "c/properties.xlsx": workbook_of([{"property_id": "P1"}]),
     }
-    for name, content in uploads.items():
-        (tmp_path / "in" / name).parent.mkdir(parents=True, exist_ok=True)
-        (tmp_path / "in" / name).write_bytes(content)
-
-    modelled = run.xlsx_folder_run(spark, str(tmp_path / "in"), str(tmp_path / "out"))
+    modelled = run.xlsx_folder_run(spark, write_files(tmp_path / "in", uploads), str(tmp_path / "out"))
     assert sorted(rows(modelled, "booking_id", "sheet_row", "revenue_zar")) == [("B1", 2, 200.0), ("B2", 4, 400.0)]
     rejects = published(tmp_path / "out")["quarantine"]
     assert sorted((r["workbook_id"][-15:], r["sheet_row"], r["notes"]) for r in rejects) == [
         ("a/bookings.xlsx", "3", ""), ("b/bookings.xlsx", "2", "resent")
     ]
     refused = csv_records(tmp_path / "out/quarantine/refused_files")
-    assert sorted(record["status"] for record in refused) == ["missing_columns", "unreadable"]
+    assert sorted((record["status"], record["error"][:10]) for record in refused) == [
+        ("missing_columns", ""), ("unreadable", "BadZipFile")
+    ]
 
     assert rows(report_on_published(spark, str(tmp_path / "out")), "sum(issue_count)") == [(0,)]
     (best,) = csv_records(tmp_path / "out/reports/top_properties_by_revenue")
@@ -188,6 +247,37 @@ def test_workbooks_of_a_folder_are_pooled_and_broken_ones_reported(spark, tmp_pa
     assert dict(rows(audit_published_files(spark, str(tmp_path / "out"))))["Duplicate booking_id"] == 1
 
 
+def test_extra_workbook_columns_reach_the_quarantine_and_an_unusable_kind_stops_the_run(spark, tmp_path):
+    names = [*VALID_BOOKING, "guest's ref", "Revenue", "is_repeat", "is_repeat", "rejection_reason"]
+    uploads = {
+        "a/bookings.xlsx": workbook_of([VALID_BOOKING]),
+        "b/bookings.xlsx": workbook([names, [*VALID_BOOKING.values(), " G7 ", "NULL", "yes", "no", "none"]]),
+        "properties.xlsx": workbook_of([PROPERTY]),
+        "fx_rates.xlsx": workbook_of([RATE]),
+    }
+    run.xlsx_folder_run(spark, write_files(tmp_path / "in", uploads), str(tmp_path / "out"))
+    (reject,) = published(tmp_path / "out")["quarantine"]
+    assert list(reject.items())[-6:-1] == [
+        ("Revenue_", ""), ("guest's ref", "G7"), ("is_repeat", "yes"), ("is_repeat_", "no"), ("rejection_reason_", "none")
+    ]
+
+    before = snapshot(tmp_path / "out")
+    write_files(tmp_path / "in", {"properties.xlsx": b"made-up bytes that are no workbook"})
+    with pytest.raises(UnusableInputError, match="no usable properties.xlsx.*BadZipFile"):
+        run.xlsx_folder_run(spark, str(tmp_path / "in"), str(tmp_path / "out"))
+    assert snapshot(tmp_path / "out") == before
+
+
+def test_malformed_uploaded_records_have_their_own_reason_and_displace_no_booking(spark, tmp_path):
+    without_id = ",".join(VALID_BOOKING.values()).replace("B1", "")
+    content = "\n".join([",".join(VALID_BOOKING), "too,few", f"{without_id},too many", without_id])
+    modelled = run.csv_batch_run(spark, write_tables(tmp_path, raw_csv_files=[{"content": content}]), None, str(tmp_path))
+    assert rows(modelled, "record_no", "booking_id") == [(3, None)]
+    assert [(line["issue"], line["count"]) for line in published(tmp_path)["summary"][2:]] == [
+        ("Rows quarantined (total)", "2"), (MALFORMED, "2")
+    ]
+
+
 def test_csv_uploads_run_under_their_own_headers(spark, tmp_path):
     write_csv_file(tmp_path / "in/1.csv", [VALID_BOOKING])
     reordered = dict(reversed(VALID_BOOKING.items()))

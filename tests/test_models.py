@@ -6,6 +6,7 @@ from random import Random
 import numpy as np
 import pytest
 
+from stayledger.functions.sql import derive
 from stayledger.jobs import JOBS, JOBS_BY_TOPIC
 from tests.support.awkward import write_awkward_tables
 from tests.support.compare import assert_same_rows, from_stages, rows
@@ -82,6 +83,17 @@ def test_the_forecast_continues_growth_and_seasons_without_seeing_the_report_yea
     assert by_month == pytest.approx({month: 450 * month for month in range(1, 13)})
 
 
+def test_no_booking_of_the_report_year_affects_the_forecast(spark, tiny_dir, tmp_path):
+    data_dir = write_tables(tmp_path, as_folders=True)
+    for table in ("raw_bookings", "raw_properties", "raw_fx_rates"):
+        source = spark.read.parquet(f"{tiny_dir}/{table}.parquet")
+        if table == "raw_bookings":
+            source = derive(source, revenue="if(contains(check_in, '2025'), '7', revenue)")
+        source.write.mode("append").parquet(f"{data_dir}/{table}.parquet")
+    forecasts = (JOBS["forecast_monthly_revenue"](spark, folder).drop("actual_zar") for folder in (tiny_dir, data_dir))
+    assert_same_rows(*forecasts)
+
+
 def test_segments_explain_at_least_half_the_variance(spark, sample_dir):
     segments = JOBS["property_segments"](spark, sample_dir)
     assert_same_rows(segments.drop("segment"), from_stages(sample_dir, """
@@ -124,11 +136,13 @@ def test_planted_errors_get_the_highest_anomaly_scores(spark, tmp_path):
     random = Random(5)
 
     def booking(property_id: str, rate: float, nights: int, guests: int) -> dict:
+        rate *= random.uniform(0.9, 1.1)
         return {
             "property_id": property_id,
+            "room_rate": f"{rate:.2f}",
             "check_out": f"2025-03-{14 + nights}",
             "num_guests": str(guests),
-            "revenue": f"{rate * nights * random.uniform(0.9, 1.1):.2f}",
+            "revenue": f"{rate * nights:.2f}",
             "created_at": f"2025-02-{random.randrange(10, 28)}",
         }
 
@@ -143,6 +157,18 @@ def test_planted_errors_get_the_highest_anomaly_scores(spark, tmp_path):
     assert flagged[1] == "price"
 
 
+def test_anomaly_scores_flag_tenfold_gaps_between_rate_and_revenue(spark, sample_dir):
+    tenfold = from_stages(sample_dir, """
+        SELECT row_id FROM priced
+        WHERE room_rate * (check_out::DATE - check_in::DATE) / revenue NOT BETWEEN 1 / 8 AND 8
+            AND room_rate > 0 AND num_nights > 0
+    """)
+    scores = JOBS["booking_anomaly_scores"](spark, sample_dir)
+    flagged = set(rows(scores.where("is_anomaly"), "row_id"))
+    assert len(flagged & set(tenfold)) >= 0.95 * len(tenfold) > 20
+    assert len(flagged) < 0.03 * scores.count()
+
+
 def test_quantile_estimates_are_within_half_a_percent_in_rank(spark, sample_dir):
     estimates = {row[:2]: row[2:] for row in rows(JOBS["approx_stay_quantiles"](spark, sample_dir))}
     groups = from_stages(sample_dir, """

@@ -9,12 +9,14 @@ from pyspark.sql import DataFrame
 from stayledger.bookings.flow import BookingFlow
 from stayledger.bookings.validation import with_listings
 from stayledger.jobs import JOBS
-from stayledger.operators.joins import count_keys, join_on
+from stayledger.operators.joins import count_keys, join_on, join_skewed
+from stayledger.operators.sketches import frequent_values
 from stayledger.plans.reports.revenue import revenue_by_month
 from stayledger.session import tune
 from stayledger.sinks.scratch import stage
 from tests.support.compare import assert_as_expected
 from tests.support.inputs import write_tables
+from tests.support.metrics import plans_of, rows_shuffled, stages_of
 
 # What a cluster does with terabytes, scaled down to kilobytes.
 NOTHING_IS_SMALL = {
@@ -95,6 +97,42 @@ def test_a_key_on_a_third_of_all_rows_is_split_across_tasks(spark, tmp_path, set
     assert_as_expected(flow.judged.select("row_id", "booking_id", "rejection_reason"), "validate_bookings", data_dir)
 
 
+@pytest.mark.parametrize("job", ["booking_batch_run", "warehouse_load", "schema_tests_gate"])
+def test_a_whole_run_scans_the_bookings_twice_and_joins_the_properties_once(spark, tiny_dir, settings, job):
+    settings({"spark.sql.autoBroadcastJoinThreshold": "-1"})
+    plans = plans_of(spark, lambda: JOBS[job](spark, tiny_dir).collect())
+    assert len(re.findall(r"FileScan .*raw_bookings", plans)) == 2
+    assert len(re.findall(r"SortMergeJoin.* \[coalesce\(property_id", plans)) == 1
+
+
+def test_a_report_session_parses_the_published_bookings_once(spark, tiny_dir):
+    plans = plans_of(spark, lambda: JOBS["report_session_from_csv"](spark, tiny_dir).collect())
+    assert len(re.findall(r"FileScan csv .*bookings_clean", plans)) == 1
+
+
+def test_the_dashboard_shuffles_bookings_no_more_than_validation_does(spark, tmp_path, settings):
+    settings({"spark.sql.autoBroadcastJoinThreshold": "-1"})
+    data_dir = write_tables(tmp_path, raw_bookings=[{}, {"revenue": None}] * 2_000)
+    validation, dashboard = (
+        rows_shuffled(spark, lambda job=job: JOBS[job](spark, data_dir).collect())
+        for job in ("validate_bookings", "quarantine_daily_dashboard")
+    )
+    assert dashboard < validation + 200
+
+
+def test_the_search_for_frequent_values_scans_at_full_width(spark):
+    cells = spark.range(3_000, numPartitions=300).selectExpr("string(id % 3) AS cell")
+    stages = stages_of(spark, frequent_values(cells, ["cell"], 10).collect)
+    assert [stage.tasks for stage in stages if stage.rows_read] == [300, 300]
+
+
+def test_hundreds_of_busy_keys_are_all_salted(spark, settings):
+    settings({"spark.sql.autoBroadcastJoinThreshold": "-1", "spark.sql.shuffle.partitions": "600"})
+    busy, keys = spark.range(120_000, numPartitions=2).selectExpr("id", "id % 300 AS key"), spark.range(300).toDF("key")
+    stages = stages_of(spark, join_skewed(busy, keys, ["key"], spread_by="id").count)
+    assert 4 * 300 in [stage.rows_shuffled for stage in stages]
+
+
 def test_adaptive_execution_can_split_a_join_to_an_aggregate(spark, settings):
     settings(NOTHING_IS_SMALL)
     skewed = spark.range(60_000, numPartitions=16).selectExpr("id", "if(id % 3 = 0, 0, id) AS key")

@@ -2,6 +2,8 @@
 
 import pytest
 
+from stayledger.bookings.validation import Limits
+from stayledger.jobs import JOBS
 from stayledger.plans.quality import gate
 from stayledger.plans.quality.audit import audit_alerts_per_load
 from stayledger.plans.quality.quarantine import quarantine_rate_alerts
@@ -63,6 +65,19 @@ def test_a_session_serves_typed_tables_and_delivers_the_reports_in_order(spark,
     assert bookings == sorted(bookings, reverse=True)
 
 
+@pytest.mark.parametrize("report", REPORTS)
+def test_limits_govern_the_reports(spark, tmp_path, report):
+    data_dir = write_tables(tmp_path, raw_bookings=[{"num_guests": "50"}, {"num_guests": "51"}])
+    assert rows(JOBS[report](spark, data_dir, limits=Limits(max_guests=50)), "num_bookings") == [(1,)]
+
+
+@pytest.mark.parametrize(("audit", "too_many"), [("audit_published_run", 1), ("report_session_from_csv", 0)])
+def test_limits_govern_the_audits_of_published_files(spark, tmp_path, audit, too_many):
+    data_dir = write_tables(tmp_path, raw_bookings=[{"num_guests": "50"}, {"num_guests": "51"}])
+    counts = dict(rows(JOBS[audit](spark, data_dir, limits=Limits(max_guests=50))))
+    assert counts["num_guests > 50 (implausible)"] == sum(counts.values()) == too_many
+
+
 def test_the_gate_publishes_good_reports_and_leaves_them_when_blocked(spark, tmp_path):
     out_dir = tmp_path / "out"
     faults_quarantined = write_tables(tmp_path / "good", raw_bookings=[{}, {"revenue": None}])

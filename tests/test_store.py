@@ -31,6 +31,21 @@ def test_later_commits_replace_and_remove_earlier_rows_only(spark, tmp_path, pai
     assert_same_rows(reopened.read("t"), [("a", 2), ("b", 3), (None, 2)])
 
 
+@pytest.mark.parametrize("filter_words", [1, 1 << 21])
+def test_reads_are_exact_however_many_rows_the_key_filter_lets_through(
+    spark, tmp_path, pairs, settings, monkeypatch, filter_words
+):
+    settings({"spark.sql.autoBroadcastJoinThreshold": "-1"})
+    monkeypatch.setattr("stayledger.operators.key_filter.MAX_BROADCAST_ROWS", filter_words)
+    store, keys = Store(spark, str(tmp_path)), [None, *map(str, range(300))]
+    for value, changed in enumerate([keys, keys[::3]]):
+        with store.commit() as commit:
+            commit.upsert("t", pairs(*((key, value) for key in changed)), ["key"])
+    expected = [(key, int(key in keys[::3])) for key in keys]
+    assert_same_rows(store.read("t"), expected)
+    assert_same_rows(store.read("t", matching=pairs(*expected[:40] * 2).select("key")), expected[:40])
+
+
 def test_an_unfinished_commit_shows_in_no_table(spark, tmp_path, pairs):
     with Store(spark, str(tmp_path)).commit(step=1) as commit:
         commit.append("t", pairs(("a", 1)))

@@ -1,5 +1,6 @@
 """Streams give the batch answer however their input is cut up, ordered, repeated or interrupted."""
 
+from datetime import datetime
 from pathlib import Path
 
 import pyarrow.parquet as pq
@@ -8,12 +9,13 @@ import pytest
 from stayledger.bookings import ledger
 from stayledger.jobs import JOBS
 from stayledger.sinks.store import Store
-from stayledger.streaming.runner import REPLAY_BATCHES
+from stayledger.streaming.late_properties import LIST_LOG, stream_late_property_release
+from stayledger.streaming.runner import BATCH_BYTES_SETTING
 from stayledger.streaming.workbooks import STAGED, stream_workbook_arrivals
 from tests.support.awkward import write_awkward_tables
 from tests.support.compare import assert_as_expected, assert_same_rows, rows
 from tests.support.files import power_cut
-from tests.support.inputs import VALID_BOOKING, write_rows, write_tables
+from tests.support.inputs import PROPERTY, VALID_BOOKING, write_rows, write_tables
 from tests.support.workbooks import workbook_of
 
 STREAMED_TABLE = {
@@ -98,13 +100,66 @@ def test_workbooks_are_staged_and_logged_once(spark, tmp_path, landing):
     assert_same_rows(staged, [(1, 2, 200.0), (1, 3, None), (1, 4, 200.0), (3, 2, 200.0)])
 
 
-@pytest.mark.parametrize("files", [1, 6])
-def test_a_stored_table_is_replayed_in_several_batches_and_only_once(spark, tmp_path, files):
-    for number in range(files):
-        messages = [{"update_id": number * 100 + n, "booking_id": "B1"} for n in range(30)]
-        write_rows(tmp_path / f"data/booking_updates.parquet/{number}.parquet", "booking_updates", messages)
+@pytest.mark.parametrize("job", STREAMED_TABLE)
+def test_a_table_that_grows_between_runs_gives_the_result_of_a_fresh_run_each_time(spark, tmp_path, job):
+    data_dir, name = Path(write_awkward_tables(tmp_path / "whole")), f"{STREAMED_TABLE[job]}.parquet"
+    growing, shuffled = tmp_path / "growing", pq.read_table(data_dir / name)
+    (growing / name).mkdir(parents=True)
+    for other in set(data_dir.iterdir()) - {data_dir / name}:
+        (growing / other.name).symlink_to(other)
+    for part in range(4):
+        pq.write_table(shuffled.take(list(range(part, len(shuffled), 4))), growing / name / f"{part}.parquet")
+        assert_as_expected(JOBS[job](spark, str(growing), store_dir=str(tmp_path / "store")), job, str(growing))
+
+
+def test_a_table_of_workbooks_that_grows_between_runs_is_logged_once(spark, tmp_path):
+    data_dir = write_tables(tmp_path, as_folders=True)
+    for number in range(4):
+        upload = {"workbook_id": number, "content": workbook_of([VALID_BOOKING] * (number + 1))}
+        write_rows(tmp_path / f"raw_workbooks.parquet/{number}.parquet", "raw_workbooks", [upload])
+        log = stream_workbook_arrivals(spark, data_dir, store_dir=str(tmp_path / "store"))
+        assert_same_rows(log.select("workbook_id", "faulty_rows"), [(n, n) for n in range(number + 1)])
+
+
+def test_a_partitioned_table_streams_in_place_in_batches_of_a_fixed_size(spark, tmp_path, settings):
+    settings({BATCH_BYTES_SETTING: "1"})
+    write_rows(tmp_path / "feed.parquet", "booking_updates", [{"currency": code} for code in ("usd", "eur", "zar")])
+    pq.write_to_dataset(pq.read_table(tmp_path / "feed.parquet"), tmp_path / "booking_updates.parquet", ["currency"])
     for _ in range(2):
-        latest = JOBS["stream_latest_booking_state"](spark, str(tmp_path / "data"), store_dir=str(tmp_path / "store"))
-        assert rows(latest, "num_updates") == [(30 * files,)]
-    assert Store(spark, str(tmp_path / "store")).progress("latest_versions") == REPLAY_BATCHES - 1
-    assert (tmp_path / "store/replayed").exists() == (files == 1)
+        latest = JOBS["stream_latest_booking_state"](spark, str(tmp_path), store_dir=str(tmp_path / "store"))
+        assert_same_rows(latest.select("currency", "num_updates"), [("USD", 1), ("EUR", 1), ("ZAR", 1)])
+    assert Store(spark, str(tmp_path / "store")).progress("latest_versions") == 2
+    assert {path.name for path in (tmp_path / "store").iterdir()} == {"_commits", "_streams", "latest_versions"}
+
+
+def test_bookings_are_released_and_updated_as_property_lists_arrive(spark, tmp_path):
+    data_dir, store_dir = write_tables(tmp_path, as_folders=True), str(tmp_path / "store")
+
+    def land_bookings(name: str, *bookings: dict) -> None:
+        write_rows(tmp_path / f"raw_bookings.parquet/{name}.parquet", "raw_bookings", bookings)
+
+    def land_list(workbook_id: int, day: int, *listings: dict) -> None:
+        content = workbook_of([PROPERTY | listing for listing in listings]) if listings else b"made-up damage"
+        upload = {"path": "properties.xlsx", "landed_at": datetime(2025, 6, day, 12), "content": content}
+        path = tmp_path / f"raw_workbooks.parquet/{workbook_id}.parquet"
+        write_rows(path, "raw_workbooks", [upload | {"workbook_id": workbook_id}])
+
+    def outcomes(store: str | None = store_dir) -> list[tuple]:
+        result = stream_late_property_release(spark, data_dir, store_dir=store).orderBy("row_id")
+        return rows(result, "left(rejection_reason, 8)", "region", "day(listed_at)", "listed_late")
+
+    held, no_currency, repeat = ((reason, None, None, None) for reason in ("property", "Currency", "Duplicat"))
+    land_bookings("a", {}, {"currency": "?"}, {"property_id": "P2"}, {"booking_id": "B1"})
+    assert outcomes() == [held, held, held, repeat]
+    land_list(5, 3, {"region": "Bush"}, {})
+    land_list(6, 4)
+    with power_cut():
+        outcomes()
+    assert outcomes() == [(None, "Coast", 3, True), no_currency, held, repeat]
+
+    land_list(2, 1, {"region": "Outdated"}, {"property_id": "P2"})
+    land_list(7, 9, {"region": None})
+    land_bookings("b", {"row_id": 0, "booking_id": "B3", "property_id": "P2"})
+    final = [(None, "Coast", 1, False), (None, None, 1, False), no_currency, repeat, repeat]
+    assert outcomes() == final == outcomes(store=None)
+    assert rows(Store(spark, store_dir).read(LIST_LOG).where("status != 'ok'"), "workbook_id") == [(6,)]
