@@ -2,7 +2,7 @@
 
 import logging
 from argparse import ArgumentParser, Namespace, RawDescriptionHelpFormatter
-from collections.abc import Sequence
+from collections.abc import Mapping, Sequence
 from datetime import date
 from inspect import Parameter, getdoc, signature
 from typing import get_args
@@ -20,13 +20,21 @@ UNUSABLE_INPUT = 2
 CHECK_FAILED = 3
 
 
-def main(argv: Sequence[str] | None = None) -> int:
-    """Run one job and return its exit status."""
-    options = _parser().parse_args(argv)
+def main(
+    argv: Sequence[str] | None = None,
+    *,
+    jobs: Mapping[str, Job] = JOBS,
+    program: str = "stayledger",
+    about: str = "Clean, validate, price and report on hotel bookings.",
+) -> int:
+    """Run one of the jobs and return its exit status."""
+    parser = ArgumentParser(prog=program, description=about)
+    _add_commands(parser, jobs)
+    options = parser.parse_args(argv)
     logging.basicConfig(format="%(asctime)s %(levelname)s %(name)s: %(message)s")
     log.setLevel(logging.INFO)
     spark = build_session(options.master, dict(setting.split("=", 1) for setting in options.conf))
-    job = JOBS[options.job]
+    job = jobs[options.job]
     try:
         result = job(spark, **{parameter.name: _value_of(parameter, options) for parameter in _parameters(job)})
         if options.save:
@@ -45,10 +53,9 @@ def main(argv: Sequence[str] | None = None) -> int:
     return 0
 
 
-def _parser() -> ArgumentParser:
-    parser = ArgumentParser(prog="stayledger", description="Clean, validate, price and report on hotel bookings.")
+def _add_commands(parser: ArgumentParser, jobs: Mapping[str, Job]) -> None:
     commands = parser.add_subparsers(dest="job", required=True, metavar="JOB")
-    for name, job in JOBS.items():
+    for name, job in jobs.items():
         about = getdoc(job)
         command = commands.add_parser(
             name, help=about.splitlines()[0], description=about, formatter_class=RawDescriptionHelpFormatter
@@ -56,7 +63,6 @@ def _parser() -> ArgumentParser:
         for parameter in _parameters(job):
             _add_argument(command, parameter)
         _add_common_options(command)
-    return parser
 
 
 def _parameters(job: Job) -> list[Parameter]:

@@ -53,8 +53,12 @@ def assert_same_rows(actual: DataFrame | Iterable[Sequence], expected: DataFrame
 
 def assert_as_expected(result: DataFrame, job: str, data_dir: str) -> None:
     """The result has the columns, types and rows that the job's SQL gives for the folder's tables."""
+    assert_equals_sql(result, expected_results()[job], data_dir)
+
+
+def assert_equals_sql(result: DataFrame, statement: str, data_dir: str) -> None:
     with connect(data_dir) as connection:
-        expected = connection.sql(expected_results()[job])
+        expected = connection.sql(statement)
         types = [(name, _SPARK_TYPES[str(kind)]) for name, kind in zip(expected.columns, expected.types)]
         assert result.dtypes == types, f"{result.dtypes} instead of {types}"
         assert_same_rows(result, expected.fetchall())
