@@ -1,23 +1,23 @@
 """Finding licence texts and notices by the Dice coefficient of word bigrams, with built-in functions alone.
 
-A licence may be a whole text, a paragraph or one line of it, so each of these passages is compared. Sets of n and
-m bigrams have a coefficient of at most 2 min(n, m) / (n + m). A passage therefore meets only the templates of about
-its own size, and none at all if too few of its bigrams occur in any template.
+A licence may be a whole text, a paragraph or a line of it, or a block of consecutive lines that each have at least
+half their bigrams in common with the templates. Each of these passages is compared. Sets of n and m bigrams have a
+coefficient of at most 2 min(n, m) / (n + m). A passage therefore meets only the templates of about its own size, and
+none at all if too few of its bigrams occur in any template. The templates are a constant, so nothing is shuffled.
 """
 
 from collections.abc import Mapping, Sequence
 
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql import functions as F
 
-from stayledger.functions.sql import derive, literal, named
+from stayledger.functions.sql import derive, identifier, literal, named
 from stayledger.llm.license_templates import TEMPLATES
 
 Templates = Mapping[str, Sequence[str]]
 
 MIN_DICE_PERCENT = 80
-# Bounds what is collected and broadcast.
-MAX_TEMPLATE_CHARS = 10_000_000
+# Bounds what is collected and sent to the executors.
+MAX_TEMPLATE_CHARS = 5_000_000
 
 # A line's claim of copyright names a holder and years, which no template can know. Any reservation of rights stays.
 _COPYRIGHT_CLAIM = r"(?m)^[^\p{L}\n]{0,12}copyright (?:\(c\)|©|\d{4})[^\n]{0,120}?(?=all rights reserved|$)"
@@ -25,65 +25,70 @@ _NOT_IN_A_WORD = r"[^a-z \n\p{L}\p{N}]"
 
 
 def scan_licenses(docs: DataFrame, templates: Templates = TEMPLATES, min_percent: int = MIN_DICE_PERCENT) -> DataFrame:
-    """Per ``doc_id``, the ``licenses`` found in its whole ``text``, best first; ``license`` and ``dice`` are the best.
+    """Add the ``licenses`` found in the whole ``text``, best first, and the best one as ``license`` and ``dice``.
 
     Case, punctuation, the spelling "licence" and claims of copyright do not count. Each passage stands for its
     nearest template, if their coefficient is ``min_percent`` or more. Ties go to the first identifier.
 
-    A text with no such passage, such as a null or empty one, has an empty list and nulls. Rows that share an id,
-    or have none, are scanned as one document. Other columns are not read.
+    A text with no such passage, such as a null or empty one, has an empty list and nulls. Rows are treated one by
+    one, whatever their ids, and input columns of the three names are replaced. No rows give no rows.
     """
     if not 1 <= min_percent <= 100:
         raise ValueError("min_percent must be from 1 to 100")
-    known = _template_sets(docs.sparkSession, templates)
-    (vocabulary,) = known.select(F.explode("template")).agg(F.collect_set("col")).first()
-    in_a_template = f"bigram IN ({', '.join(f'{bigram}L' for bigram in sorted(vocabulary)) or 'NULL'})"
-
-    plain = docs.selectExpr("doc_id", f"explode(array({_normalised('text')})) AS plain")
-    passages = r"array_distinct(array(plain) || split(plain, '\n *+\n') || split(plain, '\n'))"
-    sets = f"transform({passages}, passage -> {_bigram_set('passage')})"
-    sized = f"transform({sets}, set -> struct(size(set) AS n, filter(set, bigram -> {in_a_template}) AS passage))"
-    can_match = f"it.n > 0 AND {200 - min_percent}L * size(it.passage) >= {min_percent}L * it.n"
-    candidates = plain.selectExpr("doc_id", f"inline_outer(filter({sized}, it -> {can_match}))")
-
-    smallest, largest = f"ceil(m * {min_percent} / {200 - min_percent})", f"m * {200 - min_percent} DIV {min_percent}"
-    banded = derive(known, band=f"explode(sequence({_band(smallest)}, {_band(largest)}))")
-    of_like_size = F.expr(f"band = {_band('n')} AND n BETWEEN {smallest} AND {largest}")
-    pairs = candidates.join(F.broadcast(banded), of_like_size, "left")
-    measured = pairs.selectExpr(
-        "doc_id",
-        "xxhash64(n, passage) AS passage_key",
-        "license",
-        "n + m AS total",
-        "2L * size(array_intersect(passage, template)) AS shared",
-    )
+    known, vocabulary = _template_constants(docs.sparkSession, templates, min_percent)
 
+    passages = _let("plain", _normalised("text"), _measured_passages("plain", vocabulary))
+    can_match = f"passage.n > 0 AND {200 - min_percent}L * size(passage.known) >= {min_percent}L * passage.n"
+    of_like_size = f"filter({known}, template -> passage.n >= template.smallest AND passage.n <= template.largest)"
+    dice = "2 * size(array_intersect(passage.known, template.bigrams)) / (passage.n + size(template.bigrams))"
     # Coefficients are negated so that the smallest struct is the best match with the first identifier.
-    match = f"if(100 * shared >= {min_percent} * total, struct(-shared / total AS rank, license), NULL)"
-    nearest = measured.groupBy("doc_id", "passage_key").agg(*named(match=f"min({match})"))
-    by_license = nearest.groupBy("doc_id", "match.license").agg(*named(match="min(match)"))
-    listed = "transform(array_sort(collect_list(match)), it -> struct(it.license AS license, -it.rank AS dice))"
-    by_document = by_license.groupBy("doc_id").agg(*named(licenses=listed))
-    return by_document.selectExpr(
-        "doc_id", "get(licenses, 0).license AS license", "get(licenses, 0).dice AS dice", "licenses"
-    )
+    nearest = f"array_min(transform({of_like_size}, template -> struct(-{dice} AS rank, template.license AS name)))"
+    compared = f"transform(filter({passages}, passage -> {can_match}), passage -> {nearest})"
+    matches = f"sort_array(filter({compared}, match -> -match.rank >= {min_percent} / 100))"
+
+    best = "struct(name AS license, -element_at(matches.rank, int(array_position(matches.name, name))) AS dice)"
+    licenses = _let("matches", matches, f"transform(array_distinct(matches.name), name -> {best})")
+    findings = "struct(get(found, 0).license AS license, get(found, 0).dice AS dice, found AS licenses)"
+    others = docs.drop("license", "dice", "licenses").columns
+    return docs.selectExpr(*map(identifier, others), f"inline(transform(array({licenses}), found -> {findings}))")
 
 
-def _template_sets(spark: SparkSession, templates: Templates) -> DataFrame:
-    """Each template's ``license``, its bigrams as ``template``, and their number ``m``."""
+def _template_constants(spark: SparkSession, templates: Templates, min_percent: int) -> tuple[str, str]:
+    """SQL for the templates, each with the sizes that a matching passage can have, and for all their bigrams."""
     rows = [(name, text) for name, texts in templates.items() for text in texts]
     if not 0 < sum(len(text) for _, text in rows) <= MAX_TEMPLATE_CHARS:
         raise ValueError(f"The templates must hold some text, and no more than {MAX_TEMPLATE_CHARS:,} characters")
     entries = ", ".join(f"({literal(name)}, {literal(text)})" for name, text in rows)
     texts = spark.range(1, numPartitions=1).selectExpr(f"inline(array({entries})) AS (license, text)")
-    sets = texts.selectExpr("license", f"explode(array({_bigram_set(_normalised('text'))})) AS template")
-    return derive(sets, m="bigint(size(template))").where("m > 0")
+    sets = texts.selectExpr("license", f"explode(array({_bigram_set(_normalised('text'))})) AS bigrams")
+    bounded = derive(
+        sets.where("size(bigrams) > 0"),
+        smallest=f"ceil(size(bigrams) * {min_percent}L / {200 - min_percent})",
+        largest=f"size(bigrams) * {200 - min_percent}L DIV {min_percent}",
+    )
+    as_json, bigrams = bounded.select(*named(
+        as_json="to_json(collect_list(struct(*)))", bigrams="array_distinct(flatten(collect_list(bigrams)))"
+    )).first()
+    known = f"from_json({literal(as_json)}, 'array<{bounded.schema.simpleString()}>')"
+    return known, ", ".join(f"{bigram}L" for bigram in bigrams) or "NULL"
+
+
+def _measured_passages(plain: str, vocabulary: str) -> str:
+    """For each passage, its number ``n`` of distinct bigrams, and those of them that are ``known`` to a template."""
+    figures = f"struct(size(bigrams) AS n, filter(bigrams, bigram -> bigram IN ({vocabulary})) AS known)"
+    measure = f"passage -> {_let('bigrams', _bigram_set('passage'), figures)}"
+    # Normalised text has no bar, so one can stand in for each line that ends a block.
+    barred = "zip_with(lines, measured, (line, it) -> if(2 * size(it.known) >= it.n, line, '|'))"
+    blocks = rf"split(array_join({barred}, '\n'), '\n*+[|][|\n]*+')"
+    longer = rf"array_except(array({plain}) || split({plain}, '\n *+\n') || {blocks}, lines)"
+    every_passage = _let("measured", f"transform(lines, {measure})", f"measured || transform({longer}, {measure})")
+    return _let("lines", rf"array_remove(split({plain}, '\n'), '')", every_passage)
 
 
 def _normalised(text: str) -> str:
     """Lower-case words with nothing but spaces and line breaks between them."""
     without_claims = f"if(contains(it, 'copyright '), regexp_replace(it, {literal(_COPYRIGHT_CLAIM)}, ''), it)"
-    unclaimed = f"transform(array(lower({text})), it -> {without_claims})[0]"
+    unclaimed = _let("it", f"lower(coalesce({text}, ''))", without_claims)
     return f"replace(regexp_replace({unclaimed}, {literal(_NOT_IN_A_WORD)}, ' '), 'licenc', 'licens')"
 
 
@@ -91,9 +96,9 @@ def _bigram_set(plain: str) -> str:
     """The distinct pairs of neighbouring words, as 64-bit hashes."""
     words = rf"array_remove(split(replace({plain}, '\n', ' '), ' '), '')"
     pairs = "transform(slice(words, 2, size(words)), (word, place) -> xxhash64(words[place], word))"
-    return f"transform(array({words}), words -> array_distinct({pairs}))[0]"
+    return _let("words", words, f"array_distinct({pairs})")
 
 
-def _band(size: str) -> str:
-    """Sizes within a factor of about 1.2 share a band, which turns the bounds into an equi-join."""
-    return f"int(4 * log2({size}))"
+def _let(name: str, value: str, body: str) -> str:
+    """``body``, in which ``name`` stands for ``value``. That is computed once, however often it is used."""
+    return f"transform(array({value}), {name} -> {body})[0]"

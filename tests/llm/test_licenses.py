@@ -1,4 +1,5 @@
 import re
+from itertools import groupby
 from textwrap import fill, indent
 
 import pytest
@@ -24,8 +25,11 @@ def bigrams(text: str) -> set[tuple[str, str]]:
 
 def brute_force(text: str, templates: dict, min_percent: int) -> list[tuple[str, float]]:
     """Every passage against every template, with no pruning."""
-    best = {}
-    for passage in map(bigrams, [text, *text.split("\n\n"), *text.split("\n")]):
+    best, lines = {}, text.split("\n")
+    vocabulary = set().union(*(bigrams(template) for texts in templates.values() for template in texts))
+    runs = groupby(lines, lambda line: 2 * len(bigrams(line) & vocabulary) >= len(bigrams(line)))
+    blocks = [" ".join(run) for is_like_a_template, run in runs if is_like_a_template]
+    for passage in map(bigrams, [text, *text.split("\n\n"), *lines, *blocks]):
         matches = [
             (-2 * len(passage & known) / (len(passage) + len(known)), name)
             for name, texts in templates.items()
@@ -42,6 +46,7 @@ def test_pruning_loses_no_match(spark, min_percent):
     templates = {f"L{seed}": [prose(size, seed % 3) for size in (4 + seed, 9 * seed + 12)] for seed in range(8)}
     passages = [edited(prose(2 + seed % 90, seed % 3), seed % 2, seed) for seed in range(300)]
     texts = [*passages, *(f"{a}\n{b}\n\n{c}" for a, b, c in zip(passages, passages[17:], passages[250:]))]
+    texts += [f"{prose(30, 9)}\n{fill(passage, 60)}\n{prose(30, 8)}" for passage in passages[::5]]
     found = by_id(scan_licenses(documents(spark, texts), templates, min_percent), "licenses")
     assert found == {doc_id: brute_force(text, templates, min_percent) for doc_id, text in enumerate(texts)}
 
@@ -53,6 +58,9 @@ def test_licences_are_told_apart_as_files_comments_and_lines(spark):
         TEMPLATES["BSD-2-Clause"][0]: "BSD-2-Clause",
         TEMPLATES["BSD-3-Clause"][0].replace("the copyright holder", "Some Company"): "BSD-3-Clause",
         f"{header}\n\n{prose(500, 1)}": "Apache-2.0",
+        f"{header}\n{prose(500, 1)}": "Apache-2.0",
+        "\n\n".join([prose(300, 4), *TEMPLATES["MIT"][0].split(". "), prose(300, 5)]): "MIT",
+        "This work is licensed under the Unheard-of License.": None,
         f"{prose(200_000, 2)}\n** DISTRIBUTED under the GNU General Public Licence (version 2) **": "GPL-2.0",
         f"Copyright 2019 Some Company Ltd. All rights reserved.\n{prose(40, 3)}": "LicenseRef-All-Rights-Reserved",
         "She was released under the supervision of a doctor, without her driving license.": None,
@@ -64,17 +72,14 @@ def test_odd_rows(spark):
     templates = {"B": ["one two three"], "A": ["One, two, three!"], "C": ["it's \\ four five", "word"]}
     texts = [*ODD_TEXTS, "one two three", "one two three", "it's four five", "one two three"]
     docs = with_clashes(documents(spark, texts, [*range(7), 7, 7, 7, None]), "license", "n", "dice", "plain")
-    assert by_id(scan_licenses(docs, templates), "license", "dice", "licenses") == {
-        **dict.fromkeys(range(7), (None, None, [])),
-        7: ("A", 1, [("A", 1), ("C", 1)]),
-        None: ("A", 1, [("A", 1)]),
-    }
+    found = scan_licenses(docs, templates).select("license", "dice", "licenses", "plain").collect()
+    assert found == [(None, None, [], "plain")] * 7 + [(name, 1, [(name, 1)], "plain") for name in "AACA"]
     assert scan_licenses(documents(spark, [])).collect() == []
 
 
 def test_the_notices_of_the_sample_are_found_without_python(spark, sample_dir):
     scan = document_licenses(spark, sample_dir)
-    assert not re.search("Python|Arrow|Pandas|NestedLoop|Cartesian", plan_of(scan))
+    assert not re.search("Python|Arrow|Pandas|Join|Cartesian|Aggregate", plan_of(scan))
     found = by_id(scan, "array_sort(licenses.license)")
     texts = by_id(spark.read.parquet(f"{sample_dir}/documents.parquet"), "text")
     assert found == {
