@@ -21,6 +21,8 @@ _DIGITS = (string.digits,)
 _HEX = (string.digits, "abcdef")
 _ALPHANUMERIC = (string.digits, string.ascii_lowercase)
 _OCTETS_BY_WIDTH = {1: range(10), 2: range(10, 100), 3: range(100, 256)}
+# Permuting takes time in the square of the length, so a longer credential is permuted so many characters at a time.
+_SECRET_BLOCK = 256
 _ISSUED_SSN = re.compile(r"(?!000|666|9)\d{3}-(?!00)\d\d-(?!0000)\d{4}")
 _DIALLABLE_IN_NORTH_AMERICA = re.compile(r"\D*[2-9]\d\d\D*[2-9]")
 
@@ -111,9 +113,11 @@ def _access_key(match: re.Match, cycle: KeyedCycle) -> str:
 
 def _secret(match: re.Match, cycle: KeyedCycle) -> str | None:
     """A value without a digit is taken for a word or a variable. Hexadecimal values stay hexadecimal."""
-    if not _count_digits(match["value"]):
+    value, alphabets = match["value"], (*_HEX, string.ascii_lowercase[6:])
+    if not _count_digits(value):
         return None
-    return next(_respellings(match["value"], (*_HEX, string.ascii_lowercase[6:]), cycle, "secret"))
+    blocks = {start: value[start : start + _SECRET_BLOCK] for start in range(0, len(value), _SECRET_BLOCK)}
+    return "".join(next(_respellings(block, alphabets, cycle, f"secret {start}")) for start, block in blocks.items())
 
 
 def _date(match: re.Match, cycle: KeyedCycle) -> str | None:
