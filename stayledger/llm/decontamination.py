@@ -64,7 +64,7 @@ def find_contamination(
     - ``n_words``, and ``n_hit``, those inside any hit;
     - ``spans``, the stretches of hit words, from word ``first`` (counted from 0) up to word ``end``;
     - ``item_ids``, the items with a hit, sorted as strings;
-    - ``longest_match``, the most words of one hit;
+    - ``longest_match``, the most words of one hit; one that only meets the coverage limit counts as just meeting it;
     - ``cut_text``, the text with a gap mark for each span, or null if there is none.
 
     Null and empty texts have no words and match nothing, in either table. Items that share an id are matched one by
@@ -122,6 +122,7 @@ class _ItemIndex:
         sequences = [item.tolist() for item in np.split(numbered.indices.to_numpy(), words.offsets[1:-1])]
         self.vocabulary = numbered.dictionary
         self.automaton = automaton = SuffixAutomaton(sequences)
+        self.widest = limits.words
         self.narrowest = min((limits.window(len(item)) for item in sequences if item), default=1)
 
         self.windows: dict[int, dict[int, set]] = {}
@@ -144,11 +145,12 @@ class _ItemIndex:
                 while state != ROOT:
                     for width, item_ids in self.windows[state].items():
                         if width <= length:
-                            found[text].spans.append((end - width, end))
-                            found[text].longest_match = max(found[text].longest_match, length)
+                            hits = found[text]
+                            hits.spans.append((end - width, end))
+                            hits.longest_match = max(hits.longest_match, length if width == self.widest else width)
                             if (text, state, width) not in listed:
                                 listed.add((text, state, width))
-                                found[text].item_ids |= item_ids
+                                hits.item_ids |= item_ids
                     state = self.marked[self.automaton.link[state]]
         return found
 
