@@ -87,6 +87,23 @@ def pack_best_fit(
     return pieces.groupBy("pool").applyInArrow(pack, placed.schema.toNullable())
 
 
+def assemble_sequences(plan: DataFrame, tokens: DataFrame) -> DataFrame:
+    """Fill the bins of :func:`pack_best_fit` from ``doc_id`` and ``token_ids`` rows, such as those of a token store.
+
+    Each ``bin_id`` gets its ``token_ids``, unpadded, and the ``doc_ids`` and ``offsets`` of its pieces, which an
+    attention mask needs. The job fails rather than give a wrong sequence if an id is null, absent or repeated.
+    """
+    piece = "struct(bin_offset, doc_id, coalesce(slice(token_ids, token_start + 1, n_tokens), array()) AS ids)"
+    filled = plan.join(tokens.select("doc_id", "token_ids"), "doc_id", "left")
+    bins = filled.groupBy("bin_id", "bin_tokens").agg(*named(pieces=f"sort_array(collect_list({piece}))"))
+    mismatch = "raise_error('The tokens do not fit the plan of bin ' || bin_id)"
+    return bins.select("bin_id", *named(
+        token_ids=f"if(size(flatten(pieces.ids)) = bin_tokens, flatten(pieces.ids), {mismatch})",
+        doc_ids="pieces.doc_id",
+        offsets="pieces.bin_offset",
+    ))
+
+
 @dataclass
 class _Bin:
     number: int

@@ -6,22 +6,42 @@ The folder holds ``documents`` (doc_id, text, lang, source, n_chars), ``labels``
 
 from pyspark.sql import DataFrame, SparkSession
 
-from stayledger.functions.sql import derive
+from stayledger.functions.sql import derive, named
 from stayledger.llm.decontamination import MatchLimits, find_contamination
+from stayledger.llm.derivatives import derive_records
+from stayledger.llm.fingerprints import fingerprint
 from stayledger.llm.jaccard import jaccard_components
 from stayledger.llm.language import identify_language, learn_profiles
 from stayledger.llm.licenses import scan_licenses
-from stayledger.llm.packing import measure_documents, pack_best_fit
+from stayledger.llm.packing import assemble_sequences, measure_documents, pack_best_fit
 from stayledger.llm.pseudonyms import configured_key, find_pseudonyms
 from stayledger.llm.quality import fit_quality_model, grade_documents, ratings_from_labels
 from stayledger.llm.shingles import Similarity
 from stayledger.llm.token_store import ids_crc32, read_token_store, write_token_store
 from stayledger.llm.tokenizing import TextEncoder
+from stayledger.llm.warc import header, read_warc, with_digest_check, write_warc
 from stayledger.operators.sizing import spread
 from stayledger.sinks.scratch import scratch_folder
 from stayledger.sources.tables import ParquetTables
 
 
+def archive_derivatives(spark: SparkSession, warc_dir: str, out_dir: str | None = None) -> DataFrame:
+    """Write a metadata and a plain-text record for each response in a folder of WARC files, and read them back."""
+    out_dir = out_dir or scratch_folder(spark, "derivatives")
+    write_warc(derive_records(read_warc(spark, warc_dir)), out_dir)
+    return with_digest_check(read_warc(spark, out_dir)).select(*named(
+        warc_type=header("WARC-Type"),
+        record_id=header("WARC-Record-ID"),
+        refers_to=header("WARC-Refers-To"),
+        concurrent_to=header("WARC-Concurrent-To"),
+        target_uri=header("WARC-Target-URI"),
+        source_payload_digest=header("WARC-Source-Payload-Digest"),
+        block_digest=header("WARC-Block-Digest"),
+        verified="is_whole AND digest_ok",
+        content="string(block)",
+    ), "headers")
+
+
 def pseudonymised_documents(spark: SparkSession, data_dir: str) -> DataFrame:
     """Every text with its personal data replaced by keyed pseudonyms of the same format, and where these stand."""
     found = find_pseudonyms(_documents(spark, data_dir), configured_key(spark))
@@ -32,7 +52,7 @@ def pseudonymised_documents(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def document_licenses(spark: SparkSession, data_dir: str) -> DataFrame:
     """The licences whose text or notice each document holds, and how closely."""
-    return scan_licenses(_documents(spark, data_dir))
+    return scan_licenses(_documents(spark, data_dir)).select("doc_id", "license", "dice", "licenses")
 
 
 def near_duplicate_groups(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -57,6 +77,11 @@ def stored_token_ids(
     return stored.select("doc_id", "start", "n_tokens", ids_crc32("token_ids").alias("ids_crc32"))
 
 
+def document_fingerprints(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Each document's set of content-defined chunks, by which its containment in any other can be measured."""
+    return _documents(spark, data_dir).select("doc_id", fingerprint().alias("fingerprint"))
+
+
 def benchmark_contamination(spark: SparkSession, data_dir: str) -> DataFrame:
     """How many words of each document lie in ten-word runs of benchmark items, or in whole shorter items."""
     benchmark = ParquetTables(spark, data_dir)["benchmark"]
@@ -76,6 +101,11 @@ def packed_sequences(spark: SparkSession, data_dir: str, tokenizer_dir: str | No
     return pack_best_fit(measure_documents(_documents(spark, data_dir), TextEncoder.default(tokenizer_dir)))
 
 
+def training_sequences(spark: SparkSession, plan_dir: str, store_dir: str) -> DataFrame:
+    """The token ids of each sequence of a saved packing plan, from a token store of the same documents."""
+    return assemble_sequences(spark.read.parquet(plan_dir), read_token_store(spark, store_dir))
+
+
 def document_grades(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each document's expected grade (0 junk, 1 toxic, 2 clean), its chance of being clean, and whether to keep it."""
     tables = ParquetTables(spark, data_dir)
@@ -85,3 +115,21 @@ def document_grades(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def _documents(spark: SparkSession, data_dir: str) -> DataFrame:
     return spread(ParquetTables(spark, data_dir)["documents"], "doc_id")
+
+
+JOBS = {
+    job.__name__: job
+    for job in (
+        archive_derivatives,
+        pseudonymised_documents,
+        document_licenses,
+        near_duplicate_groups,
+        predicted_languages,
+        stored_token_ids,
+        document_fingerprints,
+        benchmark_contamination,
+        packed_sequences,
+        training_sequences,
+        document_grades,
+    )
+}

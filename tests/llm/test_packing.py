@@ -2,8 +2,9 @@ from collections import Counter, defaultdict
 from random import Random
 
 import pytest
+from pyspark.errors import SparkRuntimeException
 
-from stayledger.llm.packing import measure_documents, pack_best_fit
+from stayledger.llm.packing import assemble_sequences, measure_documents, pack_best_fit
 from stayledger.llm.queries import packed_sequences
 from stayledger.llm.tokenizing import TextEncoder
 from tests.llm.corpus import by_id, documents, with_clashes
@@ -70,6 +71,22 @@ def test_odd_rows(spark):
     assert pack_best_fit(spark.createDataFrame([], SIZES)).collect() == []
 
 
+def test_assembled_sequences_hold_every_token_in_its_place(spark):
+    sizes = spark.createDataFrame(skewed_sizes(60, 50), SIZES)
+    tokens = sizes.selectExpr("doc_id", "sequence(100 * doc_id, 100 * doc_id + n_tokens - 1) AS token_ids", "n_tokens")
+    plan = pack_best_fit(sizes, 20).cache()
+    expected = defaultdict(lambda: ([], [], []))
+    for piece in plan.orderBy("bin_offset").collect():
+        ids, doc_ids, offsets = expected[piece.bin_id]
+        ids += [100 * piece.doc_id + piece.token_start + place for place in range(piece.n_tokens)]
+        doc_ids.append(piece.doc_id)
+        offsets.append(piece.bin_offset)
+    assert {row.bin_id: row[1:] for row in assemble_sequences(plan, tokens).collect()} == expected
+    with pytest.raises(SparkRuntimeException, match="do not fit the plan"):
+        assemble_sequences(plan, tokens.where("doc_id != 7")).collect()
+    plan.unpersist()
+
+
 def test_texts_that_encode_alike_form_a_cluster(spark):
     docs = with_clashes(documents(spark, ["The cat", "the  CAT", "the dog", None, ""]), "n_tokens")
     found = by_id(measure_documents(docs, TextEncoder.default()), "n_tokens", "cluster_id")
