@@ -1,7 +1,8 @@
 """A quality classifier that learns from graded ratings by ordinal regression on hashed text features.
 
 A text's features are its words, their beginnings, its runs of symbols, and the shapes of its words: length, capitals,
-and whether they repeat the word before. Each counts with the square root of its share, so length alone changes little.
+and whether they are the third in a row of one word. Each counts with the square root of its share, so length alone
+changes little. The mere presence of a word is a feature too, since no amount of other text makes up for an insult.
 Spark finds the features that vary most with the grade; only these are fitted, on a bounded sample (see ``ordinal``).
 """
 
@@ -24,7 +25,9 @@ MAX_EXAMPLES = 20_000
 MAX_FEATURES = 1_500
 RIDGE = 0.1
 
-_HASH_BITS = 22
+_HASH_BITS = 23
+# This bit of a feature tells a word's presence from its share.
+_PRESENCE = 1
 _PREFIX_BYTES = (4, 5)
 _SYMBOLS = byte_class(rb"[^0-9A-Za-z\x80-\xFF\x20\x09-\x0D]")
 
@@ -155,16 +158,16 @@ def _features(texts: pa.Array, wanted: np.ndarray | None = None) -> tuple[np.nda
     owners, hashes, lengths = words.owners, words.hashes(), words.ends - words.starts
     is_capital = np.frombuffer(concatenate(texts)[0], np.uint8) != np.frombuffer(words.data, np.uint8)
     repeats = np.zeros(len(hashes), bool)
-    repeats[1:] = (hashes[1:] == hashes[:-1]) & (owners[1:] == owners[:-1])
+    repeats[2:] = (hashes[2:] == hashes[1:-1]) & (hashes[2:] == hashes[:-2]) & (owners[2:] == owners[:-2])
     shapes = ~repeats * (np.minimum(lengths, 12) * 4 + is_capital[words.starts] * 2 + is_capital[words.ends - 1])
 
     groups = [(owners, hashes), (owners, shapes), (symbols.owners, symbols.hashes())]
     for width in _PREFIX_BYTES:
         starts = words.starts[lengths > width]
         groups.append((owners[lengths > width], ~hash_spans(words.data, starts, starts + width)))
-    owners = np.concatenate([numbers for numbers, _ in groups])
-    features = np.concatenate([mix(keys) >> np.uint64(64 - _HASH_BITS) for _, keys in groups]).view(np.int64)
-    keys = (owners << _HASH_BITS) | features
+    shares = [(mix(keys) >> np.uint64(64 - _HASH_BITS)).view(np.int64) & ~_PRESENCE for _, keys in groups]
+    features = np.concatenate([*shares, shares[0] | _PRESENCE])
+    keys = (np.concatenate([*(numbers for numbers, _ in groups), owners]) << _HASH_BITS) | features
     keys, counts = count_distinct(keys if wanted is None else keys[wanted[features]])
-    owners, sizes = keys >> _HASH_BITS, words.counts + symbols.counts
-    return owners, keys % (1 << _HASH_BITS), np.sqrt(counts / sizes[owners]), sizes
+    owners, features, sizes = keys >> _HASH_BITS, keys % (1 << _HASH_BITS), words.counts + symbols.counts
+    return owners, features, np.where(features & _PRESENCE, 1, np.sqrt(counts / sizes[owners])), sizes
