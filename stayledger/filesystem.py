@@ -17,23 +17,23 @@ class Location:
         return Location(self.spark, f"{self.path.rstrip('/')}/{name}")
 
     def exists(self) -> bool:
-        system, path = self._resolve()
+        system, path = self.resolve()
         return system.exists(path)
 
     def is_folder(self) -> bool:
-        system, path = self._resolve()
+        system, path = self.resolve()
         return system.getFileStatus(path).isDirectory()
 
     def names(self) -> list[str]:
         """The sorted names in this folder; none if it does not exist."""
-        system, path = self._resolve()
+        system, path = self.resolve()
         if not system.exists(path):
             return []
         return sorted(status.getPath().getName() for status in system.listStatus(path))
 
     def count_files(self, pattern: str) -> int:
         """How many names in this folder match a glob pattern."""
-        system, path = (self / pattern)._resolve()
+        system, path = (self / pattern).resolve()
         return len(system.globStatus(path) or ())
 
     def require_only_output(self) -> None:
@@ -42,7 +42,7 @@ class Location:
             raise FileExistsError(f"{self.path} holds files that are not earlier output, so it is not replaced")
 
     def read_text(self) -> str:
-        system, path = self._resolve()
+        system, path = self.resolve()
         stream = system.open(path)
         try:
             return bytes(stream.readAllBytes()).decode()
@@ -51,7 +51,7 @@ class Location:
 
     def publish_text(self, text: str) -> None:
         """Create this file so that it appears whole or not at all. An existing file is never replaced."""
-        system, path = self._resolve()
+        system, path = self.resolve()
         draft = path.suffix(f".{uuid4().hex}.draft")
         stream = system.create(draft, False)
         try:
@@ -61,6 +61,7 @@ class Location:
         if system.exists(path) or not system.rename(draft, path):
             raise FileExistsError(self.path)
 
-    def _resolve(self):
+    def resolve(self) -> tuple:
+        """Hadoop's ``FileSystem`` and ``Path`` objects for this location."""
         path = getattr(self.spark._jvm, "org.apache.hadoop.fs.Path")(self.path)
         return path.getFileSystem(self.spark._jsc.hadoopConfiguration()), path

@@ -14,7 +14,7 @@ from stayledger.functions.money import sum_money
 from stayledger.functions.sql import derive, named
 from stayledger.operators.duplicates import mark_repeats
 from stayledger.operators.sizing import spread
-from stayledger.sinks.scratch import checkpoint, scratch_folder, stage
+from stayledger.sinks.scratch import checkpoint, releasing_stages, scratch_folder, stage
 from stayledger.sinks.store import Store
 
 # A night's load takes everything that landed before this hour of its date.
@@ -25,6 +25,7 @@ _LOAD_DATE = f"date(landed_at + INTERVAL {24 - CUTOFF_HOUR} HOURS)"
 _LOAD_ORDER = f"struct({_LOAD_DATE} AS load_date, row_id)"
 
 
+@releasing_stages()
 def load_nights(flow: BookingFlow, store: Store, until: date | None = None) -> None:
     """Load every row that is not stored yet, through the night of ``until``, in one commit.
 

@@ -1,15 +1,18 @@
 """Intermediate results, kept in the cluster's shared folder so that they outlive any executor."""
 
 import tempfile
-from collections.abc import Iterator
+from collections.abc import Callable, Iterator
 from contextlib import contextmanager
+from contextvars import ContextVar
 from uuid import uuid4
 
 from pyspark.sql import DataFrame, SparkSession
 
+from stayledger.filesystem import Location
 from stayledger.session import is_local
 
 _DROP_SHUFFLES = "spark.sql.classic.shuffleDependency.fileCleanup.enabled"
+_to_release: ContextVar[list["_Staged"] | None] = ContextVar("to_release", default=None)
 
 
 def shared_folder(spark: SparkSession) -> str:
@@ -38,11 +41,31 @@ def checkpoint(frame: DataFrame) -> DataFrame:
 
 
 def stage(frame: DataFrame) -> DataFrame:
-    """Like :func:`checkpoint`, but as Parquet: later steps skip unused columns and know the true size."""
-    spark = frame.sparkSession
-    path = scratch_folder(spark, "staged")
-    frame.write.parquet(path)
-    return spark.read.schema(frame.schema).parquet(path)
+    """Like :func:`checkpoint`, but as Parquet: later steps skip unused columns and know the true size.
+
+    The files last until the application ends, or until an enclosing :func:`releasing_stages` does.
+    """
+    return _Staged(frame).read()
+
+
+def stage_result(steps: Callable[[], DataFrame]) -> DataFrame:
+    """Stage what ``steps`` returns, and release all that it staged on the way there."""
+    with releasing_stages():
+        result = _Staged(steps())
+    return result.read()
+
+
+@contextmanager
+def releasing_stages() -> Iterator[None]:
+    """On leaving, remove what this thread has staged meanwhile. Those frames must not be used again."""
+    made: list[_Staged] = []
+    outer = _to_release.set(made)
+    try:
+        yield
+    finally:
+        _to_release.reset(outer)
+        for staged in made:
+            staged.release()
 
 
 @contextmanager
@@ -57,3 +80,23 @@ def dropping_shuffles(spark: SparkSession) -> Iterator[None]:
         yield
     finally:
         spark.conf.set(_DROP_SHUFFLES, before)
+
+
+class _Staged:
+    """A frame in a folder that is newly made for it. Such folders are all that the library ever removes."""
+
+    def __init__(self, frame: DataFrame):
+        self._frame = frame
+        self._folder = scratch_folder(frame.sparkSession, "staged")
+        frame.write.mode("errorifexists").parquet(self._folder)
+        self._system, self._path = Location(frame.sparkSession, self._folder).resolve()
+        self._system.deleteOnExit(self._path)
+
+    def read(self) -> DataFrame:
+        if (made := _to_release.get()) is not None:
+            made.append(self)
+        return self._frame.sparkSession.read.schema(self._frame.schema).parquet(self._folder)
+
+    def release(self) -> None:
+        self._system.delete(self._path, True)
+        self._system.cancelDeleteOnExit(self._path)

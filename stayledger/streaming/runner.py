@@ -5,6 +5,7 @@ from collections.abc import Callable
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.types import StructType
 
+from stayledger.sinks.scratch import releasing_stages
 from stayledger.sinks.store import Commit, Store
 from stayledger.sources.tables import ParquetTables
 
@@ -45,7 +46,7 @@ def consume(stream: DataFrame, store: Store, name: str, apply_batch: Callable[[D
             # Spark saves the state of a stream's operators only when all their output is read.
             batch.persist().count()
             if number != applied:
-                with store.commit(**{name: number}) as commit:
+                with releasing_stages(), store.commit(**{name: number}) as commit:
                     apply_batch(batch, commit)
         finally:
             batch.unpersist()

@@ -4,8 +4,9 @@ from types import SimpleNamespace
 
 import pytest
 
+from stayledger.filesystem import Location
 from stayledger.sinks import store as store_module
-from stayledger.sinks.scratch import scratch_folder, shared_folder
+from stayledger.sinks.scratch import releasing_stages, scratch_folder, shared_folder, stage, stage_result
 from stayledger.sinks.store import Store
 from tests.support.compare import assert_same_rows
 from tests.support.files import power_cut, snapshot
@@ -87,6 +88,22 @@ def test_scratch_space_lies_in_the_checkpoint_folder(spark):
     assert one.startswith(spark.sparkContext.getCheckpointDir())
 
 
+def test_a_chain_of_steps_releases_only_what_it_staged_on_the_way(spark, pairs):
+    def still_there(*frames) -> list[bool]:
+        return [Location(spark, frame.inputFiles()[0]).exists() for frame in frames]
+
+    def steps():
+        on_the_way.append(stage(earlier))
+        return on_the_way[0]
+
+    earlier, on_the_way = stage(pairs(("a", 1))), []
+    with releasing_stages():
+        result = stage_result(steps)
+        assert still_there(earlier, *on_the_way, result) == [True, False, True]
+        assert result.collect() == [("a", 1)]
+    assert still_there(earlier, result) == [True, False]
+
+
 @pytest.mark.parametrize("master", ["yarn", "local-cluster[2,1,1024]"])
 def test_a_cluster_must_name_its_shared_folder(master):
     cluster = SimpleNamespace(sparkContext=SimpleNamespace(master=master, getCheckpointDir=lambda: None), conf={})
