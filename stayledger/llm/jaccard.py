@@ -19,7 +19,7 @@ from stayledger.llm.shard_search import cluster_by_pilots, link_with_members, se
 from stayledger.llm.shingles import Similarity, shingle_sets
 from stayledger.operators.components import connected_components
 from stayledger.operators.joins import count_keys, join_on, join_saved, with_group_values
-from stayledger.sinks.scratch import dropping_shuffles, stage
+from stayledger.sinks.scratch import dropping_shuffles, stage, stage_result
 
 # A shard has, on average, at most so many documents and shingles.
 SHARD_DOCS = 512
@@ -40,7 +40,7 @@ def jaccard_components(
     at the threshold links. Rows without an id are left out, and rows that share an id are one document, with the
     largest of their sets. Columns other than ``doc_id`` and ``text`` are not read.
     """
-    return _Join(similarity, shard_docs).run(docs, count_links).drop("n_rows")
+    return stage_result(lambda: _Join(similarity, shard_docs).run(docs, count_links).drop("n_rows"))
 
 
 def drop_near_duplicates(docs: DataFrame, similarity: Similarity = Similarity()) -> DataFrame:
@@ -49,8 +49,8 @@ def drop_near_duplicates(docs: DataFrame, similarity: Similarity = Similarity())
     Texts without words and rows without an id belong to no group and stay. Of rows that share an id, at most the
     one with the longest text stays.
     """
-    found = _Join(similarity, SHARD_DOCS).run(docs, count_links=False)
-    special = stage(found.where("doc_id != component_id OR n_rows > 1").select("doc_id", "component_id"))
+    join = _Join(similarity, SHARD_DOCS)
+    special = stage_result(lambda: join.run(docs, count_links=False).where("doc_id != component_id OR n_rows > 1"))
     kept = join_by_id(docs, special.select("doc_id"), "left_anti")
     repeated = special.where("doc_id = component_id").select("doc_id")
     if repeated.isEmpty():

@@ -16,9 +16,9 @@ from pyspark.sql import functions as F
 
 from stayledger.llm.batches import each_list
 from stayledger.llm.divide_skip import InvertedLists
-from stayledger.llm.documents import join_by_id
 from stayledger.llm.shingles import Similarity
-from stayledger.operators.joins import join_saved
+from stayledger.operators.joins import join_saved, join_skewed
+from stayledger.operators.sizing import has_few_numbers
 from stayledger.sinks.scratch import stage
 
 # Pilots found a cluster if they connect at least this part of their shard, which keeps clusters few and large.
@@ -104,7 +104,7 @@ def search_shards(
     everyone = stage(hosts.selectExpr(*task, "doc_id", "true AS is_member").union(guests))
     # A stated number keeps Spark from merging partitions that are small in bytes but long in work.
     partitions = int(sets.sparkSession.conf.get("spark.sql.shuffle.partitions"))
-    rows = join_by_id(sets, everyone).repartition(partitions, *task)
+    rows = _with_sets(everyone, sets).repartition(partitions, *task)
     in_order = rows.sortWithinPartitions(*task, F.desc("is_member"), "n_shingles", "doc_id")
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
@@ -118,6 +118,13 @@ def search_shards(
     return stage(in_order.mapInArrow(run, "doc_id bigint, root bigint, degree bigint"))
 
 
+def _with_sets(everyone: DataFrame, sets: DataFrame) -> DataFrame:
+    """A pilot of a huge group is wanted in countless tasks, so its id is a hot key."""
+    if has_few_numbers(everyone):
+        return sets.join(F.broadcast(everyone), "doc_id")
+    return join_skewed(everyone, sets, ["doc_id"], spread_by="shard, way")
+
+
 def _documents(batch: pa.RecordBatch) -> Iterator[Document]:
     shards, ways, *traits = (batch[name].to_pylist() for name in ("shard", "way", "is_member", "doc_id", "copies"))
     return map(Document, zip(shards, ways), *traits, each_list(batch["shingles"]))
