@@ -62,7 +62,7 @@ class TextEncoder:
         return self._tokenizer.encode_batch_fast([text], add_special_tokens=False)[0].ids
 
     def _by_word(self, texts: pa.Array) -> pa.ListArray:
-        words = Words.of(texts, NOT_SPACE)
+        words = Words.of(texts, NOT_SPACE, keep_case=True)
         numbered = words.to_arrow().dictionary_encode()
         ids = self._look_up(numbered.dictionary).take(numbered.indices)
         return as_lists(ids.offsets.to_numpy()[words.offsets], ids.values)

@@ -26,7 +26,7 @@ ALPHANUMERIC = byte_class(rb"[0-9A-Za-z\x80-\xFF]")
 
 @dataclass(frozen=True)
 class Words:
-    """The words of several texts, as spans of one buffer in which A-Z are lower case.
+    """The words of several texts, as spans of one buffer.
 
     Text ``i`` starts at byte ``text_starts[i]`` and has the words from ``offsets[i]`` up to ``offsets[i + 1]``.
     """
@@ -38,12 +38,12 @@ class Words:
     offsets: np.ndarray
 
     @classmethod
-    def of(cls, texts: pa.Array, word_bytes: bytes) -> "Words":
-        """A word is a longest run of ``word_bytes``. A null text has none."""
+    def of(cls, texts: pa.Array, word_bytes: bytes, *, keep_case: bool = False) -> "Words":
+        """A word is a longest run of ``word_bytes``, by default with A-Z in lower case. A null text has none."""
         data, text_starts = concatenate(texts)
         inside = np.frombuffer(b"\0" + data.translate(word_bytes), bool)
         starts, ends = np.flatnonzero(inside[1:] != inside[:-1]).reshape(-1, 2).T.copy()
-        return cls(data.lower(), text_starts, starts, ends, np.searchsorted(starts, text_starts))
+        return cls(data if keep_case else data.lower(), text_starts, starts, ends, np.searchsorted(starts, text_starts))
 
     @property
     def counts(self) -> np.ndarray:

@@ -34,6 +34,7 @@ def ids_of():
 
 @hypothesis.settings(deadline=None)
 @hypothesis.given(st.lists(st.none() | st.text() | st.lists(st.sampled_from(FRAGMENTS)).map("".join), max_size=6))
+@hypothesis.example(["<|ENDOFTEXT|> is no special token", "J\u030c has no composed form, but j\u030c has"])
 def test_encoding_word_by_word_gives_the_ids_of_the_whole_text(encoder, ids_of, texts):
     assert encoder.encode(pa.array(texts, pa.string())).to_pylist() == [ids_of(text) for text in texts]
 
