@@ -69,9 +69,9 @@ def fit_quality_model(
     present = graded.join(docs.select("doc_id"), "doc_id", "left_semi")
     sample = present.orderBy(F.xxhash64("doc_id"), "doc_id").limit(max_examples)
     rated = docs.select("doc_id", "text").where("text != ''").join(F.broadcast(sample), "doc_id")
-    described = annotate(rated, _feature_lists, "features array<struct<feature: int, value: float>>")
-    by_text = described.groupBy(*named(example="xxhash64(text)"))
-    examples = stage(by_text.agg(*named(grade="min(grade)", features="any_value(features)")))
+    by_text = rated.groupBy("text").agg(*named(example="min(doc_id)", grade="min(grade)"))
+    described = annotate(by_text, _feature_lists, "features array<struct<feature: int, value: float>>")
+    examples = stage(described.drop("text"))
 
     sizes = dict(sorted(examples.groupBy("grade").count().collect()))
     grades = np.array(list(sizes), np.int64)
@@ -80,7 +80,7 @@ def fit_quality_model(
     features, scales = _telling_features(examples, sizes, max_features)
 
     chosen = f"filter(features, entry -> entry.feature IN ({', '.join(map(str, [-1, *features]))})) AS features"
-    table = examples.selectExpr("example", "grade", chosen).orderBy("example").limit(max_examples).toArrow()
+    table = examples.selectExpr("example", "grade", chosen).orderBy("example", "features").limit(max_examples).toArrow()
     lists = table["features"].combine_chunks()
     hashed, values = (column.to_numpy() for column in lists.flatten().flatten())
     columns = np.searchsorted(features, hashed)
