@@ -1,6 +1,9 @@
-"""What Spark's stages did while a piece of code ran."""
+"""What Spark did while a piece of code ran, in any thread, from an event log. Nothing else may run meanwhile."""
 
+import json
 from collections.abc import Callable
+from pathlib import Path
+from tempfile import TemporaryDirectory
 from typing import NamedTuple
 
 from pyspark.sql import SparkSession
@@ -13,13 +16,15 @@ class StageFigures(NamedTuple):
 
 
 def stages_of(spark: SparkSession, action: Callable[[], object]) -> list[StageFigures]:
-    """The figures of every stage that ``action`` runs, in any thread. Nothing else may run meanwhile."""
-    context = spark.sparkContext._jsc.sc()
-    first = context.dagScheduler().nextStageId()
-    action()
-    context.listenerBus().waitUntilEmpty()
-    stages = map(context.statusStore().lastStageAttempt, range(first, context.dagScheduler().nextStageId()))
-    return [StageFigures(it.numCompleteTasks(), it.inputRecords(), it.shuffleWriteRecords()) for it in stages]
+    """The figures of every stage that ``action`` runs."""
+
+    def figures(stage: dict) -> StageFigures:
+        totals = {metric["Name"]: metric["Value"] for metric in stage["Accumulables"]}
+        wanted = "internal.metrics.input.recordsRead", "internal.metrics.shuffle.write.recordsWritten"
+        return StageFigures(stage["Number of Tasks"], *(totals.get(name, 0) for name in wanted))
+
+    events = _events_of(spark, action)
+    return [figures(event["Stage Info"]) for event in events if event["Event"] == "SparkListenerStageCompleted"]
 
 
 def rows_shuffled(spark: SparkSession, action: Callable[[], object]) -> int:
@@ -28,14 +33,24 @@ def rows_shuffled(spark: SparkSession, action: Callable[[], object]) -> int:
 
 def plans_of(spark: SparkSession, action: Callable[[], object]) -> str:
     """The final physical plans of all queries that ``action`` runs, as one text."""
-    executions, bus = spark._jsparkSession.sharedState().statusStore(), spark.sparkContext._jsc.sc().listenerBus()
-
-    def newest() -> int:
-        spark.range(1).collect()
-        bus.waitUntilEmpty()
-        return executions.executionsList().last().executionId()
-
-    before = newest()
-    action()
-    plans = (executions.execution(number).get().physicalPlanDescription() for number in range(before + 1, newest()))
-    return "\n".join(plan.split("== Initial Plan ==")[0] for plan in plans)
+    field = "physicalPlanDescription"
+    newest = {event["executionId"]: event[field] for event in _events_of(spark, action) if field in event}
+    return "\n".join(plan.split("== Initial Plan ==")[0] for plan in newest.values())
+
+
+def _events_of(spark: SparkSession, action: Callable[[], object]) -> list[dict]:
+    context, jvm = spark.sparkContext._jsc.sc(), spark._jvm
+    settings = context.getConf().set("spark.eventLog.compress", "false").set("spark.eventLog.rolling.enabled", "false")
+    with TemporaryDirectory() as folder:
+        place = jvm.java.net.URI(Path(folder).as_uri())
+        logger = jvm.org.apache.spark.scheduler.EventLoggingListener("log", jvm.scala.Option.empty(), place, settings)
+        logger.start()
+        context.listenerBus().waitUntilEmpty()
+        context.addSparkListener(logger)
+        try:
+            action()
+        finally:
+            context.listenerBus().waitUntilEmpty()
+            context.removeSparkListener(logger)
+            logger.stop()
+        return [json.loads(line) for line in Path(folder, "log").read_bytes().splitlines()]
