@@ -20,7 +20,7 @@ def test_a_run_takes_paths_and_limits_and_logs_its_counts(data_dir, tmp_path, ca
     assert main(["booking_batch_run", data_dir, "--out-dir", str(tmp_path / "out"), "--max-guests", "4"]) == 0
     (reject,) = csv_records(tmp_path / "out/quarantine/bookings_quarantine")
     assert reject["rejection_reason"] == "num_guests > 4 (implausible)"
-    assert "'Rows in clean dataset': 1" in caplog.text
+    assert "'kept_rows': 1" in caplog.text and "'num_guests > 4 (implausible)': 1" in caplog.text
 
 
 def test_a_result_can_be_saved_and_shown(spark, data_dir, tmp_path, capsys):
