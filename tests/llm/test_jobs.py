@@ -1,3 +1,5 @@
+from importlib.resources import files
+
 import pytest
 
 from stayledger.cli import main
@@ -42,3 +44,8 @@ def test_commands_lead_from_documents_to_training_sequences(spark, data_dir, tmp
         for table in (spark.read.parquet(sequences), read_token_store(spark, store))
     )
     assert packed == stored
+
+
+def test_the_guide_lists_every_job():
+    guide = (files("stayledger.llm") / "README.md").read_text(encoding="utf-8")
+    assert [name for name in JOBS if f"`{name}`" not in guide] == []
