@@ -14,7 +14,7 @@ from stayledger.sinks.scratch import checkpoint
 
 MIN_TRAINING_MONTHS = 12
 
-# The settings among which a backtest chooses. A booking's volume is its revenue to a power: 0 counts bookings, and
+# The settings whose forecasts are combined. A booking's volume is its revenue to a power: 0 counts bookings, and
 # 1 takes revenue as it is. A country's own growth and seasons get half the say once it has the prior's rows.
 POWERS = (0.0, 0.5, 1.0)
 PRIOR_ROWS = (100, 1_000, 10_000)
@@ -30,8 +30,9 @@ def forecast_monthly_revenue(spark: SparkSession, data_dir: str, year: int = REP
 
     Volume is carried forward at its rate of growth, split by each month's share of a year, and priced at the
     median month's revenue per unit. Two years say little about a small country, so its growth and shares are drawn
-    towards those of the whole portfolio. How far, and what counts as volume, is decided within the two training
-    years: by the error of forecasting their last six months from their first eighteen.
+    towards those of the whole portfolio. How far, and what counts as volume, is judged within the two training
+    years, by forecasting their last six months from their first eighteen. So short a test cannot single out one
+    setting, so all are combined, each by the inverse square of its error (Bates and Granger, 1969).
     """
     three_years = BookingFlow.open(spark, data_dir).where(f"year(check_in) BETWEEN {year - 2} AND {year}")
     volumes = {f"volume_{number}": f"sum(pow(abs(revenue_zar), {power}))" for number, power in enumerate(POWERS)}
@@ -45,12 +46,12 @@ def forecast_monthly_revenue(spark: SparkSession, data_dir: str, year: int = REP
     ))
 
     backtest = _forecasts(months.where("month_no <= 24"), known_months=24 - _BACKTEST_MONTHS)
-    errors = backtest.groupBy(*_SETTING).agg(*named(error="sum(rint(abs(forecast_zar - actual_zar)))"))
-    best = errors.orderBy("error", *_SETTING).select(*_SETTING).limit(1)
-    chosen = join_on(_forecasts(months, known_months=24), best, _SETTING, "left_semi")
-    return chosen.where(f"training_months >= {MIN_TRAINING_MONTHS}").selectExpr(
-        "country", f"make_date({year}, month, 1) AS check_in_month", "actual_zar", "prior_year_zar", "forecast_zar"
-    )
+    weights = backtest.groupBy(*_SETTING).agg(*named(weight="pow(1 + sum(rint(abs(forecast_zar - actual_zar))), -2)"))
+    ahead = _forecasts(months, known_months=24).where(f"training_months >= {MIN_TRAINING_MONTHS}")
+    weighed = derive(join_on(ahead, weights, _SETTING), check_in_month=f"make_date({year}, month, 1)")
+    combined = "coalesce(try_divide(sum(weight * forecast_zar), sum(weight)), median(forecast_zar))"
+    by_month = weighed.groupBy("country", "check_in_month", "actual_zar", "prior_year_zar")
+    return by_month.agg(*named(forecast_zar=f"round({combined}, 2)"))
 
 
 def _forecasts(months: DataFrame, known_months: int) -> DataFrame:
