@@ -109,16 +109,16 @@ class _Join:
         """Rows of ``doc_id``, ``root`` and ``degree`` that connect all that links do, and count them if asked."""
         prefixes = stage(self._prefixes(sets))
         placed = self._deal(derive(prefixes, cluster="bigint(NULL)"))
-        crowded = derive(placed.where("is_rarest AND ways > 1"), shard="anchor")
+        crowded = derive(placed.where("ways > 1"), shard="anchor")
         if count_links or crowded.isEmpty():
             return self._search_shards(placed, sets)
         pilots = crowded.where(f"pmod(xxhash64(doc_id), ways * {_PILOT_ONE_IN}) = 0")
         joined = search_shards(pilots, crowded, sets, self.similarity, cluster_by_pilots)
-        clustered = join_by_id(prefixes, joined.selectExpr("doc_id", "root AS cluster"), "left")
+        clustered = stage(join_by_id(prefixes, joined.selectExpr("doc_id", "root AS cluster"), "left"))
         return joined.union(self._search_shards(self._deal(clustered), sets))
 
     def _prefixes(self, sets: DataFrame) -> DataFrame:
-        """The shingles that can be the rarest one that a document has in common with a partner.
+        """Each document's ``prefix``: the shingles that can be the rarest one that it has in common with a partner.
 
         If it is the document's k-th most frequent, their overlap is at most k, which gives the ``largest_partner``
         that this allows. The ``anchor`` is the first document to hold any of them; near copies mostly agree on it.
@@ -126,35 +126,33 @@ class _Join:
         percent = self.similarity.percent
         postings = sets.selectExpr("doc_id", "n_shingles", "explode(shingles) AS shingle")
         shared = with_group_values(postings, ["shingle"], spread_by="doc_id", only_repeated=True, leader="min(doc_id)")
-        by_frequency = "OVER (PARTITION BY doc_id ORDER BY num_copies DESC, shingle)"
-        ranked = derive(
-            shared,
-            largest_partner=f"row_number() {by_frequency} * {100 + percent}L DIV {percent} - n_shingles",
-            is_rarest=f"lead(shingle) {by_frequency} IS NULL",
-        )
-        prefixes = ranked.where(f"largest_partner * 100 >= n_shingles * {percent}")
-        return derive(prefixes, anchor="min(leader) OVER (PARTITION BY doc_id)").drop("num_copies", "leader")
+        place = "row_number() OVER (PARTITION BY doc_id ORDER BY num_copies DESC, shingle)"
+        ranked = derive(shared, largest_partner=f"{place} * {100 + percent}L DIV {percent} - n_shingles")
+        by_document = ranked.where(f"largest_partner * 100 >= n_shingles * {percent}").groupBy("doc_id", "n_shingles")
+        return by_document.agg(*named(anchor="min(leader)", prefix="collect_list(struct(shingle, largest_partner))"))
 
     def _deal(self, prefixes: DataFrame) -> DataFrame:
         """Give the documents of each anchor and cluster as many shards, or ``ways``, as their number and size need."""
         keys = ["anchor", "cluster"]
         needed = named(ways=f"ceil(greatest(count(*) / {self.shard_docs}, sum(n_shingles) / {SHARD_SHINGLES}))")
-        crowds = stage(prefixes.where("is_rarest").groupBy(keys).agg(*needed).where("ways > 1"))
+        crowds = stage(prefixes.groupBy(keys).agg(*needed).where("ways > 1"))
         split = join_saved(prefixes, crowds, keys, "left", spread_by="doc_id")
         dealt = derive(split, way="pmod(xxhash64(doc_id), coalesce(ways, 1))")
         return derive(dealt, shard="xxhash64(anchor, cluster, way)")
 
     def _search_shards(self, placed: DataFrame, sets: DataFrame) -> DataFrame:
         """Send each document to the shards outside its cluster that may hold a partner no larger than itself."""
-        offered = placed.where("largest_partner >= n_shingles")
+        postings = placed.selectExpr("doc_id", "n_shingles", "cluster", "shard", "way", "inline(prefix)")
+        offered = postings.where("largest_partner >= n_shingles")
         sizes = named(smallest="min(n_shingles)", reach="max(largest_partner)")
         offers = offered.groupBy("shingle", *named(target="shard", target_cluster="cluster")).agg(*sizes)
-        askers = placed.select("shingle", "cluster").distinct()
+        askers = postings.select("shingle", "cluster").distinct()
         routes = join_on(askers, offers, ["shingle"], also="(cluster = target_cluster) IS NOT TRUE")
-        routed = join_saved(placed, stage(routes.drop("target_cluster")), askers.columns, spread_by="doc_id")
+        routed = join_saved(postings, stage(routes.drop("target_cluster")), askers.columns, spread_by="doc_id")
         fitting = routed.where("smallest <= least(n_shingles, largest_partner) AND n_shingles <= reach")
         visits = stage(fitting.selectExpr("target AS shard", "way", "doc_id").distinct())
-        return search_shards(offered.where("is_rarest"), visits, sets, self.similarity, link_with_members)
+        members = placed.where("array_max(prefix.largest_partner) >= n_shingles")
+        return search_shards(members, visits, sets, self.similarity, link_with_members)
 
 
 def _with_representatives(sketches: DataFrame) -> DataFrame:
