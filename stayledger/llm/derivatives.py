@@ -4,15 +4,13 @@ Each derived record names its response in ``WARC-Refers-To`` and carries on that
 Its own id is computed from the response, so a repeated task or run gives the same bytes. Nothing is shuffled.
 """
 
-from collections.abc import Iterator
-
 import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from stayledger.functions.sql import derive, literal, literals
 from stayledger.llm.batches import annotate
-from stayledger.llm.warc import header, header_list, parsed_headers, record_id, sha1_digest
+from stayledger.llm.warc import HEADERS, header, header_list, parse_headers, record_id, sha1_digest
 from stayledger.llm.web_pages import read_response
 
 # Headers that describe one record rather than the capture. The metadata record keeps them in its block.
@@ -21,8 +19,8 @@ _OWN_HEADERS = (
     "warc-concurrent-to", "warc-warcinfo-id", "warc-ip-address", "warc-block-digest", "warc-payload-digest",
     "warc-identified-payload-type", "warc-segment-number", "content-type", "content-length",
 )
-_PAGE = """outcome string, http_head string, payload_start int, title string, text string,
-    links array<struct<url: string, text: string>>"""
+_PAGE = f"""outcome string, http_head string, payload_start int, title string, text string,
+    links array<struct<url: string, text: string>>, http_headers {HEADERS}"""
 
 _ENVELOPE = f"""to_json(named_struct('Envelope', named_struct(
     'WARC-Headers', headers,
@@ -31,7 +29,7 @@ _ENVELOPE = f"""to_json(named_struct('Envelope', named_struct(
     'Payload-Digest', payload_digest,
     'HTTP-Response', named_struct(
         'Status', try_cast(regexp_extract(http_head, {literal(r'^[^ ]+ +([0-9]+)')}) AS int),
-        'Headers', {parsed_headers('http_head')}),
+        'Headers', http_headers),
     'HTML', named_struct('Title', title, 'Links', links),
     'Conversion', named_struct('Outcome', outcome, 'WARC-Record-ID', conversion_id))))"""
 
@@ -80,5 +78,6 @@ def derive_records(records: DataFrame) -> DataFrame:
     return derived.where("id IS NOT NULL").selectExpr(f"{own} || inherited AS headers", "binary(content) AS block")
 
 
-def _read_responses(blocks: pa.Array) -> Iterator[tuple]:
-    return zip(*map(read_response, blocks.to_pylist()))
+def _read_responses(blocks: pa.Array) -> tuple:
+    pages = [read_response(block) for block in blocks.to_pylist()]
+    return *zip(*pages), parse_headers([page.http_head for page in pages])

@@ -5,21 +5,23 @@ Spark's text source and sink carry bytes unchanged, so they do the file work on
 """
 
 import re
-from collections.abc import Iterator
+from collections.abc import Iterator, Sequence
 from itertools import chain, groupby
 from operator import itemgetter
 
 import pyarrow as pa
+import pyarrow.compute as pc
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql.pandas.types import from_arrow_schema
 
 from stayledger.functions.sql import derive, literal
+from stayledger.llm.batches import as_lists, offsets_of
 
 VERSION = "WARC/1.1"
+HEADERS = "array<struct<name: string, value: string>>"
 
 _BLANK_LINE = b"\r\n\r\n"
 _CONTENT_LENGTH = re.compile(rb"\r\ncontent-length:[ \t]*(\d{1,18})", re.IGNORECASE)
-_FRAMES = pa.schema({"file": pa.string(), "head": pa.string(), "block": pa.binary(), "is_whole": pa.bool_()})
+_RECORDS = f"file string, headers {HEADERS}, block binary, is_whole boolean"
 _BYTES_PER_BATCH = 4 << 20
 
 
@@ -38,8 +40,7 @@ def read_warc(spark: SparkSession, path: str) -> DataFrame:
     streamed = pieces(lineSep=_BLANK_LINE.decode(), pathGlobFilter="*.gz")
     # Spark would split a plain file at any blank line, also inside a record.
     unsplit = pieces(wholetext=True).where("NOT endswith(file_path, '.gz')")
-    framed = streamed.union(unsplit).mapInArrow(_frame_files, from_arrow_schema(_FRAMES))
-    return framed.selectExpr("file", f"explode(array({parsed_headers('head')})) AS headers", "block", "is_whole")
+    return streamed.union(unsplit).mapInArrow(_frame_files, _RECORDS)
 
 
 def write_warc(records: DataFrame, path: str, *, compress: bool = True) -> None:
@@ -48,10 +49,11 @@ def write_warc(records: DataFrame, path: str, *, compress: bool = True) -> None:
     ``Content-Length`` is always computed here. A null block is empty, a header with a null value is left out, and a
     line break within a value becomes a space. Rows are written as they come, repeated or not.
     """
-    wanted = "filter(headers, it -> it.value IS NOT NULL AND lower(it.name) != 'content-length')"
-    lines = rf"transform({wanted}, it -> replace(replace(it.name || ': ' || it.value, '\r', ' '), '\n', ' '))"
-    head = rf"concat_ws('\r\n', '{VERSION}', {lines}, 'Content-Length: ' || length(block))"
-    filled = records.selectExpr("headers", "coalesce(block, X'') AS block")
+    line = "if(it.name COLLATE UTF8_LCASE != 'Content-Length', it.name || ': ' || it.value, NULL)"
+    filled = records.selectExpr(f"transform(headers, it -> {line}) AS lines", "coalesce(block, X'') AS block")
+    has_break = r"contains(concat_ws('', lines), '\r') OR contains(concat_ws('', lines), '\n')"
+    unbroken = rf"if({has_break}, transform(lines, line -> translate(line, '\r\n', '  ')), lines)"
+    head = rf"concat_ws('\r\n', '{VERSION}', {unbroken}, 'Content-Length: ' || length(block))"
     serialised = filled.selectExpr(rf"string(binary({head} || '\r\n\r\n') || block)")
     writer = serialised.write.option("zlib.compress.level", "BEST_SPEED")
     writer.text(path, compression="gzip" if compress else "none", lineSep=_BLANK_LINE.decode())
@@ -59,7 +61,8 @@ def write_warc(records: DataFrame, path: str, *, compress: bool = True) -> None:
 
 def header(name: str, headers: str = "headers") -> str:
     """SQL for the value of the first header of this name, in any case; null if there is none."""
-    return f"get(filter({headers}, it -> lower(it.name) = {literal(name.lower())}), 0).value"
+    names = f"CAST({headers}.name AS array<string COLLATE UTF8_LCASE>)"
+    return f"get({headers}, int(array_position({names}, {literal(name)})) - 1).value"
 
 
 def header_list(values: dict[str, str]) -> str:
@@ -68,12 +71,14 @@ def header_list(values: dict[str, str]) -> str:
     return f"filter(array({', '.join(entries)}), it -> it.value IS NOT NULL)"
 
 
-def parsed_headers(head: str) -> str:
-    """SQL for the headers below the first line of a WARC or HTTP head. Folded lines are joined."""
-    lines = rf"split(replace(replace(replace({head}, '\r', ''), '\n\t', ' '), '\n ', ' '), '\n')"
-    name, value = "substring_index(line, ':', 1)", "substr(line, instr(line, ':') + 1)"
-    entry = rf"named_struct('name', trim({name}), 'value', btrim({value}, ' \t'))"
-    return f"transform(filter({lines}, (line, place) -> place > 0 AND contains(line, ':')), line -> {entry})"
+def parse_headers(heads: Sequence[str | None]) -> pa.ListArray:
+    """The headers below the first line of each WARC or HTTP head. Folded lines are joined."""
+    unfolded = pc.replace_substring_regex(pa.array(heads, pa.string()).fill_null(""), r"\r?\n[ \t]", " ")
+    lines = pc.list_slice(pc.split_pattern(unfolded, "\n"), 1)
+    halves = pc.split_pattern(lines.flatten(), ":", max_splits=1)
+    is_header = halves.value_lengths().to_numpy() == 2
+    fields = [pc.ascii_trim_whitespace(pc.list_element(halves.filter(is_header), half)) for half in (0, 1)]
+    return as_lists(offsets_of(is_header)[lines.offsets], pa.StructArray.from_arrays(fields, ["name", "value"]))
 
 
 def sha1_digest(content: str) -> str:
@@ -107,10 +112,15 @@ def _frame_files(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
             held.append((file, head.decode(errors="replace"), block, is_whole))
             size += len(head) + len(block)
             if size >= _BYTES_PER_BATCH:
-                yield pa.record_batch(list(zip(*held)), _FRAMES)
+                yield _as_batch(held)
                 held, size = [], 0
     if held:
-        yield pa.record_batch(list(zip(*held)), _FRAMES)
+        yield _as_batch(held)
+
+
+def _as_batch(records: list[tuple]) -> pa.RecordBatch:
+    files, heads, blocks, are_whole = zip(*records)
+    return pa.record_batch({"file": files, "headers": parse_headers(heads), "block": blocks, "is_whole": are_whole})
 
 
 def _frame(pieces: Iterator[bytes]) -> Iterator[tuple[bytes, bytes, bool]]:

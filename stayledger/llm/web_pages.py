@@ -73,7 +73,9 @@ def _read_html(source: str) -> tuple[str | None, str, list[tuple[str, str]]]:
 
 
 def _plain(markup: str) -> str:
-    return " ".join(html.unescape(markup).split())
+    text = html.unescape(markup).strip()
+    # Printable text has no white space but the plain space.
+    return text if text.isprintable() and "  " not in text else " ".join(text.split())
 
 
 def _unchunked(body: bytes) -> bytes:
