@@ -7,8 +7,9 @@ which document searches which shard, in steps that lose no link:
 2. A document is set aside once enough of its shingles are known to occur nowhere else.
 3. The others are dealt into shards, likely partners together. Each visits just the shards that share one of its
    rarest shingles (the prefix, size and position filters), so a passage found in countless documents costs nothing.
-4. A group of near copies that fills many shards is first compared with a few of its documents, the pilots. Those
-   that this connects form a cluster and need not meet again, so a tight group costs work linear in its size.
+4. A group of near copies that fills many shards is first compared with a few pilots: its most typical document and
+   some chosen by hash. Those that this connects form a cluster and need not meet again. So a group costs work linear
+   in its size if it is tight, or if its members are all close to one original.
 """
 
 from pyspark.sql import DataFrame
@@ -112,7 +113,7 @@ class _Join:
         crowded = derive(placed.where("ways > 1"), shard="anchor")
         if count_links or crowded.isEmpty():
             return self._search_shards(placed, sets)
-        pilots = crowded.where(f"pmod(xxhash64(doc_id), ways * {_PILOT_ONE_IN}) = 0")
+        pilots = crowded.where(f"doc_id = most_typical OR pmod(xxhash64(doc_id), ways * {_PILOT_ONE_IN}) = 0")
         joined = search_shards(pilots, crowded, sets, self.similarity, cluster_by_pilots)
         clustered = stage(join_by_id(prefixes, joined.selectExpr("doc_id", "root AS cluster"), "left"))
         return joined.union(self._search_shards(self._deal(clustered), sets))
@@ -122,20 +123,30 @@ class _Join:
 
         If it is the document's k-th most frequent, their overlap is at most k, which gives the ``largest_partner``
         that this allows. The ``anchor`` is the first document to hold any of them; near copies mostly agree on it.
+        A document's ``typicality`` is the mean frequency of its shingles.
         """
         percent = self.similarity.percent
         postings = sets.selectExpr("doc_id", "n_shingles", "explode(shingles) AS shingle")
         shared = with_group_values(postings, ["shingle"], spread_by="doc_id", only_repeated=True, leader="min(doc_id)")
-        place = "row_number() OVER (PARTITION BY doc_id ORDER BY num_copies DESC, shingle)"
-        ranked = derive(shared, largest_partner=f"{place} * {100 + percent}L DIV {percent} - n_shingles")
+        so_far = "OVER (PARTITION BY doc_id ORDER BY num_copies DESC, shingle ROWS UNBOUNDED PRECEDING)"
+        ranked = derive(
+            shared,
+            largest_partner=f"row_number() {so_far} * {100 + percent}L DIV {percent} - n_shingles",
+            frequencies=f"sum(num_copies) {so_far}",
+        )
         by_document = ranked.where(f"largest_partner * 100 >= n_shingles * {percent}").groupBy("doc_id", "n_shingles")
-        return by_document.agg(*named(anchor="min(leader)", prefix="collect_list(struct(shingle, largest_partner))"))
+        return by_document.agg(*named(
+            prefix="collect_list(struct(shingle, largest_partner))",
+            anchor="min(leader)",
+            typicality="max(frequencies) / n_shingles",
+        ))
 
     def _deal(self, prefixes: DataFrame) -> DataFrame:
         """Give the documents of each anchor and cluster as many shards, or ``ways``, as their number and size need."""
         keys = ["anchor", "cluster"]
-        needed = named(ways=f"ceil(greatest(count(*) / {self.shard_docs}, sum(n_shingles) / {SHARD_SHINGLES}))")
-        crowds = stage(prefixes.groupBy(keys).agg(*needed).where("ways > 1"))
+        needed = f"ceil(greatest(count(*) / {self.shard_docs}, sum(n_shingles) / {SHARD_SHINGLES}))"
+        groups = prefixes.groupBy(keys).agg(*named(ways=needed, most_typical="max_by(doc_id, typicality)"))
+        crowds = stage(groups.where("ways > 1"))
         split = join_saved(prefixes, crowds, keys, "left", spread_by="doc_id")
         dealt = derive(split, way="pmod(xxhash64(doc_id), coalesce(ways, 1))")
         return derive(dealt, shard="xxhash64(anchor, cluster, way)")

@@ -77,7 +77,8 @@ def test_the_sample_documents_equal_brute_force(spark, sample_dir):
     assert found == {doc_id: row[:2] for doc_id, row in expected.items()}
 
 
-def test_a_tight_group_takes_about_one_search_per_member(spark, monkeypatch):
+@pytest.mark.parametrize("edits", [1, 6], ids=["close to each other", "close only to the original"])
+def test_near_copies_take_about_one_search_each(spark, monkeypatch, edits):
     visits, search = [], jaccard.search_shards
 
     def counting(members, visitors, *others):
@@ -85,7 +86,8 @@ def test_a_tight_group_takes_about_one_search_per_member(spark, monkeypatch):
         return search(members, visitors, *others)
 
     monkeypatch.setattr(jaccard, "search_shards", counting)
-    found = jaccard_components(documents(spark, [f"{prose(100, 0)} {number}" for number in range(1000)]), shard_docs=20)
+    texts = [*(edited(prose(300, 0), edits, seed) for seed in range(999)), prose(300, 0)]
+    found = jaccard_components(documents(spark, texts), shard_docs=20)
     assert set(by_id(found, "component_id").values()) == {0}
     assert sum(visits) < 1200
 
