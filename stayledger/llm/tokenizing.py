@@ -2,6 +2,7 @@
 
 import os
 from collections.abc import Sequence
+from functools import cached_property
 from itertools import chain
 from pathlib import Path
 
@@ -11,15 +12,16 @@ import pyarrow.compute as pc
 from tokenizers import Tokenizer
 
 from stayledger.llm.batches import as_lists, offsets_of
+from stayledger.llm.word_cache import WordCache, pack, unpack
 from stayledger.llm.words import NOT_SPACE, Words
 
 DEFAULT_TOKENIZER = "word_bpe_49k.json"
-# Each slice looks through all remembered words once, so slices are larger here than elsewhere.
-ENCODER_SLICE_BYTES = 4 << 20
+# A word is looked up once per slice, so slices are larger here than elsewhere.
+ENCODER_SLICE_BYTES = 1 << 20
 
 _MAX_REMEMBERED_BYTES = 48 << 20
 _WORDS_PER_CALL = 200
-_SEPARATOR = "^"
+_ID_BYTES = 4
 _SPACING_PROBE = " It's  1,250 km\tto\nthe Café.\r\n\x0b\x0cGo ' s "
 
 
@@ -37,8 +39,6 @@ class TextEncoder:
         self._tokenizer.no_truncation()
         self._tokenizer.no_padding()
         self._word_by_word = word_by_word
-        self._words = pa.array([], pa.large_binary())
-        self._word_ids = pa.array([], pa.list_(pa.int32()))
         if word_by_word and self._each([_SPACING_PROBE]).flatten() != self._each(_SPACING_PROBE.split()).flatten():
             raise ValueError(f"{tokenizer_file} encodes white space, so it cannot be applied word by word")
 
@@ -48,50 +48,54 @@ class TextEncoder:
         return cls(Path(tokenizer_dir or os.environ["TOKENIZER_DIR"], DEFAULT_TOKENIZER), 1, word_by_word=True)
 
     def encode(self, texts: pa.Array) -> pa.ListArray:
-        ids = self._by_word(texts) if self._word_by_word else self._each(texts.fill_null("").to_pylist())
+        ids = self._by_word(texts) if self._word_by_word else self._each(texts.fill_null("").to_pylist(), per_call=1)
         offsets = ids.offsets.to_numpy()
         return as_lists(offsets + np.arange(len(offsets)), np.insert(ids.values.to_numpy(), offsets[1:], self.end_id))
 
-    def _each(self, texts: Sequence[str]) -> pa.ListArray:
-        rows = [self._ids(text) for text in texts]
-        return as_lists(offsets_of([len(row) for row in rows]), np.fromiter(chain.from_iterable(rows), np.int32))
+    @cached_property
+    def _cache(self) -> WordCache:
+        return WordCache()
 
-    def _ids(self, text: str) -> list[int]:
-        # Spark already runs one task per core.
-        os.environ.setdefault("TOKENIZERS_PARALLELISM", "false")
-        return self._tokenizer.encode_batch_fast([text], add_special_tokens=False)[0].ids
+    @cached_property
+    def _ends_word(self) -> np.ndarray:
+        """For each id, whether its token carries the tokenizer's mark for the end of a word."""
+        mark = getattr(self._tokenizer.model, "end_of_word_suffix", None)
+        vocabulary = self._tokenizer.get_vocab()
+        marked = np.zeros(max(vocabulary.values()) + 1, bool)
+        marked[[number for token, number in vocabulary.items() if mark and token.endswith(mark)]] = True
+        return marked
 
     def _by_word(self, texts: pa.Array) -> pa.ListArray:
         words = Words.of(texts, NOT_SPACE, keep_case=True)
-        numbered = words.to_arrow().dictionary_encode()
-        ids = self._look_up(numbered.dictionary).take(numbered.indices)
-        return as_lists(ids.offsets.to_numpy()[words.offsets], ids.values)
-
-    def _look_up(self, words: pa.Array) -> pa.ListArray:
-        """The ids of distinct words. New ones are encoded, and remembered as far as there is room."""
-        wanted_as = pc.index_in(self._words, words).fill_null(len(words)).to_numpy()
-        slots = np.full(len(words) + 1, -1)
-        slots[wanted_as] = np.arange(len(wanted_as))
-        new = np.flatnonzero(slots[:-1] < 0)
-        slots[new] = len(self._words) + np.arange(len(new))
-
-        new_words = words.take(new)
-        spelled = new_words.cast(pa.large_string()).to_pylist()
-        encoded = [self._together(spelled[at : at + _WORDS_PER_CALL]) for at in range(0, len(new), _WORDS_PER_CALL)]
-        self._words = pa.concat_arrays([self._words, new_words])
-        self._word_ids = pa.concat_arrays([self._word_ids, *encoded])
-        ids = self._word_ids.take(slots[:-1])
-        if self._words.nbytes + self._word_ids.nbytes > _MAX_REMEMBERED_BYTES:
-            # Frequent words turn up early, so the older half is the more useful one.
-            half = len(self._words) // 2
-            self._words, self._word_ids = self._words[:half], self._word_ids[:half]
-        return ids
+        numbered = words.to_arrow().cast(pa.binary()).dictionary_encode()
+        offsets, ids = unpack(self._look_up(numbered.dictionary).take(numbered.indices))
+        return as_lists(offsets[words.offsets] // _ID_BYTES, np.frombuffer(ids, np.int32))
+
+    def _look_up(self, words: pa.BinaryArray) -> pa.BinaryArray:
+        """The ids of distinct words, as bytes. New words are encoded, and remembered as far as there is room."""
+        self._cache.shrink(_MAX_REMEMBERED_BYTES)
+        places = self._cache.find(words)
+        new = np.flatnonzero(places == 0)
+        only_letters = np.asarray(pc.utf8_is_alpha(words.take(new).cast(pa.string())))
+        for chosen, encode in ((new[only_letters], self._together), (new[~only_letters], self._each)):
+            spelled = words.take(chosen)
+            ids = encode(spelled.cast(pa.string()).to_numpy(zero_copy_only=False).tolist())
+            places[chosen] = self._cache.add(spelled, pack(ids.offsets.to_numpy() * _ID_BYTES, ids.values.to_numpy()))
+        return self._cache.values.take(places)
 
     def _together(self, words: list[str]) -> pa.ListArray:
-        """Encode words in one call, with a separator after each, unless that would be ambiguous."""
-        separator = self._ids(_SEPARATOR)
-        ids = np.array(self._ids(f" {_SEPARATOR} ".join([*words, ""])), np.int32)
-        ends = np.flatnonzero(ids == separator[0]) if len(separator) == 1 else ()
-        if len(ends) != len(words):
-            return self._each(words)
-        return as_lists(np.append(0, ends - np.arange(len(ends))), np.delete(ids, ends))
+        """Encode words of letters as running text, if the ids then show exactly one end for each of them."""
+        texts = [" ".join(words[start : start + _WORDS_PER_CALL]) for start in range(0, len(words), _WORDS_PER_CALL)]
+        ids = self._each(texts, per_call=1).values
+        ends = np.flatnonzero(self._ends_word[ids.to_numpy()]) + 1
+        return as_lists(np.append(0, ends), ids) if len(ends) == len(words) else self._each(words)
+
+    def _each(self, texts: Sequence[str], per_call: int = _WORDS_PER_CALL) -> pa.ListArray:
+        # Spark already runs one task per core.
+        os.environ.setdefault("TOKENIZERS_PARALLELISM", "false")
+        rows = [
+            encoded.ids
+            for start in range(0, len(texts), per_call)
+            for encoded in self._tokenizer.encode_batch_fast(texts[start : start + per_call], add_special_tokens=False)
+        ]
+        return as_lists(offsets_of([len(row) for row in rows]), np.fromiter(chain.from_iterable(rows), np.int32))
