@@ -258,7 +258,8 @@ def test_extra_workbook_columns_reach_the_quarantine_and_an_unusable_kind_stops_
     run.xlsx_folder_run(spark, write_files(tmp_path / "in", uploads), str(tmp_path / "out"))
     (reject,) = published(tmp_path / "out")["quarantine"]
     assert list(reject.items())[-6:-1] == [
-        ("Revenue_", ""), ("guest's ref", "G7"), ("is_repeat", "yes"), ("is_repeat_", "no"), ("rejection_reason_", "none")
+        ("Revenue_", ""), ("guest's ref", "G7"), ("is_repeat", "yes"), ("is_repeat_", "no"),
+        ("rejection_reason_", "none"),
     ]
 
     before = snapshot(tmp_path / "out")
@@ -271,7 +272,8 @@ def test_extra_workbook_columns_reach_the_quarantine_and_an_unusable_kind_stops_
 def test_malformed_uploaded_records_have_their_own_reason_and_displace_no_booking(spark, tmp_path):
     without_id = ",".join(VALID_BOOKING.values()).replace("B1", "")
     content = "\n".join([",".join(VALID_BOOKING), "too,few", f"{without_id},too many", without_id])
-    modelled = run.csv_batch_run(spark, write_tables(tmp_path, raw_csv_files=[{"content": content}]), None, str(tmp_path))
+    data_dir = write_tables(tmp_path, raw_csv_files=[{"content": content}])
+    modelled = run.csv_batch_run(spark, data_dir, out_dir=str(tmp_path))
     assert rows(modelled, "record_no", "booking_id") == [(3, None)]
     assert [(line["issue"], line["count"]) for line in published(tmp_path)["summary"][2:]] == [
         ("Rows quarantined (total)", "2"), (MALFORMED, "2")

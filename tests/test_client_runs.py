@@ -23,7 +23,9 @@ def test_each_folder_runs_on_its_own_newest_workbooks(spark, tmp_path):
     faulty = VALID_BOOKING | {"property_id": "P2"} | extras
     files = [
         *uploads("in/a/", bookings=BROKEN),
-        *uploads("in/a/", bookings=workbook_of([VALID_BOOKING | extras, faulty]), properties=workbook_of([PROPERTY] * 2)),
+        *uploads(
+            "in/a/", bookings=workbook_of([VALID_BOOKING | extras, faulty]), properties=workbook_of([PROPERTY] * 2)
+        ),
         *uploads("in/a /", fx_rates=workbook_of([RATE, RATE | {"exchange_rate": 3}])),
         *uploads("", properties=workbook_of([PROPERTY | {"property_id": "P2"}])),
         *uploads("quiet/", bookings=workbook([BOOKING_COLUMNS])),
@@ -64,10 +66,12 @@ def test_a_rerun_replaces_the_outputs_of_only_the_folders_that_succeed(spark, tm
         for file in files:
             (tmp_path / file["path"]).parent.mkdir(parents=True, exist_ok=True)
             (tmp_path / file["path"]).write_bytes(file["content"])
-        return sorted(rows(xlsx_client_runs(spark, str(tmp_path / "in"), str(tmp_path)), "right(folder, 1)", "kept_rows"))
+        runs = xlsx_client_runs(spark, str(tmp_path / "in"), str(tmp_path))
+        return sorted(rows(runs, "right(folder, 1)", "kept_rows"))
 
     rejected = workbook_of([VALID_BOOKING | {"revenue": "0", "note": "free"}])
-    assert land_and_run(uploads("in/a/", bookings=rejected) + uploads("in/b/", bookings=rejected)) == [("a", 0), ("b", 0)]
+    both = uploads("in/a/", bookings=rejected) + uploads("in/b/", bookings=rejected)
+    assert land_and_run(both) == [("a", 0), ("b", 0)]
     first, second = sorted(tmp_path.glob("quarantine/bookings_quarantine/client=*"))
     before = snapshot(second)
     assert land_and_run(uploads("in/a/") + uploads("in/b/", fx_rates=BROKEN)) == [("a", 1), ("b", None)]

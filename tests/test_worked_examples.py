@@ -36,7 +36,9 @@ EXAMPLES = {
         [(1, "USD", 1.0, False), (2, "USD", None, True), (3, None, 1.0, False)],
     ),
     "clean_properties": Example(
-        {"raw_properties": [{"country": " S.Africa", "room_count": "1,200"}, {"country": "s. africa", "region": "nan"}]},
+        {"raw_properties": [
+            {"country": " S.Africa", "room_count": "1,200"}, {"country": "s. africa", "region": "nan"}
+        ]},
         "country, region, room_count",
         [("South Africa", "Coast", None), ("s. africa", "nan", 2.0)],
     ),
@@ -72,14 +74,20 @@ EXAMPLES = {
         [(7, 1, 1, 1, 3, 3, 5)],
     ),
     "values_lost_in_cleaning": Example(
-        {"raw_bookings": [{"currency": "XYZ"}, {"currency": " XYZ", "file_id": 2}, {"currency": "nan", "revenue": "r9"}]},
+        {"raw_bookings": [
+            {"currency": "XYZ"}, {"currency": " XYZ", "file_id": 2}, {"currency": "nan", "revenue": "r9"}
+        ]},
         "*",
         [("currency", "XYZ", 2, 2, 1), ("revenue", "r9", 1, 1, 3)],
     ),
     "date_formats_by_source": Example(
-        {"raw_bookings": [*({"check_in": text} for text in ("1/2/2025", "2/2/2025", "31/2/2025", "<NA>")), {"file_id": 9}]},
+        {"raw_bookings": [
+            *({"check_in": text} for text in ("1/2/2025", "2/2/2025", "31/2/2025", "<NA>")), {"file_id": 9}
+        ]},
         "source_system, date_format, num_cells, share WHERE column_name = 'check_in'",
-        [("alpha", "day_first", 2, 0.5), ("alpha", "unparsed", 1, 0.25), ("alpha", "missing", 1, 0.25), (None, "iso", 1, 1.0)],
+        [
+            ("alpha", "day_first", 2, 0.5), ("alpha", "unparsed", 1, 0.25), ("alpha", "missing", 1, 0.25), (None, "iso", 1, 1.0)
+        ],
     ),
     "validate_with_property_limits": Example(
         {
@@ -99,9 +107,13 @@ EXAMPLES = {
         ],
     ),
     "threshold_sensitivity": Example(
-        {"raw_bookings": [stay("2025-03-01", "2025-03-15", num_guests="10"), stay("1/3/2025", "16/3/2025", num_guests="11")]},
+        {"raw_bookings": [
+            stay("2025-03-01", "2025-03-15", num_guests="10"), stay("1/3/2025", "16/3/2025", num_guests="11")
+        ]},
         "* WHERE max_nights <= 30 AND max_guests <= 20",
-        [(14, 10, 1, 1, 1, 0, 200.0), (14, 20, 1, 1, 1, 0, 200.0), (30, 10, 1, 1, 0, 1, 200.0), (30, 20, 2, 0, 0, 0, 400.0)],
+        [
+            (14, 10, 1, 1, 1, 0, 200.0), (14, 20, 1, 1, 1, 0, 200.0), (30, 10, 1, 1, 0, 1, 200.0), (30, 20, 2, 0, 0, 0, 400.0)
+        ],
     ),
     "suggest_property_limits": Example(
         {
@@ -157,7 +169,9 @@ EXAMPLES = {
         [(1, "written", date(2024, 3, 9)), (2, "serial", date(2024, 3, 9)), (3, None, None), (4, None, None)],
     ),
     "day_month_swap_repair": Example(
-        {"raw_bookings": [stay("2025-12-03", "2025-03-14"), stay("2025-01-03", "2025-03-03"), stay("3/1/2025", "3/9/2025")]},
+        {"raw_bookings": [
+            stay("2025-12-03", "2025-03-14"), stay("2025-01-03", "2025-03-03"), stay("3/1/2025", "3/9/2025")
+        ]},
         "row_id, swapped, date(repaired_check_in), repaired_nights",
         [(1, "check_in", date(2025, 3, 12), 2), (2, "check_in", MARCH, 2)],
     ),
@@ -254,7 +268,8 @@ EXAMPLES = {
                 {"check_in": "soon", "property_id": "P9"},
             ]
         },
-        "row_id, repairs, property_id, date(check_in), left(original_reason, 8), left(remaining_reason, 8), revenue_zar",
+        "row_id, repairs, property_id, date(check_in), "
+        "left(original_reason, 8), left(remaining_reason, 8), revenue_zar",
         [
             (1, "date_format,day_month,property_id", "P1", date(2025, 3, 12), "check_in", None, 200.0),
             (2, "day_month", "P1", date(2025, 1, 2), None, "Stay len", None),
@@ -315,7 +330,9 @@ EXAMPLES = {
         ],
     ),
     "channel_mix_by_country": Example(
-        {"raw_bookings": [{}, {"booking_channel": "fax", "revenue": "600"}, stay("31/12/2024", "2/1/2025", currency="£")]},
+        {"raw_bookings": [
+            {}, {"booking_channel": "fax", "revenue": "600"}, stay("31/12/2024", "2/1/2025", currency="£")
+        ]},
         "check_in_year, total_revenue_zar, direct_share, ota_share, unknown_share",
         [(2025, 800.0, 0.25, 0.0, 0.75), (2024, None, None, None, None)],
     ),
