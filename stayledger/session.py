@@ -16,6 +16,8 @@ RUNTIME_SETTINGS = {
     "spark.sql.codegen.hugeMethodLimit": "8000",
     # The JVM's own case mapping serves codes and labels, and spares each executor loading ICU's tables.
     "spark.sql.icu.caseMappings.enabled": "false",
+    # A batch for Python is held several times over, outside the heap and in the worker.
+    "spark.sql.execution.arrow.maxBytesPerBatch": "4m",
     # Streaming state has one entry per booking and message, far more than fits on the heap.
     "spark.sql.streaming.stateStore.providerClass": (
         "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider"
