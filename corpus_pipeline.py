@@ -5,8 +5,11 @@ Each stage takes the session, the documents that the stage before it kept, and t
 No documents give no rows.
 """
 
+import sys
+
 from pyspark.sql import DataFrame, SparkSession
 
+from stayledger.cli import main
 from stayledger.llm.decontamination import decontaminate
 from stayledger.llm.jaccard import drop_near_duplicates
 from stayledger.llm.packing import measure_documents, pack_best_fit
@@ -15,7 +18,7 @@ from stayledger.llm.quality import fit_quality_model, keep_good_documents, ratin
 from stayledger.llm.shingles import Similarity
 from stayledger.llm.tokenizing import TextEncoder
 from stayledger.operators.sizing import spread
-from stayledger.sinks.scratch import stage
+from stayledger.sinks.scratch import scratch_folder
 from stayledger.sources.tables import ParquetTables
 
 
@@ -63,9 +66,17 @@ STAGES = [
 ]
 
 
-def run(spark: SparkSession, sf_dir: str) -> DataFrame:
-    """Apply the stages to ``documents``. Each result is written to the shared folder as Parquet and read again."""
-    docs = ParquetTables(spark, sf_dir)["documents"]
-    for _, apply in STAGES:
-        docs = stage(apply(spark, spread(docs, "doc_id"), sf_dir))
+def run(spark: SparkSession, sf_dir: str, out_dir: str | None = None) -> DataFrame:
+    """Apply the stages to ``documents``, and return the plan of sequences for the texts that stage ``pii`` leaves.
+
+    Each stage's result is written as Parquet to a new folder of its name in ``out_dir``, and read from there.
+    """
+    docs, out_dir = ParquetTables(spark, sf_dir)["documents"], out_dir or scratch_folder(spark, "corpus")
+    for name, apply in STAGES:
+        apply(spark, spread(docs, "doc_id"), sf_dir).write.parquet(f"{out_dir}/{name}")
+        docs = spark.read.parquet(f"{out_dir}/{name}")
     return docs
+
+
+if __name__ == "__main__":
+    sys.exit(main(jobs={"run": run}, program="corpus_pipeline.py", about=__doc__.splitlines()[0]))

@@ -31,7 +31,7 @@ def data_dir(spark, tmp_path_factory) -> str:
     return str(folder)
 
 
-def test_each_stage_acts_on_what_the_one_before_kept(spark, data_dir):
+def test_each_stage_acts_on_what_the_one_before_kept(spark, data_dir, tmp_path):
     docs, results = spark.read.parquet(f"{data_dir}/documents.parquet"), []
     columns = docs.dtypes
     for _, apply in corpus_pipeline.STAGES[:-1]:
@@ -43,7 +43,8 @@ def test_each_stage_acts_on_what_the_one_before_kept(spark, data_dir):
     assert good.keys() - distinct.keys() == {31, 32}
     assert decontaminated == distinct | {33: f"{clean(33)} {GAP}"}
     assert private == decontaminated | {34: private[34]} and EMAIL not in private[34]
-    assert by_id(corpus_pipeline.run(spark, data_dir), "bin_id").keys() == private.keys()
+    assert by_id(corpus_pipeline.run(spark, data_dir, str(tmp_path)), "bin_id").keys() == private.keys()
+    assert by_id(spark.read.parquet(str(tmp_path / "pii")), "text") == private
 
 
 @pytest.mark.parametrize(
@@ -62,3 +63,9 @@ def test_every_stage_takes_odd_rows_and_none(spark, data_dir, name, rows_left):
         assert result.dtypes == docs.dtypes
     assert result.count() == rows_left
     assert apply(spark, documents(spark, []), data_dir).collect() == []
+
+
+def test_empty_tables_give_an_empty_plan(spark, data_dir, tmp_path):
+    for name in ("documents", "labels", "benchmark"):
+        spark.read.parquet(f"{data_dir}/{name}.parquet").limit(0).write.parquet(f"{tmp_path}/{name}.parquet")
+    assert corpus_pipeline.run(spark, str(tmp_path)).collect() == []
