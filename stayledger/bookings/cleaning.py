@@ -61,7 +61,7 @@ def cleaned_ids(raw: DataFrame) -> DataFrame:
 
 
 def cleaned_extras(extras: str = "extras") -> str:
-    """SQL for a workbook row's further cells, each a ``name`` and a ``value``, with the values cleaned as text."""
+    """SQL for an uploaded row's further cells, each a ``name`` and a ``value``, with the values cleaned as text."""
     as_read = f"transform({extras}, cell -> struct(cell.name AS name, {source_cell('cell.value')} AS value))"
     return f"transform({as_read}, cell -> struct(cell.name AS name, {clean_text('cell.value')} AS value))"
 

@@ -22,7 +22,7 @@ from stayledger.sources.workbooks import decode_workbooks, find_workbooks, intak
 
 log = logging.getLogger(__name__)
 
-# Pooled workbooks with more different extra headers than this get one JSON column for all of them.
+# Pooled files with more different extra headers than this get one JSON column for all of them.
 MAX_EXTRA_COLUMNS = 500
 
 
@@ -60,7 +60,7 @@ def publish_workbook_run(sheets: DataFrame, to: PublishedRun, limits: Limits, le
         to.spark,
         lambda: write_csv(intake_report(sheets).where("status != 'ok'"), to.refused_files),
         lambda: flow.saved,
-        lambda: _extra_columns(sheets),
+        lambda: _extra_columns(sheets.where("kind = 'bookings' AND status = 'ok' AND sheet_row = 1")),
     )
     return publish_run(flow, to, ("workbook_id", "sheet_row"), extras)
 
@@ -125,14 +125,15 @@ def csv_batch_run(
 ) -> DataFrame:
     """Run the whole batch on uploaded CSV extracts, from their table or from ``csv_dir``, with the usual properties.
 
-    A malformed record is quarantined under a reason of its own, and its file and number locate it.
+    The quarantine keeps every extra column. A malformed record has a reason of its own there, and its place and text.
     """
     tables = ParquetTables(spark, data_dir)
     uploads = find_csv_extracts(spark, csv_dir) if csv_dir else tables["raw_csv_files"]
-    records = stage(extract_records(uploads)).withColumnRenamed("malformed", IS_MALFORMED)
+    records = stage(extract_records(uploads, extras=True)).withColumnRenamed("malformed", IS_MALFORMED)
     tables["raw_bookings"] = derive(records, row_id="struct(csv_id, record_no)")
     to = PublishedRun.under(spark, out_dir, quarantine_dir)
-    modelled = publish_run(BookingFlow(tables, limits, lenient_dates), to, carry=("csv_id", "record_no"))
+    flow = BookingFlow(tables, limits, lenient_dates)
+    modelled = publish_run(flow, to, ("csv_id", "record_no"), _extra_columns(records))
     write_csv(skipped_extracts(uploads), to.refused_files)
     return modelled
 
@@ -173,9 +174,9 @@ def _publish_summary(totals: DataFrame, to: PublishedRun) -> DataFrame:
     return summary
 
 
-def _extra_columns(sheets: DataFrame) -> dict[str, str]:
-    """The SQL and header of each extra column that any loadable booking workbook has. A header may repeat."""
-    headers = sheets.where("kind = 'bookings' AND status = 'ok' AND sheet_row = 1").selectExpr("extras.name AS names")
+def _extra_columns(rows: DataFrame) -> dict[str, str]:
+    """The SQL and header of each column among the ``extras`` of any row. A header may repeat."""
+    headers = rows.selectExpr("extras.name AS names")
     numbered = "transform(names, (name, at) -> struct(name, at - size(array_remove(slice(names, 1, at), name))))"
     found = headers.distinct().selectExpr(f"inline({numbered})").distinct().take(MAX_EXTRA_COLUMNS + 1)
     if len(found) > MAX_EXTRA_COLUMNS:

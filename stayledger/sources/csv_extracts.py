@@ -42,26 +42,32 @@ def skipped_extracts(uploads: DataFrame, columns: Sequence[str] = BOOKING_COLUMN
     return where_computed(report, "missing_columns != ''")
 
 
-def extract_records(uploads: DataFrame, columns: Sequence[str] = BOOKING_COLUMNS) -> DataFrame:
+def extract_records(uploads: DataFrame, columns: Sequence[str] = BOOKING_COLUMNS, *, extras: bool = False) -> DataFrame:
     """One row per data record of each upload (``csv_id``, ``content``) whose header has all of ``columns``.
 
     ``record_no`` counts a file's records from 1. A record is ``malformed``, and its cells null, if it has
-    more or fewer fields than the header or ends inside quotes.
+    more or fewer fields than the header or ends inside quotes. With ``extras``, the column of that name lists the
+    ``name`` and ``value`` under every other header, and ``malformed_record`` has the text of such a record.
     """
     files = _with_header(spread(uploads.selectExpr("csv_id", "content"), "csv_id")).selectExpr(
         "csv_id",
         "content",
+        "header",
         "size(header) AS width",
         f"transform(array({literals(columns)}), name -> int(array_position(header, name)) - 1) AS places",
     )
     records = where_computed(files, "array_min(places) >= 0").selectExpr(
-        "csv_id", "width", "places", f"posexplode(regexp_extract_all(content, {_RECORD}, 0)) AS (record_no, record)"
+        "* EXCEPT (content)", f"posexplode(regexp_extract_all(content, {_RECORD}, 0)) AS (record_no, record)"
     )
     split = derive(records.where("record_no > 0"), fields=_fields("record"))
     checked = derive(split, malformed="fields IS NULL OR size(fields) != width")
     picked = derive(checked, **{name: f"if(malformed, NULL, fields[places[{n}]])" for n, name in enumerate(columns)})
     unquoted = derive(picked, **{name: _unquoted(name) for name in columns})
     cells = [f"{source_cell(name)} AS {name}" for name in columns]
+    if extras:
+        cell = f"struct(header[place] AS name, if(malformed, NULL, {_unquoted('fields[place]')}) AS value)"
+        others = "filter(array_except(sequence(0, width - 1), places), place -> header[place] != '')"
+        cells += [f"transform({others}, place -> {cell}) AS extras", "if(malformed, record, NULL) AS malformed_record"]
     return unquoted.selectExpr("csv_id", "bigint(record_no) AS record_no", "malformed", *cells)
 
 

@@ -278,13 +278,19 @@ def test_malformed_uploaded_records_have_their_own_reason_and_displace_no_bookin
     assert [(line["issue"], line["count"]) for line in published(tmp_path)["summary"][2:]] == [
         ("Rows quarantined (total)", "2"), (MALFORMED, "2")
     ]
+    rejects = published(tmp_path)["quarantine"]
+    assert sorted((line["record_no"], line["malformed_record"]) for line in rejects) == [
+        ("1", "too,few"), ("2", f"{without_id},too many")
+    ]
 
 
 def test_csv_uploads_run_under_their_own_headers(spark, tmp_path):
     write_csv_file(tmp_path / "in/1.csv", [VALID_BOOKING])
-    reordered = dict(reversed(VALID_BOOKING.items()))
+    reordered = {"notes": ' late, "VIP" ', **dict(reversed(VALID_BOOKING.items())), "guest_ref": "G7"}
     write_csv_file(tmp_path / "in/2.csv", [reordered, reordered | {"booking_id": "B2"}])
     write_csv_file(tmp_path / "in/3.csv", [{"booking_id": "B3"}])
     modelled = run.csv_batch_run(spark, write_tables(tmp_path), str(tmp_path / "in"), str(tmp_path / "out"))
     assert sorted(rows(modelled, "right(csv_id, 5)", "record_no")) == [("1.csv", 1), ("2.csv", 2)]
     assert [record["path"][-5:] for record in csv_records(tmp_path / "out/quarantine/refused_files")] == ["3.csv"]
+    (repeat,) = published(tmp_path / "out")["quarantine"]
+    assert (repeat["notes"], repeat["guest_ref"]) == ('late, "VIP"', "G7")
