@@ -4,13 +4,14 @@ from pyspark.sql import DataFrame, SparkSession
 
 from stayledger.bookings.flow import BookingFlow
 from stayledger.bookings.outputs import run_totals
+from stayledger.bookings.validation import DEFAULT_LIMITS, Limits
 from stayledger.functions.money import sum_money
 from stayledger.functions.sql import named
 
 
-def stage_row_counts(spark: SparkSession, data_dir: str) -> DataFrame:
+def stage_row_counts(spark: SparkSession, data_dir: str, limits: Limits = DEFAULT_LIMITS) -> DataFrame:
     """The rows of each input, split and output; ``surplus`` is above 0 if repeated listings multiplied bookings."""
-    flow = BookingFlow.open(spark, data_dir)
+    flow = BookingFlow.open(spark, data_dir, limits)
     counts = run_totals(flow.judged).selectExpr("""explode(map(
         'raw_bookings', raw_rows,
         'kept', kept_rows,
@@ -24,9 +25,9 @@ def stage_row_counts(spark: SparkSession, data_dir: str) -> DataFrame:
     return counts
 
 
-def currencies_in_use(spark: SparkSession, data_dir: str) -> DataFrame:
+def currencies_in_use(spark: SparkSession, data_dir: str, limits: Limits = DEFAULT_LIMITS) -> DataFrame:
     """The currencies of kept bookings with their volume and rate, which shows revenue that could not be converted."""
-    totals = BookingFlow.open(spark, data_dir).priced.groupBy("currency", "fx_rate_to_zar").agg(
+    totals = BookingFlow.open(spark, data_dir, limits).priced.groupBy("currency", "fx_rate_to_zar").agg(
         *named(num_rows="count(*)", total_revenue="sum(revenue)", total_revenue_zar=sum_money("revenue_zar"))
     )
     has_rate = "fx_rate_to_zar IS NOT NULL AS has_rate"

@@ -38,9 +38,9 @@ def convert_revenue(spark: SparkSession, data_dir: str, limits: Limits = DEFAULT
     return BookingFlow.open(spark, data_dir, limits).priced
 
 
-def fx_rate_at_booking_date(spark: SparkSession, data_dir: str) -> DataFrame:
+def fx_rate_at_booking_date(spark: SparkSession, data_dir: str, limits: Limits = DEFAULT_LIMITS) -> DataFrame:
     """Every kept booking in ZAR at the dated rate in force on the day it was made."""
-    flow = BookingFlow.open(spark, data_dir)
+    flow = BookingFlow.open(spark, data_dir, limits)
     return price_when_booked(flow.kept, flow.tables["fx_rate_history"]).selectExpr(
         "row_id", "booking_id", "currency", "revenue", "rate_date", "fx_rate_to_zar", "revenue_zar"
     )

@@ -69,11 +69,13 @@ def audit_published_run(
     return audit_published_files(spark, out_dir, limits=limits)
 
 
-def audit_alerts_per_load(spark: SparkSession, data_dir: str, store_dir: str | None = None) -> DataFrame:
+def audit_alerts_per_load(
+    spark: SparkSession, data_dir: str, store_dir: str | None = None, limits: Limits = DEFAULT_LIMITS
+) -> DataFrame:
     """Audit each extract on its own, and store as ``audit_alerts`` one row for every check that finds something."""
-    flow = BookingFlow.open(spark, data_dir)
+    flow = BookingFlow.open(spark, data_dir, limits)
     rows = with_listings(flow.cleaned, flow.properties)
-    counts = run_checks(rows, audit_checks(), by=["file_id"], latest=["landed_at"])
+    counts = run_checks(rows, audit_checks(limits), by=["file_id"], latest=["landed_at"])
     alerts = counts.where("failures > 0").selectExpr("file_id", "check_name", "failures AS issue_count", "landed_at")
     store = Store(spark, store_dir or scratch_folder(spark, "alerts"))
     with store.commit() as commit:

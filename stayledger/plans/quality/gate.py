@@ -7,6 +7,7 @@ from pyspark.sql import DataFrame, SparkSession
 from stayledger.bookings.cleaning import CHANNELS, CURRENCIES, UNKNOWN_CHANNEL
 from stayledger.bookings.flow import BookingFlow
 from stayledger.bookings.outputs import STAGE_COUNTS
+from stayledger.bookings.validation import DEFAULT_LIMITS, Limits
 from stayledger.functions.sql import derive, literal, named
 from stayledger.operators.checks import accepted_values, not_null, relationships, run_checks, unique
 from stayledger.plans.reports.revenue import publish_reports
@@ -41,9 +42,11 @@ def require_passed(results: DataFrame, passed: str = "passed") -> None:
         raise DataQualityError(f"Checks failed, among them {[row.asDict() for row in examples]}")
 
 
-def schema_tests_gate(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
+def schema_tests_gate(
+    spark: SparkSession, data_dir: str, out_dir: str | None = None, limits: Limits = DEFAULT_LIMITS
+) -> DataFrame:
     """Run the schema tests before and after modelling, and publish the reports only if the modelled table passes."""
-    flow = BookingFlow.open(spark, data_dir)
+    flow = BookingFlow.open(spark, data_dir, limits)
     # Both are read from one saved table, so the reports are made from the very rows that were tested.
     cleaned, modelled = flow.saved, flow.modelled_from_saved(carry=["num_listings"])
 
@@ -62,10 +65,14 @@ def schema_tests_gate(spark: SparkSession, data_dir: str, out_dir: str | None =
 
 
 def extract_row_count_assertions(
-    spark: SparkSession, data_dir: str, min_full_season_rows: int = MIN_FULL_SEASON_ROWS, strict: bool = False
+    spark: SparkSession,
+    data_dir: str,
+    min_full_season_rows: int = MIN_FULL_SEASON_ROWS,
+    strict: bool = False,
+    limits: Limits = DEFAULT_LIMITS,
 ) -> DataFrame:
     """Each extract's row counts by stage and the first bound it violates. With ``strict``, a violation raises."""
-    flow = BookingFlow.open(spark, data_dir)
+    flow = BookingFlow.open(spark, data_dir, limits)
     counts = flow.judged.groupBy("file_id").agg(*named(**STAGE_COUNTS))
     register = flow.tables["extract_files"].selectExpr("file_id", "extract_kind", "true AS registered")
     files = derive(counts.join(register, "file_id", "full").fillna(0, list(STAGE_COUNTS)), violation=f"""CASE

@@ -5,7 +5,7 @@ from pyspark.sql import DataFrame, SparkSession
 from stayledger.bookings.flow import BookingFlow
 from stayledger.bookings.pricing import price
 from stayledger.bookings.schema import BOOKING_COLUMNS
-from stayledger.bookings.validation import booking_rules
+from stayledger.bookings.validation import DEFAULT_LIMITS, Limits, booking_rules
 from stayledger.functions.money import sum_cents
 from stayledger.functions.sql import derive, named
 from stayledger.operators.joins import lookup
@@ -21,10 +21,12 @@ def rate_and_alert(percent: int = ALERT_PERCENT) -> list[str]:
     return ["quarantined_rows / raw_rows AS quarantine_rate", f"quarantined_rows * 100 > raw_rows * {percent} AS alert"]
 
 
-def quarantine_rate_alerts(spark: SparkSession, data_dir: str, percent: int = ALERT_PERCENT) -> DataFrame:
+def quarantine_rate_alerts(
+    spark: SparkSession, data_dir: str, percent: int = ALERT_PERCENT, limits: Limits = DEFAULT_LIMITS
+) -> DataFrame:
     """Each extract's quarantine rate and main rejection reason, with an alert if the rate is too high."""
-    flow = BookingFlow.open(spark, data_dir)
-    judged = derive(flow.judged, rule_no=first_failure(booking_rules()))
+    flow = BookingFlow.open(spark, data_dir, limits)
+    judged = derive(flow.judged, rule_no=first_failure(booking_rules(limits)))
     outcomes = judged.groupBy("file_id", "rule_no", "rejection_reason").count()
     files = outcomes.groupBy("file_id").agg(*named(
         raw_rows="sum(count)",
@@ -36,13 +38,13 @@ def quarantine_rate_alerts(spark: SparkSession, data_dir: str, percent: int = AL
     )
 
 
-def quarantine_daily_dashboard(spark: SparkSession, data_dir: str) -> DataFrame:
+def quarantine_daily_dashboard(spark: SparkSession, data_dir: str, limits: Limits = DEFAULT_LIMITS) -> DataFrame:
     """Rejected rows and the revenue they hold up, by landing day, source system and reason.
 
     Kept rows are counted alongside as one more outcome, so the day's total needs no second pass. Rows are added up
     per extract first, and only those sums meet the register of extracts.
     """
-    flow = BookingFlow.open(spark, data_dir)
+    flow = BookingFlow.open(spark, data_dir, limits)
     details = named(landed_date="date(landed_at)", property_id="if(rejection_reason IS NULL, NULL, property_id)")
     per_file = price(flow.judged, flow.fx_rates).groupBy("file_id", "rejection_reason", *details).agg(
         *named(num_rows="count(*)", cents=sum_cents("if(revenue > 0, coalesce(revenue_zar, 0), 0)"))
@@ -58,9 +60,11 @@ def quarantine_daily_dashboard(spark: SparkSession, data_dir: str) -> DataFrame:
     return shares.where("rejection_reason IS NOT NULL")
 
 
-def quarantine_review_sample(spark: SparkSession, data_dir: str, size: int = 25) -> DataFrame:
+def quarantine_review_sample(
+    spark: SparkSession, data_dir: str, size: int = 25, limits: Limits = DEFAULT_LIMITS
+) -> DataFrame:
     """A reproducible sample of each reason's rejects, drawn by a hash of ``row_id``, with their text as it was sent."""
-    flow = BookingFlow.open(spark, data_dir)
+    flow = BookingFlow.open(spark, data_dir, limits)
     rejects = flow.judged.where("rejection_reason IS NOT NULL")
     lots = rejects.selectExpr("row_id", "rejection_reason", "unhex(sha2(string(row_id), 256)) AS lot")
     drawn = stage(leading_rows(lots, ["rejection_reason"], "lot", size).drop("lot"))

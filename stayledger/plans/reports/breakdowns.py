@@ -5,19 +5,20 @@ from pyspark.sql import DataFrame, SparkSession
 from stayledger.bookings.cleaning import CHANNELS, UNKNOWN_CHANNEL
 from stayledger.bookings.flow import BookingFlow
 from stayledger.bookings.totals import totals
+from stayledger.bookings.validation import DEFAULT_LIMITS, Limits
 from stayledger.functions.dates import month_of
 from stayledger.functions.money import sum_cents, sum_money
 from stayledger.functions.sql import derive, literal, named
 from stayledger.sinks.scratch import checkpoint
 
 
-def revenue_rollup(spark: SparkSession, data_dir: str) -> DataFrame:
+def revenue_rollup(spark: SparkSession, data_dir: str, limits: Limits = DEFAULT_LIMITS) -> DataFrame:
     """Bookings, nights and revenue per property, with subtotals per region, per country and for the portfolio.
 
     Subtotals are taken from the properties' totals, so the bookings are aggregated once and not once per level.
     """
     places = ["country", "region", "property_id"]
-    properties = checkpoint(totals(BookingFlow.open(spark, data_dir), *places))
+    properties = checkpoint(totals(BookingFlow.open(spark, data_dir, limits), *places))
     revenue = "sum(cents) / 100"
     levels = properties.rollup(*places).agg(*named(
         level="array('property', 'region', 'country', 'all')[bit_count(grouping_id())]",
@@ -31,12 +32,12 @@ def revenue_rollup(spark: SparkSession, data_dir: str) -> DataFrame:
     )
 
 
-def revenue_year_over_year(spark: SparkSession, data_dir: str) -> DataFrame:
+def revenue_year_over_year(spark: SparkSession, data_dir: str, limits: Limits = DEFAULT_LIMITS) -> DataFrame:
     """Each property's monthly revenue beside that of twelve months earlier, and its total for the year to date.
 
     The windows run over monthly totals, so the calendar bounds them however busy a property is.
     """
-    priced = BookingFlow.open(spark, data_dir).priced
+    priced = BookingFlow.open(spark, data_dir, limits).priced
     months = priced.groupBy("property_id", *named(check_in_month=month_of("check_in"))).agg(
         *named(num_bookings="count(booking_id)", total_revenue_zar=sum_money("revenue_zar"))
     )
@@ -52,7 +53,7 @@ def revenue_year_over_year(spark: SparkSession, data_dir: str) -> DataFrame:
     )
 
 
-def channel_mix_by_country(spark: SparkSession, data_dir: str) -> DataFrame:
+def channel_mix_by_country(spark: SparkSession, data_dir: str, limits: Limits = DEFAULT_LIMITS) -> DataFrame:
     """Each booking channel's share of revenue, per country and check-in year."""
     shares = {
         f"{channel.lower().replace(' ', '_')}_share": (
@@ -60,7 +61,7 @@ def channel_mix_by_country(spark: SparkSession, data_dir: str) -> DataFrame:
         )
         for channel in (*CHANNELS, UNKNOWN_CHANNEL)
     }
-    channels = totals(BookingFlow.open(spark, data_dir), "country", "check_in_year", "booking_channel")
+    channels = totals(BookingFlow.open(spark, data_dir, limits), "country", "check_in_year", "booking_channel")
     return channels.groupBy("country", "check_in_year").agg(
         *named(num_bookings="sum(num_bookings)", total_revenue_zar="sum(cents) / 100", **shares)
     )

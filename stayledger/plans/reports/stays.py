@@ -3,6 +3,7 @@
 from pyspark.sql import DataFrame, SparkSession
 
 from stayledger.bookings.flow import BookingFlow
+from stayledger.bookings.validation import DEFAULT_LIMITS, Limits
 from stayledger.functions.dates import calendar_days, month_of
 from stayledger.functions.money import sum_money
 from stayledger.functions.sql import derive, first_case, named, unpivot
@@ -21,9 +22,9 @@ def room_counts(properties: DataFrame) -> DataFrame:
     return last_listed.where("room_count > 0")
 
 
-def property_month_occupancy(spark: SparkSession, data_dir: str) -> DataFrame:
+def property_month_occupancy(spark: SparkSession, data_dir: str, limits: Limits = DEFAULT_LIMITS) -> DataFrame:
     """Occupancy, earned revenue, average daily rate and revenue per available room, with stays spread over nights."""
-    flow = BookingFlow.open(spark, data_dir)
+    flow = BookingFlow.open(spark, data_dir, limits)
     pieces = split_by_month(derive(flow.priced, **_OCCUPIED_DATES))
     months = pieces.groupBy("property_id", "month").agg(*named(
         room_nights="sum(days_in_month)",
@@ -43,9 +44,9 @@ def property_month_occupancy(spark: SparkSession, data_dir: str) -> DataFrame:
     )
 
 
-def overbooked_periods(spark: SparkSession, data_dir: str) -> DataFrame:
+def overbooked_periods(spark: SparkSession, data_dir: str, limits: Limits = DEFAULT_LIMITS) -> DataFrame:
     """The runs of consecutive nights in which a property has more kept bookings than rooms."""
-    flow = BookingFlow.open(spark, data_dir)
+    flow = BookingFlow.open(spark, data_dir, limits)
     steps = overlap_steps(derive(flow.kept, **_OCCUPIED_DATES), "property_id")
     overbooked = lookup(steps, room_counts(flow.properties), "property_id", "inner").where("overlapping > room_count")
     runs = merge_touching(
@@ -65,9 +66,9 @@ def overbooked_periods(spark: SparkSession, data_dir: str) -> DataFrame:
     )
 
 
-def booking_pace(spark: SparkSession, data_dir: str) -> DataFrame:
+def booking_pace(spark: SparkSession, data_dir: str, limits: Limits = DEFAULT_LIMITS) -> DataFrame:
     """How early each check-in month fills in each channel: bookings and revenue in hand at set days before arrival."""
-    priced = BookingFlow.open(spark, data_dir).where("created_at IS NOT NULL").priced
+    priced = BookingFlow.open(spark, data_dir, limits).where("created_at IS NOT NULL").priced
     leads = derive(priced, check_in_month=month_of("check_in"), lead_days=calendar_days("created_at", "check_in"))
     earliest_mark = first_case((f"lead_days >= {days}", days) for days in reversed(PACE_DAYS))
     bands = leads.groupBy("check_in_month", "booking_channel", *named(earliest_mark=earliest_mark)).agg(
@@ -82,7 +83,9 @@ def booking_pace(spark: SparkSession, data_dir: str) -> DataFrame:
     ))
 
 
-def approx_stay_quantiles(spark: SparkSession, data_dir: str, accuracy: int = 2000) -> DataFrame:
+def approx_stay_quantiles(
+    spark: SparkSession, data_dir: str, accuracy: int = 2000, limits: Limits = DEFAULT_LIMITS
+) -> DataFrame:
     """Median and tail of stay length, party size and revenue per channel, off by about 1/``accuracy`` in rank."""
     summaries = {
         measure: f"""struct(
@@ -92,7 +95,7 @@ def approx_stay_quantiles(spark: SparkSession, data_dir: str, accuracy: int = 20
         )"""
         for measure in ("num_nights", "num_guests", "revenue_zar")
     }
-    channels = BookingFlow.open(spark, data_dir).priced.groupBy("booking_channel").agg(*named(**summaries))
+    channels = BookingFlow.open(spark, data_dir, limits).priced.groupBy("booking_channel").agg(*named(**summaries))
     measures = unpivot(channels, ["booking_channel"], {measure: measure for measure in summaries}, label="measure")
     quantiles = [f"value.quantiles[{n}] AS {name}" for n, name in enumerate(("p50", "p90", "p99"))]
     present = measures.where("value.num_values > 0")

@@ -71,6 +71,24 @@ def test_limits_govern_the_reports(spark, tmp_path, report):
     assert rows(JOBS[report](spark, data_dir, limits=Limits(max_guests=50)), "num_bookings") == [(1,)]
 
 
+@pytest.mark.parametrize(
+    ("job", "has_rows"),
+    [
+        ("revenue_year_over_year", True),
+        ("channel_mix_by_country", True),
+        ("property_month_occupancy", True),
+        ("booking_pace", True),
+        ("currencies_in_use", True),
+        ("quarantine_daily_dashboard", False),
+        ("quarantine_review_sample", False),
+        ("audit_alerts_per_load", False),
+    ],
+)
+def test_a_large_party_is_a_booking_and_no_fault_under_a_wider_limit(spark, tmp_path, job, has_rows):
+    data_dir = write_tables(tmp_path, raw_bookings=[{"num_guests": "50"}])
+    assert bool(JOBS[job](spark, data_dir, limits=Limits(max_guests=50)).collect()) == has_rows
+
+
 @pytest.mark.parametrize(("audit", "too_many"), [("audit_published_run", 1), ("report_session_from_csv", 0)])
 def test_limits_govern_the_audits_of_published_files(spark, tmp_path, audit, too_many):
     data_dir = write_tables(tmp_path, raw_bookings=[{"num_guests": "50"}, {"num_guests": "51"}])
