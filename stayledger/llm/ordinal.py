@@ -11,6 +11,8 @@ import numpy as np
 
 _MAX_STEPS = 300
 _TOLERANCE = 1e-6
+# Products are taken so many entries at a time, which keeps their working arrays small.
+_BLOCK_ENTRIES = 1 << 16
 
 
 @dataclass(frozen=True)
@@ -23,10 +25,17 @@ class SparseRows:
     shape: tuple[int, int]
 
     def times(self, vector: np.ndarray) -> np.ndarray:
-        return np.bincount(self.rows, self.values * vector[self.columns], self.shape[0])
+        return self._product(vector, self.columns, self.rows, self.shape[0])
 
     def transposed_times(self, vector: np.ndarray) -> np.ndarray:
-        return np.bincount(self.columns, self.values * vector[self.rows], self.shape[1])
+        return self._product(vector, self.rows, self.columns, self.shape[1])
+
+    def _product(self, vector: np.ndarray, sources: np.ndarray, targets: np.ndarray, size: int) -> np.ndarray:
+        result = np.zeros(size)
+        for start in range(0, len(self.values), _BLOCK_ENTRIES):
+            block = slice(start, start + _BLOCK_ENTRIES)
+            result += np.bincount(targets[block], self.values[block] * vector.take(sources[block]), size)
+        return result
 
 
 def sigmoid(values: np.ndarray) -> np.ndarray:

@@ -10,10 +10,11 @@ from dataclasses import dataclass
 
 import numpy as np
 import pyarrow as pa
+import pyarrow.compute as pc
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from stayledger.functions.sql import named
+from stayledger.functions.sql import derive, named
 from stayledger.llm.batches import annotate, as_lists, count_distinct
 from stayledger.llm.ordinal import SparseRows, fit_cumulative_link, sigmoid
 from stayledger.llm.words import ALPHANUMERIC, Words, byte_class, concatenate, hash_spans, mix
@@ -79,15 +80,11 @@ def fit_quality_model(
         return QualityModel(grades, np.empty(0), np.empty(0, np.int64), np.empty(0))
     features, scales = _telling_features(examples, sizes, max_features)
 
-    chosen = f"filter(features, entry -> entry.feature IN ({', '.join(map(str, [-1, *features]))})) AS features"
-    table = examples.selectExpr("example", "grade", chosen).orderBy("example", "features").limit(max_examples).toArrow()
-    lists = table["features"].combine_chunks()
-    hashed, values = (column.to_numpy() for column in lists.flatten().flatten())
-    columns = np.searchsorted(features, hashed)
-    rows = lists.value_parent_indices().to_numpy()
-    matrix = SparseRows(rows, columns, values * scales[columns], (len(table), len(features)))
+    chosen = f"filter(features, entry -> entry.feature IN ({', '.join(map(str, [-1, *features]))}))"
+    narrowed = derive(examples, features=chosen).select("example", "grade", "features.feature", "features.value")
+    table = narrowed.orderBy(*narrowed.columns).limit(max_examples).toArrow()
     grades, levels = np.unique(table["grade"], return_inverse=True)
-    weights, thresholds = fit_cumulative_link(matrix, levels, ridge)
+    weights, thresholds = fit_cumulative_link(_matrix(table, features, scales), levels, ridge)
     return QualityModel(grades, thresholds, features, weights * scales)
 
 
@@ -146,6 +143,16 @@ def _telling_features(examples: DataFrame, sizes: dict[int, int], count: int) ->
     return np.array([row.feature for row in best], np.int64), np.array([row.explained / row.deviation for row in best])
 
 
+def _matrix(examples: pa.Table, features: np.ndarray, scales: np.ndarray) -> SparseRows:
+    """A row per example and a scaled column per feature, in twelve bytes an entry."""
+    lengths = pc.list_value_length(examples["feature"]).to_numpy()
+    rows = np.repeat(np.arange(len(examples), dtype=np.int32), lengths)
+    columns = pc.index_in(pc.list_flatten(examples["feature"]), pa.array(features, pa.int32())).to_numpy()
+    values = scales.astype(np.float32)[columns]
+    values *= pc.list_flatten(examples["value"]).to_numpy()
+    return SparseRows(rows, columns, values, (len(examples), len(features)))
+
+
 def _feature_lists(texts: pa.Array) -> tuple[pa.ListArray]:
     owners, features, values, _ = _features(texts)
     entries = pa.StructArray.from_arrays([features.astype(np.int32), values.astype(np.float32)], ["feature", "value"])
