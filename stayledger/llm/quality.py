@@ -18,7 +18,7 @@ from stayledger.functions.sql import derive, named
 from stayledger.llm.batches import annotate, as_lists, count_distinct
 from stayledger.llm.ordinal import SparseRows, fit_cumulative_link, sigmoid
 from stayledger.llm.words import ALPHANUMERIC, Words, byte_class, concatenate, hash_spans, mix
-from stayledger.sinks.scratch import stage
+from stayledger.sinks.scratch import releasing_stages, stage
 
 JUNK, TOXIC, CLEAN = 0, 1, 2
 
@@ -52,6 +52,7 @@ def ratings_from_labels(labels: DataFrame) -> DataFrame:
     return labels.selectExpr("doc_id", f"CASE quality WHEN 0 THEN {JUNK} WHEN 1 THEN {readable} END AS grade")
 
 
+@releasing_stages()
 def fit_quality_model(
     docs: DataFrame,
     ratings: DataFrame,
