@@ -2,7 +2,8 @@
 
 Each stage takes the session, the documents that the stage before it kept, and the data folder with the tables
 ``labels`` and ``benchmark``. All but the last return the columns that they were given, extra ones included.
-No documents give no rows.
+Texts of any length are used whole, a null ``lang``, ``source`` or ``n_chars`` harms no stage, and no documents give
+no rows.
 """
 
 import sys

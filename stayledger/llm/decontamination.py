@@ -69,7 +69,7 @@ def find_contamination(
 
     Null and empty texts have no words and match nothing, in either table. Items that share an id are matched one by
     one and listed once; one with a null id hits but is not listed. Documents are treated row by row, whatever their
-    ids, and input columns of the added names are replaced.
+    ids, and input columns of the added names are replaced. No items give no hits, and no documents no rows.
     """
     *earlier, last = _split(benchmark, automaton_words)
     known = unused_name(docs, "hits")

@@ -44,7 +44,7 @@ def derive_records(records: DataFrame) -> DataFrame:
     the response states, or else those of its bytes.
 
     A response without an id is referred to by one computed from its content. A repeated response gives the same
-    records again. Other records, and those with null headers, give nothing; other columns are not read.
+    records again. Other records, those with null headers and an empty table give nothing. Other columns are not read.
     """
     responses = records.select("headers", "block").where(f"lower({header('WARC-Type')}) = 'response'")
     pages = annotate(responses, _read_responses, _PAGE, source=F.col("block"))

@@ -59,7 +59,8 @@ def fingerprint(text: str = "text", chunker: Chunker = Chunker()) -> Column:
     """The fingerprint of the whole of a text column.
 
     The case of A-Z and the kind and amount of white space between words do not count. A null, empty or blank
-    text has the empty fingerprint. No other row or column plays a part, so equal texts always agree.
+    text has the empty fingerprint. No other row or column plays a part, so equal texts always agree,
+    repeated rows included, and an empty table stays empty.
     """
 
     @F.arrow_udf("string")

@@ -39,7 +39,7 @@ def jaccard_components(
 
     A null, empty or blank text has no shingles and links with nothing; any other is used whole. A similarity right
     at the threshold links. Rows without an id are left out, and rows that share an id are one document, with the
-    largest of their sets. Columns other than ``doc_id`` and ``text`` are not read.
+    largest of their sets. Columns other than ``doc_id`` and ``text`` are not read. No rows give no rows.
     """
     return stage_result(lambda: _Join(similarity, shard_docs).run(docs, count_links).drop("n_rows"))
 

@@ -34,7 +34,7 @@ def learn_profiles(examples: DataFrame, size: int = LANGUAGE_GRAMS) -> Profiles:
     """The profile of each ``lang``, from exact counts over the whole ``text`` of all its rows.
 
     Rows with a null in either column are passed over, and a repeated row counts each time. A language without
-    any letter gets no profile. Other columns are not read.
+    any letter gets no profile, so an empty table gives none. Other columns are not read.
     """
 
     def count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
@@ -64,6 +64,7 @@ def identify_language(docs: DataFrame, profiles: Profiles, size: int = DOCUMENT_
 
     A text that is null or has no letter is ``und`` with zeros, as is every text if there are no profiles. A tie
     goes to the first name. Rows are treated one by one, and input columns of the three names are replaced.
+    No rows give no rows.
     """
     names = sorted(profiles)
     codes = [np.array([_code(gram) for gram in profiles[name]], np.int64) for name in names]

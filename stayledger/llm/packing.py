@@ -49,6 +49,7 @@ def pack_best_fit(
     A long document gives full pieces and a remainder. One of null or no length has nothing to place and gives no
     row. A null source or cluster conflicts with nothing. Repeated rows and null ids are each placed. Equal lengths
     go in order of ``doc_id``, and of two equally tight bins the older is taken. Other columns are left out.
+    No rows give no rows.
     """
     if min(capacity, per_source, pool_pieces) < 1:
         raise ValueError("capacity, per_source and pool_pieces must be positive")

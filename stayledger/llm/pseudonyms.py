@@ -42,7 +42,7 @@ def find_pseudonyms(docs: DataFrame, key: bytes, kinds: Collection[str] = KINDS,
     Each entry has the ``kind``, the ``pseudonym`` and its ``start`` in the new text, in code points from 0. Of two
     overlapping values the earlier is taken, and then the longer. A text with nothing to replace, such as a null or
     empty one, has a null ``new_text`` and an empty list. Rows are treated one by one, whatever their ids, and input
-    columns of the two names are replaced.
+    columns of the two names are replaced. No rows give no rows.
 
     ``reverse`` turns pseudonyms back into their values. That is exact, except for dates whose notation the
     pseudonym leaves open: month first or day first, padded or not, ``May`` short or in full.

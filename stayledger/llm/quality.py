@@ -94,7 +94,7 @@ def grade_documents(docs: DataFrame, model: QualityModel, min_grade: int = CLEAN
 
     ``keep`` holds from a probability of exactly ``min_tail`` upwards. A null, empty or blank text has the lowest
     grade and a probability of 0. A model that learned from nothing gives nulls and keeps everything. Rows are
-    treated one by one, and input columns of the three names are replaced.
+    treated one by one, and input columns of the three names are replaced. No rows give no rows.
     """
 
     def grade(texts: pa.Array) -> tuple:
