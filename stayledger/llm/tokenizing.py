@@ -2,6 +2,7 @@
 
 import os
 from collections.abc import Sequence
+from dataclasses import replace
 from functools import cached_property
 from itertools import chain
 from pathlib import Path
@@ -22,15 +23,15 @@ ENCODER_SLICE_BYTES = 1 << 20
 _MAX_REMEMBERED_BYTES = 48 << 20
 _WORDS_PER_CALL = 200
 _ID_BYTES = 4
-_SPACING_PROBE = " It's  1,250 km\tto\nthe Café.\r\n\x0b\x0cGo ' s "
+_SPACING_PROBE = " It's  1,250 km,\tto\nthe Café.\r\n\x0b\x0cGo ' s. "
 
 
 class TextEncoder:
     """Encodes whole texts without special tokens and closes each with ``end_id``. A null text is empty.
 
-    ``word_by_word`` is for tokenizers that drop white space and never look across it. Each distinct word is
-    then encoded once and remembered, within a fixed amount of memory, which gives the same ids several times
-    faster. Broadcast the encoder: the file need not exist on executors, and a worker keeps its words between tasks.
+    ``word_by_word`` is for tokenizers that drop white space, never look across it, and part letters from punctuation.
+    Each distinct word is then encoded once and remembered, within a fixed amount of memory, which gives the same ids
+    several times faster. Broadcast the encoder: executors need no file, and a worker keeps its words between tasks.
     """
 
     def __init__(self, tokenizer_file: str | Path, end_id: int, *, word_by_word: bool = False):
@@ -39,8 +40,9 @@ class TextEncoder:
         self._tokenizer.no_truncation()
         self._tokenizer.no_padding()
         self._word_by_word = word_by_word
-        if word_by_word and self._each([_SPACING_PROBE]).flatten() != self._each(_SPACING_PROBE.split()).flatten():
-            raise ValueError(f"{tokenizer_file} encodes white space, so it cannot be applied word by word")
+        words = _words(pa.array([_SPACING_PROBE])).to_arrow().cast(pa.string()).to_pylist()
+        if word_by_word and self._each([_SPACING_PROBE]).flatten() != self._each(words).flatten():
+            raise ValueError(f"{tokenizer_file} joins words to white space or punctuation, so it needs whole texts")
 
     @classmethod
     def default(cls, tokenizer_dir: str | None = None) -> "TextEncoder":
@@ -66,7 +68,7 @@ class TextEncoder:
         return marked
 
     def _by_word(self, texts: pa.Array) -> pa.ListArray:
-        words = Words.of(texts, NOT_SPACE, keep_case=True)
+        words = _words(texts)
         numbered = words.to_arrow().cast(pa.binary()).dictionary_encode()
         offsets, ids = unpack(self._look_up(numbered.dictionary).take(numbered.indices))
         return as_lists(offsets[words.offsets] // _ID_BYTES, np.frombuffer(ids, np.int32))
@@ -99,3 +101,18 @@ class TextEncoder:
             for encoded in self._tokenizer.encode_batch_fast(texts[start : start + per_call], add_special_tokens=False)
         ]
         return as_lists(offsets_of([len(row) for row in rows]), np.fromiter(chain.from_iterable(rows), np.int32))
+
+
+def _words(texts: pa.Array) -> Words:
+    """What lies between white space, with a closing comma or full stop after a letter a-z as a word of its own."""
+    words = Words.of(texts, NOT_SPACE, keep_case=True)
+    data = np.frombuffer(words.data, np.uint8)
+    before, last = data[words.ends - 2], data[words.ends - 1]
+    closed = np.flatnonzero((before >= ord("a")) & (before <= ord("z")) & ((last == ord(",")) | (last == ord("."))))
+    cuts = words.ends[closed] - 1
+    return replace(
+        words,
+        starts=np.insert(words.starts, closed + 1, cuts),
+        ends=np.insert(words.ends, closed, cuts),
+        offsets=words.offsets + np.searchsorted(closed, words.offsets),
+    )

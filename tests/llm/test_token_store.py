@@ -18,7 +18,7 @@ from stayledger.llm.token_store import read_token_store, write_token_store
 from stayledger.llm.tokenizing import DEFAULT_TOKENIZER, TextEncoder
 from tests.llm.corpus import ODD_TEXTS, by_id, documents, prose, with_clashes
 
-FRAGMENTS = [*"aBéΣ1.^' \t\n\x0b\x1c\x85 ́　😀", "'s", "<|endoftext|>"]
+FRAGMENTS = [*"aBéΣ1.^' \t\n\x0b\x1c\x85 ́　😀", "'s", "a, ", "<|endoftext|>"]
 
 
 @pytest.fixture(scope="module")
